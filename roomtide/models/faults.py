@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,10 +45,10 @@ def score_faulty_days(
     if faulty in (0, verdicts):
         return later.select(*FAULT_LABEL.names, F.lit((faulty + 1) / (verdicts + 2)).alias("score"))
 
-    forest = RandomForestClassifier(numTrees=40, maxDepth=5, seed=seed)
+    # On verdicts of 0 and 1, a regression forest predicts the share of faulty days among similar ones.
+    forest = RandomForestRegressor(predictionCol="score", numTrees=40, maxDepth=5, seed=seed)
     model = forest.fit(training.withColumn("label", F.col("faulty").cast("double")))
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(later).select(*FAULT_LABEL.names, score.alias("score"))
+    return model.transform(later).select(*FAULT_LABEL.names, "score")
 
 
 def symptoms(readings: DataFrame) -> DataFrame:

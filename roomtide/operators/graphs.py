@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.sources.scratch import store
@@ -25,12 +25,11 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        progress = Observation()
-        counts = F.count_if("ended").alias("ended"), F.count("*").alias("all")
-        walks = store(walks.observe(progress, *counts))
+        walks = store(walks)
+        just_ended, under_way = walks.select(F.count_if("ended"), F.count("*")).first()
         finished.append(walks.where("ended"))
         walking = walks.where(~F.col("ended"))
-        if progress.get["ended"] in (0, progress.get["all"]):
+        if just_ended in (0, under_way):
             break
         ahead = reduce(DataFrame.union, finished, walking).toDF("root", "next", "more", "ends")
         walks = walking.join(ahead, "root").select(

@@ -32,8 +32,12 @@ def latest_ingested(table: DataFrame, count: int = 20) -> DataFrame:
 
 
 def sort_by_device_and_type(readings: DataFrame) -> DataFrame:
-    """The device and type of every reading, physically sorted."""
-    return number_in_order(readings, SERIES).orderBy("position").drop("position")
+    """The device and type of every reading, in ascending order.
+
+    The input split is a last sort key, so that the rows of a busy device can span several tasks.
+    """
+    pairs = readings.select(*SERIES, F.spark_partition_id().alias("split"))
+    return pairs.orderBy(*SERIES, "split").drop("split")
 
 
 def number_in_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

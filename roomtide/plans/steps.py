@@ -237,3 +237,11 @@ def table_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TABLE_SNAPSHOT_SCAN_SQL = SILVER_APPEND_SINK_SQL
+
+
+def sort_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device and type of every Bronze row, sorted."""
+    return sort_by_device_and_type(bronze_table(table_path(data_dir, "bronze_stored")).read(spark))
+
+
+SORT_DEVICE_TYPE_SQL = "SELECT device_id, type FROM bronze_stored ORDER BY device_id, type"
