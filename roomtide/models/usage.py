@@ -40,11 +40,15 @@ def usage_patterns(
     k-means can settle on a poor grouping, so the best of several starts is kept.
     """
     curves = store(daily_curves(readings)).withColumn("features", array_to_vector(F.col("curve")))
+    # MLlib fails if its seeding finds fewer than k different curves. So k is at most the number
+    # that exist, and seeding gets a step for each.
+    k = curves.select(F.xxhash64("curve")).distinct().limit(patterns).count()
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=patterns, seed=seed + start, maxIter=50, predictionCol="cluster").fit(curves)
+        kmeans = KMeans(k=k, initSteps=k, maxIter=50, seed=seed + start, predictionCol="cluster")
+        return kmeans.fit(curves)
 
-    if curves.isEmpty():
+    if k < 2:
         grouped = curves.withColumn("cluster", F.lit(0))
     else:
         with ThreadPoolExecutor(restarts) as pool:

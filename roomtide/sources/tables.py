@@ -1,6 +1,6 @@
 """Append-only tables, addressed by path, in Parquet or Delta format."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger, require_in_step
 from roomtide.sources.connectors import require_connector
 from roomtide.sources.landing import ANY_FILE_AGE
 from roomtide.sources.storage import Location
+from roomtide.sources.versioned import VersionedTable
 
 # Spark's file sink lists each committed batch in this sub-folder, and readers see nothing else.
 _SINK_LOG = "_spark_metadata"
@@ -77,10 +78,6 @@ class AppendTable:
             writer = writer.partitionBy(ROUTE)
         return writer.option("checkpointLocation", checkpoint).start(self.path)
 
-    def at(self, path: str) -> "AppendTable":
-        """A table of the same kind at another path."""
-        return replace(self, path=path)
-
     def _reader(self, spark: SparkSession, reader):
         require_connector(spark, self.format)
         if self.format == "delta":
@@ -109,3 +106,14 @@ def bronze_table(path: str, table_format: str = "parquet") -> AppendTable:
 def silver_table(path: str, table_format: str = "parquet") -> AppendTable:
     """The table of valid readings that came in messages, each with its lineage."""
     return AppendTable(path, SILVER, table_format)
+
+
+def read_table(
+    spark: SparkSession, path: str, table_format: str = "parquet", route: str | None = None
+) -> DataFrame:
+    """The committed rows of any table that this library writes, with the columns it stores."""
+    if VersionedTable.exists(spark, path):
+        return VersionedTable.open(spark, path).read()
+    require_connector(spark, table_format)
+    rows = spark.read.format(table_format).load(path)
+    return rows.where(F.col(ROUTE) == route).drop(ROUTE) if route else rows

@@ -91,13 +91,18 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """A topic in a Parquet log of envelopes, such as a broker's archive.
 
-    One log may hold several topics, and takes one publisher at a time. Loss is noticed only for
-    files that vanish after a consumer has listed them.
+    One log may hold several topics, and takes one publisher at a time. A consumer always carries
+    on past expired files; `roomtide.analytics.delivery.offset_gaps` shows the holes they leave.
     """
 
     _: KW_ONLY
     partitions: int = 3
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.fail_on_data_loss:
+            raise ValueError("fail_on_data_loss needs a broker: a folder cannot tell what it lost")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
         return self._log(spark).read(spark).where(F.col("topic") == self.name)
@@ -107,8 +112,7 @@ class FolderTopic(Topic):
         return dict(self.read(spark).groupBy("partition").agg(F.max("offset") + 1).collect())
 
     def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        options = {"ignoreMissingFiles": str(not self.fail_on_data_loss).lower(), **self.options}
-        log = self._log(spark).read_stream(spark, **options)
+        log = self._log(spark).read_stream(spark, **{"ignoreMissingFiles": "true", **self.options})
         messages = log.where(F.col("topic") == self.name)
         first_offsets = self._recorded_start(spark, checkpoint)
         if not first_offsets:

@@ -36,6 +36,10 @@ class VersionedTable:
     folders: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return (Location(spark, path) / _VERSIONS).last_number() >= 0
+
     @classmethod
     def open(
         cls, spark: SparkSession, path: str, schema: StructType | None = None

@@ -11,7 +11,7 @@ from roomtide.schemas import POSITION, READING, schema_of
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
 from roomtide.sources.tables import ROUTE, AppendTable
 from roomtide.sources.topics import Topic
-from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness, live_readings
+from roomtide.streaming.feeds import DEFAULT_LATENESS, STATE_TIME, Lateness, live_readings
 
 SET_ASIDE = schema_of(READING, POSITION, kafka_timestamp=TimestampType())
 
@@ -53,19 +53,13 @@ def start_dedupe(
     # Rows that are set aside keep their origin, which makes each of them distinct.
     columns = {name: F.when(~on_time, F.col(name)) for name in origin} | {
         ROUTE: F.when(on_time, tables.unique.route).otherwise(tables.set_aside.route),
-        "remember_from": F.when(on_time, F.col("event_time")).otherwise(F.col("kafka_timestamp")),
         "lane": F.pmod(F.xxhash64("partition", "offset"), F.lit(lanes)),
         # State keys compare as bytes; adding zero turns -0.0 into 0.0.
         "value": F.col("value") + 0.0,
     }
-    unique = (
-        live_readings(spark, topic, checkpoint)
-        .withColumns(columns)
-        .select(*SET_ASIDE.names, ROUTE, "remember_from", "lane")
-        .withWatermark("remember_from", lateness.watermark_delay)
-        .dropDuplicates()
-        .drop("lane")
-        .dropDuplicates()
-        .drop("remember_from")
-    )
+    readings = live_readings(spark, topic, checkpoint).withColumns(columns)
+    # The clock of a reading that is set aside must not move the watermark.
+    credible_time = F.coalesce("kafka_timestamp", "event_time")
+    watched = lateness.with_watermark(readings.select(*SET_ASIDE.names, ROUTE, "lane"), credible_time)
+    unique = watched.dropDuplicates().drop("lane").dropDuplicates().drop(STATE_TIME)
     return tables.unique.append_stream(unique, checkpoint, trigger)

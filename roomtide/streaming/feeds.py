@@ -10,6 +10,8 @@ from roomtide.operators.messages import decode_messages
 from roomtide.operators.validation import finite_readings
 from roomtide.sources.topics import Topic
 
+STATE_TIME = "state_time"
+
 
 @dataclass(frozen=True)
 class Lateness:
@@ -33,10 +35,16 @@ class Lateness:
     def not_early(self, arrival: str = "kafka_timestamp") -> Column:
         return micros_between(arrival, "event_time") <= self.tolerance_s * 1_000_000
 
-    @property
-    def watermark_delay(self) -> str:
-        """Covers the latest on-time reading coming right after the earliest one."""
-        return f"{2 * self.tolerance_s + self.disorder_s + 1} seconds"
+    def with_watermark(self, rows: DataFrame, time: Column, lead_s: int = 0) -> DataFrame:
+        """Add `STATE_TIME`. State that has it among its keys is kept while it can still change.
+
+        ``time`` lies at most ``lead_s`` after the event time, as the end of a window does. The
+        delay covers the latest on-time reading coming right after the earliest one.
+        """
+        # Spark's watermark starts at 1970, so anything up to then would be late from the outset.
+        state_time = F.greatest(time, F.timestamp_seconds(F.lit(1)))
+        delay_s = 2 * self.tolerance_s + self.disorder_s + lead_s + 1
+        return rows.withColumn(STATE_TIME, state_time).withWatermark(STATE_TIME, f"{delay_s} seconds")
 
 
 DEFAULT_LATENESS = Lateness()

@@ -4,18 +4,18 @@ Spark's state store holds the open windows and forgets them as the watermark pas
 changed windows are upserted, so the stored table includes the newest, still open ones.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.clock import utc_date
+from roomtide.functions.clock import HOUR, MINUTE, QUARTER_HOUR, utc_date
 from roomtide.functions.rules import HIGH_CO2_PPM
 from roomtide.functions.summaries import count_readings, describe_values
 from roomtide.schemas import FLOOR
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
 from roomtide.sources.topics import Topic
 from roomtide.sources.versioned import VersionedTable, upsert
-from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness, live_readings
+from roomtide.streaming.feeds import DEFAULT_LATENESS, STATE_TIME, Lateness, live_readings
 from roomtide.streaming.updates import start_updates
 
 PARTITION = "window_date"
@@ -28,20 +28,17 @@ def start_window_rollup(
     checkpoint: str,
     *,
     trigger: Trigger = UNTIL_STOPPED,
-    length: str = "15 minutes",
+    length_s: int = QUARTER_HOUR,
     lateness: Lateness = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Keep the count, minimum, mean and maximum of on-time readings per floor, type and window."""
     keys = [*FLOOR, "type", "window_start"]
     figures = ["readings", "min_value", "mean_value", "max_value"]
     windows = (
-        live_readings(spark, topic, checkpoint)
-        .where(lateness.on_time())
-        .withWatermark("event_time", lateness.watermark_delay)
-        .groupBy(*FLOOR, "type", F.window("event_time", length))
+        _into_windows(live_readings(spark, topic, checkpoint), length_s, length_s, lateness)
+        .groupBy(*keys, STATE_TIME)
         .agg(count_readings(), *describe_values())
-        .transform(_name_window)
-        .select(*keys, *figures, PARTITION)
+        .select(*keys, *figures, _window_date())
     )
 
     def update(table: VersionedTable, changed: DataFrame) -> VersionedTable:
@@ -57,8 +54,8 @@ def start_sliding_co2(
     checkpoint: str,
     *,
     trigger: Trigger = UNTIL_STOPPED,
-    length: str = "1 hour",
-    slide: str = "10 minutes",
+    length_s: int = HOUR,
+    slide_s: int = 10 * MINUTE,
     high_ppm: float = HIGH_CO2_PPM,
     lateness: Lateness = DEFAULT_LATENESS,
 ) -> StreamingQuery:
@@ -71,24 +68,22 @@ def start_sliding_co2(
     counted_under = F.when(
         F.col("value") > high_ppm, F.array(whole_building, "device_id")
     ).otherwise(F.array(whole_building))
+    keys, totals = ["building", "window_start"], ["readings", "mean_value"]
+    co2 = live_readings(spark, topic, checkpoint).where(F.col("type") == "co2")
     tallies = (
-        live_readings(spark, topic, checkpoint)
-        .where(lateness.on_time() & (F.col("type") == "co2"))
-        .withWatermark("event_time", lateness.watermark_delay)
+        _into_windows(co2, length_s, slide_s, lateness)
         .withColumns({"high_device": F.explode(counted_under), "batch": F.current_timestamp()})
-        .groupBy("building", F.window("event_time", length, slide), "high_device")
+        .groupBy(*keys, STATE_TIME, "high_device")
         .agg(
             count_readings(),
             F.avg("value").alias("mean_value"),
             (F.min("batch") == F.max("batch")).alias("is_new"),
         )
-        .transform(_name_window)
     )
-    keys, totals = ["building", "window_start"], ["readings", "mean_value"]
     is_total = F.col("high_device").isNull()
 
     def per_window(changed: DataFrame) -> DataFrame:
-        return changed.groupBy(*keys, PARTITION).agg(
+        return changed.groupBy(*keys, _window_date()).agg(
             *(F.max(F.when(is_total, F.col(name))).alias(name) for name in totals),
             F.count_if(~is_total & F.col("is_new")).alias("high_devices"),
         )
@@ -100,11 +95,18 @@ def start_sliding_co2(
     return start_updates(tallies, update, per_window(tallies).schema, path, checkpoint, trigger)
 
 
-def _name_window(windows: DataFrame) -> DataFrame:
-    start = F.col("window.start")
-    return windows.withColumns({"window_start": start, PARTITION: utc_date(start)})
+def _into_windows(readings: DataFrame, length_s: int, slide_s: int, lateness: Lateness) -> DataFrame:
+    """Each on-time reading once for every window that it falls into, with that ``window_start``."""
+    window = F.window("event_time", f"{length_s} seconds", f"{slide_s} seconds")
+    placed = readings.where(lateness.on_time()).withColumn("window", window)
+    watched = lateness.with_watermark(placed, F.col("window.end"), lead_s=length_s)
+    return watched.withColumn("window_start", F.col("window.start"))
+
+
+def _window_date() -> Column:
+    return utc_date("window_start").alias(PARTITION)
 
 
-def _newest(figures: list[str]) -> list:
+def _newest(figures: list[str]) -> list[Column]:
     """The state store gives running totals, so the row with more readings is the newer one."""
     return [F.max_by(name, "readings").alias(name) for name in figures]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from roomtide.session import build_session
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -33,10 +34,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """The sample tables, and a copy of them with more nulls and repeats where there is one."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("no copy with odd rows")
-    return str(folder)
+@pytest.fixture(scope="session")
+def data_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return awkward.build(tmp_path_factory.mktemp("awkward"))

@@ -115,6 +115,14 @@ def assert_matches_sql(
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
 
 
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave the checkpoint as a crash does that comes just after a batch has reached its sink."""
+    commits = checkpoint / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -41,6 +41,11 @@ def test_plan_matches_its_sql_on_the_sample_tables(spark, data_dir, name):
     check(spark, name, data_dir)
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_plan_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return make_data_dir(tmp_path_factory.mktemp("empty"))
