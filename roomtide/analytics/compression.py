@@ -1,6 +1,7 @@
 """Thinning series for long-term storage."""
 
 from collections.abc import Mapping
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from roomtide.analytics.series import to_points
 from roomtide.functions.clock import DAY, period_no
 from roomtide.functions.rules import by_type
-from roomtide.operators.workers import ship_with_tasks
+from roomtide.operators.groups import map_groups, ship_with_tasks
 from roomtide.schemas import SERIES
 
 ship_with_tasks(__name__)
@@ -18,6 +19,11 @@ ship_with_tasks(__name__)
 # How far a rebuilt value may lie from the dropped one, in the type's unit.
 ALLOWED_ERRORS = {"temperature": 0.5, "humidity": 2.0, "co2": 50.0}
 
+# A zigzag loses only one point per pass. After this many passes, lines over this many points are
+# therefore halved instead, which adds at most 63 points to a day that has already kept 128.
+_PATIENT_PASSES = 128
+_LONG_LINE = 2048
+
 
 def thin_series(readings: DataFrame, errors: Mapping[str, float] = ALLOWED_ERRORS) -> DataFrame:
     """The points from which straight lines rebuild all others within their type's error.
@@ -25,41 +31,39 @@ def thin_series(readings: DataFrame, errors: Mapping[str, float] = ALLOWED_ERROR
     Each day of a series is thinned on its own and keeps its first and last point, so days can be
     stored and read separately. A day has at most 86,400 points. Other types are left out.
     """
-    point = F.struct(F.unix_seconds("event_time").alias("second"), "value")
-    days = (
-        to_points(readings.where(F.col("type").isin(*errors)))
-        .repartition(*SERIES, period_no("event_time", DAY))
-        .groupBy(*SERIES, period_no("event_time", DAY))
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-    )
-    thin = F.arrow_udf(_thin_days, "array<struct<second:bigint,value:double>>")
-    kept = thin("points.second", "points.value", by_type(errors).cast("double"))
-    return days.select(*SERIES, F.inline(kept)).select(
-        *SERIES, F.timestamp_seconds("second").alias("event_time"), "value"
+    points = to_points(readings.where(F.col("type").isin(*errors))).select(
+        *SERIES,
+        F.unix_seconds("event_time").alias("second"),
+        "value",
+        period_no("event_time", DAY).alias("day"),
+        by_type(errors).cast("double").alias("allowed"),
     )
+    schema = "device_id string, type string, second long, value double"
+    kept = map_groups(points, [*SERIES, "day"], "second", _thin_days, schema)
+    return kept.select(*SERIES, F.timestamp_seconds("second").alias("event_time"), "value")
 
 
-def _thin_days(seconds: pa.Array, values: pa.Array, errors: pa.Array) -> pa.Array:
+def _thin_days(days: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
     """Douglas-Peucker on a batch of days at once: each pass splits every line that misfits."""
-    sizes = seconds.value_lengths().to_numpy()
-    time, value = seconds.flatten().to_numpy(), values.flatten().to_numpy()
-    allowed = np.repeat(errors.to_numpy(), sizes)
+    time, value, allowed = (days[name].to_numpy() for name in ("second", "value", "allowed"))
     ends = np.cumsum(sizes)
     left, right = ends - sizes, ends - 1
     keep = np.zeros(len(time), dtype=bool)
     keep[left] = keep[right] = True
 
-    while (has_inside := right - left > 1).any():
+    for pass_no in count():
+        has_inside = right - left > 1
+        if not has_inside.any():
+            break
         left, right = left[has_inside], right[has_inside]
-        worst, misfit = _worst_fits(time, value, left, right)
+        cut, misfit = _worst_fits(time, value, left, right)
+        if pass_no >= _PATIENT_PASSES:
+            cut = np.where(right - left > _LONG_LINE, (left + right) // 2, cut)
         split = misfit > allowed[left]
-        keep[worst[split]] = True
-        left = np.concatenate([left[split], worst[split]])
-        right = np.concatenate([worst[split], right[split]])
-
-    offsets = np.concatenate([[0], np.cumsum(keep)[ends - 1]]).astype(np.int32)
-    points = pa.StructArray.from_arrays([time[keep], value[keep]], names=["second", "value"])
-    return pa.ListArray.from_arrays(offsets, points)
+        keep[cut[split]] = True
+        left = np.concatenate([left[split], cut[split]])
+        right = np.concatenate([cut[split], right[split]])
+    return days.select([*SERIES, "second", "value"]).filter(keep)
 
 
 def _worst_fits(

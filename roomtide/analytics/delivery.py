@@ -1,9 +1,12 @@
 """How messages travel: holes, delays, backlog, keying and order, read from their lineage."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import (
+    DAY,
     HOUR,
     MINUTE,
     event_date,
@@ -17,6 +20,9 @@ from roomtide.operators.layers import both_layers
 from roomtide.operators.quantiles import exact_medians, nearest_rank, values_at_ranks
 from roomtide.operators.sliced import filter_by_neighbours, fold_before, sums_before
 from roomtide.schemas import POSITION, SERIES, TOPIC_PARTITION
+from roomtide.sources.scratch import store
+
+CANDIDATE_TOLERANCES_S = (MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 2 * HOUR, 6 * HOUR, DAY)
 
 _LAG_PERCENTS = {"min_us": 0, "p50_us": 50, "p95_us": 95, "p99_us": 99, "max_us": 100}
 
@@ -52,6 +58,49 @@ def offset_gaps(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def consumer_lag(envelopes: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per partition that holds messages, how far Silver is behind it.
+
+    ``waiting`` counts the messages beyond Silver's last offset. ``skipped`` counts the offsets
+    between that and the partition's oldest message, which were rejected or have expired unread.
+    """
+    partition, offset = list(TOPIC_PARTITION), F.col("offset")
+    reached = store(silver.groupBy(*partition).agg(F.max(offset).alias("stored_offset")))
+    unread = F.coalesce(offset > F.col("stored_offset"), F.lit(True))
+    return (
+        envelopes.join(reached, partition, "left")
+        .groupBy(*reached.columns)
+        .agg(
+            F.max(offset).alias("last_offset"),
+            F.count_if(unread).alias("waiting"),
+            F.min(F.when(unread, F.col("timestamp"))).alias("waiting_since"),
+            F.greatest(F.min(offset) - F.col("stored_offset") - 1, F.lit(0)).alias("skipped"),
+        )
+    )
+
+
+def tolerance_effects(
+    arrivals: DataFrame, tolerances_s: Sequence[int] = CANDIDATE_TOLERANCES_S
+) -> DataFrame:
+    """Per ``route`` and tolerance, the readings that a live job would find too late or too early.
+
+    ``arrivals`` has each reading's ``route``, ``event_time`` and the time it ``arrived_at``.
+    """
+    delay = seconds_between("event_time", "arrived_at")
+    effects = (
+        F.struct(
+            F.lit(tolerance).alias("tolerance_s"),
+            count_readings(),
+            F.count_if(delay > tolerance).alias("too_late"),
+            F.count_if(delay < -tolerance).alias("too_early"),
+        )
+        for tolerance in tolerances_s
+    )
+    kept_share = 1 - (F.col("too_late") + F.col("too_early")) / F.col("readings")
+    per_route = arrivals.groupBy("route").agg(F.array(*effects).alias("effects"))
+    return per_route.select("route", F.inline("effects")).withColumn("kept_share", kept_share)
+
+
 def lag_percentiles(silver: DataFrame) -> DataFrame:
     """Exact hourly percentiles of the delay from device to topic and from topic to table."""
     legs = F.stack(

@@ -12,6 +12,9 @@ from roomtide.schemas import READING
 # 16,384 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
+# At most 50 KB per sketch, and a rank error below 0.15% with 99% confidence.
+_KLL_SIZE = 2000
+
 TUNING_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
@@ -41,16 +44,22 @@ def active_devices(sketches: DataFrame) -> DataFrame:
     )
 
 
-def value_quantiles(
-    readings: DataFrame, percents: Sequence[int] = TUNING_PERCENTS, rank_error: float = 0.002
-) -> DataFrame:
-    """Quantiles of each type, per building and overall, off by at most ``rank_error`` in rank."""
-    fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("value", fractions, round(1 / rank_error))
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
+def value_quantiles(readings: DataFrame, percents: Sequence[int] = TUNING_PERCENTS) -> DataFrame:
+    """Quantiles of each type per building, and overall where the building is null.
+
+    Each reading enters one KLL sketch, that of its building. The overall ones are their union.
+    """
+    fractions = F.lit([percent / 100 for percent in percents])
+    estimates = F.kll_sketch_get_quantile_double("sketch", fractions)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
     return (
-        readings.groupingSets([["type", "building"], ["type"]], "type", "building")
-        .agg(count_readings(), estimates.alias("estimates"))
+        readings.groupBy("type", "building")
+        .agg(count_readings(), F.kll_sketch_agg_double("value", _KLL_SIZE).alias("sketch"))
+        .groupingSets([["type", "building"], ["type"]], "type", "building")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+        )
         .select("*", F.explode(by_percent).alias("percent", "estimate"))
         .select("type", "building", "percent", "readings", "estimate")
     )
@@ -86,7 +95,7 @@ def stratified_sample(
     Every reading gets an exponential waiting time from a hash of its content, and the earliest
     win, so the draw does not depend on partitioning or row order. Equal readings cannot be told
     apart by content. For them the first ``size`` waiting times are built directly as order
-    statistics, whose gaps are exponential too (Rényi), so a flood of copies costs no more than that.
+    statistics, whose gaps are exponential too (Rényi), so a flood of copies costs no more.
     """
     distinct = readings.groupBy(*READING.names).agg(F.count("*").alias("copies"))
 

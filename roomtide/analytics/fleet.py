@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import HOUR, seconds_between
+from roomtide.functions.clock import DAY, HOUR, event_date, seconds_between
 from roomtide.functions.summaries import count_readings
 from roomtide.operators.asof import attach_latest_fact
 from roomtide.operators.graphs import find_roots
@@ -41,6 +41,24 @@ def compare_with_registry(readings: DataFrame, registry: DataFrame) -> DataFrame
     )
 
 
+def daily_completeness(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per device and day on which it sent anything, the share of its planned reports that came.
+
+    The day is cut into slots of the device's registered interval, and a slot counts as received
+    if it holds any reading, so a burst cannot make up for a silence.
+    """
+    interval = F.col("interval_s")
+    slot = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(DAY)) / interval)
+    return (
+        readings.select("device_id", "event_time")
+        .distinct()
+        .join(registry.where(interval > 0), "device_id")
+        .groupBy("device_id", event_date(), F.ceil(DAY / interval).alias("due"))
+        .agg(F.count_distinct(slot).alias("received"))
+        .withColumn("completeness", F.col("received") / F.col("due"))
+    )
+
+
 def latest_readings(
     bronze: DataFrame, silver: DataFrame, max_lead_s: int = 2 * HOUR, stale_after_s: int = 6 * HOUR
 ) -> DataFrame:
@@ -66,7 +84,7 @@ def placement_history(readings: DataFrame) -> DataFrame:
     """One row per stay of a device in one place. ``valid_to`` is null for the present one."""
     places = (
         readings.where(F.col("floor").isNotNull())
-        .groupBy("device_id", "event_time")
+        .groupBy("event_time", "device_id")
         .agg(F.max(F.struct(*FLOOR)).alias("place"))
         .select("device_id", "event_time", "place.*")
     )

@@ -15,9 +15,12 @@ from roomtide.functions.clock import (
     utc_date,
 )
 from roomtide.functions.rules import HIGH_CO2_PPM
+from roomtide.operators.groups import MAX_GROUP_ROWS, oversized_groups
+from roomtide.operators.quantiles import with_median
 from roomtide.operators.runs import find_runs
 from roomtide.operators.sliced import filter_by_neighbours
 from roomtide.schemas import FLOOR, SERIES
+from roomtide.sources.scratch import store
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
@@ -103,30 +106,28 @@ def find_spikes(readings: DataFrame, reach: int = 3, min_score: float = 5.0) ->
     return spikes.withColumns({"local_median": median, "score": score}).drop("around")
 
 
-def hourly_deviations(readings: DataFrame, min_devices: int = 3) -> DataFrame:
-    """Per device and `CELL` with enough devices: its mean minus the median of all their means.
+def deviation_from_peers(
+    readings: DataFrame, min_devices: int = 3, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Per series and day, how far it read from the other devices on its floor.
 
-    The window has one row for each device on one floor, however much those devices send.
+    In each `CELL` with at least ``min_devices``, a device deviates by its mean minus the median of
+    all the devices' means. A cell of more than ``max_group_rows`` devices stays spread out.
     """
-    cell = Window.partitionBy(*CELL)
-    return (
+    means = store(
         on_known_floors(readings)
         .groupBy(*FLOOR, "type", event_hour(), "device_id")
         .agg(F.avg("value").alias("mean"))
-        .withColumns({"devices": F.count("*").over(cell), "level": F.median("mean").over(cell)})
-        .where(F.col("devices") >= min_devices)
-        .select(*CELL, "device_id", (F.col("mean") - F.col("level")).alias("deviation"))
     )
-
-
-def deviation_from_peers(readings: DataFrame, min_devices: int = 3) -> DataFrame:
-    """Per series and day, how far it read from the other devices on its floor."""
+    small_cells = oversized_groups(means, CELL, max_group_rows).isEmpty()
+    deviation = F.col("mean") - F.col("level")
     return (
-        hourly_deviations(readings, min_devices)
+        with_median(means, CELL, "level", F.col("mean"), small_groups=small_cells)
+        .where(F.col("members") >= min_devices)
         .groupBy(*SERIES, utc_date("hour_start").alias("event_date"))
         .agg(
             F.count("*").alias("cells"),
-            F.avg("deviation").alias("mean_deviation"),
-            F.max(F.abs("deviation")).alias("max_abs_deviation"),
+            F.avg(deviation).alias("mean_deviation"),
+            F.max(F.abs(deviation)).alias("max_abs_deviation"),
         )
     )

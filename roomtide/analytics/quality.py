@@ -133,7 +133,8 @@ def rule_effects(verdicts: DataFrame, range_rules: DataFrame) -> DataFrame:
         F.count("*").alias("checked"),
         *(F.count_if(F.col("verdict") == name).alias(name) for name in outcomes),
     )
-    return counts.join(range_rules.select("type", F.lit(True).alias("rule")), "type", "full").select(
+    ruled = range_rules.select("type", F.lit(True).alias("rule"))
+    return counts.join(ruled, "type", "full").select(
         "type",
         F.col("rule").isNotNull().alias("has_rule"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("checked", *outcomes)),

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import (
@@ -16,7 +16,6 @@ from roomtide.functions.clock import (
 from roomtide.functions.rules import HIGH_CO2_PPM
 from roomtide.functions.summaries import count_readings, describe_values
 from roomtide.operators.quantiles import exact_medians, exact_percentiles, value_band
-from roomtide.operators.sliced import sums_before
 from roomtide.schemas import FLOOR
 from roomtide.sources.scratch import store
 
@@ -26,6 +25,9 @@ REPORTED_PERCENTILES = {"p05": 5, "p50": 50, "p95": 95, "p99": 99}
 
 _BUILDING_DAY = ("building", "type", "event_date")
 
+# Bands 1.6% wide: a few dozen for a building's day, each sorted by a task of its own.
+_SHIFT_BANDS = 2**6
+
 
 def on_known_floors(readings: DataFrame) -> DataFrame:
     """The readings that name their floor."""
@@ -33,7 +35,7 @@ def on_known_floors(readings: DataFrame) -> DataFrame:
 
 
 def hourly_medians(readings: DataFrame, *keys: str) -> DataFrame:
-    """The exact median, as ``value``, and the number of ``readings`` per keys and ``hour_start``."""
+    """Per keys and ``hour_start``, the number of ``readings`` and their median as ``value``."""
     return exact_medians(readings.select(*keys, event_hour(), "value"), [*keys, "hour_start"])
 
 
@@ -158,7 +160,11 @@ def correlate_types(readings: DataFrame, min_hours: int = 24) -> DataFrame:
 
 
 def distribution_shift(readings: DataFrame) -> DataFrame:
-    """The Kolmogorov-Smirnov distance of each building's day from its day before, per type."""
+    """The Kolmogorov-Smirnov distance of each building's day from its day before, per type.
+
+    The two days' distribution curves are followed band by band. Within a band only their least
+    and greatest difference matter, and the bands below it shift both by the same amount.
+    """
     counts = store(readings.groupBy("building", "type", event_date(), "value").count())
     # Every day serves twice: as itself, and as the day before the next one.
     days_on = F.col("days_on")
@@ -170,22 +176,33 @@ def distribution_shift(readings: DataFrame) -> DataFrame:
         (F.col("count") * (1 - days_on)).alias("today"),
         (F.col("count") * days_on).alias("yesterday"),
     )
-    sizes = (
+    sizes = store(
         paired.groupBy(*_BUILDING_DAY)
         .agg(F.sum("today").alias("readings"), F.sum("yesterday").alias("previous_readings"))
         .where((F.col("readings") > 0) & (F.col("previous_readings") > 0))
     )
-    days = ("today", "yesterday")
-    steps = paired.groupBy(*_BUILDING_DAY, "value").agg(*(F.sum(d).alias(d) for d in days))
-    below = {f"{day}_below": F.col(day) for day in days}
-    curves = sums_before(steps, _BUILDING_DAY, ["value"], value_band("value", 2**6), below)
 
-    def share(day: str, size: str) -> Column:
-        return (F.col(f"{day}_below") + F.col(day)) / F.col(size)
+    def difference(values: WindowSpec) -> Column:
+        share_today = F.sum("today").over(values) / F.col("readings")
+        return share_today - F.sum("yesterday").over(values) / F.col("previous_readings")
 
-    gap = F.abs(share("today", "readings") - share("yesterday", "previous_readings"))
+    up_to_value = Window.partitionBy(*_BUILDING_DAY, "band").orderBy("value")
+    ascending = Window.partitionBy(*_BUILDING_DAY).orderBy("band")
+    carried = F.zeroifnull(difference(ascending.rowsBetween(Window.unboundedPreceding, -1)))
+    widest = F.greatest(*(F.abs(F.col("carried") + F.col(end)) for end in ("least", "greatest")))
     return (
-        curves.join(sizes, list(_BUILDING_DAY))
-        .groupBy(*_BUILDING_DAY, "readings", "previous_readings")
-        .agg(F.max(gap).alias("distance"))
+        paired.join(sizes, list(_BUILDING_DAY))
+        .withColumn("band", value_band("value", _SHIFT_BANDS))
+        # After a shuffled join, Spark would otherwise leave all bands of a day in one task.
+        .repartition(*_BUILDING_DAY, "band")
+        .withColumn("difference", difference(up_to_value))
+        .groupBy(*sizes.columns, "band")
+        .agg(
+            F.min("difference").alias("least"),
+            F.max("difference").alias("greatest"),
+            *(F.sum(day).alias(day) for day in ("today", "yesterday")),
+        )
+        .withColumn("carried", carried)
+        .groupBy(*sizes.columns)
+        .agg(F.least(F.max(widest), F.lit(1.0)).alias("distance"))
     )

@@ -1,23 +1,30 @@
 """Transforms along each device's series.
 
 Wire times are whole seconds. Once readings are reduced to one row per instant, a day of a series
-therefore has at most 86,400 rows however fast the device sends, and no window here spans more
+therefore has at most 86,400 rows however fast the device sends, and no group here spans more
 than a day and a short margin.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import DAY, HOUR, QUARTER_HOUR, period_no, seconds_between
 from roomtide.functions.rules import UNITS
 from roomtide.functions.summaries import weighted_mean
 from roomtide.operators.asof import attach_latest_fact
+from roomtide.operators.groups import map_groups, ship_with_tasks
 from roomtide.schemas import SERIES
 
+ship_with_tasks(__name__)
+
 # Coefficients of the Magnus formula over water.
 MAGNUS_SLOPE = 17.62
 MAGNUS_CELSIUS = 243.12
 
+_FOLDS = {"readings": np.add, "total": np.add, "min_value": np.minimum, "max_value": np.maximum}
+
 
 def to_points(readings: DataFrame) -> DataFrame:
     """One row per device, type and instant, holding the greatest value reported for it."""
@@ -27,46 +34,54 @@ def to_points(readings: DataFrame) -> DataFrame:
 def trailing_stats(readings: DataFrame, span_s: int = HOUR) -> DataFrame:
     """At each instant of a series: count, mean, minimum and maximum over the span up to it.
 
-    Spark would add up a sliding frame afresh for every row. But a trailing span is always the end
-    of one clock period plus the start of the next, so two running aggregates give the same answer
-    in linear time: one forwards through the row's own period, one backwards through the one before.
+    Spark would add up a sliding frame afresh for every row, which for a device that sends every
+    second is 3,600 steps per row. Here a span is put together from at most twelve blocks.
     """
+
+    def describe_spans(days: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
+        since_midnight = days["second"].to_numpy() - days["day"].to_numpy() * DAY
+        # Laid out on one axis, with enough room between the days that no span reaches across.
+        place = np.repeat(np.arange(len(sizes)), sizes) * 3 * DAY + since_midnight
+        own = np.flatnonzero(since_midnight >= 0)
+        first = np.searchsorted(place, place[own] - span_s, side="right")
+        spans = days.select([*SERIES, "second"]).take(own)
+        for name, fold in _FOLDS.items():
+            folded = _fold_ranges(days[name].to_numpy(), first, own, fold)
+            spans = spans.append_column(name, pa.array(folded))
+        return spans
+
     instants = readings.groupBy(*SERIES, "event_time").agg(
-        F.count("*").alias("count"),
-        F.sum("value").alias("sum"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    lent = F.col("lent")
-    twice = instants.withColumn("lent", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
-        {
-            "period": period_no("event_time", span_s) + lent.cast("int"),
-            "phase": F.pmod(F.unix_seconds("event_time"), F.lit(span_s)),
-        }
+        F.count("*").alias("readings"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
-    period = Window.partitionBy(*SERIES, "period").rowsBetween(Window.unboundedPreceding, 0)
-    # Going backwards, a row precedes the lent row of equal phase, which is a whole span older.
-    forwards, backwards = period.orderBy("phase"), period.orderBy(F.desc("phase"), lent)
-    folds = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
-    parts = {}
-    for name, fold in folds.items():
-        parts[f"own_{name}"] = fold(F.when(~lent, F.col(name))).over(forwards)
-        parts[f"lent_{name}"] = fold(F.when(lent, F.col(name))).over(backwards)
-    count = F.col("own_count") + F.zeroifnull("lent_count")
-    return (
-        twice.withColumns(parts)
-        .where(~lent)
-        .select(
-            *SERIES,
-            "event_time",
-            count.alias("readings"),
-            ((F.col("own_sum") + F.zeroifnull("lent_sum")) / count).alias("mean_value"),
-            F.least("own_min", "lent_min").alias("min_value"),
-            F.greatest("own_max", "lent_max").alias("max_value"),
-        )
+    days = _with_margin(instants, span_s)
+    schema = days.select(*SERIES, "second", *_FOLDS).schema.simpleString()
+    return map_groups(days, [*SERIES, "day"], "second", describe_spans, schema).select(
+        *SERIES,
+        F.timestamp_seconds("second").alias("event_time"),
+        "readings",
+        (F.col("total") / F.col("readings")).alias("mean_value"),
+        "min_value",
+        "max_value",
     )
 
 
+def _fold_ranges(
+    values: np.ndarray, first: np.ndarray, last: np.ndarray, fold: np.ufunc
+) -> np.ndarray:
+    """Fold ``values`` over each inclusive range, in blocks whose widths are powers of two."""
+    folded, remaining, width = values[last], last - first, 1
+    while remaining.any():
+        takes = (remaining & width) > 0
+        remaining = remaining - takes * width
+        folded[takes] = fold(folded[takes], values[(first + remaining)[takes]])
+        values = fold(values[:-width], values[width:])
+        width *= 2
+    return folded
+
+
 def time_weighted_means(readings: DataFrame, max_hold_s: int = HOUR) -> DataFrame:
     """Per series and day, the seconds covered and the mean weighted by how long each value held.
 
@@ -79,13 +94,17 @@ def time_weighted_means(readings: DataFrame, max_hold_s: int = HOUR) -> DataFram
         .withColumn("held_s", until - F.greatest(second, midnight))
         .where(F.col("held_s") > 0)
         .groupBy(*SERIES, "day")
-        .agg(F.sum("held_s").alias("covered_s"), weighted_mean("value", "held_s").alias("mean_value"))
+        .agg(
+            F.sum("held_s").alias("covered_s"), weighted_mean("value", "held_s").alias("mean_value")
+        )
         .withColumn("day", F.date_from_unix_date(F.col("day").cast("int")))
         .withColumnRenamed("day", "event_date")
     )
 
 
-def resample(readings: DataFrame, step_s: int = QUARTER_HOUR, max_gap_s: int = 2 * HOUR) -> DataFrame:
+def resample(
+    readings: DataFrame, step_s: int = QUARTER_HOUR, max_gap_s: int = 2 * HOUR
+) -> DataFrame:
     """Each series on a regular clock grid, interpolated across gaps of up to ``max_gap_s``."""
     second, value, tick = F.col("second"), F.col("value"), F.col("tick")
     gap = F.col("next_second") - second
@@ -132,7 +151,7 @@ def _with_margin(points: DataFrame, reach_s: int) -> DataFrame:
     second = F.col("second")
     own, reached = F.floor(second / DAY), F.floor((second + reach_s) / DAY)
     days = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
-    timed = points.select(*SERIES, F.unix_seconds("event_time").alias("second"), "value")
+    timed = points.withColumn("second", F.unix_seconds("event_time")).drop("event_time")
     return timed.withColumn("day", F.explode(days))
 
 

@@ -2,14 +2,13 @@
 
 import argparse
 import inspect
-import time
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.rules import Rules
+from roomtide.functions.rules import DEFAULT_RANGES, Rules
 from roomtide.maintenance.backfill import backfill_bronze, merge_archive
 from roomtide.maintenance.compaction import TARGET_FILE_BYTES, compact
 from roomtide.maintenance.retention import expire_readings
@@ -21,7 +20,10 @@ from roomtide.sources.connectors import DELTA_SETTINGS
 from roomtide.sources.landing import read_landed
 from roomtide.sources.tables import bronze_table, read_table
 from roomtide.sources.topics import SENSOR_TOPIC, FolderTopic, KafkaTopic, Topic
-from roomtide.streaming import alarms, dedupe, ingest, merges, sessions, windows
+from roomtide.sources.versioned import VersionedTable
+from roomtide.streaming import alarms, dedupe, enrich, ingest, merges, sessions, windows
+from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness
+from roomtide.streaming.monitor import watch
 from roomtide.streaming.publish import publish_samples
 
 LIVE_JOBS = {
@@ -43,7 +45,7 @@ def files_to_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"Reprocessing into {table} with checkpoint {checkpoint}")
     else:
         query = ingest.start_files_to_bronze(spark, *paths, **settings)
-    _wait_for(query)
+    watch(query)
 
 
 def messages_to_silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -51,14 +53,33 @@ def messages_to_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     start = ingest.start_messages_to_silver
     if args.quarantine:
         start = ingest.start_silver_with_quarantine
-    topic = _topic(args, start=args.start, fail_on_data_loss=args.fail_on_data_loss)
-    _wait_for(start(spark, topic, args.table, args.checkpoint, **_ingest_settings(args)))
+    watch(start(spark, _subscription(args), args.table, args.checkpoint, **_ingest_settings(args)))
+
+
+def readmit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check quarantined messages again under wider rules, and store those that pass."""
+    quarantine = ingest.ScreenedTables.at(args.screened, args.format).quarantine
+    settings = {"rules": _rules(args), "trigger": args.trigger}
+    watch(ingest.start_readmission(spark, quarantine, args.table, args.checkpoint, **settings))
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table up to date from a topic."""
-    topic = _topic(args, start=args.start, fail_on_data_loss=args.fail_on_data_loss)
-    _wait_for(LIVE_JOBS[args.job](spark, topic, args.table, args.checkpoint, trigger=args.trigger))
+    settings = {"trigger": args.trigger, "lateness": Lateness(args.tolerance, args.disorder)}
+    watch(LIVE_JOBS[args.job](spark, _subscription(args), args.table, args.checkpoint, **settings))
+
+
+def enrich_readings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream a topic into a table, adding what a Parquet registry says about each device."""
+    sources = _subscription(args), spark.read.parquet(args.registry)
+    settings = {"trigger": args.trigger, "table_format": args.format}
+    watch(enrich.start_enrichment(spark, *sources, args.table, args.checkpoint, **settings))
+
+
+def summarise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a daily summary up to date as Bronze grows."""
+    bronze, paths = bronze_table(args.bronze, args.format), (args.table, args.checkpoint)
+    watch(merges.start_daily_summary(spark, bronze, *paths, trigger=args.trigger))
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,6 +107,12 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> None:
     expire_readings(spark, args.table, args.summary, args.before)
 
 
+def list_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of a dated or live table that are safe to remove. Nothing is deleted."""
+    for folder in VersionedTable.open(spark, args.table).obsolete_folders(args.keep):
+        print(folder)
+
+
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print rows of any table that these jobs write."""
     table = read_table(spark, args.table, args.format, args.route)
@@ -95,7 +122,10 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a data folder."""
-    result = all_plans()[args.plan](spark, args.data_dir)
+    plan = all_plans()[args.plan]
+    if args.output and "output" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{args.plan} writes no tables of its own; use --save to keep its result")
+    result = plan(spark, args.data_dir, **({"output": args.output} if args.output else {}))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -103,7 +133,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _rules(args: argparse.Namespace) -> Rules:
-    return Rules(extra_time_patterns=tuple(args.time_pattern))
+    return Rules(DEFAULT_RANGES | dict(args.range), tuple(args.time_pattern))
 
 
 def _ingest_settings(args: argparse.Namespace) -> dict:
@@ -115,19 +145,12 @@ def _topic(args: argparse.Namespace, **consumer_settings) -> Topic:
     return kind(args.kafka or args.log, args.topic, options=dict(args.option), **consumer_settings)
 
 
-def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_landed(spark, args.archive) if args.json else spark.read.parquet(args.archive)
+def _subscription(args: argparse.Namespace) -> Topic:
+    return _topic(args, start=args.start, fail_on_data_loss=args.fail_on_data_loss)
 
 
-def _wait_for(query: StreamingQuery) -> None:
-    """Block until the query ends or Ctrl+C is pressed, and raise its error if it failed."""
-    try:
-        while query.isActive:
-            time.sleep(0.2)
-    except KeyboardInterrupt:
-        query.stop()
-    else:
-        query.awaitTermination()
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_landed(spark, args.archive) if args.json else spark.read.parquet(args.archive)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -135,6 +158,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _range(text: str) -> tuple[str, tuple[float, float]]:
+    name, bounds = _setting(text)
+    low, high = map(float, bounds.split(":"))
+    return name, (low, high)
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -147,6 +176,8 @@ def _add_format(parser: argparse.ArgumentParser) -> None:
 def _add_rules(parser: argparse.ArgumentParser) -> None:
     about = "a further Spark datetime pattern to accept; may be repeated"
     parser.add_argument("--time-pattern", action="append", default=[], help=about)
+    about = "TYPE=LOW:HIGH, the plausible values of a type; may be repeated"
+    parser.add_argument("--range", type=_range, action="append", default=[], help=about)
 
 
 def _add_options(parser: argparse.ArgumentParser) -> None:
@@ -176,6 +207,13 @@ def _add_consumer(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--fail-on-data-loss", action="store_true", help=about)
 
 
+def _add_lateness(parser: argparse.ArgumentParser) -> None:
+    about = "seconds that a reading's time may differ from its message's"
+    parser.add_argument("--tolerance", type=int, default=DEFAULT_LATENESS.tolerance_s, help=about)
+    about = "seconds that one partition may fall behind the others"
+    parser.add_argument("--disorder", type=int, default=DEFAULT_LATENESS.disorder_s, help=about)
+
+
 def _add_stream(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table")
     parser.add_argument("checkpoint")
@@ -212,10 +250,14 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("messages-to-silver", messages_to_silver, _add_consumer, *ingestion)
     sub.add_argument("--quarantine", action="store_true", help="also keep rejected messages")
 
-    sub = command("follow", follow, _add_consumer)
+    command("readmit", readmit, "screened", *ingestion)
+
+    sub = command("follow", follow, _add_consumer, _add_lateness)
     sub.add_argument("job", choices=LIVE_JOBS)
     _add_stream(sub)
 
+    command("enrich", enrich_readings, "registry", _add_consumer, _add_stream, _add_format)
+    command("summarise", summarise, "bronze", _add_stream, _add_format)
     command("publish", publish, "samples", _add_topic)
     command("backfill", backfill, _add_archive, _add_format, _add_rules)
 
@@ -227,6 +269,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("expire", expire, "table", "summary")
     sub.add_argument("before", type=_utc_time, help="an ISO date or time, UTC unless it says")
 
+    sub = command("list-obsolete", list_obsolete, "table")
+    sub.add_argument("--keep", type=int, default=100, help="how many versions stay readable")
+
     sub = command("show", show, "table", _add_format, _add_rows)
     sub.add_argument("--latest", action="store_true", help="the most recently ingested rows")
     sub.add_argument("--route", help="one of several tables at the path, such as quarantine")
@@ -238,10 +283,13 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("plan", choices=plans, metavar="plan", help="one of those listed below")
     sub.add_argument("data_dir")
     sub.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+    sub.add_argument("--output", metavar="PATH", help="keep the plan's tables and checkpoints here")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("roomtide").setLevel(logging.INFO)
     uses_delta = vars(args).get("format") == "delta"
     args.action(build_session(settings=DELTA_SETTINGS if uses_delta else None), args)

@@ -21,10 +21,19 @@ _UNZONED_FORM = rf"\A{_DATE_AND_TIME}(?:\.\d{{1,6}})?\z"
 def parse_wire_time(text: Column) -> Column:
     """The instant in ``yyyy-MM-ddTHH:mm:ss`` plus ``Z``, ``±hh`` or ``±hhmm``; otherwise null.
 
-    The pattern checks the form and the cast checks the calendar. Together they take about half
-    the time of a parse by format string, and no parser setting of the session affects them.
+    A cast checks the digits and the calendar but takes many more forms, so the form is checked
+    first. Nearly all times end in ``Z``, and for those a few bytes decide it, at half the cost of
+    a pattern and a zone lookup. No parser setting of the session has any effect.
     """
-    return F.when(text.rlike(_WIRE_FORM), text.try_cast("timestamp"))
+
+    def part(position: int, length: int = 1) -> Column:
+        return F.substring(text.cast("binary"), position, length).cast("string")
+
+    in_utc = (F.octet_length(text) == 20) & text.endswith("Z") & part(19).between("0", "9")
+    punctuated = (part(5) == "-") & (part(11) == "T") & (part(17) == ":")
+    from_utc = F.timestamp_seconds(F.unix_timestamp(part(1, 19).try_cast("timestamp_ntz")))
+    from_any_zone = text.try_cast("timestamp")
+    return F.when(in_utc & punctuated, from_utc).when(text.rlike(_WIRE_FORM), from_any_zone)
 
 
 def parse_lenient_time(text: Column) -> Column:

@@ -14,7 +14,8 @@ from roomtide.schemas import BRONZE, SERIES, schema_of
 from roomtide.sources.tables import AppendTable
 from roomtide.sources.versioned import VersionedTable, packed, partitions_of
 
-_MEASUREMENT = [*SERIES, "event_time"]
+# Time leads because Spark sorts fastest by a first key that tells rows apart.
+_MEASUREMENT = ["event_time", *SERIES]
 
 
 def backfill_bronze(records: DataFrame, table: AppendTable, rules: Rules = DEFAULT_RULES) -> None:

@@ -89,7 +89,7 @@ def _census(rows: DataFrame) -> dict[str, tuple]:
 
 
 def _deal_into_files(rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
-    """Give every planned file a task of its own, and deal each date's rows evenly among its files."""
+    """Give every planned file its own task, and deal each date's rows evenly among its files."""
     *firsts, tasks = accumulate(files.values(), initial=0)
     # One row per date folder, and already in memory here, so it is safe to broadcast.
     plan = rows.sparkSession.createDataFrame(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.payload import STRING_MARK, mark_strings, marked_int, marked_kind, unmark
 from roomtide.operators.columns import with_column_once
 from roomtide.operators.layers import both_layers
-from roomtide.schemas import POSITION, READING, SILVER
+from roomtide.schemas import MEASUREMENT, POSITION, READING, SILVER
 
 
 def drop_resent(silver: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def drop_resent(silver: DataFrame) -> DataFrame:
     sent_order = ["kafka_timestamp", *POSITION.names]
     first = F.min(F.struct(*sent_order, "ingest_time", "kafka_key", "raw_json")).alias("first")
     return (
-        silver.groupBy(*READING.names)
+        silver.groupBy("event_time", *MEASUREMENT.names)
         .agg(first, F.count("*").alias("copies"))
         .select(*READING.names, "first.*", "copies")
         .select(*SILVER.names, "copies")

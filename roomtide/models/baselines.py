@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.summaries import weighted_mean
-from roomtide.operators.workers import ship_with_tasks
+from roomtide.operators.groups import MAX_GROUP_ROWS, map_groups, oversized_groups, ship_with_tasks
 from roomtide.schemas import SERIES
 from roomtide.sources.scratch import store
 
@@ -25,33 +25,34 @@ _FIGURES = {
 
 
 def clip_outliers(
-    readings: DataFrame, sigmas: float = 3.0, max_passes: int = 10, max_row_values: int = 100_000
+    readings: DataFrame,
+    sigmas: float = 3.0,
+    max_passes: int = 10,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Per series, the mean and deviation that are left after discarding outliers repeatedly.
 
     A pass discards the values more than ``sigmas`` deviations from the mean of those remaining;
     ``rounds`` counts the passes that discarded any. All work is on the frequencies of the distinct
-    values. A series with up to ``max_row_values`` of them does all its passes within one row. A
+    values. A series with up to ``max_group_rows`` of them does all its passes within one task. A
     larger one stays spread over the cluster and is aggregated once per pass, to the same result.
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation could discard every value")
     frequencies = store(readings.groupBy(*SERIES, "value").count())
-    sizes = frequencies.groupBy(*SERIES).agg(F.count("*").alias("values"))
-    large = sizes.where(F.col("values") > max_row_values).select(*SERIES)
+    large = oversized_groups(frequencies, SERIES, max_group_rows)
     if large.isEmpty():
-        return _clip_in_rows(frequencies, sigmas, max_passes)
+        return _clip_in_tasks(frequencies, sigmas, max_passes)
     large = store(large)
     few, many = (frequencies.join(large, list(SERIES), how) for how in ("left_anti", "left_semi"))
-    return _clip_in_rows(few, sigmas, max_passes).union(_clip_spread(store(many), sigmas, max_passes))
+    spread = _clip_spread(store(many), sigmas, max_passes)
+    return _clip_in_tasks(few, sigmas, max_passes).union(spread)
 
 
-def _clip_in_rows(frequencies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _FIGURES.items()))
-    def clip(values: pa.Array, counts: pa.Array) -> pa.Array:
-        sizes = values.value_lengths().to_numpy()
+def _clip_in_tasks(frequencies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    def clip(series: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
         starts = np.cumsum(sizes) - sizes
-        value, count = values.flatten().to_numpy(), counts.flatten().to_numpy()
+        value, count = series["value"].to_numpy(), series["count"].to_numpy()
         total = np.add.reduceat(count, starts)
         passes = np.zeros(len(sizes), dtype=np.int32)
         for pass_no in range(max_passes + 1):
@@ -64,14 +65,13 @@ def _clip_in_rows(frequencies: DataFrame, sigmas: float, max_passes: int) -> Dat
                 break
             passes += np.logical_or.reduceat(outlier, starts)
             count = np.where(outlier, 0, count)
-        return pa.StructArray.from_arrays([kept, total - kept, passes, mean, stddev], list(_FIGURES))
+        keys = series.select(SERIES).take(starts).columns
+        figures = [kept, total - kept, passes, mean, stddev]
+        return pa.record_batch(keys + figures, names=[*SERIES, *_FIGURES])
 
-    return (
-        frequencies.groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("value", "count")).alias("seen"))
-        .select(*SERIES, clip("seen.value", "seen.count").alias("figures"))
-        .select(*SERIES, "figures.*")
-    )
+    columns = dict.fromkeys(SERIES, "string") | _FIGURES
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return map_groups(frequencies, SERIES, "value", clip, schema)
 
 
 def _clip_spread(frequencies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:

@@ -1,18 +1,26 @@
 """Dating the moments at which a sensor's level changed."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from roomtide.functions.clock import HOUR, period_no
-from roomtide.operators.workers import ship_with_tasks
-from roomtide.schemas import SERIES
+from roomtide.operators.groups import map_groups, ship_with_tasks
+from roomtide.schemas import SERIES, schema_of
 
 ship_with_tasks(__name__)
 
-_SEGMENT = pa.struct(
-    {"first_hour": pa.int64(), "last_hour": pa.int64(), "hours": pa.int64(), "level": pa.float64()}
+_PERIODS = schema_of(
+    device_id=StringType(),
+    type=StringType(),
+    first_hour=LongType(),
+    last_hour=LongType(),
+    hours=LongType(),
+    level=DoubleType(),
 )
 
 
@@ -20,42 +28,39 @@ def steady_periods(readings: DataFrame, min_hours: int = 72, min_length: int = 6
     """Cut each series of at least ``min_hours`` hourly means into periods of steady ``level``.
 
     The daily rhythm is removed first, by subtracting the series' median for each hour of the day.
-    Spark reduces a series to one number per hour, and only those meet in one row for the cutting.
+    Spark reduces a series to one number per hour, and only those meet in one task for the cutting.
     """
     if min_hours < min_length:
         raise ValueError("a series must be long enough for one period")
 
-    @F.arrow_udf("array<struct<first_hour:bigint,last_hour:bigint,hours:bigint,level:double>>")
-    def cut(hours: pa.Array, residuals: pa.Array) -> pa.Array:
-        segments = [
-            _describe_cut(hour.values.to_numpy(), residual.values.to_numpy(), min_length)
-            for hour, residual in zip(hours, residuals, strict=True)
-        ]
-        return pa.array(segments, pa.list_(_SEGMENT))
+    def cut(series: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
+        hours, means = series["hour"].to_numpy(), series["mean"].to_numpy()
+        found = []
+        for start, end in pairwise(np.cumsum([0, *sizes])):
+            if end - start >= min_hours:
+                residuals = _without_rhythm(hours[start:end], means[start:end])
+                penalty = 3 * np.log(len(residuals)) * residuals.var() + 1e-6
+                parts = pairwise(best_cut(residuals, penalty, min_length))
+                found += [(start + a, start + b - 1, residuals[a:b].mean()) for a, b in parts]
+        periods = np.array(found, [("first", int), ("last", int), ("level", float)])
+        first, last = periods["first"], periods["last"]
+        keys = series.select(SERIES).take(first).columns
+        figures = [hours[first], hours[last], last - first + 1, periods["level"]]
+        return pa.record_batch(keys + figures, names=_PERIODS.names)
 
-    rhythm = F.median("mean").over(Window.partitionBy(*SERIES, F.pmod("hour", F.lit(24))))
-    # The cutting is heavy for the size of its input, so its tasks must not be coalesced by size.
-    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        readings.groupBy(*SERIES, period_no("event_time", HOUR).alias("hour"))
-        .agg(F.avg("value").alias("mean"))
-        .repartition(tasks, *SERIES)
-        .withColumn("residual", F.col("mean") - rhythm)
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("hour", "residual"))).alias("history"))
-        .where(F.size("history") >= min_hours)
-        .select(*SERIES, F.inline(cut("history.hour", "history.residual")))
-        .withColumns({c: F.timestamp_seconds(F.col(c) * HOUR) for c in ("first_hour", "last_hour")})
-    )
+    hour = period_no("event_time", HOUR).alias("hour")
+    means = readings.groupBy(*SERIES, hour).agg(F.avg("value").alias("mean"))
+    starts = {c: F.timestamp_seconds(F.col(c) * HOUR) for c in ("first_hour", "last_hour")}
+    return map_groups(means, SERIES, "hour", cut, _PERIODS).withColumns(starts)
 
 
-def _describe_cut(hours: np.ndarray, residuals: np.ndarray, min_length: int) -> list[tuple]:
-    penalty = 3 * np.log(len(residuals)) * residuals.var() + 1e-6
-    bounds = best_cut(residuals, penalty, min_length)
-    return [
-        (hours[start], hours[end - 1], end - start, residuals[start:end].mean())
-        for start, end in zip(bounds, bounds[1:], strict=False)
-    ]
+def _without_rhythm(hours: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Each mean minus the median of those at the same hour of the day."""
+    _, clock, sizes = np.unique(hours % 24, return_inverse=True, return_counts=True)
+    ascending = means[np.lexsort((means, clock))]
+    starts = np.cumsum(sizes) - sizes
+    medians = (ascending[starts + (sizes - 1) // 2] + ascending[starts + sizes // 2]) / 2
+    return means - medians[clock]
 
 
 def best_cut(values: np.ndarray, penalty: float, min_length: int) -> list[int]:

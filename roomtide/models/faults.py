@@ -45,7 +45,7 @@ def score_faulty_days(
     if faulty in (0, verdicts):
         return later.select(*FAULT_LABEL.names, F.lit((faulty + 1) / (verdicts + 2)).alias("score"))
 
-    # On verdicts of 0 and 1, a regression forest predicts the share of faulty days among similar ones.
+    # On verdicts of 0 and 1, a regression forest predicts the faulty share among similar days.
     forest = RandomForestRegressor(predictionCol="score", numTrees=40, maxDepth=5, seed=seed)
     model = forest.fit(training.withColumn("label", F.col("faulty").cast("double")))
     return model.transform(later).select(*FAULT_LABEL.names, "score")

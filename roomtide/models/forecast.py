@@ -64,4 +64,5 @@ def _examples(hours: DataFrame, training: Column) -> DataFrame:
         usual("last_step", F.lit(0.0)),
         F.col("last_step"),
     )
-    return steps.select(*FLOOR, "hour_start", "actual", "previous", "step", features.alias("features"))
+    known = [*FLOOR, "hour_start", "actual", "previous", "step"]
+    return steps.select(*known, features.alias("features"))

@@ -1,7 +1,6 @@
 """Models that explain a sensor by the other sensors on its floor.
 
-They work on one hourly median per device, so a window over a floor and hour has one row per
-device on that floor, and a window over a sensor one row per hour, however much any device sends.
+They work on one hourly median per device, however much any device sends.
 """
 
 from datetime import datetime
@@ -11,23 +10,35 @@ from pyspark.sql import functions as F
 
 from roomtide.analytics.incidents import CELL
 from roomtide.analytics.reports import hourly_medians, on_known_floors
+from roomtide.operators.groups import MAX_GROUP_ROWS, oversized_groups
+from roomtide.operators.quantiles import with_median
 from roomtide.schemas import FLOOR, SERIES
 
 
-def fit_biases(readings: DataFrame, sweeps: int = 5, min_devices: int = 3) -> DataFrame:
-    """Each sensor's constant error, by median polish against the level that its floor shares."""
-    cell, sensor = Window.partitionBy(*CELL), Window.partitionBy(*SERIES)
+def fit_biases(
+    readings: DataFrame,
+    sweeps: int = 5,
+    min_devices: int = 3,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Each sensor's constant error, by median polish against the level that its floor shares.
+
+    A sweep sets the level of every `CELL` from the present biases, and then every bias from those
+    levels. A sensor has one row per hour and place; a cell has one per device, and if any has more
+    than ``max_group_rows`` the cells stay spread out.
+    """
     value = F.col("value")
-    level, bias = F.median(value - F.col("bias")), F.median(value - F.col("level"))
-    observations = (
-        hourly_medians(on_known_floors(readings), *FLOOR, *SERIES)
-        .withColumns({"devices": F.count("*").over(cell), "level": F.median(value).over(cell)})
-        .where(F.col("devices") >= min_devices)
-    )
+    unbiased, unexplained = value - F.col("bias"), value - F.col("level")
+    observed = hourly_medians(on_known_floors(readings), *FLOOR, *SERIES).drop("readings")
+    small_cells = oversized_groups(observed, CELL, max_group_rows).isEmpty()
+    fitted = with_median(observed, CELL, "level", value, small_groups=small_cells)
+    fitted = fitted.where(F.col("members") >= min_devices)
     for _ in range(sweeps - 1):
-        observations = observations.withColumn("bias", bias.over(sensor))
-        observations = observations.withColumn("level", level.over(cell))
-    return observations.groupBy(*SERIES).agg(F.count("*").alias("observations"), bias.alias("bias"))
+        fitted = with_median(fitted, SERIES, "bias", unexplained, small_groups=True)
+        fitted = with_median(fitted, CELL, "level", unbiased, small_groups=small_cells)
+    return fitted.groupBy(*SERIES).agg(
+        F.count("*").alias("observations"), F.median(unexplained).alias("bias")
+    )
 
 
 def fit_stand_ins(
@@ -37,9 +48,14 @@ def fit_stand_ins(
 
     The line is fitted on the hours before ``cutoff`` and its error measured on the later ones.
     """
-    hour = Window.partitionBy(*FLOOR, "hour_start")
+    temperatures = on_known_floors(readings).where(F.col("type") == "temperature")
+    medians = hourly_medians(temperatures, *FLOOR, "device_id")
+    floor_hour = [*FLOOR, "hour_start"]
     own, others = F.col("value"), F.col("others")
-    mean_of_others = F.try_divide(F.sum(own).over(hour) - own, F.count("*").over(hour) - 1)
+    totals = medians.groupBy(*floor_hour).agg(
+        F.sum(own).alias("total"), F.count("*").alias("devices")
+    )
+    mean_of_others = F.try_divide(F.col("total") - own, F.col("devices") - 1)
 
     device = Window.partitionBy(*FLOOR, "device_id")
     training = F.col("hour_start") < F.lit(cutoff)
@@ -51,9 +67,8 @@ def fit_stand_ins(
     }
     span = F.max(known).over(device) - F.min(known).over(device)
     error = F.when(~training, own - F.col("slope") * others - F.col("intercept"))
-    temperatures = on_known_floors(readings).where(F.col("type") == "temperature")
     return (
-        hourly_medians(temperatures, *FLOOR, "device_id")
+        medians.join(totals, floor_hour)
         .withColumn("others", mean_of_others)
         .where(others.isNotNull())
         .withColumns({**fit, "span": span})

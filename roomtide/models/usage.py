@@ -89,7 +89,8 @@ def occupancy(readings: DataFrame, min_excess_ppm: float = 100.0) -> DataFrame:
     clear_decay = (excess < before) & (before > min_excess_ppm) & (excess > min_excess_ppm / 2)
     measured = F.percentile(F.when(clear_decay, F.ln(before / excess)), 0.9).over(floor)
     slowest, fastest = map(F.lit, AIR_CHANGE_RANGE)
-    air_changes = F.least(F.greatest(F.coalesce(measured, F.lit(DEFAULT_AIR_CHANGES)), slowest), fastest)
+    assumed = F.coalesce(measured, F.lit(DEFAULT_AIR_CHANGES))
+    air_changes = F.least(F.greatest(assumed, slowest), fastest)
 
     remains = F.exp(-rate)
     sustained_excess = F.greatest((excess - before * remains) / (1 - remains), F.lit(0.0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtide.analytics.reports import hourly_medians
 from roomtide.functions.clock import HOUR, period_no
 from roomtide.operators.graphs import connected_components
-from roomtide.operators.workers import ship_with_tasks
+from roomtide.operators.groups import ship_with_tasks
 from roomtide.sources.scratch import store
 
 ship_with_tasks(__name__)
@@ -39,13 +39,22 @@ def thermal_zones(
 
     def link(pair: pa.Table) -> pa.Table:
         pair = pair.sort_by("device_id")
-        linked = _correlated(pair["history"].combine_chunks(), min_correlation, min_hours)
-        first = pair["device_id"].take(_first_connected(linked))
+        tile = pair["tile"].to_numpy()
+        ours, theirs = tile == tile.min(), tile == tile.max()
+        powers = _powers_by_hour(pair["history"].combine_chunks())
+        linked = np.zeros((len(pair), len(pair)), dtype=bool)
+        linked[np.ix_(ours, theirs)] = _correlated(
+            powers[:, ours], powers[:, theirs], min_correlation, min_hours
+        )
+        first = pair["device_id"].take(_first_connected(linked | linked.T))
         return pair.select([*device, "tiles"]).append_column("first", first)
 
-    own, other = F.pmod(F.xxhash64("device_id"), "tiles"), F.col("other")
+    own, other = F.col("tile"), F.col("other")
     links = store(
         histories.join(tiling, "building")
+        .withColumn("tile", F.pmod(F.xxhash64("device_id"), "tiles"))
+        # After a shuffled join, Spark would otherwise leave all tiles of a building in one task.
+        .repartition("building", "tile")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"a": F.least(own, other), "b": F.greatest(own, other)})
         .groupBy("building", "a", "b")
@@ -56,29 +65,37 @@ def thermal_zones(
     scattered = links.where(F.col("tiles") > 1)
     if not scattered.isEmpty():
         first = F.struct("building", F.col("first").alias("device_id"))
-        zones = connected_components(scattered.select(F.struct(*device).alias("a"), first.alias("b")))
-        members = members.union(zones.select("node.*", "root.device_id"))
+        edges = scattered.select(F.struct(*device).alias("a"), first.alias("b"))
+        members = members.union(connected_components(edges).select("node.*", "root.device_id"))
     sizes = members.groupBy("building", "group_id").agg(F.count("*").alias("group_size"))
     return members.join(sizes, ["building", "group_id"]).select(*device, "group_id", "group_size")
 
 
-def _correlated(histories: pa.ListArray, min_correlation: float, min_hours: int) -> np.ndarray:
-    """Which pairs of histories correlate over the hours that both have."""
+def _powers_by_hour(histories: pa.ListArray) -> np.ndarray:
+    """The powers 0, 1 and 2 of the centred values, by device and hour; all 0 in a missing hour."""
     entries = histories.flatten()
     values, sizes = entries.field("value").to_numpy(), histories.value_lengths().to_numpy()
     row = np.repeat(np.arange(len(sizes)), sizes)
     hours, column = np.unique(entries.field("hour").to_numpy(), return_inverse=True)
-    present, centred = np.zeros((2, len(sizes), len(hours)))
-    present[row, column] = 1.0
-    centred[row, column] = values - (np.bincount(row, values) / sizes)[row]
-
-    # Entry (i, j) of each product sums device i's terms over the hours that it shares with j.
-    shared, sums, squares = present @ present.T, centred @ present.T, centred**2 @ present.T
-    variance = squares * shared - sums**2
-    covariance = (centred @ centred.T) * shared - sums * sums.T
-    varies = variance > _CONSTANT_BELOW * squares * shared
-    needed = min_correlation * np.sqrt(np.abs(variance * variance.T))
-    return (shared >= min_hours) & varies & varies.T & (covariance >= needed)
+    centred = values - (np.bincount(row, values) / sizes)[row]
+    powers = np.zeros((3, len(sizes), len(hours)))
+    powers[:, row, column] = [centred**power for power in range(3)]
+    return powers
+
+
+def _correlated(x: np.ndarray, y: np.ndarray, min_correlation: float, min_hours: int) -> np.ndarray:
+    """Which devices of ``x`` correlate with which of ``y``, over the hours that both have."""
+
+    def total(x_power: int, y_power: int) -> np.ndarray:
+        return x[x_power] @ y[y_power].T
+
+    shared, sum_x, sum_y = total(0, 0), total(1, 0), total(0, 1)
+    squares_x, squares_y = total(2, 0) * shared, total(0, 2) * shared
+    variance_x, variance_y = squares_x - sum_x**2, squares_y - sum_y**2
+    covariance = total(1, 1) * shared - sum_x * sum_y
+    vary = (variance_x > _CONSTANT_BELOW * squares_x) & (variance_y > _CONSTANT_BELOW * squares_y)
+    needed = min_correlation * np.sqrt(np.abs(variance_x * variance_y))
+    return (shared >= min_hours) & vary & (covariance >= needed)
 
 
 def _first_connected(linked: np.ndarray) -> np.ndarray:

@@ -25,6 +25,8 @@ def attach_latest_fact(
     day = [*keys, "_day"]
     events = events.withColumn("_day", period_no("event_time", DAY))
     facts = facts.select(*keys, "event_time", "fact", period_no("event_time", DAY).alias("_day"))
+    # Spark would add this check to only one of the two uses below, and then compute facts twice.
+    facts = facts.where(F.col("_day").isNotNull())
     days = store(events.groupBy(*day).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes")))
 
     closing = facts.groupBy(*day).agg(F.max_by("fact", "event_time").alias("fact"))
@@ -40,12 +42,7 @@ def attach_latest_fact(
         .withColumn("_is_event", F.lit(False))
     )
 
-    dealt = (
-        events.withColumn("_lane", F.xxhash64("event_time", F.spark_partition_id()))
-        .join(days.where(F.col("_lanes") > 1), day, "left")
-        .withColumn("_lane", F.pmod("_lane", F.coalesce("_lanes", F.lit(1))))
-        .withColumn("_is_event", F.lit(True))
-    )
+    dealt = _deal(events, days.where(F.col("_lanes") > 1), day).withColumn("_is_event", F.lit(True))
     return (
         dealt.unionByName(context, allowMissingColumns=True)
         .withColumn("fact", _newest_fact([*day, "_lane"], ["event_time", "_is_event"]))
@@ -54,6 +51,18 @@ def attach_latest_fact(
     )
 
 
+def _deal(events: DataFrame, crowded_days: DataFrame, day: list[str]) -> DataFrame:
+    """Add the ``_lane`` of each event, which is 0 unless its day is crowded."""
+    if crowded_days.isEmpty():
+        return events.withColumn("_lane", F.lit(0))
+    # Stored on their own, so that Spark sees how few they are before it plans the join.
+    return (
+        events.withColumn("_lane", F.xxhash64("event_time", F.spark_partition_id()))
+        .join(store(crowded_days), day, "left")
+        .withColumn("_lane", F.pmod("_lane", F.coalesce("_lanes", F.lit(1))))
+    )
+
+
 def _newest_fact(scope: Sequence[str], order: Sequence[Column | str]) -> Column:
     so_far = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.last("fact", ignorenulls=True).over(so_far)

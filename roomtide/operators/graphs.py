@@ -1,20 +1,21 @@
 """Following links between rows, in a number of joins logarithmic in the longest path."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.sources.scratch import store
 
+# The jumps of a pass share one shuffle of the stored walks, and make each four times as long.
+_JUMPS_PER_PASS = 3
+
 
 def find_roots(nodes: DataFrame) -> DataFrame:
     """Follow ``parent`` from every unique ``node`` until it is null or names no node.
 
     Returns ``node``, the ``root`` where the walk ends and the ``steps`` taken; both are null if
-    the walk runs into a loop. Every pass lets each walk take over the progress of the node it has
-    reached, which doubles its length. A path that ends has nodes at every distance from its end,
-    so once a pass finishes no walk, those that remain are endless.
+    the walk runs into a loop. In a jump, each walk takes over the stored progress of the node that
+    it has reached, so its length multiplies with every pass. A path that ends has nodes at every
+    distance from its end, so once a pass finishes no walk, those that remain are endless.
     """
     listed = nodes.select(F.col("node").alias("parent"), F.col("node").alias("root"))
     walks = nodes.join(listed, "parent", "left").select(
@@ -23,23 +24,24 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         F.col("root").isNotNull().cast("long").alias("steps"),
         F.col("root").isNull().alias("ended"),
     )
-    finished = []
+    ended_before = 0
     while True:
         walks = store(walks)
-        just_ended, under_way = walks.select(F.count_if("ended"), F.count("*")).first()
-        finished.append(walks.where("ended"))
+        ended, total = walks.select(F.count_if("ended"), F.count("*")).first()
+        if ended in (ended_before, total):
+            found = (F.when(F.col("ended"), F.col(name)).alias(name) for name in ("root", "steps"))
+            return walks.select("node", *found)
+        ended_before = ended
+        ahead = walks.toDF("root", "next", "more", "ends")
         walking = walks.where(~F.col("ended"))
-        if just_ended in (0, under_way):
-            break
-        ahead = reduce(DataFrame.union, finished, walking).toDF("root", "next", "more", "ends")
-        walks = walking.join(ahead, "root").select(
-            "node",
-            F.col("next").alias("root"),
-            (F.col("steps") + F.col("more")).alias("steps"),
-            F.col("ends").alias("ended"),
-        )
-    ended = reduce(DataFrame.union, finished).drop("ended")
-    return ended.unionByName(walking.select("node"), allowMissingColumns=True)
+        for _ in range(_JUMPS_PER_PASS):
+            walking = walking.join(ahead, "root").select(
+                "node",
+                F.col("next").alias("root"),
+                (F.col("steps") + F.col("more")).alias("steps"),
+                F.col("ends").alias("ended"),
+            )
+        walks = walks.where("ended").union(walking)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from roomtide.functions.payload import is_object
 from roomtide.functions.rules import DEFAULT_RULES, Rules
 from roomtide.operators.messages import decode_messages
 from roomtide.operators.validation import parse_time, valid_readings, with_ingest_time
-from roomtide.schemas import BRONZE, SILVER, WIRE
+from roomtide.schemas import BRONZE, POSITION, SILVER, WIRE
 
 
 def to_bronze(
@@ -42,6 +42,17 @@ def screen_messages(envelopes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return messages.select(*SILVER.names, reason.alias("reason"))
 
 
+def readmit(rejected: DataFrame, rules: Rules) -> DataFrame:
+    """The Silver rows for those quarantined messages that pass under other ``rules``."""
+    envelopes = rejected.select(
+        F.col("kafka_key").alias("key"),
+        F.col("payload").alias("value"),
+        *POSITION.names,
+        F.col("kafka_timestamp").alias("timestamp"),
+    )
+    return to_silver(envelopes, rules)
+
+
 def both_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The rows of both tables in Bronze's columns, with the name of their table as ``source``."""
     from_files = bronze.select(*BRONZE.names, F.lit("bronze").alias("source"))

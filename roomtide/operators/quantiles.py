@@ -37,51 +37,58 @@ def values_at_ranks(
     The first pass runs at once and is stored, so the result is cheap to use several times.
     """
     banded = rows.select(*keys, "value", value_band("value", fineness).alias("band"))
-    located = store(_locate(banded, keys, ranks))
+    value, unsettled = F.col("value"), F.col("unsettled")
+    side_by_side = [F.max(F.when(F.col("name") == name, value)).alias(name) for name in ranks]
+    where_to_look = F.when(value.isNull(), F.struct("name", "band", "rank", "low", "high"))
+    located = store(
+        _locate(banded, keys, ranks)
+        .groupBy(*keys, "readings", where_to_look.alias("unsettled"))
+        .agg(*side_by_side)
+    )
+    requests = located.where(unsettled.isNotNull())
+    if requests.isEmpty():
+        return located.drop("unsettled")
+
     # A struct compares equal even where a key is null.
     group = F.struct(*keys).alias("group")
-    requests = F.array(*(F.struct(F.lit(name).alias("name"), *_hints(name)) for name in ranks))
-    unsettled = located.select(group, F.inline(requests)).where(F.col("band").isNotNull())
-    if unsettled.isEmpty():
-        return located.select(*keys, "readings", *ranks)
-
-    found = _search_bands(banded.select(group, "band", "value"), store(unsettled))
-    values = (F.coalesce(name, F.col("found")[name]).alias(name) for name in ranks)
-    return located.select("*", group).join(found, "group", "left").select(*keys, "readings", *values)
-
-
-_HINTS = ("band", "rank", "low", "high")
-
-
-def _hints(name: str) -> list[Column]:
-    return [F.col(f"{name}_{hint}").alias(hint) for hint in _HINTS]
+    found = _search_bands(
+        banded.select(group, "band", "value"),
+        store(requests.select(group, "readings", "unsettled.*")),
+    )
+    settled_now = found.select("group.*", "readings", "name", "value").groupBy(*keys, "readings")
+    return (
+        settled_now.agg(*side_by_side)
+        .unionByName(located.drop("unsettled"))
+        .groupBy(*keys, "readings")
+        .agg(*(F.max(name).alias(name) for name in ranks))
+    )
 
 
 def _locate(banded: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """Per group and rank, either the value, or the band to search and the rank within it."""
+    """Per group and ``name``: its band, its ``rank`` there, and its ``value`` if that is plain."""
+    bands = banded.groupBy(*keys, "band").agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
     ascending = Window.partitionBy(*keys).orderBy("band")
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size, low, high = F.col("size"), F.col("low"), F.col("high")
-    bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumns({"below": F.sum(size).over(so_far) - size, "readings": F.sum(size).over(whole)})
+    size, low, high, rank = F.col("size"), F.col("low"), F.col("high"), F.col("rank")
+    totals = {"reached": F.sum(size).over(so_far), "readings": F.sum(size).over(whole)}
+    wanted = (
+        F.struct(F.lit(name).alias("name"), rank_of(F.col("readings")).alias("rank"))
+        for name, rank_of in ranks.items()
+    )
+    return (
+        bands.withColumns(totals)
+        .select("*", F.inline(F.array(*wanted)))
+        .withColumn("rank", rank - (F.col("reached") - size))
+        .where(rank.between(1, size))
+        .withColumn("value", F.when((rank == 1) | (low == high), low).when(rank == size, high))
     )
-    findings = []
-    for name, rank_of in ranks.items():
-        rank = rank_of(F.col("readings")) - F.col("below")
-        here = rank.between(1, size)
-        value = F.when((rank == 1) | (low == high), low).when(rank == size, high)
-        findings.append(F.max(F.when(here, value)).alias(name))
-        still_open = here & value.isNull()
-        for hint, column in zip(_HINTS, (F.col("band"), rank, low, high), strict=True):
-            findings.append(F.max(F.when(still_open, column)).alias(f"{name}_{hint}"))
-    return bands.groupBy(*keys, "readings").agg(*findings)
 
 
 def _search_bands(banded: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per group, the map ``found`` from each request's name to the value at its rank."""
+    """Each request with the ``value`` at its rank in its band."""
     band = ["group", "band"]
     values = (
         banded.join(requests, band, "left_semi")
@@ -92,9 +99,7 @@ def _search_bands(banded: DataFrame, requests: DataFrame) -> DataFrame:
     share_of_band = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
     slice_no = F.floor(share_of_band * _SLICES_PER_BAND)
     ranked = sums_before(values, ["group", "name"], ["value"], slice_no, {"below": F.col("size")})
-    hits = ranked.where((F.col("rank") - F.col("below")).between(1, F.col("size")))
-    one_per_request = F.collect_list(F.struct("name", "value"))
-    return hits.groupBy("group").agg(F.map_from_entries(one_per_request).alias("found"))
+    return ranked.where((F.col("rank") - F.col("below")).between(1, F.col("size")))
 
 
 def _hundredths(count: Column) -> Column:
@@ -129,3 +134,20 @@ def exact_percentiles(
 def exact_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, ``readings`` and the median as ``value``."""
     return exact_percentiles(rows, keys, {"median": 50}).withColumnRenamed("median", "value")
+
+
+def with_median(
+    rows: DataFrame, keys: Sequence[str], name: str, value: Column, *, small_groups: bool
+) -> DataFrame:
+    """Add each group's exact median of ``value`` as ``name``, and its number of ``members``.
+
+    Groups that are known to be small take one window. Otherwise the medians are found without
+    gathering any group, and joined back. ``keys`` must not be null.
+    """
+    if small_groups:
+        group = Window.partitionBy(*keys)
+        figures = {name: F.median(value).over(group), "members": F.count("*").over(group)}
+        return rows.withColumns(figures)
+    stored = store(rows)
+    medians = exact_medians(stored.select(*keys, value.alias("value")), keys)
+    return stored.drop(name, "members").join(medians.toDF(*keys, "members", name), list(keys))

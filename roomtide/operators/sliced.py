@@ -106,5 +106,6 @@ def filter_by_neighbours(
     candidates = with_column_once(local, "around", F.col("around")).where(~F.col("_inner") | keep)
     seams = Window.partitionBy(*keys, F.when(F.col("_inner"), F.col("_slice"))).orderBy(order)
     joined_up = F.when(F.col("_decided"), F.col("around")).otherwise(around(seams))
-    settled = with_column_once(candidates.withColumn("around", joined_up), "around", F.col("around"))
+    settled = candidates.withColumn("around", joined_up)
+    settled = with_column_once(settled, "around", F.col("around"))
     return settled.where(keep).drop("_slice", "_decided", "_inner")

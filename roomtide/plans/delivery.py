@@ -1,9 +1,13 @@
 """Audits of how messages travel."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtide.analytics import delivery
-from roomtide.plans.inputs import LAYERS_SQL, stored_layers
+from roomtide.operators.lines import records_of_lines
+from roomtide.operators.messages import decode_messages
+from roomtide.operators.validation import valid_readings
+from roomtide.plans.inputs import LAYERS_SQL, LINES_SQL, MESSAGES_SQL, logged_topic, stored_layers
 from roomtide.sources.catalog import load
 
 
@@ -22,6 +26,50 @@ WINDOW log AS (PARTITION BY topic, "partition" ORDER BY "offset")
 QUALIFY missing > 0"""
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages wait for Silver in each partition now, and whether any were skipped."""
+    envelopes, silver = (load(spark, data_dir, n) for n in ("sensor_messages", "silver_stored"))
+    return delivery.consumer_lag(envelopes, silver)
+
+
+CONSUMER_LAG_SQL = """
+WITH reached AS (
+    SELECT topic, "partition", max("offset") AS stored_offset FROM silver_stored GROUP BY ALL),
+marked AS (
+    SELECT *, stored_offset IS NULL OR "offset" > stored_offset AS unread
+    FROM sensor_messages LEFT JOIN reached USING (topic, "partition"))
+SELECT topic, "partition", stored_offset, max("offset") AS last_offset,
+       count(*) FILTER (unread) AS waiting,
+       min("timestamp" AT TIME ZONE 'UTC') FILTER (unread) AS waiting_since,
+       CASE WHEN min("offset") > stored_offset THEN min("offset") - stored_offset - 1 ELSE 0 END
+           AS skipped
+FROM marked GROUP BY topic, "partition", stored_offset"""
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each route's readings a live job keeps, for several choices of tolerance."""
+
+    def arrivals(records: DataFrame, route: str, arrival: str) -> DataFrame:
+        named = F.lit(route).alias("route"), F.col(arrival).alias("arrived_at")
+        return valid_readings(records).select("event_time", *named)
+
+    by_file = arrivals(records_of_lines(load(spark, data_dir, "sensor_lines")), "file", "landed_at")
+    messages = decode_messages(logged_topic(data_dir).read(spark))
+    return delivery.tolerance_effects(by_file.union(arrivals(messages, "topic", "kafka_timestamp")))
+
+
+LATENESS_TRADEOFF_SQL = f"""
+WITH {MESSAGES_SQL}, {LINES_SQL},
+delays AS (
+    SELECT 'file' AS route, epoch(landed_at - event_time) AS delay FROM file_readings
+    UNION ALL SELECT 'topic', epoch(kafka_timestamp - event_time) FROM topic_readings),
+tried AS (SELECT *, unnest([60, 300, 900, 3600, 7200, 21600, 86400]) AS tolerance_s FROM delays)
+SELECT route, tolerance_s, count(*) AS readings, count(*) FILTER (delay > tolerance_s) AS too_late,
+       count(*) FILTER (delay < -tolerance_s) AS too_early,
+       avg((abs(delay) <= tolerance_s)::INTEGER) AS kept_share
+FROM tried GROUP BY route, tolerance_s"""
+
+
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of the delays between Silver's three clocks."""
     return delivery.lag_percentiles(load(spark, data_dir, "silver_stored"))

@@ -29,6 +29,21 @@ SELECT device_id,
 FROM readings r FULL JOIN device_registry d USING (device_id) GROUP BY device_id"""
 
 
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and day, how many of the reports that the registry plans for it really came."""
+    registry = load(spark, data_dir, "device_registry")
+    return fleet.daily_completeness(archived_readings(spark, data_dir), registry)
+
+
+REPORTING_COMPLETENESS_SQL = f"""
+WITH {ARCHIVE_SQL}
+SELECT device_id, event_date, ceil(86400 / interval_s)::BIGINT AS due,
+       count(DISTINCT date_diff('second', event_date, event_time) // interval_s) AS received,
+       received / due AS completeness
+FROM readings JOIN device_registry USING (device_id)
+WHERE interval_s > 0 GROUP BY device_id, event_date, interval_s"""
+
+
 def latest_reading_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored value of every device and type, and whether it is stale."""
     return fleet.latest_readings(*stored_layers(spark, data_dir))

@@ -19,7 +19,19 @@ from roomtide.plans import (
     upkeep,
 )
 
-_MODULES = (ingestion, quality, delivery, fleet, upkeep, reports, series, live, estimates, models, steps)
+_MODULES = (
+    ingestion,
+    quality,
+    delivery,
+    fleet,
+    upkeep,
+    reports,
+    series,
+    live,
+    estimates,
+    models,
+    steps,
+)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

@@ -6,6 +6,7 @@ The SQL of plans that stamp the processing time leaves ``ingest_time`` out.
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.clock import HOUR, period_start
+from roomtide.functions.rules import Rules
 from roomtide.maintenance.backfill import backfill_bronze
 from roomtide.operators.layers import to_silver
 from roomtide.operators.messages import decode_messages
@@ -13,6 +14,7 @@ from roomtide.operators.reads import latest_ingested, number_in_order, preview
 from roomtide.operators.validation import valid_readings
 from roomtide.plans.inputs import (
     ARCHIVE_SQL,
+    CLOCK_TIME_SQL,
     IN_RANGE_SQL,
     LAYERS_SQL,
     LINEAGE_SQL,
@@ -33,10 +35,14 @@ from roomtide.sources.topics import FolderTopic
 from roomtide.streaming.ingest import (
     ScreenedTables,
     start_messages_to_silver,
+    start_readmission,
     start_silver_with_quarantine,
 )
 from roomtide.streaming.publish import publish_samples
 
+# Also takes zones with a colon, such as +02:00.
+WITH_COLON_ZONES = Rules(extra_time_patterns=("yyyy-MM-dd'T'HH:mm:ssXXX",))
+
 
 def messages_to_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sensor topic into Silver until it is exhausted, and return the table."""
@@ -75,6 +81,30 @@ SELECT topic, "partition", "offset", kafka_timestamp,
 FROM messages WHERE topic = 'sensor_data' AND reason IS NOT NULL"""
 
 
+def readmit_quarantined(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = WITH_COLON_ZONES
+) -> DataFrame:
+    """Fill the quarantine, and return the Silver rows that wider rules win back from it."""
+    root = output or scratch_folder(spark)
+    quarantine_messages(spark, data_dir, root)
+    screened, _ = job_paths(spark, root)
+    table, checkpoint = job_paths(spark, f"{root}/readmitted")
+    quarantine = ScreenedTables.at(screened).quarantine
+    start_readmission(
+        spark, quarantine, table, checkpoint, rules=rules, trigger=UNTIL_CAUGHT_UP
+    ).awaitTermination()
+    return silver_table(table).read(spark)
+
+
+READMIT_QUARANTINED_SQL = rf"""
+WITH {MESSAGES_SQL},
+retried AS (
+    SELECT * REPLACE (TRY_CAST("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS event_time)
+    FROM messages WHERE topic = 'sensor_data'
+     AND regexp_full_match("timestamp", '{CLOCK_TIME_SQL}[+-](18:00|(0\d|1[0-7]):[0-5]\d)'))
+SELECT {READING_SQL}, {LINEAGE_SQL} FROM retried WHERE {VALID_SQL}"""
+
+
 def publish_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every sample to a topic, and return the messages as a consumer decodes them."""
     topic = FolderTopic(output or scratch_folder(spark))

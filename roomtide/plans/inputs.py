@@ -102,7 +102,7 @@ def _with_wire_fields(documents: str) -> str:
         FROM {documents})"""
 
 
-# Defines `envelopes` and `messages` (all topics), and `topic_readings` (valid, on the sensor topic).
+# Defines `envelopes` and `messages` (all topics), and `topic_readings` (valid, sensor topic).
 MESSAGES_SQL = f"""
 envelopes AS (
     SELECT topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS kafka_timestamp,

@@ -82,7 +82,8 @@ RECOVER_REJECTED_TIMESTAMPS_SQL = rf"""
 WITH {ARCHIVE_SQL},
 retried AS (
     SELECT * REPLACE (TRY_CAST(CASE
-        WHEN regexp_full_match("timestamp", '{CLOCK_TIME_SQL}(\.\d{{1,6}})?') THEN "timestamp" || 'Z'
+        WHEN regexp_full_match("timestamp", '{CLOCK_TIME_SQL}(\.\d{{1,6}})?')
+            THEN "timestamp" || 'Z'
         WHEN regexp_full_match("timestamp",
             '{CLOCK_TIME_SQL}(\.\d{{1,6}})?(Z|[+-](18(:?00)?|(0\d|1[0-7])(:?[0-5]\d)?))')
             THEN "timestamp"

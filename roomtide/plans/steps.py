@@ -97,7 +97,8 @@ FROM sensor_messages WHERE topic = 'sensor_data'"""
 
 def decode_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every envelope with its key and value as text."""
-    return _printable(messages.decode_text(load(spark, data_dir, "sensor_messages")), "key", "value")
+    decoded = messages.decode_text(load(spark, data_dir, "sensor_messages"))
+    return _printable(decoded, "key", "value")
 
 
 def envelope_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +174,7 @@ WITH {LINES_SQL} SELECT {READING_SQL}, landed_at AS ingest_time FROM file_readin
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver rows of all topics, as if each message had been ingested the moment it was sent."""
+    """The Silver rows of all topics, as if each message had been ingested when it was sent."""
     return to_silver(load(spark, data_dir, "sensor_messages"), clock=F.col("kafka_timestamp"))
 
 

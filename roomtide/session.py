@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A reading compresses to a few bytes, so even half a megabyte is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep streaming state off the heap, and upload only what each batch changed.
@@ -19,7 +21,9 @@ DEFAULTS = {
 }
 
 
-def build_session(name: str = "roomtide", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "roomtide", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. `DEFAULTS` yield to ``settings`` and to ``spark-submit --conf``."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
     chosen = spark.conf.getAll

@@ -94,6 +94,22 @@ class VersionedTable:
         versions.create_json(f"{published.number}.json", published.describe())
         return published
 
+    def obsolete_folders(self, keep_versions: int) -> list[str]:
+        """The partition folders that only versions before the last ``keep_versions`` point to.
+
+        They can be removed at any time, also while a job is writing: drafts are never among them.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        versions = Location(self.spark, self.path) / _VERSIONS
+        oldest_kept = self.number + 1 - keep_versions
+        replaced, in_use = set(), set()
+        for number in range(oldest_kept + 1):
+            replaced |= in_use
+            in_use = set(versions.read_json(f"{number}.json")["folders"].values())
+        paths = (f"{self.path}/{folder}" for folder in sorted(replaced - in_use))
+        return [path for path in paths if Location(self.spark, path).exists()]
+
     def describe(self) -> dict[str, Any]:
         """This version as plain data, from which `restore` rebuilds it."""
         return {
@@ -136,7 +152,10 @@ def upsert(
     if not table.folders:
         return table.draft(packed(changes, partition_by), partition_by)
     with cached(changes):
-        stored = table.read(partitions_of(changes, partition_by))
+        touched = partitions_of(changes, partition_by)
+        if not touched:
+            return table
+        stored = table.read(touched)
         grouping = dict.fromkeys([*keys, partition_by])
         merged = changes.unionByName(stored).groupBy(*grouping).agg(*combine)
         return table.draft(packed(merged, partition_by), partition_by)

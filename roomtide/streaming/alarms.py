@@ -106,5 +106,6 @@ def _replay(
     # The readings behind the unaffected changes bring each device into its state at that time.
     lead_in = alarms.read(recent).where(~affected).select(*keys, "value")
     replayed = points.read(points.partitions_from(earliest_s // _POINT_BLOCK_S)).where(affected)
-    changes = alarm_changes(replayed.select(*keys, "value").union(lead_in), raise_above, clear_below)
+    history = lead_in.union(replayed.select(*keys, "value"))
+    changes = alarm_changes(history, raise_above, clear_below)
     return alarms.draft(packed(changes, PARTITION), PARTITION, replacing=recent)

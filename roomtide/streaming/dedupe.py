@@ -60,6 +60,7 @@ def start_dedupe(
     readings = live_readings(spark, topic, checkpoint).withColumns(columns)
     # The clock of a reading that is set aside must not move the watermark.
     credible_time = F.coalesce("kafka_timestamp", "event_time")
-    watched = lateness.with_watermark(readings.select(*SET_ASIDE.names, ROUTE, "lane"), credible_time)
+    compared = readings.select(*SET_ASIDE.names, ROUTE, "lane")
+    watched = lateness.with_watermark(compared, credible_time)
     unique = watched.dropDuplicates().drop("lane").dropDuplicates().drop(STATE_TIME)
     return tables.unique.append_stream(unique, checkpoint, trigger)

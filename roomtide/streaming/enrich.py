@@ -56,6 +56,6 @@ def start_enrichment(
     trigger: Trigger = UNTIL_STOPPED,
     table_format: str = "parquet",
 ) -> StreamingQuery:
-    """Append each reading of ``topic``, enriched. A Parquet registry is listed once, at the start."""
+    """Append each reading of ``topic``, enriched. Restart to see a new Parquet registry."""
     enriched = enrich(live_readings(spark, topic, checkpoint), registry)
     return AppendTable(path, ENRICHED, table_format).append_stream(enriched, checkpoint, trigger)

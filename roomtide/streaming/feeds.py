@@ -23,7 +23,7 @@ class Lateness:
             and it keeps a clock set to 2099 from dragging the watermark into the future.
         disorder_s: How far a message may lag behind newer ones that were consumed before it, as
             when one partition falls behind the others. Jobs with a watermark keep state for this
-            much longer; beyond it they report ``numRowsDroppedByWatermark``.
+            much longer; beyond it rows are lost, and `roomtide.streaming.monitor` warns of them.
     """
 
     tolerance_s: int = 2 * HOUR
@@ -44,7 +44,8 @@ class Lateness:
         # Spark's watermark starts at 1970, so anything up to then would be late from the outset.
         state_time = F.greatest(time, F.timestamp_seconds(F.lit(1)))
         delay_s = 2 * self.tolerance_s + self.disorder_s + lead_s + 1
-        return rows.withColumn(STATE_TIME, state_time).withWatermark(STATE_TIME, f"{delay_s} seconds")
+        timed = rows.withColumn(STATE_TIME, state_time)
+        return timed.withWatermark(STATE_TIME, f"{delay_s} seconds")
 
 
 DEFAULT_LATENESS = Lateness()

@@ -4,16 +4,18 @@ Both are stateless and free of shuffles, append each valid reading exactly once
 and are never stopped by a bad record. Each job needs a checkpoint folder of its own.
 """
 
+from dataclasses import replace
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType
 
 from roomtide.functions.rules import DEFAULT_RULES, Rules
-from roomtide.operators.layers import screen_messages, to_bronze, to_silver
-from roomtide.schemas import QUARANTINE, SILVER
+from roomtide.operators.layers import readmit, screen_messages, to_bronze, to_silver
+from roomtide.schemas import QUARANTINE, SILVER, schema_of
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
 from roomtide.sources.landing import stream_landed
 from roomtide.sources.storage import Location
@@ -58,7 +60,8 @@ def start_reprocessing(
     and so on. The earlier table stays as it is, so the two can be compared before readers move
     over. ``settings`` are those of `start_files_to_bronze`.
     """
-    pairs = ((f"{table_path.rstrip('/')}-load{n}", f"{checkpoint.rstrip('/')}-load{n}") for n in count(2))
+    stems = [path.rstrip("/") for path in (table_path, checkpoint)]
+    pairs = ([f"{stem}-load{number}" for stem in stems] for number in count(2))
     unused = next(pair for pair in pairs if not any(Location(spark, p).exists() for p in pair))
     return Reprocessing(start_files_to_bronze(spark, folder, *unused, **settings), *unused)
 
@@ -116,3 +119,22 @@ def start_silver_with_quarantine(
         }
     )
     return tables.silver.append_stream(routed, checkpoint, trigger)
+
+
+def start_readmission(
+    spark: SparkSession,
+    quarantine: AppendTable,
+    table_path: str,
+    checkpoint: str,
+    *,
+    rules: Rules,
+    trigger: Trigger = UNTIL_STOPPED,
+) -> StreamingQuery:
+    """Give each quarantined message a second chance under wider ``rules``, once per checkpoint.
+
+    Those that pass go to a Silver table of their own, with their original lineage. The topic is
+    not needed, so this still works after the messages have expired there.
+    """
+    with_keys = replace(quarantine, schema=schema_of(QUARANTINE, kafka_key=StringType()))
+    readings = readmit(with_keys.read_stream(spark), rules)
+    return silver_table(table_path, quarantine.format).append_stream(readings, checkpoint, trigger)

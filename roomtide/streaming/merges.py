@@ -120,8 +120,12 @@ def start_channel_matching(
     rows = rows.withColumn("block", period_no("event_time", _MATCH_BLOCK_S))
 
     file_time, topic_time = F.min("file_time"), F.min("topic_time")
-    seen_in = F.when(topic_time.isNull(), "file").when(file_time.isNull(), "topic").otherwise("both")
-    combine = [file_time.alias("file_time"), topic_time.alias("topic_time"), seen_in.alias("seen_in")]
+    only_route = F.when(topic_time.isNull(), "file").when(file_time.isNull(), "topic")
+    combine = [
+        file_time.alias("file_time"),
+        topic_time.alias("topic_time"),
+        only_route.otherwise("both").alias("seen_in"),
+    ]
     return _start_merging(rows, keys, combine, "block", path, checkpoint, trigger)
 
 

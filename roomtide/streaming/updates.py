@@ -1,6 +1,7 @@
 """A streaming sink for tables whose rows change: one new table version per micro-batch."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -27,15 +28,15 @@ def start_updates(
     a stop is recognised and changes nothing.
     """
     spark = stream.sparkSession
-    current = VersionedTable.open(spark, path, schema)
-    require_in_step(spark, checkpoint, path, current.notes.get("batch", -1))
-    if "batch" not in current.notes:
-        current.publish(batch=-1)
+    table = VersionedTable.open(spark, path, schema)
+    require_in_step(spark, checkpoint, path, table.notes.get("batch", -1))
+    if "batch" not in table.notes:
+        table = table.publish(batch=-1)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        table = VersionedTable.open(batch.sparkSession, path)
+        nonlocal table
         if batch_no > table.notes["batch"]:
-            update(table, batch).publish(batch=batch_no)
+            table = update(replace(table, spark=batch.sparkSession), batch).publish(batch=batch_no)
         else:
             # Stateful operators commit their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()

@@ -62,7 +62,7 @@ def start_sliding_co2(
     """Keep each building's mean CO2, and its exact number of high devices, per sliding window.
 
     No set of devices is ever gathered. Besides one state row per window for its totals, each high
-    device has a state row of its own, and adds one to the stored count in the batch that creates it.
+    device has a state row of its own, and adds one to the stored count when that row is created.
     """
     whole_building = F.lit(None).cast("string")
     counted_under = F.when(
@@ -95,7 +95,9 @@ def start_sliding_co2(
     return start_updates(tallies, update, per_window(tallies).schema, path, checkpoint, trigger)
 
 
-def _into_windows(readings: DataFrame, length_s: int, slide_s: int, lateness: Lateness) -> DataFrame:
+def _into_windows(
+    readings: DataFrame, length_s: int, slide_s: int, lateness: Lateness
+) -> DataFrame:
     """Each on-time reading once for every window that it falls into, with that ``window_start``."""
     window = F.window("event_time", f"{length_s} seconds", f"{slide_s} seconds")
     placed = readings.where(lateness.on_time()).withColumn("window", window)

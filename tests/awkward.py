@@ -55,7 +55,8 @@ def build(folder: Path, seed: int = 0) -> str:
     def moment(first_day, days):
         if draw.random() < 0.01:
             return at(days=draw.choice([-30_000, 27_000]))
-        return at(days=first_day, minutes=15 * draw.randrange(days * 96), seconds=draw.choice([0, 0, 1]))
+        minutes = 15 * draw.randrange(days * 96)
+        return at(days=first_day, minutes=minutes, seconds=draw.choice([0, 0, 1]))
 
     def measurement(time):
         kind = draw.choice([*VALUES, "temperature", "humidity", "co2", "co2"])
@@ -113,7 +114,8 @@ def build(folder: Path, seed: int = 0) -> str:
         for number, line in enumerate(content, start=1)
     ]
 
-    stored = [measurement(time) | {"event_time": time} for time in (moment(8, 2) for _ in range(700))]
+    times = (moment(8, 2) for _ in range(700))
+    stored = [measurement(time) | {"event_time": time} for time in times]
     bronze = [row | {"ingest_time": later(row["event_time"])} for row in with_repeats(stored[:500])]
     silver = []
     for number, row in enumerate(with_repeats(stored[200:])):
@@ -136,6 +138,7 @@ def build(folder: Path, seed: int = 0) -> str:
             "model": sometimes("m1", 0.7),
             "building": sometimes("A", 0.7),
             "floor": sometimes(0, 0.7),
+            "interval_s": [None, 0, 900, 7000][len(device) % 4],
             "installed_at": sometimes(moment(10, 1), 0.6),
             "retired_at": sometimes(moment(5, 7), 0.4),
             "replaces": sometimes(draw.choice([*listed, "unlisted"]), 0.8),
@@ -161,7 +164,12 @@ def build(folder: Path, seed: int = 0) -> str:
         }
         for number in range(200)
     ]
-    rules = [("voc", 0.0, math.nan), ("co2", 1000.0, 900.0), ("humidity", None, 40.0), ("radon", 0, 1)]
+    rules = [
+        ("voc", 0.0, math.nan),
+        ("co2", 1000.0, 900.0),
+        ("humidity", None, 40.0),
+        ("radon", 0, 1),
+    ]
     return make_data_dir(
         folder,
         sensor_readings=with_repeats([record(moment(4, 4)) for _ in range(6000)]),

@@ -106,7 +106,7 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
 def assert_matches_sql(
     result: DataFrame, sql: str, data_dir: str, unstated: Sequence[str] = ()
 ) -> None:
-    """Check names, types and rows of all columns but the ``unstated`` ones, which must be filled."""
+    """Check names, types and rows. The ``unstated`` columns only have to be filled."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert all(actual[name].null_count == 0 for name in unstated)
     actual, expected = _in_utc(actual.drop_columns(list(unstated))), _in_utc(expected)

@@ -6,7 +6,7 @@ import pytest
 
 from roomtide.cli import build_parser, main
 from roomtide.plans.index import all_plans
-from roomtide.schemas import SAMPLE
+from roomtide.schemas import REGISTRY, SAMPLE
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP, UNTIL_STOPPED, every
 from roomtide.sources.tables import read_table
 from tests.support import add_file, at, rows_of, wire
@@ -32,6 +32,14 @@ def test_the_message_route(spark, run, tmp_path):
     assert "sensor-007" in shown and "612.35" in shown and "out_of_range" not in shown
     assert "out_of_range" in run("show @silver --route quarantine")
 
+    run("readmit @silver @readmitted @readmitted-progress --range co2=-5:5000 --once")
+    readmitted = read_table(spark, str(tmp_path / "readmitted"))
+    assert rows_of(readmitted, "kafka_key", "offset", "value") == [("sensor-007", 1, -1.0)]
+
+    add_file(tmp_path / "registry", [{"device_id": "sensor-007", "model": "m1"}], REGISTRY)
+    run("enrich @registry @enriched @enriched-progress --log @log --start earliest --once")
+    assert rows_of(read_table(spark, str(tmp_path / "enriched")), "model") == [("m1",)]
+
     run("follow current-state @state @state-progress --log @log --start earliest --once")
     assert rows_of(read_table(spark, str(tmp_path / "state")), "value") == [(612.35,)]
 
@@ -48,25 +56,39 @@ def test_the_file_route(spark, run, tmp_path):
     run("files-to-bronze @landing @bronze @progress --once --option maxFilesPerTrigger=1")
     run("backfill @landing @loaded --json")
     assert values("bronze") == values("loaded") == [1.0]
-    assert "bronze-load2" in run(f"files-to-bronze @landing @bronze @progress --once --reprocess {lenient}")
+    printed = run(f"files-to-bronze @landing @bronze @progress --once --reprocess {lenient}")
+    assert "bronze-load2" in printed
     assert values("bronze-load2") == [1.0, 2.0]
 
+    run("summarise @bronze @daily @daily-progress --once")
+    assert "2025-03-03" in run("show @daily")
+
     run("compact @bronze @dated")
     assert "inserted" in run(f"merge @landing @dated --json {lenient}")
     run("expire @dated @hourly 2025-03-04")
     assert values("dated") == [2.0]
     assert "mean_value" in run("show @hourly")
+    assert run("list-obsolete @dated") == ""
+    assert "event_date=2025-03-03" in run("list-obsolete @dated --keep 1")
 
 
 def test_a_plan_can_be_printed_or_saved(spark, run, data_dir, tmp_path):
     assert "raw_json" in run(f"run silver_latest_ingested {data_dir}")
     run(f"run bronze_latest_ingested {data_dir} --save @latest")
     assert spark.read.parquet(str(tmp_path / "latest")).count() == 5
+    run(f"run dedupe_silver {data_dir} --output @deduped")
+    assert "copies" in run("show @deduped")
+    with pytest.raises(SystemExit, match="--save"):
+        run(f"run bronze_preview {data_dir} --output @nowhere")
 
 
 @pytest.mark.parametrize(
     ("words", "trigger"),
-    [([], UNTIL_STOPPED), (["--once"], UNTIL_CAUGHT_UP), (["--every", "1 minute"], every("1 minute"))],
+    [
+        ([], UNTIL_STOPPED),
+        (["--once"], UNTIL_CAUGHT_UP),
+        (["--every", "1 minute"], every("1 minute")),
+    ],
 )
 def test_triggers(words, trigger):
     assert build_parser().parse_args(["files-to-bronze", "a", "b", "c", *words]).trigger == trigger

@@ -42,7 +42,8 @@ def test_device_totals_come_from_the_stored_sketches(spark, folder, tmp_path):
     for building, date, readings, devices in result:
         assert readings == truth[building, date][0]
         assert devices == pytest.approx(truth[building, date][1], rel=0.03)
-    assert rows_of(estimates.active_devices(spark.read.parquet(str(tmp_path / "sketches")))) == result
+    stored = spark.read.parquet(str(tmp_path / "sketches"))
+    assert rows_of(estimates.active_devices(stored)) == result
 
 
 def test_a_sketch_stays_small_for_a_large_fleet(spark):
@@ -130,7 +131,7 @@ def points_needed(time, value, error):
 def test_thinned_series_rebuild_every_point(spark, folder):
     points = exact("SELECT *, epoch(event_time) AS second FROM points ORDER BY second", folder)
     thinned = compress_series(spark, folder).withColumn("second", F.unix_seconds("event_time"))
-    kept = {tuple(key): value for *key, value in rows_of(thinned, "device_id", "type", "second", "value")}
+    kept = {row[:3]: row[3] for row in rows_of(thinned, "device_id", "type", "second", "value")}
     found = needed = 0
     for (device, kind, _), day in points.groupby(["device_id", "type", points.second // 86400]):
         if kind in ALLOWED_ERRORS:
@@ -154,3 +155,13 @@ def test_thinning_a_line_a_corner_and_a_lone_point(spark):
         (at(seconds=19_999), 25.0),
         (at(days=1), 2.0),
     ]
+
+
+def test_a_day_long_zigzag_keeps_every_point(spark):
+    zigzag = spark.range(86_400).select(
+        F.lit("sensor-001").alias("device_id"),
+        F.lit("temperature").alias("type"),
+        F.timestamp_seconds("id").alias("event_time"),
+        (20.0 + 5 * (F.col("id") % 2)).alias("value"),
+    )
+    assert thin_series(zigzag).count() == 86_400

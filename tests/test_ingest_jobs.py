@@ -3,6 +3,7 @@
 import json
 import os
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,7 +57,8 @@ class MessageRoute:
         self.table = silver_table(str(root / "silver"))
 
     def send(self, *offsets, **fields):
-        return add_file(self.log, (message(offset, wire(), **fields) for offset in offsets), ENVELOPE)
+        envelopes = (message(offset, wire(), **fields) for offset in offsets)
+        return add_file(self.log, envelopes, ENVELOPE)
 
     def run(self, job=start_messages_to_silver, **settings):
         topic = FolderTopic(str(self.log), **settings)
@@ -106,6 +108,13 @@ def test_an_upload_with_an_old_modification_time_is_not_ignored(files):
     assert floors(files.run()) == [1, 2]
 
 
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_the_job(files):
+    times = ["0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59Z"]
+    files.land("a.json").write_text("\n".join(json.dumps(wire(timestamp=time)) for time in times))
+    stored = [time for (time,) in rows_of(files.run(), "event_time")]
+    assert stored == [datetime.fromisoformat(time) for time in times]
+
+
 def test_each_batch_has_its_own_ingest_time(files):
     for floor in range(3):
         os.utime(files.land(f"{floor}.json", floor, floor), (1e9 + floor, 1e9 + floor))
@@ -162,7 +171,8 @@ def test_readers_do_not_see_files_of_an_uncommitted_batch(spark, files, tmp_path
     add_file(tmp_path / "bronze table", committed.toArrow().to_pylist(), BRONZE)
     assert floors(files.table.read(spark)) == [1]
     bypassing = spark.read.parquet(f"{files.table.path}/*.parquet")
-    assert rows_of(audit_snapshots([committed, bypassing], committed)) == [(1, 1, 1, 0), (2, 1, 2, 1)]
+    audit = audit_snapshots([committed, bypassing], committed)
+    assert rows_of(audit) == [(1, 1, 1, 0), (2, 1, 2, 1)]
 
 
 def test_readers_see_whole_batches_while_both_jobs_run(spark, files, messages):

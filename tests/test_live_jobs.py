@@ -15,6 +15,7 @@ from roomtide.sources.topics import FolderTopic
 from roomtide.sources.versioned import VersionedTable
 from roomtide.streaming.dedupe import DedupedTables, start_dedupe
 from roomtide.streaming.merges import start_current_state, start_daily_summary
+from roomtide.streaming.monitor import watch
 from roomtide.streaming.windows import start_sliding_co2, start_window_rollup
 from tests.support import (
     add_file,
@@ -131,7 +132,8 @@ def test_a_delayed_reading_joins_two_sessions_across_midnight(feed):
 def test_an_alarm_stands_through_silence_and_yields_to_a_delayed_reading(feed):
     def changes(*readings):
         table = feed.send(live.stream_co2_alarms, *readings, type="co2")
-        return [((t - at()).total_seconds() / 60, c) for t, c in rows_of(table, "event_time", "change")]
+        rows = rows_of(table, "event_time", "change")
+        return [((time - at()).total_seconds() / 60, change) for time, change in rows]
 
     assert changes((0, 800), (10, 1200), (20, 1201)) == [(20, "raised")]
     assert changes((9000, 1300), (9010, 900)) == [(20, "raised")]
@@ -154,11 +156,23 @@ def test_state_is_forgotten_as_time_moves_on(spark, tmp_path, start):
     times = [at(hours=hour) for hour in range(200)]
     envelopes = (message(n, wire(time, type="co2"), time) for n, time in enumerate(times))
     topic = FolderTopic(str(add_file(tmp_path / "log", envelopes, ENVELOPE)), start="earliest")
-    job = start(spark, topic, str(tmp_path / "table"), str(tmp_path / "cp"), trigger=UNTIL_CAUGHT_UP)
+    paths = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    job = start(spark, topic, *paths, trigger=UNTIL_CAUGHT_UP)
     job.awaitTermination()
     assert all(0 < state.numRowsTotal < 50 for state in job.lastProgress.stateOperators)
 
 
+def test_rows_that_come_after_their_state_is_gone_raise_a_warning(spark, tmp_path, caplog):
+    topic = FolderTopic(str(tmp_path / "log"), start="earliest")
+    paths = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    caplog.set_level("INFO", logger="roomtide")
+    for offset, time in enumerate([at(days=2), at()]):
+        assert "lost" not in caplog.text
+        add_file(tmp_path / "log", [message(offset, wire(time), time)], ENVELOPE)
+        watch(start_window_rollup(spark, topic, *paths, trigger=UNTIL_CAUGHT_UP))
+    assert caplog.text.count("read 1 rows") == 2 and "lost 1 rows" in caplog.text
+
+
 def test_a_new_checkpoint_cannot_count_into_an_old_table(feed):
     feed.send(live.stream_current_state_upsert, (0, 20))
     paths = str(feed.output / "table"), str(feed.output / "new checkpoint")

@@ -89,18 +89,29 @@ def test_compaction_keeps_every_row_and_is_incremental(spark, streamed, dated):
     assert_same_rows(rows_of(second.read(), *BRONZE.names), rows_of(streamed.read(spark)))
 
 
+def test_only_folders_of_versions_that_are_given_up_are_obsolete(spark, streamed, dated):
+    versions = [compact(spark, streamed, dated)]
+    for day in (21, 22):
+        add_file(Path(streamed.path), [stored(at(), 0, ingested=at(days=day))], BRONZE)
+        versions.append(compact(spark, streamed, dated))
+    first, second, _ = (version.folder_of("2025-03-03") for version in versions)
+    obsolete = [versions[-1].obsolete_folders(keep) for keep in (1, 2, 3, 9)]
+    assert obsolete == [sorted([first, second]), [first], [], []]
+
+
 def test_only_dates_beyond_the_target_size_are_split(spark, tmp_path, dated):
     draw = random.Random(0)
     wide = [stored(at(), n, device_id=draw.randbytes(40).hex()) for n in range(3000)]
     # As many rows, and so judged as large at first, but they compress to almost nothing.
     narrow = [stored(at(days=1), 1)] * 3000
     add_file(tmp_path / "streamed", wide + narrow, BRONZE)
-    table = compact(spark, bronze_table(str(tmp_path / "streamed")), dated, target_file_bytes=40_000)
+    source = bronze_table(str(tmp_path / "streamed"))
+    table = compact(spark, source, dated, target_file_bytes=40_000)
     assert files_per_date(table)["2025-03-04"] == 1
     assert files_per_date(table)["2025-03-03"] >= 3
 
 
-def test_a_stop_or_a_lost_row_leaves_the_compacted_table_as_it_was(spark, streamed, dated, monkeypatch):
+def test_a_stop_or_a_lost_row_leaves_the_table_as_it_was(spark, streamed, dated, monkeypatch):
     before = rows_of(compact(spark, streamed, dated).read())
     add_file(Path(streamed.path), [stored(at(), 99, ingested=at(days=21))], BRONZE)
     with stopping_before_publishing(dated):
@@ -150,7 +161,7 @@ def test_a_merge_shows_whole_or_not_at_all_and_can_be_repeated(spark, dated):
 @pytest.mark.parametrize("stop_at", ["dated", "hourly"])
 def test_retention_counts_each_reading_once_wherever_it_is_stopped(spark, tmp_path, dated, stop_at):
     values = {0: 1, 10: 3, 20: math.nan, 40: 8, 24 * 60: 5}
-    rows = [stored(at(minutes=minute), value, type="voc", unit=None) for minute, value in values.items()]
+    rows = [stored(at(minutes=m), value, type="voc", unit=None) for m, value in values.items()]
     copy_by_date(frame(spark, rows, BRONZE), dated)
     hourly = str(tmp_path / "hourly")
 

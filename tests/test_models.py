@@ -28,8 +28,8 @@ def hourly(values, first_hour=0, **fields):
     return [reading(at(hours=first_hour + n), value, **fields) for n, value in enumerate(values)]
 
 
-@pytest.mark.parametrize("max_row_values", [100_000, 20])
-def test_clipping_gives_the_same_in_one_row_and_spread_out(spark, max_row_values):
+@pytest.mark.parametrize("max_group_rows", [100_000, 20])
+def test_clipping_gives_the_same_in_one_row_and_spread_out(spark, max_group_rows):
     draw = np.random.default_rng(0)
     series = {
         "spiky": [*draw.normal(20, 1, 300).round(1), 50, 50, -10],
@@ -45,7 +45,7 @@ def test_clipping_gives_the_same_in_one_row_and_spread_out(spark, max_row_values
         figures = len(kept), len(values) - len(kept), passes, kept.mean(), kept.std()
         expected.append((device, "temperature", *figures))
     rows = [row for device, values in series.items() for row in hourly(values, device_id=device)]
-    result = clip_outliers(frame(spark, rows), max_passes=4, max_row_values=max_row_values)
+    result = clip_outliers(frame(spark, rows), max_passes=4, max_group_rows=max_group_rows)
     assert_same_rows(rows_of(result), expected)
 
 
@@ -58,25 +58,27 @@ def test_zones_follow_chains_across_tiles(spark, tile_size):
     chain = {name: wave(step) for step, name in enumerate("ebdac")}
     alone = {"flat1": [20.1] * 72, "flat2": [20.1] * 72, "brief": wave(0, 47), "apart": wave(8)}
     alone["flat where shared"] = [20.1] * 72 + [25, 30, 35]
-    rows = [row for name, values in (chain | alone).items() for row in hourly(values, device_id=name)]
+    rows = [r for name, values in (chain | alone).items() for r in hourly(values, device_id=name)]
     rows += hourly(wave(0), device_id="e", building="B")
     expected = [("A", name, "a", 5) for name in chain] + [("A", name, name, 1) for name in alone]
     result = thermal_zones(frame(spark, rows), tile_size=tile_size)
     assert_same_rows(rows_of(result), [*expected, ("B", "e", "e", 1)])
 
 
-def test_planted_biases_are_recovered(spark):
+@pytest.mark.parametrize("max_group_rows", [100_000, 2])
+def test_planted_biases_are_recovered(spark, max_group_rows):
     biases = {"a": -0.5, "b": 0.0, "c": 2.0}
     levels = [20 + hour % 7 for hour in range(30)]
-    rows = [r for d, bias in biases.items() for r in hourly([v + bias for v in levels], device_id=d)]
+    rows = [r for d, bias in biases.items() for r in hourly(np.add(levels, bias), device_id=d)]
     rows += hourly([90, 90], device_id="a") + hourly([5], device_id="d", floor=None)
-    assert_same_rows(rows_of(fit_biases(frame(spark, rows)), "device_id", "bias"), biases.items())
+    fitted = fit_biases(frame(spark, rows), max_group_rows=max_group_rows)
+    assert_same_rows(rows_of(fitted, "device_id", "bias"), biases.items())
 
 
 def least_cost(values, penalty, min_length):
     @cache
     def up_to(end):
-        starts = [start for start in range(end - min_length + 1) if start == 0 or start >= min_length]
+        starts = [s for s in range(end - min_length + 1) if s == 0 or s >= min_length]
         costs = (up_to(s) + values[s:end].var() * (end - s) + penalty for s in starts)
         return min(costs, default=0.0)
 
@@ -94,7 +96,8 @@ def test_the_cut_is_optimal(size, min_length):
         values = draw.normal(0, 1, size) + np.repeat(draw.normal(0, 3, size), 9)[:size]
         bounds = best_cut(values, penalty, min_length)
         assert (bounds[0], bounds[-1]) == (0, size) and min(np.diff(bounds)) >= min_length
-        assert cost_of(values, bounds, penalty) == pytest.approx(least_cost(values, penalty, min_length))
+        least = least_cost(values, penalty, min_length)
+        assert cost_of(values, bounds, penalty) == pytest.approx(least)
 
 
 def test_a_step_is_dated_despite_the_daily_rhythm(spark):
@@ -116,7 +119,8 @@ def test_periods_of_the_sample_series_are_optimal(spark, data_root):
         f"""WITH {ARCHIVE_SQL},
         means AS (SELECT device_id, type, hour_start, avg(value) AS m FROM readings GROUP BY ALL)
         SELECT *, m - median(m) OVER (PARTITION BY device_id, type, hour(hour_start)) AS residual
-        FROM means QUALIFY count(*) OVER (PARTITION BY device_id, type) >= 72 ORDER BY hour_start""",
+        FROM means QUALIFY count(*) OVER (PARTITION BY device_id, type) >= 72
+        ORDER BY hour_start""",
         folder,
     ).to_pandas().groupby(["device_id", "type"])
     periods = plans.series_change_points(spark, folder).orderBy("first_hour").toArrow().to_pandas()
@@ -127,7 +131,8 @@ def test_periods_of_the_sample_series_are_optimal(spark, data_root):
         bounds = [0, *own.hours.cumsum()]
         penalty = 3 * math.log(len(values)) * values.var() + 1e-6
         assert bounds[-1] == len(values)
-        assert cost_of(values, bounds, penalty) == pytest.approx(least_cost(values, penalty, 6), 1e-9)
+        least = least_cost(values, penalty, 6)
+        assert cost_of(values, bounds, penalty) == pytest.approx(least, 1e-9)
         assert list(own.level) == pytest.approx([p.mean() for p in np.split(values, bounds[1:-1])])
 
 
@@ -189,9 +194,11 @@ def test_fault_scores_rank_held_out_verdicts_and_never_see_them(spark, data_dir)
 def test_every_later_label_is_scored_however_little_is_known(spark, verdicts):
     cutoff = date(2025, 3, 4)
     labels = [("sensor-001", cutoff - timedelta(days=1), verdict) for verdict in verdicts]
-    labels += [("silent", cutoff, True), ("silent", cutoff, None), (None, cutoff, True), ("a", None, True)]
+    labels += [("silent", cutoff, True), ("silent", cutoff, None)]
+    labels += [(None, cutoff, True), ("a", None, True)]
     labels = (dict(zip(FAULT_LABEL.names, (n, *label))) for n, label in enumerate(labels))
-    scored = score_faulty_days(frame(spark, hourly(range(24))), frame(spark, labels, FAULT_LABEL), cutoff)
+    readings = frame(spark, hourly(range(24)))
+    scored = score_faulty_days(readings, frame(spark, labels, FAULT_LABEL), cutoff)
     (first,), (second,) = rows_of(scored, "score")
     assert 0 <= first == second <= 1
 
@@ -212,14 +219,15 @@ def test_usage_patterns_are_as_tight_as_restarted_kmeans(spark, data_dir):
     matrix, draw = np.stack(days.curve), np.random.default_rng(0)
     assert set(days.cluster) == {0, 1, 2, 3}
     centres = np.array([matrix[days.cluster == k].mean(axis=0) for k in range(4)])
-    assert list(days.distance) == pytest.approx(np.linalg.norm(matrix - centres[days.cluster], axis=1))
+    distances = np.linalg.norm(matrix - centres[days.cluster], axis=1)
+    assert list(days.distance) == pytest.approx(distances)
     assert list(days.mean_value) == pytest.approx(matrix.mean(axis=1))
     assert (days.distance**2).sum() <= 1.1 * min(kmeans_cost(matrix, draw) for _ in range(10))
 
 
 @pytest.mark.parametrize("levels", [[400], [400, 400, 900], [400] * 60 + [401, 402, 9000]])
 def test_few_distinct_curves_each_get_a_pattern(spark, levels):
-    rows = [r for floor, level in enumerate(levels) for r in hourly([level] * 24, type="co2", floor=floor)]
+    rows = [r for n, level in enumerate(levels) for r in hourly([level] * 24, type="co2", floor=n)]
     rows += hourly([700] * 23, type="co2", floor=99)
     result = set(rows_of(usage_patterns(frame(spark, rows)), "mean_value", "cluster", "distance"))
     assert sorted(level for level, _, _ in result) == sorted(set(levels))

@@ -6,16 +6,23 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from roomtide.operators.asof import attach_latest_fact
 from roomtide.operators.graphs import connected_components, find_roots
-from roomtide.operators.quantiles import exact_percentiles, nearest_rank, values_at_ranks
+from roomtide.operators.groups import map_groups
+from roomtide.operators.quantiles import (
+    exact_percentiles,
+    nearest_rank,
+    values_at_ranks,
+    with_median,
+)
 from roomtide.operators.reads import number_in_order
 from roomtide.operators.runs import find_runs
 from roomtide.operators.sliced import filter_by_neighbours, fold_before
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, setting
 
 
 @pytest.fixture(scope="module")
@@ -156,10 +163,39 @@ def test_ranks_are_exact_however_crowded_the_bands(sampled, samples, fineness):
 
 def test_percentiles_interpolate(sampled, samples):
     result = exact_percentiles(sampled, ["key"], {"low": 5, "middle": 50, "high": 99})
-    expected = [(k, len(values), *np.percentile(values, [5, 50, 99])) for k, values in samples.items()]
+    expected = [(k, len(v), *np.percentile(v, [5, 50, 99])) for k, v in samples.items()]
     assert_same_rows(rows_of(result), expected)
 
 
+@pytest.mark.parametrize("small_groups", [True, False])
+def test_every_row_gets_the_median_of_its_group(grouped, groups, small_groups):
+    value = F.col("value") / 2
+    result = with_median(grouped.dropna(), ["key"], "middle", value, small_groups=small_groups)
+    expected = [
+        (key, place, np.median([value / 2 for _, value in group]), len(group))
+        for key, group in groups.items()
+        for place, _ in group
+        if key
+    ]
+    assert_same_rows(rows_of(result, "key", "place", "middle", "members"), expected)
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "13", "10000"])
+def test_groups_arrive_whole_and_sorted_however_batches_fall(spark, grouped, groups, batch_rows):
+    def list_places(batch, sizes):
+        bounds = np.cumsum([0, *sizes], dtype=np.int32)
+        places = pa.ListArray.from_arrays(bounds, batch["place"])
+        return pa.record_batch({"key": batch["key"].take(bounds[:-1]), "places": places})
+
+    schema = "key string, places array<long>"
+    with (
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows),
+        setting(spark, "spark.sql.shuffle.partitions", "1"),
+    ):
+        result = dict(map_groups(grouped.dropna(), ["key"], "place", list_places, schema).collect())
+    assert result == {key: [place for place, _ in group] for key, group in groups.items() if key}
+
+
 def test_numbering_unfolds_a_value_that_fills_several_chunks(spark):
     name = F.when(F.col("id") < 250_001, "hot").otherwise(F.lit(["é", "", "Z"])[F.col("id") % 3])
     numbered = number_in_order(spark.range(250_007).select(name.alias("name")), ["name"])
@@ -170,8 +206,10 @@ def test_numbering_unfolds_a_value_that_fills_several_chunks(spark):
 def test_walks_end_at_roots_or_are_found_to_loop(spark):
     parents = {node: node - 1 for node in range(70)}
     parents |= {100: None, 101: 100, 102: 100, 200: 200, 300: 301, 301: 302, 302: 300, 303: 302}
-    nodes = frame(spark, ({"node": n, "parent": p} for n, p in parents.items()), "node int, parent int")
-    expected = [(node, 0, node) for node in range(70)] + [(100, 100, 0), (101, 100, 1), (102, 100, 1)]
+    links = ({"node": node, "parent": parent} for node, parent in parents.items())
+    nodes = frame(spark, links, "node int, parent int")
+    expected = [(node, 0, node) for node in range(70)]
+    expected += [(100, 100, 0), (101, 100, 1), (102, 100, 1)]
     expected += [(node, None, None) for node in (200, 300, 301, 302, 303)]
     assert rows_of(find_roots(nodes)) == expected
 
@@ -180,7 +218,8 @@ def test_components_of_long_paths_and_stars(spark):
     draw = random.Random(5)
     path = draw.sample(range(40), 40)
     edges = [*itertools.pairwise(path), *((199, leaf) for leaf in range(100, 130)), (500, 500)]
-    result = connected_components(frame(spark, ({"a": a, "b": b} for a, b in edges), "a int, b int"))
+    links = frame(spark, ({"a": a, "b": b} for a, b in edges), "a int, b int")
+    result = connected_components(links)
     members = defaultdict(list)
     for node, root in rows_of(result):
         members[root].append(node)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from roomtide.analytics import incidents
 from roomtide.plans.index import all_plans
 from tests.support import physical_plan, setting
 
@@ -54,7 +55,9 @@ def test_top_rows_per_group_are_picked_before_the_shuffle(plan_of, name):
         "conflicting_readings",
     ],
 )
-def test_readings_are_aggregated_before_their_first_shuffle(plan_of, name):
+def test_readings_are_aggregated_before_their_first_shuffle(plan_of, name, monkeypatch):
+    # An intermediate table would hide the stages before it from the plan.
+    monkeypatch.setattr(incidents, "store", lambda rows: rows)
     below_first_shuffle = plan_of(name).rpartition("Exchange")[2]
     assert "partial_" in below_first_shuffle
 

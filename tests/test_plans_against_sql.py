@@ -18,6 +18,7 @@ STATED = {
 # Columns that depend on the clock or on the encoder. Other tests cover them.
 UNSTATED = {
     "messages_to_silver": ["ingest_time"],
+    "readmit_quarantined": ["ingest_time"],
     "bronze_batch_backfill": ["ingest_time"],
     "merge_backfill_into_bronze": ["ingest_time"],
     "micro_batch_append": ["ingest_time"],

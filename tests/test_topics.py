@@ -95,7 +95,8 @@ def test_kafka_defaults():
 
 def test_kafka_settings_reach_the_side_that_understands_them():
     options = {"minPartitions": "64", "kafka.security.protocol": "SSL"}
-    topic = KafkaTopic("broker:9092", "t", start={0: 5, 1: 9}, fail_on_data_loss=True, options=options)
+    start = {0: 5, 1: 9}
+    topic = KafkaTopic("broker:9092", "t", start=start, fail_on_data_loss=True, options=options)
     consumer, producer = topic.consumer_options(), topic.producer_options()
     assert json.loads(consumer["startingOffsets"]) == {"t": {"0": 5, "1": 9}}
     assert consumer["failOnDataLoss"] == "true"

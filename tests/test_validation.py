@@ -1,7 +1,9 @@
 """Which records the three routes accept: typed rows, JSON files and messages."""
 
+import itertools
 import json
 import math
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -61,7 +63,8 @@ RECORDS = [wire(unit=f"{number:02}", **fields) for number, (fields, _) in enumer
 ACCEPTED = [(f"{number:02}",) for number, (_, reason) in enumerate(CASES) if reason is None]
 
 # Corrupted payloads, made up for the test.
-NOT_OBJECTS = [b"", b"  ", b"link up", b"42", b"null", b"\xc3(\xff", json.dumps(wire()).encode()[:-1]]
+CUT_OFF = json.dumps(wire()).encode()[:-1]
+NOT_OBJECTS = [b"", b"  ", b"link up", b"42", b"null", b"\xc3(\xff", CUT_OFF]
 
 
 def as_messages(spark, payloads):
@@ -102,7 +105,8 @@ def test_silver_keeps_the_payload_untouched_and_does_not_judge_the_key(spark):
     payload = ' {"value": 1, "Floor": 9,' + json.dumps(wire(), ensure_ascii=False)[1:] + " "
     envelopes = [message(5, payload.encode(), at(hours=1), key=None), message(6, payload.encode())]
     silver = to_silver(frame(spark, envelopes, ENVELOPE))
-    assert rows_of(silver, "offset", "kafka_timestamp", "kafka_key", "raw_json", "value", "floor") == [
+    columns = "offset", "kafka_timestamp", "kafka_key", "raw_json", "value", "floor"
+    assert rows_of(silver, *columns) == [
         (5, at(hours=1), None, payload, 21.5, 1),
         (6, at(), "sensor-001", payload, 21.5, 1),
     ]
@@ -171,3 +175,23 @@ def test_time_forms(spark):
     assert_same_rows(rows_of(parsed), TIMES)
     by_pattern = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     assert parsed.where(~F.col("wire").eqNullSafe(by_pattern)).isEmpty()
+
+
+def test_a_time_with_any_two_characters_replaced_is_read_as_python_reads_it(spark):
+    def instant(text):
+        if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", text, re.ASCII):
+            return None
+        try:
+            return datetime.strptime(text, "%Y-%m-%dT%H:%M:%S%z")
+        except ValueError:
+            return None
+
+    # Corrupted times, made up for the test.
+    texts = {"2024-02-19T1:1:1:11Z", "2024-2-9T1:1:1+1:11Z", "202401-2-9T13:41:51Z"}
+    for places in itertools.combinations(range(20), 2):
+        for marks in itertools.product("069-+:.TZ é", repeat=2):
+            replaced = dict(zip(places, marks, strict=True))
+            texts.add("".join(replaced.get(*pair) for pair in enumerate("2024-02-19T13:41:51Z")))
+    rows = frame(spark, ({"text": text} for text in texts), "text string")
+    parsed = rows.withColumn("instant", parse_wire_time(F.col("text")))
+    assert dict(rows_of(parsed)) == {text: instant(text) for text in texts}
