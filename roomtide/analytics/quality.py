@@ -21,7 +21,7 @@ from roomtide.operators.validation import (
 from roomtide.schemas import READING, SERIES, WIRE
 from roomtide.sources.scratch import store
 
-_LINES_PER_SLICE = 2**18
+_LINES_PER_SLICE = 2**16
 
 
 def audit_files(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -38,7 +38,7 @@ def audit_files(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .select("*", "record.*")
     )
     is_record = F.col("record_no").isNotNull()
-    accepted = rules.first_violation().isNull()
+    accepted = rules.first_violation.isNull()
     accepted_time = F.when(accepted, F.col("event_time"))
     return (
         with_event_time(records, rules)
@@ -74,7 +74,7 @@ def find_repeated_uploads(lines: DataFrame) -> DataFrame:
     )
     content = ["fingerprint", "line_count"]
     first_landed = F.min(F.struct("landed_at", "file_name"))["file_name"]
-    originals = files.groupBy(*content).agg(first_landed.alias("original_file"))
+    originals = store(files.groupBy(*content).agg(first_landed.alias("original_file")))
     return (
         files.join(originals, content)
         .where(F.col("file_name") != F.col("original_file"))
@@ -86,7 +86,7 @@ def rejects_per_device(records: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     """Per device, how many records pass, and how many break each rule. One may break several."""
     missing_field = ~has_required_fields()
     bad_timestamp = F.col("event_time").isNull()
-    out_of_range = F.col("value").isNotNull() & ~rules.in_range()
+    out_of_range = F.col("value").isNotNull() & ~rules.in_range
     total, rejected = F.count("*"), F.count_if(missing_field | bad_timestamp | out_of_range)
     return (
         with_event_time(records, rules)
@@ -104,7 +104,7 @@ def rejects_per_device(records: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
 
 def recover_timestamps(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The readings whose only fault is a time with a fraction, a ``±hh:mm`` zone, or no zone."""
-    rescued = F.when(rules.event_time().isNull(), parse_lenient_time(F.col("timestamp")))
+    rescued = F.when(rules.event_time.isNull(), parse_lenient_time(F.col("timestamp")))
     readings = with_column_once(records, "event_time", rescued)
     return keep_in_range(keep_complete(readings), rules).select(*READING.names, "timestamp")
 

@@ -12,7 +12,7 @@ from roomtide.functions.rules import DEFAULT_RANGES, Rules
 from roomtide.maintenance.backfill import backfill_bronze, merge_archive
 from roomtide.maintenance.compaction import TARGET_FILE_BYTES, compact
 from roomtide.maintenance.retention import expire_readings
-from roomtide.operators.reads import latest_ingested, preview
+from roomtide.operators.reads import latest_stored, preview
 from roomtide.plans.index import all_plans
 from roomtide.session import build_session
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP, UNTIL_STOPPED, every
@@ -116,7 +116,7 @@ def list_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print rows of any table that these jobs write."""
     table = read_table(spark, args.table, args.format, args.route)
-    shown = latest_ingested(table, args.rows) if args.latest else preview(table, args.rows)
+    shown = latest_stored(table, args.rows) if args.latest else preview(table, args.rows)
     shown.show(args.rows, truncate=False)
 
 

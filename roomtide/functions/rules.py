@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,25 +57,28 @@ class Rules:
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=DEFAULT_RANGES.copy)
     extra_time_patterns: tuple[str, ...] = ()
 
+    @cached_property
     def event_time(self) -> Column:
         """The instant in the ``timestamp`` text, or null if it cannot be read."""
         text = F.col("timestamp")
         extras = (F.try_to_timestamp(text, F.lit(form)) for form in self.extra_time_patterns)
         return F.coalesce(parse_wire_time(text), *extras)
 
+    @cached_property
     def in_range(self) -> Column:
         """Whether ``value`` is plausible for its type. NaN is outside every range."""
         value = F.col("value")
         checks = {name: value.between(low, high) for name, (low, high) in self.ranges.items()}
         return by_type(checks, default=True)
 
+    @cached_property
     def first_violation(self) -> Column:
         """The name of the first rule that a record with an ``event_time`` column breaks, if any."""
         missing = (F.when(F.col(name).isNull(), f"missing_{name}") for name in REQUIRED_FIELDS)
         return F.coalesce(
             *missing,
             F.when(F.col("event_time").isNull(), "bad_timestamp"),
-            F.when(~self.in_range(), "out_of_range"),
+            F.when(~self.in_range, "out_of_range"),
         )
 
 

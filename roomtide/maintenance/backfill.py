@@ -11,6 +11,7 @@ from roomtide.functions.rules import DEFAULT_RULES, Rules
 from roomtide.operators.layers import to_bronze
 from roomtide.operators.validation import valid_readings, with_ingest_time
 from roomtide.schemas import BRONZE, SERIES, schema_of
+from roomtide.sources.scratch import store
 from roomtide.sources.tables import AppendTable
 from roomtide.sources.versioned import VersionedTable, packed, partitions_of
 
@@ -32,9 +33,9 @@ def merge_archive(records: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -
     changes nothing publishes nothing.
     """
     table = VersionedTable.open(records.sparkSession, path)
-    readings = valid_readings(records, rules)
-    dates = partitions_of(readings.select(event_date()), "event_date")
-    merged = merge_readings(table.read(dates), readings).select("*", event_date())
+    source = store(one_per_measurement(valid_readings(records, rules)).select("*", event_date()))
+    dates = partitions_of(source, "event_date")
+    merged = merge_readings(table.read(dates), source).select("*", event_date())
     draft = table.draft(packed(merged, "event_date"), "event_date")
 
     # The new files carry `action` as a column beyond the table's schema, for this report alone.
@@ -45,15 +46,18 @@ def merge_archive(records: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -
     return rewritten.unionByName(untouched).select(*BRONZE.names, "action")
 
 
-def merge_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The Bronze rows, with their ``action``, that upserting ``readings`` into ``stored`` leaves.
-
-    Of several readings for one measurement the greatest counts. A left join and an anti join
-    stand in for a full outer join, which Spark could not split if one stored row had many copies.
-    """
+def one_per_measurement(readings: DataFrame) -> DataFrame:
+    """Of the readings with the same device, type and time, the one with the greatest value."""
     greatest = F.max(F.struct("value", "building", "floor", "unit")).alias("greatest")
-    source = readings.groupBy(*_MEASUREMENT).agg(greatest).select(*_MEASUREMENT, "greatest.*")
+    return readings.groupBy(*_MEASUREMENT).agg(greatest).select(*_MEASUREMENT, "greatest.*")
+
 
+def merge_readings(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The Bronze rows, with their ``action``, that upserting ``source`` into ``stored`` leaves.
+
+    ``source`` has one row per measurement. A left join and an anti join stand in for a full outer
+    join, which Spark could not split if one stored row had many copies.
+    """
     revised = F.col("revision") != F.col("value")
     revisions = source.select(*_MEASUREMENT, F.col("value").alias("revision"))
     existing = stored.join(revisions, _MEASUREMENT, "left").withColumns(
@@ -64,4 +68,5 @@ def merge_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
     )
     missing = source.join(stored.select(*_MEASUREMENT).distinct(), _MEASUREMENT, "left_anti")
     inserted = with_ingest_time(missing).withColumn("action", F.lit("inserted"))
-    return existing.select(*BRONZE.names, "action").unionByName(inserted)
+    columns = [*BRONZE.names, "action"]
+    return existing.select(*columns).union(inserted.select(*columns))

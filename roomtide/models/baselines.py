@@ -87,10 +87,10 @@ def _clip_spread(frequencies: DataFrame, sigmas: float, max_passes: int) -> Data
     shrunk = F.col("kept") < F.col("kept_before")
     reach = sigmas * F.col("stddev_value") + _SLACK
     for pass_no in range(max_passes + 1):
-        inside = frequencies.join(bounds, series).where("value BETWEEN low AND high")
+        inside = frequencies.join(store(bounds), series).where("value BETWEEN low AND high")
         means = inside.groupBy(*series).agg(weighted_mean("value", "count").alias("mean_value"))
         figures = store(
-            inside.join(means, series)
+            inside.join(store(means), series)
             .withColumn("square", (F.col("value") - F.col("mean_value")) ** 2)
             .groupBy(*bounds.columns, "mean_value")
             .agg(

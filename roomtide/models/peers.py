@@ -13,6 +13,7 @@ from roomtide.analytics.reports import hourly_medians, on_known_floors
 from roomtide.operators.groups import MAX_GROUP_ROWS, oversized_groups
 from roomtide.operators.quantiles import with_median
 from roomtide.schemas import FLOOR, SERIES
+from roomtide.sources.scratch import store
 
 
 def fit_biases(
@@ -24,17 +25,18 @@ def fit_biases(
     """Each sensor's constant error, by median polish against the level that its floor shares.
 
     A sweep sets the level of every `CELL` from the present biases, and then every bias from those
-    levels. A sensor has one row per hour and place; a cell has one per device, and if any has more
-    than ``max_group_rows`` the cells stay spread out.
+    levels. Cells, and likewise sensors, stay spread out if any has more than ``max_group_rows``
+    observations.
     """
     value = F.col("value")
     unbiased, unexplained = value - F.col("bias"), value - F.col("level")
     observed = hourly_medians(on_known_floors(readings), *FLOOR, *SERIES).drop("readings")
     small_cells = oversized_groups(observed, CELL, max_group_rows).isEmpty()
+    small_series = oversized_groups(observed, SERIES, max_group_rows).isEmpty()
     fitted = with_median(observed, CELL, "level", value, small_groups=small_cells)
     fitted = fitted.where(F.col("members") >= min_devices)
     for _ in range(sweeps - 1):
-        fitted = with_median(fitted, SERIES, "bias", unexplained, small_groups=True)
+        fitted = with_median(fitted, SERIES, "bias", unexplained, small_groups=small_series)
         fitted = with_median(fitted, CELL, "level", unbiased, small_groups=small_cells)
     return fitted.groupBy(*SERIES).agg(
         F.count("*").alias("observations"), F.median(unexplained).alias("bias")
@@ -52,8 +54,8 @@ def fit_stand_ins(
     medians = hourly_medians(temperatures, *FLOOR, "device_id")
     floor_hour = [*FLOOR, "hour_start"]
     own, others = F.col("value"), F.col("others")
-    totals = medians.groupBy(*floor_hour).agg(
-        F.sum(own).alias("total"), F.count("*").alias("devices")
+    totals = store(
+        medians.groupBy(*floor_hour).agg(F.sum(own).alias("total"), F.count("*").alias("devices"))
     )
     mean_of_others = F.try_divide(F.col("total") - own, F.col("devices") - 1)
 

@@ -18,30 +18,37 @@ _CONSTANT_BELOW = 1e-12
 
 
 def thermal_zones(
-    readings: DataFrame, min_correlation: float = 0.8, min_hours: int = 48, tile_size: int = 512
+    readings: DataFrame, min_correlation: float = 0.8, min_hours: int = 48, tile_size: int = 1024
 ) -> DataFrame:
     """Per building and device, the zone it belongs to, named after the zone's smallest device.
 
     Two devices are linked if their hourly median temperatures correlate over at least
     ``min_hours`` shared hours, and a zone is a chain of links. Pairs of devices never become rows.
-    A building's devices are dealt into tiles of about ``tile_size``. A task compares two tiles by
-    matrix products and reports at most one link per device, enough to keep connected what it
-    found connected. Only zones of buildings with several tiles need joining up afterwards.
+    Those of a building whose history is long and varied enough to link at all are dealt into tiles
+    of about ``tile_size``. A task compares two tiles by matrix products and reports at most one
+    link per device, enough to keep connected what it found connected. Only zones of buildings
+    with several tiles need joining up afterwards.
     """
     device = ["building", "device_id"]
     temperatures = readings.where(F.col("type") == "temperature")
-    median = F.struct(period_no("hour_start", HOUR).alias("hour"), "value")
-    medians = hourly_medians(temperatures, *device)
-    histories = medians.groupBy(*device).agg(F.collect_list(median).alias("history"))
-    tiling = medians.groupBy("building").agg(
-        F.ceil(F.count_distinct("device_id") / tile_size).alias("tiles")
+    median = F.struct(period_no("hour_start", HOUR).cast("int").alias("hour"), "value")
+    histories = store(
+        hourly_medians(temperatures, *device)
+        .groupBy(*device)
+        .agg(
+            F.collect_list(median).alias("history"),
+            ((F.count("*") >= min_hours) & (F.min("value") < F.max("value"))).alias("can_link"),
+        )
     )
+    # Two plain arrays take a third of the space of one array of pairs.
+    candidates = histories.where("can_link").select(*device, "history.hour", "history.value")
+    tiling = candidates.groupBy("building").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
 
     def link(pair: pa.Table) -> pa.Table:
         pair = pair.sort_by("device_id")
         tile = pair["tile"].to_numpy()
         ours, theirs = tile == tile.min(), tile == tile.max()
-        powers = _powers_by_hour(pair["history"].combine_chunks())
+        powers = _powers_by_hour(pair["hour"].combine_chunks(), pair["value"].combine_chunks())
         linked = np.zeros((len(pair), len(pair)), dtype=bool)
         linked[np.ix_(ours, theirs)] = _correlated(
             powers[:, ours], powers[:, theirs], min_correlation, min_hours
@@ -51,7 +58,7 @@ def thermal_zones(
 
     own, other = F.col("tile"), F.col("other")
     links = store(
-        histories.join(tiling, "building")
+        candidates.join(store(tiling), "building")
         .withColumn("tile", F.pmod(F.xxhash64("device_id"), "tiles"))
         # After a shuffled join, Spark would otherwise leave all tiles of a building in one task.
         .repartition("building", "tile")
@@ -61,24 +68,25 @@ def thermal_zones(
         .applyInArrow(link, "building string, device_id string, tiles long, first string")
     )
 
-    members = links.where(F.col("tiles") == 1).select(*device, F.col("first").alias("group_id"))
+    alone = histories.where(~F.col("can_link")).withColumn("group_id", F.col("device_id"))
+    settled = links.where(F.col("tiles") == 1).select(*device, "first")
+    members = alone.select(*device, "group_id").union(settled)
     scattered = links.where(F.col("tiles") > 1)
     if not scattered.isEmpty():
         first = F.struct("building", F.col("first").alias("device_id"))
         edges = scattered.select(F.struct(*device).alias("a"), first.alias("b"))
         members = members.union(connected_components(edges).select("node.*", "root.device_id"))
-    sizes = members.groupBy("building", "group_id").agg(F.count("*").alias("group_size"))
+    sizes = store(members.groupBy("building", "group_id").agg(F.count("*").alias("group_size")))
     return members.join(sizes, ["building", "group_id"]).select(*device, "group_id", "group_size")
 
 
-def _powers_by_hour(histories: pa.ListArray) -> np.ndarray:
+def _powers_by_hour(hours: pa.ListArray, values: pa.ListArray) -> np.ndarray:
     """The powers 0, 1 and 2 of the centred values, by device and hour; all 0 in a missing hour."""
-    entries = histories.flatten()
-    values, sizes = entries.field("value").to_numpy(), histories.value_lengths().to_numpy()
+    value, sizes = values.flatten().to_numpy(), values.value_lengths().to_numpy()
     row = np.repeat(np.arange(len(sizes)), sizes)
-    hours, column = np.unique(entries.field("hour").to_numpy(), return_inverse=True)
-    centred = values - (np.bincount(row, values) / sizes)[row]
-    powers = np.zeros((3, len(sizes), len(hours)))
+    all_hours, column = np.unique(hours.flatten().to_numpy(), return_inverse=True)
+    centred = value - (np.bincount(row, value) / sizes)[row]
+    powers = np.zeros((3, len(sizes), len(all_hours)))
     powers[:, row, column] = [centred**power for power in range(3)]
     return powers
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import DAY, period_no
 from roomtide.sources.scratch import store
 
-EVENTS_PER_LANE = 1_000_000
+# About three times the most facts that a lane may have to carry.
+EVENTS_PER_LANE = 250_000
 
 
 def attach_latest_fact(

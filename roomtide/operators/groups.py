@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The most rows of one group that a single task is trusted with.
-MAX_GROUP_ROWS = 100_000
+MAX_GROUP_ROWS = 1_000_000
 
 # Takes a batch of whole groups, one after the other, and the number of rows in each.
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
@@ -47,16 +47,17 @@ def map_groups(
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
+        pending = []
         for batch in batches:
-            batch = pa.concat_batches([*unfinished, batch])
-            ends = _group_changes(batch, keys)
-            if len(ends):
-                yield function(batch[: ends[-1]], np.diff(ends, prepend=0))
-                batch = batch[ends[-1] :]
-            unfinished = [batch]
-        for batch in unfinished:
-            yield function(batch, np.array([len(batch)]))
+            pending.append(batch)
+            if any(pending[0][key][0] != batch[key][-1] for key in keys):
+                joined = pa.concat_batches(pending)
+                ends = _group_changes(joined, keys)
+                yield function(joined[: ends[-1]], np.diff(ends, prepend=0))
+                pending = [joined[ends[-1] :]]
+        if pending:
+            last_group = pa.concat_batches(pending)
+            yield function(last_group, np.array([len(last_group)]))
 
     # The routines are heavy for the size of their input, so tasks must not be coalesced by size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

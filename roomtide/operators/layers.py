@@ -37,7 +37,7 @@ def screen_messages(envelopes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     reason = (
         F.when(F.col("raw_json").isNull(), "no_payload")
         .when(unreadable, "not_an_object")
-        .otherwise(rules.first_violation())
+        .otherwise(rules.first_violation)
     )
     return messages.select(*SILVER.names, reason.alias("reason"))
 

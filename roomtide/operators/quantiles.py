@@ -92,8 +92,9 @@ def _search_bands(banded: DataFrame, requests: DataFrame) -> DataFrame:
     band = ["group", "band"]
     values = (
         banded.join(requests, band, "left_semi")
-        .groupBy(*band, "value")
-        .agg(F.count("*").alias("size"))
+        # Not grouped by the keys of the join, which would keep Spark from splitting a hot band.
+        .groupBy("group", "value")
+        .agg(F.count("*").alias("size"), F.min("band").alias("band"))
         .join(requests, band)
     )
     share_of_band = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))

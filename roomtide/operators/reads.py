@@ -31,6 +31,17 @@ def latest_ingested(table: DataFrame, count: int = 20) -> DataFrame:
     return table.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
+def latest_stored(table: DataFrame, count: int = 20) -> DataFrame:
+    """`latest_ingested` for a table on disk, without reading all of its columns.
+
+    A scan of ``ingest_time`` alone finds how far back to look. Every file holds one batch, so the
+    statistics of nearly all of them then show that they can be skipped.
+    """
+    newest = table.select("ingest_time").orderBy(F.desc("ingest_time")).limit(count)
+    since = newest.select(F.min("ingest_time")).scalar()
+    return latest_ingested(table.where(F.col("ingest_time") >= since), count)
+
+
 def sort_by_device_and_type(readings: DataFrame) -> DataFrame:
     """The device and type of every reading, in ascending order.
 

@@ -9,7 +9,7 @@ from roomtide.operators.columns import with_column_once
 
 def with_event_time(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``event_time``, which is null where the ``timestamp`` text cannot be read."""
-    return with_column_once(records, "event_time", rules.event_time())
+    return with_column_once(records, "event_time", rules.event_time)
 
 
 def parse_time(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -29,7 +29,7 @@ def keep_complete(readings: DataFrame) -> DataFrame:
 
 def keep_in_range(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep the rows whose value is plausible for their type, and all rows of other types."""
-    return readings.where(rules.in_range())
+    return readings.where(rules.in_range)
 
 
 def valid_readings(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

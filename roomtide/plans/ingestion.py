@@ -10,7 +10,7 @@ from roomtide.functions.rules import Rules
 from roomtide.maintenance.backfill import backfill_bronze
 from roomtide.operators.layers import to_silver
 from roomtide.operators.messages import decode_messages
-from roomtide.operators.reads import latest_ingested, number_in_order, preview
+from roomtide.operators.reads import latest_ingested, latest_stored, number_in_order, preview
 from roomtide.operators.validation import valid_readings
 from roomtide.plans.inputs import (
     ARCHIVE_SQL,
@@ -163,7 +163,7 @@ def silver_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
 
 def bronze_latest_ingested(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The most recently ingested Bronze rows."""
-    return latest_ingested(bronze_table(table_path(data_dir, "bronze_stored")).read(spark), count)
+    return latest_stored(bronze_table(table_path(data_dir, "bronze_stored")).read(spark), count)
 
 
 BRONZE_LATEST_INGESTED_SQL = f"""
@@ -177,7 +177,7 @@ FROM bronze QUALIFY position <= 5"""
 
 def silver_latest_ingested(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The most recently ingested Silver rows, each with the message that it came from."""
-    return latest_ingested(silver_table(table_path(data_dir, "silver_stored")).read(spark), count)
+    return latest_stored(silver_table(table_path(data_dir, "silver_stored")).read(spark), count)
 
 
 _LATEST_OF_SILVER_SQL = """

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join key even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets streaming jobs reuse compiled code instead of each getting its own class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Keep streaming state off the heap, and upload only what each batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +23,26 @@ DEFAULTS = {
 }
 
 
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Further settings for unattended runs on one machine and its own disk."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # On a local disk, the default manager starts several processes for every file it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 def build_session(
     name: str = "roomtide", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

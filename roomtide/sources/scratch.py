@@ -30,8 +30,11 @@ def scratch_folder(spark: SparkSession) -> str:
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in a scratch folder, and read it back.
 
-    The result has no lineage, outlives any executor, and has a known size on disk, which is what
-    Spark checks before it broadcasts a side of a join. An existing ``path`` is an error.
+    The result has no lineage and outlives any executor. An existing ``path`` is an error.
+
+    Store an aggregate before joining it to rows that may have a hot key. Spark then broadcasts it
+    if its files are small, and otherwise splits the hot key, which it cannot do while one side of
+    the join is still an aggregation.
     """
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark)}/table"

@@ -5,25 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from roomtide.session import build_session
+from roomtide.session import build_session, local_settings
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "roomtide-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # Half an hour off, and with a clock change inside the sample week: nothing may notice.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+    # Half an hour off, and with a clock change inside the sample week: nothing may notice.
+    odd_zone = {"spark.sql.session.timeZone": "America/St_Johns"}
+    session = build_session("roomtide-tests", local_settings(cores=8) | odd_zone)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -2,11 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roomtide.analytics.incidents import deviation_from_peers
+from roomtide.analytics.quality import find_repeated_uploads
 from roomtide.analytics.series import trailing_stats
+from roomtide.maintenance.backfill import merge_readings, one_per_measurement
+from roomtide.models.peers import fit_stand_ins
 from roomtide.plans.inputs import archived_readings
 from roomtide.plans.series import PEER_DEVIATION_SQL
+from roomtide.sources.scratch import store
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -15,6 +20,7 @@ from tests.support import (
     physical_plan,
     reading,
     rows_of,
+    setting,
 )
 
 
@@ -37,3 +43,50 @@ def test_trailing_spans_of_a_device_that_sends_every_second(spark, span_s):
         span = values[(seconds > second - span_s) & (seconds <= second)]
         expected.append((at(seconds=second), len(span), span.mean(), span.min(), span.max()))
     assert_same_rows(rows_of(trailing_stats(readings, span_s).drop("device_id", "type")), expected)
+
+
+@pytest.fixture
+def splits_hot_key(spark):
+    """Scale Spark's limits down, and tell whether it splits a hot join key of a result."""
+
+    def check(result):
+        result.collect()
+        return "skew=true" in physical_plan(result)
+
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+    ):
+        yield check
+
+
+def copies(spark, row, **varying):
+    """Many copies of ``row``. The ``varying`` columns may use the copy's ``id``."""
+    columns = {name: F.lit(value) for name, value in row.items()} | varying
+    return spark.range(20_000, numPartitions=8).withColumns(columns).drop("id")
+
+
+def test_a_stored_reading_with_many_copies_is_merged_by_many_tasks(spark, splits_hot_key):
+    stored = copies(spark, reading(at(), 1), ingest_time=F.timestamp_seconds("id"))
+    source = one_per_measurement(frame(spark, [reading(at(), 2)]))
+    assert splits_hot_key(merge_readings(store(stored), store(source)))
+
+
+def test_a_file_with_many_copies_is_matched_by_many_tasks(spark, splits_hot_key):
+    line = {"line_no": 1, "landed_at": at(), "line": "{}"}
+    lines = copies(spark, line, file_name=F.col("id").cast("string"))
+    assert splits_hot_key(find_repeated_uploads(lines))
+
+
+def test_the_stand_ins_of_a_crowded_floor_are_fitted_by_many_tasks(spark, splits_hot_key):
+    hour = F.col("id") % 2
+    crowd = {
+        "device_id": (F.col("id") - hour).cast("string"),
+        "event_time": F.timestamp_seconds(hour * 3600),
+        "value": hour + 20.0,
+    }
+    readings = copies(spark, reading(at(), 0), **crowd)
+    assert splits_hot_key(fit_stand_ins(readings, cutoff=at(), min_hours=2))
