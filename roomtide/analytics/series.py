@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import DAY, HOUR, QUARTER_HOUR, period_no, seconds_between
+from roomtide.functions.clock import DAY, HOUR, QUARTER_HOUR, seconds_between
 from roomtide.functions.rules import UNITS
 from roomtide.functions.summaries import weighted_mean
 from roomtide.operators.asof import attach_latest_fact

@@ -1,4 +1,4 @@
-"""The command line. Cluster settings and connector packages come from ``spark-submit``."""
+"""The command line. Spark's settings and packages come from ``spark-submit`` or ``--conf``."""
 
 import argparse
 import inspect
@@ -230,11 +230,13 @@ def _add_rows(parser: argparse.ArgumentParser) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roomtide", description="Sensor telemetry on Spark.")
+    about = "NAME=VALUE for the Spark session, such as spark.jars.packages=...; may be repeated"
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help=about)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name, action, *arguments, **about) -> argparse.ArgumentParser:
+    def command(name, action, *arguments, **layout) -> argparse.ArgumentParser:
         """Add a command. An argument is a positional's name or a function that adds several."""
-        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__, **about)
+        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__, **layout)
         sub.set_defaults(action=action)
         for argument in arguments:
             if callable(argument):
@@ -291,5 +293,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roomtide").setLevel(logging.INFO)
-    uses_delta = vars(args).get("format") == "delta"
-    args.action(build_session(settings=DELTA_SETTINGS if uses_delta else None), args)
+    needed = DELTA_SETTINGS if vars(args).get("format") == "delta" else {}
+    args.action(build_session(settings=needed | dict(args.conf)), args)
