@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from roomtide.functions.clock import event_date
+from roomtide.functions.clock import event_date, utc_date
 from roomtide.functions.rules import DEFAULT_RULES, Rules
 from roomtide.operators.layers import to_bronze
 from roomtide.operators.validation import valid_readings, with_ingest_time
@@ -33,10 +33,15 @@ def merge_archive(records: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -
     changes nothing publishes nothing.
     """
     table = VersionedTable.open(records.sparkSession, path)
-    source = store(one_per_measurement(valid_readings(records, rules)).select("*", event_date()))
-    dates = partitions_of(source, "event_date")
-    merged = merge_readings(table.read(dates), source).select("*", event_date())
-    draft = table.draft(packed(merged, "event_date"), "event_date")
+    readings = valid_readings(records, rules)
+    # Only the part of the archive that falls on stored dates has to meet the table.
+    overlaps = utc_date("event_time").isin([F.lit(day).cast("date") for day in table.folders])
+    overlap = store(one_per_measurement(readings.where(overlaps)).select("*", event_date()))
+    merged = merge_readings(table.read(partitions_of(overlap, "event_date")), overlap)
+    added = _as_inserted(one_per_measurement(readings.where(~overlaps)))
+    dated = merged.union(added).select("*", event_date())
+    draft = table.draft(packed(dated, "event_date"), "event_date")
+    dates = {day for day, _ in draft.folders.items() - table.folders.items()}
 
     # The new files carry `action` as a column beyond the table's schema, for this report alone.
     rewritten = replace(draft, schema=schema_of(draft.schema, action=StringType())).read(dates)
@@ -67,6 +72,8 @@ def merge_readings(stored: DataFrame, source: DataFrame) -> DataFrame:
         }
     )
     missing = source.join(stored.select(*_MEASUREMENT).distinct(), _MEASUREMENT, "left_anti")
-    inserted = with_ingest_time(missing).withColumn("action", F.lit("inserted"))
-    columns = [*BRONZE.names, "action"]
-    return existing.select(*columns).union(inserted.select(*columns))
+    return existing.select(*BRONZE.names, "action").union(_as_inserted(missing))
+
+
+def _as_inserted(readings: DataFrame) -> DataFrame:
+    return with_ingest_time(readings).select(*BRONZE.names, F.lit("inserted").alias("action"))

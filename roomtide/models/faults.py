@@ -18,6 +18,9 @@ _DEVICE_DAY = ["device_id", "event_date"]
 # A day with fewer points of a type says nothing about that sensor.
 _MIN_POINTS = 4
 
+# Types without a range may hold values so large that a symptom overflows.
+_WORST_SYMPTOM = 1e12
+
 
 def score_faulty_days(
     readings: DataFrame, labels: DataFrame, cutoff: date, seed: int = 0
@@ -30,8 +33,7 @@ def score_faulty_days(
     """
     labels = labels.dropna(subset=_DEVICE_DAY)
     daily = symptoms(readings)
-    # -1 lies below every symptom, so the trees can treat "not measurable" as a case of its own.
-    values = [F.coalesce(F.nanvl(name, F.lit(None)), F.lit(-1.0)) for name in daily.columns[2:]]
+    values = [_as_feature(name) for name in daily.columns if name not in _DEVICE_DAY]
     examples = store(
         labels.join(daily, _DEVICE_DAY, "left").select(
             *FAULT_LABEL.names, F.array(*values).alias("features")
@@ -51,6 +53,12 @@ def score_faulty_days(
     return model.transform(later).select(*FAULT_LABEL.names, "score")
 
 
+def _as_feature(symptom: str) -> Column:
+    """A finite number. -1 lies below every symptom, so "not measurable" is a case of its own."""
+    measured = F.coalesce(F.nanvl(symptom, F.lit(None)), F.lit(-1.0))
+    return F.least(measured, F.lit(_WORST_SYMPTOM))
+
+
 def symptoms(readings: DataFrame) -> DataFrame:
     """Per device and day, the signs of a stuck, noisy, spiking or offset sensor.
 

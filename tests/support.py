@@ -85,7 +85,7 @@ def make_data_dir(folder: Path, **tables: Iterable[dict]) -> str:
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with times in UTC."""
-    return _sorted_rows((result.select(*columns) if columns else result).toArrow())
+    return sorted(_rows((result.select(*columns) if columns else result).toArrow()), key=_order)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -112,7 +112,7 @@ def assert_matches_sql(
     actual, expected = _in_utc(actual.drop_columns(list(unstated))), _in_utc(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
+    assert_same_rows(_rows(actual), _rows(expected))
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -144,9 +144,9 @@ def _in_utc(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(zip(table.column_names, kinds, strict=True)))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _rows(table: pa.Table) -> list[tuple]:
     columns = (column.to_pylist() for column in _in_utc(table).columns)
-    return sorted(zip(*columns, strict=True), key=_order)
+    return list(zip(*columns, strict=True))
 
 
 def _order(row: tuple) -> tuple:

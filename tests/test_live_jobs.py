@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roomtide.plans import live
-from roomtide.schemas import BRONZE, ENVELOPE, LINE
+from roomtide.schemas import BRONZE, ENVELOPE, LINE, READING
 from roomtide.sources.catalog import table_path
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP, CheckpointMismatchError
 from roomtide.sources.tables import bronze_table
@@ -91,6 +91,19 @@ def test_result_survives_batching_restarts_and_a_crash(feed, awkward_dir, name,
     assert_matches_sql(table, getattr(live, f"{name.upper()}_SQL"), awkward_dir)
 
 
+def test_one_run_may_take_many_batches(spark, awkward_dir, tmp_path):
+    for batch in split(stored_rows(awkward_dir, "sensor_messages", "timestamp"), 3):
+        add_file(tmp_path / "log", batch, ENVELOPE)
+    one_by_one = {"maxFilesPerTrigger": "1"}
+    topic = FolderTopic(str(tmp_path / "log"), start="earliest", options=one_by_one)
+    paths = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    start_current_state(spark, topic, *paths, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    table = VersionedTable.open(spark, paths[0])
+    assert table.notes["batch"] == 2
+    state = table.read().select(*READING.names, "partition", "offset", "readings")
+    assert_matches_sql(state, live.STREAM_CURRENT_STATE_UPSERT_SQL, awkward_dir)
+
+
 @pytest.mark.parametrize("files_run_ahead", [True, False])
 def test_channels_match_whichever_runs_ahead(feed, awkward_dir, files_run_ahead):
     lines = [*split(stored_rows(awkward_dir, "sensor_lines", "landed_at"), 2), []]

@@ -158,6 +158,14 @@ def test_a_merge_shows_whole_or_not_at_all_and_can_be_repeated(spark, dated):
     assert VersionedTable.open(spark, dated).number == merged.number
 
 
+def test_dates_at_the_ends_of_the_calendar_can_be_merged_twice(spark, dated):
+    times = ["0001-01-01T00:00:00+18", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-18"]
+    archive = frame(spark, (wire(timestamp=time) for time in times), WIRE)
+    copy_by_date(frame(spark, [], BRONZE), dated)
+    for action in ("inserted", "kept"):
+        assert rows_of(merge_archive(archive, dated), "action") == [(action,)] * 3
+
+
 @pytest.mark.parametrize("stop_at", ["dated", "hourly"])
 def test_retention_counts_each_reading_once_wherever_it_is_stopped(spark, tmp_path, dated, stop_at):
     values = {0: 1, 10: 3, 20: math.nan, 40: 8, 24 * 60: 5}

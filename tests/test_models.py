@@ -177,6 +177,13 @@ def test_the_forecast_does_not_look_ahead(spark):
     assert all(previous == predicted for _, previous, predicted in predictions(values, at()))
 
 
+@pytest.mark.parametrize("history", [[500, 600], [500] * 30, [500, 600, 500]])
+def test_a_short_or_flat_history_still_gives_a_finite_forecast(spark, history):
+    readings = frame(spark, hourly([*history, 700, 650], type="co2"))
+    forecast = rows_of(forecast_co2(readings, at(hours=len(history))), "predicted")
+    assert len(forecast) == 2 and np.isfinite(forecast).all()
+
+
 def test_fault_scores_rank_held_out_verdicts_and_never_see_them(spark, data_dir):
     scored = plans.classify_faulty_days(spark, data_dir)
     verdicts = rows_of(scored, "faulty", "score")
@@ -203,6 +210,17 @@ def test_every_later_label_is_scored_however_little_is_known(spark, verdicts):
     assert 0 <= first == second <= 1
 
 
+def test_a_value_that_overflows_the_symptoms_does_not_stop_the_scoring(spark):
+    values = [hour % 2 / 100 for hour in range(96)]
+    values[5] = 1.7e308
+    days = (date(2025, 3, 3 + number) for number in range(4))
+    labels = ((n, "sensor-001", day, n == 0) for n, day in enumerate(days))
+    labels = frame(spark, (dict(zip(FAULT_LABEL.names, label)) for label in labels), FAULT_LABEL)
+    scored = score_faulty_days(frame(spark, hourly(values, type="voc")), labels, date(2025, 3, 6))
+    ((score,),) = rows_of(scored, "score")
+    assert 0 <= score < 0.5
+
+
 def kmeans_cost(curves, draw):
     centres = curves[draw.choice(len(curves), 4, replace=False)]
     for _ in range(100):
