@@ -25,9 +25,6 @@ REPORTED_PERCENTILES = {"p05": 5, "p50": 50, "p95": 95, "p99": 99}
 
 _BUILDING_DAY = ("building", "type", "event_date")
 
-# Bands 1.6% wide: a few dozen for a building's day, each sorted by a task of its own.
-_SHIFT_BANDS = 2**6
-
 
 def on_known_floors(readings: DataFrame) -> DataFrame:
     """The readings that name their floor."""
@@ -186,13 +183,15 @@ def distribution_shift(readings: DataFrame) -> DataFrame:
         share_today = F.sum("today").over(values) / F.col("readings")
         return share_today - F.sum("yesterday").over(values) / F.col("previous_readings")
 
+    # Both the number of bands and their size then grow only with the root of a day's size.
+    fineness = F.sqrt(F.col("readings") + F.col("previous_readings"))
     up_to_value = Window.partitionBy(*_BUILDING_DAY, "band").orderBy("value")
     ascending = Window.partitionBy(*_BUILDING_DAY).orderBy("band")
     carried = F.zeroifnull(difference(ascending.rowsBetween(Window.unboundedPreceding, -1)))
     widest = F.greatest(*(F.abs(F.col("carried") + F.col(end)) for end in ("least", "greatest")))
     return (
         paired.join(sizes, list(_BUILDING_DAY))
-        .withColumn("band", value_band("value", _SHIFT_BANDS))
+        .withColumn("band", value_band("value", fineness))
         # After a shuffled join, Spark would otherwise leave all bands of a day in one task.
         .repartition(*_BUILDING_DAY, "band")
         .withColumn("difference", difference(up_to_value))

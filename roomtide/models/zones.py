@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roomtide.analytics.reports import hourly_medians
@@ -16,6 +16,8 @@ ship_with_tasks(__name__)
 # A variance this small, relative to the sum of squares it came from, is rounding noise.
 _CONSTANT_BELOW = 1e-12
 
+_DEVICE = ("building", "device_id")
+
 
 def thermal_zones(
     readings: DataFrame, min_correlation: float = 0.8, min_hours: int = 48, tile_size: int = 1024
@@ -24,60 +26,69 @@ def thermal_zones(
 
     Two devices are linked if their hourly median temperatures correlate over at least
     ``min_hours`` shared hours, and a zone is a chain of links. Pairs of devices never become rows.
-    Those of a building whose history is long and varied enough to link at all are dealt into tiles
-    of about ``tile_size``. A task compares two tiles by matrix products and reports at most one
-    link per device, enough to keep connected what it found connected. Only zones of buildings
-    with several tiles need joining up afterwards.
+    A building's devices are dealt into tiles of about ``tile_size``. A task compares two tiles by
+    matrix products and reports at most one link per device, enough to keep connected what it
+    found connected. Only zones of buildings with several tiles need joining up afterwards.
     """
-    device = ["building", "device_id"]
-    temperatures = readings.where(F.col("type") == "temperature")
-    median = F.struct(period_no("hour_start", HOUR).cast("int").alias("hour"), "value")
-    histories = store(
-        hourly_medians(temperatures, *device)
-        .groupBy(*device)
-        .agg(
-            F.collect_list(median).alias("history"),
-            ((F.count("*") >= min_hours) & (F.min("value") < F.max("value"))).alias("can_link"),
+    histories = store(_histories(readings, min_hours))
+    tile_pairs = _pair_tiles(histories.where("can_link"), tile_size)
+    links = store(
+        tile_pairs.applyInArrow(
+            lambda pair: _link_tiles(pair, min_correlation, min_hours),
+            "building string, device_id string, tiles long, first string",
         )
     )
-    # Two plain arrays take a third of the space of one array of pairs.
-    candidates = histories.where("can_link").select(*device, "history.hour", "history.value")
-    tiling = candidates.groupBy("building").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-
-    def link(pair: pa.Table) -> pa.Table:
-        pair = pair.sort_by("device_id")
-        tile = pair["tile"].to_numpy()
-        ours, theirs = tile == tile.min(), tile == tile.max()
-        powers = _powers_by_hour(pair["hour"].combine_chunks(), pair["value"].combine_chunks())
-        linked = np.zeros((len(pair), len(pair)), dtype=bool)
-        linked[np.ix_(ours, theirs)] = _correlated(
-            powers[:, ours], powers[:, theirs], min_correlation, min_hours
-        )
-        first = pair["device_id"].take(_first_connected(linked | linked.T))
-        return pair.select([*device, "tiles"]).append_column("first", first)
 
-    own, other = F.col("tile"), F.col("other")
-    links = store(
-        candidates.join(store(tiling), "building")
+    alone = histories.where(~F.col("can_link")).withColumn("group_id", F.col("device_id"))
+    settled = links.where(F.col("tiles") == 1).select(*_DEVICE, "first")
+    members = alone.select(*_DEVICE, "group_id").union(settled)
+    scattered = links.where(F.col("tiles") > 1)
+    if not scattered.isEmpty():
+        first = F.struct("building", F.col("first").alias("device_id"))
+        edges = scattered.select(F.struct(*_DEVICE).alias("a"), first.alias("b"))
+        members = members.union(connected_components(edges).select("node.*", "root.device_id"))
+    sizes = store(members.groupBy("building", "group_id").agg(F.count("*").alias("group_size")))
+    return members.join(sizes, ["building", "group_id"]).select(*_DEVICE, "group_id", "group_size")
+
+
+def _histories(readings: DataFrame, min_hours: int) -> DataFrame:
+    """Per device, the arrays ``hour`` and ``value``, and if they are long and varied enough."""
+    median = F.struct(period_no("hour_start", HOUR).cast("int").alias("hour"), "value")
+    can_link = (F.count("*") >= min_hours) & (F.min("value") < F.max("value"))
+    return (
+        hourly_medians(readings.where(F.col("type") == "temperature"), *_DEVICE)
+        .groupBy(*_DEVICE)
+        .agg(F.collect_list(median).alias("history"), can_link.alias("can_link"))
+        .select(*_DEVICE, "history.hour", "history.value", "can_link")
+    )
+
+
+def _pair_tiles(histories: DataFrame, tile_size: int) -> GroupedData:
+    """One group for every tile of a building, and one for every two of its tiles."""
+    tiling = histories.groupBy("building").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    return (
+        histories.join(store(tiling), "building")
         .withColumn("tile", F.pmod(F.xxhash64("device_id"), "tiles"))
         # After a shuffled join, Spark would otherwise leave all tiles of a building in one task.
         .repartition("building", "tile")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"a": F.least(own, other), "b": F.greatest(own, other)})
+        .withColumns({"a": F.least("tile", "other"), "b": F.greatest("tile", "other")})
         .groupBy("building", "a", "b")
-        .applyInArrow(link, "building string, device_id string, tiles long, first string")
     )
 
-    alone = histories.where(~F.col("can_link")).withColumn("group_id", F.col("device_id"))
-    settled = links.where(F.col("tiles") == 1).select(*device, "first")
-    members = alone.select(*device, "group_id").union(settled)
-    scattered = links.where(F.col("tiles") > 1)
-    if not scattered.isEmpty():
-        first = F.struct("building", F.col("first").alias("device_id"))
-        edges = scattered.select(F.struct(*device).alias("a"), first.alias("b"))
-        members = members.union(connected_components(edges).select("node.*", "root.device_id"))
-    sizes = store(members.groupBy("building", "group_id").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, ["building", "group_id"]).select(*device, "group_id", "group_size")
+
+def _link_tiles(pair: pa.Table, min_correlation: float, min_hours: int) -> pa.Table:
+    """Each device of one or two tiles, with the ``first`` device there that it is connected to."""
+    pair = pair.sort_by("device_id")
+    tile = pair["tile"].to_numpy()
+    ours, theirs = tile == tile.min(), tile == tile.max()
+    powers = _powers_by_hour(pair["hour"].combine_chunks(), pair["value"].combine_chunks())
+    linked = np.zeros((len(pair), len(pair)), dtype=bool)
+    linked[np.ix_(ours, theirs)] = _correlated(
+        powers[:, ours], powers[:, theirs], min_correlation, min_hours
+    )
+    first = pair["device_id"].take(_first_connected(linked | linked.T))
+    return pair.select([*_DEVICE, "tiles"]).append_column("first", first)
 
 
 def _powers_by_hour(hours: pa.ListArray, values: pa.ListArray) -> np.ndarray:

@@ -8,7 +8,7 @@ def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFram
     """Like ``withColumn``, but later filters use the result instead of computing it again.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every
-    predicate. It cannot do that to a generator, and exploding a one-element array is a generator
-    that stays within whole-stage code generation.
+    predicate. It cannot do that to a generator, and exploding a one-element array is the cheapest
+    generator there is.
     """
     return rows.withColumn(name, F.explode(F.array(expression)))

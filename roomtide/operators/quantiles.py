@@ -24,7 +24,7 @@ FINE_BANDS = 2**18
 _SLICES_PER_BAND = 2**14
 
 
-def value_band(value: Column | str, fineness: int) -> Column:
+def value_band(value: Column | str, fineness: Column | int) -> Column:
     """A number that never falls as the value rises. Bands are ``(1 + |value|) / fineness`` wide."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * fineness)
 
