@@ -22,7 +22,7 @@ def find_runs(
     ``points`` has one row per group and ``event_time``. A pause of more than ``max_pause_s`` also
     ends a run. The result has ``keys``, ``state``, ``started_at``, ``ended_at``, ``points``, the
     maximum of each ``greatest`` column, and ``next_at``: the time of the point after the run, null
-    for a group's last. Only runs that satisfy ``keep`` are returned.
+    for a group's last. Only runs that satisfy ``keep`` are returned; it cannot use ``next_at``.
 
     Runs are found day by day, so a task sees at most one day of a group. Only the first and last
     run of each day can continue in another, and only those are brought together afterwards.
@@ -39,10 +39,10 @@ def find_runs(
         F.lit(None).cast("timestamp").alias("next_at"),
     )
     scope = [*keys, "_day"]
-    daily = _join_pieces(pieces, scope, state, max_pause_s, greatest)
+    daily = _join_pieces(pieces, scope, state, max_pause_s, greatest, keep)
     at_edge = (F.col("_run") == 1) | F.col("next_at").isNull()
     across_days = daily.where(at_edge | keep).withColumn("_day", F.when(~at_edge, F.col("_day")))
-    runs = _join_pieces(across_days, scope, state, max_pause_s, greatest)
+    runs = _join_pieces(across_days, scope, state, max_pause_s, greatest, keep)
     return runs.where(keep).drop("_day", "_run")
 
 
@@ -52,23 +52,28 @@ def _join_pieces(
     state: Sequence[str],
     max_pause_s: int | None,
     greatest: Sequence[str],
+    keep: Column,
 ) -> DataFrame:
     """Join each piece whose successor is not known yet to the next one in scope, if they match."""
     in_order = Window.partitionBy(*scope).orderBy("started_at")
-    continues = F.lag("next_at").over(in_order).isNull()
+    continues, changes_next = F.lag("next_at").over(in_order).isNull(), F.lit(False)
     for name in state:
         continues &= F.lag(name).over(in_order) == F.col(name)
+        changes_next |= F.lead(name).over(in_order) != F.col(name)
     if max_pause_s is not None:
         continues &= seconds_between(F.lag("ended_at").over(in_order), "started_at") <= max_pause_s
     marked = pieces.withColumns(
         {
             "_opens": F.when(continues, 0).otherwise(1),
+            "_alone": F.coalesce(~continues & changes_next, F.lit(False)),
             "_next_at": F.coalesce("next_at", F.lead("started_at").over(in_order)),
         }
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # In a restless series most pieces are a run of their own, and can be judged right away.
     return (
-        marked.withColumn("_run", F.sum("_opens").over(so_far))
+        marked.where(~F.col("_alone") | keep)
+        .withColumn("_run", F.sum("_opens").over(so_far))
         .groupBy(*scope, "_run", *state)
         .agg(
             F.min("started_at").alias("started_at"),
