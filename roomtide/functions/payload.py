@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from roomtide.schemas import WIRE
 
@@ -13,15 +13,47 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
 
 STRING_MARK = "s"
 
+_TEXT_FIELDS = [field.name for field in WIRE if field.dataType == StringType()]
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_ODD_INFINITY = r'("?)(?:[+-]INF|\+Infinity)\2'
+
+# Finds a field whose value is not plainly of its own type.
+_SUSPECT = (
+    rf'"(?:(?:{"|".join(_TEXT_FIELDS)})"\s*+:\s*+[-\d]'
+    r'|value"\s*+:\s*+(?!-?\d|null)|floor"\s*+:\s*+(?!\d{1,9}+[,}]|null))'
+)
+
 
 def parse_record(text: Column | str) -> Column:
     """The wire fields of one JSON object. Missing and mistyped fields are null."""
-    return F.from_json(text, WIRE)
+    return F.from_json(_by_wire_rules(text), WIRE)
 
 
 def parse_records(line: Column | str) -> Column:
     """The records on a line, which may hold an object or an array of them; otherwise null."""
-    return F.from_json(line, ArrayType(WIRE))
+    return F.from_json(_by_wire_rules(line), ArrayType(WIRE))
+
+
+def quote_numbers(text: Column | str, *names: str) -> Column:
+    """Quote the numbers given for these fields. Read as text, ``1.50`` would become ``1.5``."""
+    return F.regexp_replace(text, f"{_field(*names)}({_NUMBER})", '$1"$2"')
+
+
+def _field(*names: str) -> str:
+    """A pattern for one of the names, written without escapes, and its colon."""
+    return rf'((?<!\\)"(?:{"|".join(names)})"\s*+:\s*+)'
+
+
+def _by_wire_rules(text: Column | str) -> Column:
+    """Respell the few records that Spark would not read by the wire rules.
+
+    It takes more spellings of infinity, and passes over a mistyped number, so that an earlier one
+    of the same name would survive. A null goes in between.
+    """
+    mended = F.regexp_replace(text, _field("value") + _ODD_INFINITY, "$1null")
+    mended = F.regexp_replace(mended, _field("value", "floor"), "$1null,$1")
+    suspect = F.rlike(text, F.lit(_SUSPECT))
+    return F.coalesce(F.when(suspect, quote_numbers(mended, *_TEXT_FIELDS)), text)
 
 
 def format_record() -> Column:

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.payload import STRING_MARK, mark_strings, marked_int, marked_kind, unmark
+from roomtide.functions.payload import (
+    STRING_MARK,
+    mark_strings,
+    marked_int,
+    marked_kind,
+    quote_numbers,
+    unmark,
+)
 from roomtide.operators.columns import with_column_once
 from roomtide.operators.layers import both_layers
 from roomtide.schemas import MEASUREMENT, POSITION, READING, SILVER
@@ -52,7 +59,7 @@ def add_payload_fields(silver: DataFrame) -> DataFrame:
     )
     kind = marked_kind(firmware)
     # Other kinds may have marks inside them, so that rare case is read from the payload itself.
-    as_json = F.from_json("raw_json", "firmware string")["firmware"]
+    as_json = F.from_json(quote_numbers("raw_json", "firmware"), "firmware string")["firmware"]
     fields = {
         "battery": marked_int(battery),
         "firmware": F.when(kind == "string", unmark(firmware)).when(kind != "null", as_json),

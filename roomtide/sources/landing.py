@@ -3,10 +3,15 @@
 A line holding an object gives one wire record and an array of objects one per element. Any other
 line gives a record of nulls, which validation drops, so no input can stop a job. Files must be
 moved into the folder whole; sub-folders are read too.
+
+Every batch lists the whole folder. To keep it small, pass the options ``cleanSource=archive`` and
+``sourceArchiveDir``, with which Spark moves each file away once it is in the table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roomtide.functions.payload import parse_records
 from roomtide.schemas import WIRE
 from roomtide.sources.storage import Location
 
@@ -19,7 +24,7 @@ _ALL_FILES = {"recursiveFileLookup": "true"}
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The wire records in the files that are there now."""
-    return spark.read.schema(WIRE).options(**_ALL_FILES).json(folder)
+    return _records(spark.read.options(**_ALL_FILES).text(folder))
 
 
 def stream_landed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -28,5 +33,11 @@ def stream_landed(spark: SparkSession, folder: str, **options: str) -> DataFrame
     ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
     """
     Location(spark, folder).make_folder()
-    reader = spark.readStream.schema(WIRE).options(**(_ALL_FILES | ANY_FILE_AGE | options))
-    return reader.json(folder)
+    return _records(spark.readStream.options(**(_ALL_FILES | ANY_FILE_AGE | options)).text(folder))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Lines go through the same parser as messages, so both routes read a record alike."""
+    blank = F.btrim("value", F.lit(" \t")) == ""
+    unreadable = F.when(~blank, F.array(F.lit(None).cast(WIRE)))
+    return lines.select(F.inline(F.coalesce(parse_records("value"), unreadable)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import parse_lenient_time, parse_wire_time
 from roomtide.functions.rules import Rules
+from roomtide.maintenance.consolidation import add_payload_fields
 from roomtide.operators.layers import screen_messages, to_bronze, to_silver
 from roomtide.schemas import BRONZE, ENVELOPE, READING, SILVER, WIRE
 from roomtide.sources.landing import read_landed
@@ -87,6 +88,37 @@ def test_files_and_messages_accept_the_same_records(spark, tmp_path, ansi):
     assert silver.schema.simpleString() == SILVER.simpleString()
 
 
+# Fields that follow those of a valid record, with its device, floor and value; None if rejected.
+RESPELLED = [
+    ('"value": "n/a"', None),
+    ('"value" : [1], "value": 7', ("sensor-001", 1, 7.0)),
+    ('"floor": "two"', ("sensor-001", None, 21.5)),
+    ('"floor": 2147483648', ("sensor-001", None, 21.5)),
+    ('"floor": 2147483647', ("sensor-001", 2147483647, 21.5)),
+    ('"type": "voc", "value": "+INF"', None),
+    ('"type": "voc", "value": -INF', None),
+    ('"type": "voc", "value": "+Infinity"', None),
+    ('"type": "voc", "value": "Infinity"', ("sensor-001", 1, math.inf)),
+    ('"device_id": 1.50', ("1.50", 1, 21.5)),
+    ('"device_id":-1E2', ("-1E2", 1, 21.5)),
+    (r'"x\"value": true, "note": "\"value\": \"+INF\""', ("sensor-001", 1, 21.5)),
+    ('"diag": {"value": "n/a", "floor": []}', ("sensor-001", 1, 21.5)),
+]
+
+
+def test_the_last_of_a_repeated_name_wins_and_numbers_keep_their_spelling(spark, tmp_path):
+    valid = json.dumps(wire())[:-1]
+    lines = [f'{valid}, "unit": "{n}", {more}}}'.encode() for n, (more, _) in enumerate(RESPELLED)]
+    expected = [(str(n), *fields) for n, (_, fields) in enumerate(RESPELLED) if fields]
+    for table in (to_bronze(as_file(spark, tmp_path, lines)), to_silver(as_messages(spark, lines))):
+        assert_same_rows(rows_of(table, "unit", "device_id", "floor", "value"), expected)
+
+
+def test_a_numeric_firmware_keeps_its_spelling(spark):
+    silver = frame(spark, [{"raw_json": '{"firmware": 2.10}'}], SILVER)
+    assert rows_of(add_payload_fields(silver), "firmware") == [("2.10",)]
+
+
 def test_each_rejected_message_gets_the_first_rule_it_breaks(spark):
     payloads = [*RECORDS, None, b"{}", json.dumps([wire()]).encode(), *NOT_OBJECTS]
     reasons = [reason for _, reason in CASES] + ["no_payload", "missing_device_id"]
