@@ -1,7 +1,6 @@
 """Thinning series for long-term storage."""
 
 from collections.abc import Mapping
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,6 @@ ship_with_tasks(__name__)
 # How far a rebuilt value may lie from the dropped one, in the type's unit.
 ALLOWED_ERRORS = {"temperature": 0.5, "humidity": 2.0, "co2": 50.0}
 
-# A zigzag loses only one point per pass. After this many passes, lines over this many points are
-# therefore halved instead, which adds at most 63 points to a day that has already kept 128.
-_PATIENT_PASSES = 128
-_LONG_LINE = 2048
-
 
 def thin_series(readings: DataFrame, errors: Mapping[str, float] = ALLOWED_ERRORS) -> DataFrame:
     """The points from which straight lines rebuild all others within their type's error.
@@ -51,14 +45,9 @@ def _thin_days(days: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
     keep = np.zeros(len(time), dtype=bool)
     keep[left] = keep[right] = True
 
-    for pass_no in count():
-        has_inside = right - left > 1
-        if not has_inside.any():
-            break
+    while (has_inside := right - left > 1).any():
         left, right = left[has_inside], right[has_inside]
         cut, misfit = _worst_fits(time, value, left, right)
-        if pass_no >= _PATIENT_PASSES:
-            cut = np.where(right - left > _LONG_LINE, (left + right) // 2, cut)
         split = misfit > allowed[left]
         keep[cut[split]] = True
         left = np.concatenate([left[split], cut[split]])
@@ -69,7 +58,10 @@ def _thin_days(days: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
 def _worst_fits(
     time: np.ndarray, value: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each line from ``left`` to ``right``: the inner point farthest from it, and how far."""
+    """For each line from ``left`` to ``right``: the inner point farthest from it, and how far.
+
+    Of equally far points the most central counts, so that a zigzag is halved and not peeled.
+    """
     inside = right - left - 1
     starts = np.cumsum(inside) - inside
     line = np.repeat(np.arange(len(left)), inside)
@@ -78,5 +70,7 @@ def _worst_fits(
     slope = (value[right] - value[left]) / (time[right] - time[left])
     misfit = np.abs(value[point] - value[origin] - slope[line] * (time[point] - time[origin]))
     greatest = np.maximum.reduceat(misfit, starts)
-    worst = np.minimum.reduceat(np.where(misfit == greatest[line], point, len(time)), starts)
-    return worst, greatest
+    worst = np.flatnonzero(misfit == greatest[line])
+    off_centre = np.abs(2 * point[worst] - (left + right)[line[worst]])
+    firsts = np.searchsorted(worst, starts)
+    return np.minimum.reduceat(off_centre * len(time) + point[worst], firsts) % len(time), greatest

@@ -86,36 +86,20 @@ def chatty_devices(records: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 def stratified_sample(
     readings: DataFrame,
+    row_id: str,
     strata: Sequence[str] = ("building", "type"),
     size: int = 100,
     seed: int = 0,
 ) -> DataFrame:
     """``size`` readings of each stratum, or all that it has, with the ``weight`` of each.
 
-    Every reading gets an exponential waiting time from a hash of its content, and the earliest
-    win, so the draw does not depend on partitioning or row order. Equal readings cannot be told
-    apart by content. For them the first ``size`` waiting times are built directly as order
-    statistics, whose gaps are exponential too (Rényi), so a flood of copies costs no more.
+    The column ``row_id`` tells all rows apart, equal readings included. Those with the least hash
+    of it win, so the draw does not depend on partitioning or row order. Each task picks its own
+    winners first, and only these are shuffled.
     """
-    distinct = readings.groupBy(*READING.names).agg(F.count("*").alias("copies"))
-
-    def add_gap(waited, copy_no):
-        bits = F.shiftrightunsigned(F.xxhash64("content", copy_no), 12)
-        return waited - F.ln((bits + 0.5) / 2.0**52) / (F.col("copies") - copy_no + 1)
-
-    copy_no = F.col("copy_no")
-    waiting_time = F.when(copy_no == 1, add_gap(F.lit(0.0), copy_no)).otherwise(
-        F.aggregate(F.sequence(F.lit(1), copy_no), F.lit(0.0), add_gap)
-    )
-    earliest = Window.partitionBy(*strata).orderBy("waiting_time")
-    drawn = (
-        distinct.withColumn("content", F.xxhash64(F.lit(seed), *READING.names))
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("waiting_time", waiting_time)
-        .withColumn("place", F.row_number().over(earliest))
-        .where(F.col("place") <= size)
-    )
-    sizes = distinct.groupBy(*strata).agg(F.sum("copies").alias("stratum_size"))
+    lot = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), row_id))
+    drawn = readings.withColumn("place", F.row_number().over(lot)).where(F.col("place") <= size)
+    sizes = readings.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return drawn.join(sizes, list(strata)).select(
         *READING.names, "stratum_size", weight.alias("weight")

@@ -16,7 +16,7 @@ from roomtide.functions.clock import (
 )
 from roomtide.functions.rules import HIGH_CO2_PPM
 from roomtide.operators.groups import MAX_GROUP_ROWS, oversized_groups
-from roomtide.operators.quantiles import with_median
+from roomtide.operators.quantiles import narrowed_medians
 from roomtide.operators.runs import find_runs
 from roomtide.operators.sliced import filter_by_neighbours
 from roomtide.schemas import FLOOR, SERIES
@@ -117,13 +117,12 @@ def deviation_from_peers(
     means = store(
         on_known_floors(readings)
         .groupBy(*FLOOR, "type", event_hour(), "device_id")
-        .agg(F.avg("value").alias("mean"))
+        .agg(F.avg("value").alias("value"))
     )
-    small_cells = oversized_groups(means, CELL, max_group_rows).isEmpty()
-    deviation = F.col("mean") - F.col("level")
+    levels = narrowed_medians(means, CELL, oversized_groups(means, CELL, max_group_rows))
+    deviation = F.col("value") - F.col("median")
     return (
-        with_median(means, CELL, "level", F.col("mean"), small_groups=small_cells)
-        .where(F.col("members") >= min_devices)
+        means.join(store(levels.where(F.col("members") >= min_devices)), list(CELL))
         .groupBy(*SERIES, utc_date("hour_start").alias("event_date"))
         .agg(
             F.count("*").alias("cells"),

@@ -1,8 +1,10 @@
 """Each sensor's normal level and spread, by sigma clipping."""
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.summaries import weighted_mean
@@ -15,13 +17,10 @@ ship_with_tasks(__name__)
 # Keeps rounding errors from clipping a series whose values are all but equal.
 _SLACK = 1e-6
 
-_FIGURES = {
-    "kept": "bigint",
-    "discarded": "bigint",
-    "rounds": "int",
-    "mean_value": "double",
-    "stddev_value": "double",
-}
+_LANE_FIGURES = (
+    "device_id string, type string, lanes long, kept long, total long, rounds int, mean double,"
+    " variance double, least double, greatest double"
+)
 
 
 def clip_outliers(
@@ -34,80 +33,79 @@ def clip_outliers(
 
     A pass discards the values more than ``sigmas`` deviations from the mean of those remaining;
     ``rounds`` counts the passes that discarded any. All work is on the frequencies of the distinct
-    values. A series with up to ``max_group_rows`` of them does all its passes within one task. A
-    larger one stays spread over the cluster and is aggregated once per pass, to the same result.
+    values, dealt into lanes of about ``max_group_rows``. The lanes of a series add up their figures
+    after every pass. Nearly all series have one lane, which has nobody to wait for and goes on.
     """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation could discard every value")
-    frequencies = store(readings.groupBy(*SERIES, "value").count())
-    large = oversized_groups(frequencies, SERIES, max_group_rows)
-    if large.isEmpty():
-        return _clip_in_tasks(frequencies, sigmas, max_passes)
-    large = store(large)
-    few, many = (frequencies.join(large, list(SERIES), how) for how in ("left_anti", "left_semi"))
-    spread = _clip_spread(store(many), sigmas, max_passes)
-    return _clip_in_tasks(few, sigmas, max_passes).union(spread)
-
-
-def _clip_in_tasks(frequencies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    def clip(series: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
-        starts = np.cumsum(sizes) - sizes
-        value, count = series["value"].to_numpy(), series["count"].to_numpy()
-        total = np.add.reduceat(count, starts)
-        passes = np.zeros(len(sizes), dtype=np.int32)
-        for pass_no in range(max_passes + 1):
-            kept = np.add.reduceat(count, starts)
-            mean = np.add.reduceat(count * value, starts) / kept
-            distance = np.where(count > 0, np.abs(value - np.repeat(mean, sizes)), 0.0)
-            stddev = np.sqrt(np.add.reduceat(count * distance**2, starts) / kept)
-            outlier = distance > np.repeat(sigmas * stddev + _SLACK, sizes)
-            if pass_no == max_passes or not outlier.any():
-                break
-            passes += np.logical_or.reduceat(outlier, starts)
-            count = np.where(outlier, 0, count)
-        keys = series.select(SERIES).take(starts).columns
-        figures = [kept, total - kept, passes, mean, stddev]
-        return pa.record_batch(keys + figures, names=[*SERIES, *_FIGURES])
-
-    columns = dict.fromkeys(SERIES, "string") | _FIGURES
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return map_groups(frequencies, SERIES, "value", clip, schema)
-
-
-def _clip_spread(frequencies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """What a series keeps is always one interval of values, so its bounds are all the state."""
     series = list(SERIES)
-    bounds = frequencies.groupBy(*series).agg(
+    frequencies = store(readings.groupBy(*series, "value").count())
+    # What a series keeps is always one interval of values, so its bounds are all the state.
+    unsettled = frequencies.groupBy(*series).agg(
+        F.ceil(F.count("*") / max_group_rows).alias("lanes"),
+        F.lit(0).alias("rounds"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        F.sum("count").alias("total"),
-        F.sum("count").alias("kept_before"),
-        F.lit(0).alias("rounds"),
     )
-    shrunk = F.col("kept") < F.col("kept_before")
-    reach = sigmas * F.col("stddev_value") + _SLACK
-    for pass_no in range(max_passes + 1):
-        inside = frequencies.join(store(bounds), series).where("value BETWEEN low AND high")
-        means = inside.groupBy(*series).agg(weighted_mean("value", "count").alias("mean_value"))
-        figures = store(
-            inside.join(store(means), series)
-            .withColumn("square", (F.col("value") - F.col("mean_value")) ** 2)
-            .groupBy(*bounds.columns, "mean_value")
-            .agg(
-                F.sum("count").alias("kept"),
-                F.sqrt(weighted_mean("square", "count")).alias("stddev_value"),
-            )
-            .withColumn("rounds", F.col("rounds") + shrunk.cast("int"))
-        )
-        if pass_no > 0 and figures.where(shrunk).isEmpty():
+    clip, results = partial(_clip_lanes, sigmas=sigmas, max_passes=max_passes), []
+    mean, reach = F.col("mean_value"), sigmas * F.col("stddev_value") + _SLACK
+    bounds = {"low": F.greatest("least", mean - reach), "high": F.least("greatest", mean + reach)}
+    has_outlier = (F.col("least") < mean - reach) | (F.col("greatest") > mean + reach)
+    goes_on = has_outlier & ~F.isnan(mean - reach) & (F.col("rounds") < max_passes)
+    while not results or not unsettled.isEmpty():
+        unsettled = store(unsettled.select(*series, "lanes", "rounds", "low", "high"))
+        rows = frequencies.join(unsettled, series)
+        rows = rows.withColumn("lane", F.pmod(F.xxhash64("value"), "lanes"))
+        figures = store(_add_up(map_groups(rows, [*series, "lane"], "value", clip, _LANE_FIGURES)))
+        results.append(figures.where(~goes_on))
+        unsettled = figures.where(goes_on).withColumns(bounds | {"rounds": F.col("rounds") + 1})
+    discarded = (F.col("total") - F.col("kept")).alias("discarded")
+    settled = reduce(DataFrame.union, results)
+    return settled.select(*series, "kept", discarded, "rounds", "mean_value", "stddev_value")
+
+
+def _clip_lanes(
+    lanes: pa.RecordBatch, sizes: np.ndarray, sigmas: float, max_passes: int
+) -> pa.RecordBatch:
+    """The figures of what each lane keeps, after all passes that it can make on its own."""
+    starts = np.cumsum(sizes) - sizes
+    value, count, low, high = (lanes[name].to_numpy() for name in ("value", "count", "low", "high"))
+    rounds, alone = lanes["rounds"].to_numpy()[starts], lanes["lanes"].to_numpy()[starts] == 1
+    inside = (value >= low) & (value <= high)
+    while True:
+        kept = np.add.reduceat(count * inside, starts)
+        mean = np.add.reduceat(count * inside * value, starts) / np.maximum(kept, 1)
+        distance = np.where(inside, np.abs(value - np.repeat(mean, sizes)), 0.0)
+        variance = np.add.reduceat(count * distance**2, starts) / np.maximum(kept, 1)
+        reach = np.where(alone & (rounds < max_passes), sigmas * np.sqrt(variance) + _SLACK, np.inf)
+        if not (outlier := distance > np.repeat(reach, sizes)).any():
             break
-        bounds = figures.select(
-            *series,
-            F.greatest("low", F.col("mean_value") - reach).alias("low"),
-            F.least("high", F.col("mean_value") + reach).alias("high"),
-            "total",
-            F.col("kept").alias("kept_before"),
-            "rounds",
+        rounds += np.logical_or.reduceat(outlier, starts)
+        inside &= ~outlier
+    figures = {
+        "kept": kept,
+        "total": np.add.reduceat(count, starts),
+        "rounds": rounds,
+        "mean": mean,
+        "variance": variance,
+        "least": np.minimum.reduceat(np.where(inside, value, np.inf), starts),
+        "greatest": np.maximum.reduceat(np.where(inside, value, -np.inf), starts),
+    }
+    return pa.record_batch({key: lanes[key].take(starts) for key in (*SERIES, "lanes")} | figures)
+
+
+def _add_up(lanes: DataFrame) -> DataFrame:
+    """The figures of each series from those of its lanes."""
+    whole, kept = Window.partitionBy(*SERIES), F.col("kept")
+    mean = F.sum(kept * F.col("mean")).over(whole) / F.sum(kept).over(whole)
+    return (
+        lanes.withColumn("mean_value", mean)
+        .withColumn("square", F.col("variance") + (F.col("mean") - F.col("mean_value")) ** 2)
+        .groupBy(*SERIES, "lanes", "rounds", "mean_value")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("kept", "total")),
+            F.sqrt(weighted_mean("square", "kept")).alias("stddev_value"),
+            F.min("least").alias("least"),
+            F.max("greatest").alias("greatest"),
         )
-    discarded = F.col("total") - F.col("kept")
-    return figures.withColumn("discarded", discarded).select(*series, *_FIGURES)
+    )

@@ -66,7 +66,8 @@ def _without_rhythm(hours: np.ndarray, means: np.ndarray) -> np.ndarray:
 def best_cut(values: np.ndarray, penalty: float, min_length: int) -> list[int]:
     """The segment bounds that minimise the squared error plus ``penalty`` per segment.
 
-    This is optimal partitioning (Jackson et al., 2005). The best cuts for ``min_length``
+    This is optimal partitioning with pruning (PELT; Killick, Fearnhead and Eckley, 2012): a start
+    that has fallen a whole penalty behind can never win again. The best cuts for ``min_length``
     consecutive ends do not depend on one another, so they are found together.
     """
     size = len(values)
@@ -75,13 +76,15 @@ def best_cut(values: np.ndarray, penalty: float, min_length: int) -> list[int]:
     cost = np.full(size + 1, np.inf)
     cost[0] = 0.0
     previous = np.zeros(size + 1, dtype=int)
+    starts = np.arange(min_length)
     for first_end in range(min_length, size + 1, min_length):
         ends = np.arange(first_end, min(first_end + min_length, size + 1))
-        lengths = ends[:, None] - np.arange(first_end)
-        options = cost[:first_end] - (sums[ends, None] - sums[:first_end]) ** 2 / lengths
-        options[lengths < min_length] = np.inf
-        previous[ends] = options.argmin(axis=1)
-        cost[ends] = options.min(axis=1) + penalty
+        lengths = ends[:, None] - starts
+        options = cost[starts] - (sums[ends, None] - sums[starts]) ** 2 / lengths
+        allowed = np.where(lengths < min_length, np.inf, options)
+        previous[ends] = starts[allowed.argmin(axis=1)]
+        cost[ends] = allowed.min(axis=1) + penalty
+        starts = np.concatenate([starts[options[0] <= cost[first_end]], ends])
     bounds = [size]
     while bounds[-1]:
         bounds.append(int(previous[bounds[-1]]))

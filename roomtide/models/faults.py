@@ -32,7 +32,7 @@ def score_faulty_days(
     nothing to learn and every day gets their smoothed rate.
     """
     labels = labels.dropna(subset=_DEVICE_DAY)
-    daily = symptoms(readings)
+    daily = symptoms(readings, labels.select("device_id"))
     values = [_as_feature(name) for name in daily.columns if name not in _DEVICE_DAY]
     examples = store(
         labels.join(daily, _DEVICE_DAY, "left").select(
@@ -59,18 +59,18 @@ def _as_feature(symptom: str) -> Column:
     return F.least(measured, F.lit(_WORST_SYMPTOM))
 
 
-def symptoms(readings: DataFrame) -> DataFrame:
-    """Per device and day, the signs of a stuck, noisy, spiking or offset sensor.
+def symptoms(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """For each day of ``devices``, the signs of a stuck, noisy, spiking or offset sensor.
 
     Each is measured per type against what is usual for that very sensor, which makes it free of
-    units, and the device's worst type counts.
+    units, and the device's worst type counts. Other devices serve only as peers.
     """
     series_day = [*SERIES, "event_date"]
     along_day = Window.partitionBy(*series_day).orderBy("event_time")
     value = F.col("value")
     before, after = F.lag(value).over(along_day), F.lead(value).over(along_day)
     shapes = (
-        to_points(readings)
+        to_points(readings.join(devices, "device_id", "left_semi"))
         .select("*", event_date())
         .withColumns({"repeats": value == before, "kink": F.abs(value - (before + after) / 2)})
         .groupBy(*series_day)

@@ -3,6 +3,7 @@
 They work on one hourly median per device, however much any device sends.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from roomtide.analytics.incidents import CELL
 from roomtide.analytics.reports import hourly_medians, on_known_floors
-from roomtide.operators.groups import MAX_GROUP_ROWS, oversized_groups
-from roomtide.operators.quantiles import with_median
+from roomtide.operators.groups import MAX_GROUP_ROWS
+from roomtide.operators.quantiles import narrowed_medians
 from roomtide.schemas import FLOOR, SERIES
 from roomtide.sources.scratch import store
 
@@ -25,21 +26,27 @@ def fit_biases(
     """Each sensor's constant error, by median polish against the level that its floor shares.
 
     A sweep sets the level of every `CELL` from the present biases, and then every bias from those
-    levels. Cells, and likewise sensors, stay spread out if any has more than ``max_group_rows``
-    observations.
+    levels. The sweeps see only numbers for cells and sensors, and one of these with more than
+    ``max_group_rows`` observations stays spread out.
     """
-    value = F.col("value")
-    unbiased, unexplained = value - F.col("bias"), value - F.col("level")
-    observed = hourly_medians(on_known_floors(readings), *FLOOR, *SERIES).drop("readings")
-    small_cells = oversized_groups(observed, CELL, max_group_rows).isEmpty()
-    small_series = oversized_groups(observed, SERIES, max_group_rows).isEmpty()
-    fitted = with_median(observed, CELL, "level", value, small_groups=small_cells)
-    fitted = fitted.where(F.col("members") >= min_devices)
-    for _ in range(sweeps - 1):
-        fitted = with_median(fitted, SERIES, "bias", unexplained, small_groups=small_series)
-        fitted = with_median(fitted, CELL, "level", unbiased, small_groups=small_cells)
-    return fitted.groupBy(*SERIES).agg(
-        F.count("*").alias("observations"), F.median(unexplained).alias("bias")
+
+    def numbered(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+        return store(sizes.withColumn(name, F.monotonically_increasing_id()))
+
+    medians = hourly_medians(on_known_floors(readings), *FLOOR, *SERIES)
+    cells = numbered(medians, CELL, "cell").where(F.col("size") >= min_devices)
+    in_cells = medians.join(cells, list(CELL))
+    sensors = numbered(in_cells, SERIES, "sensor")
+    observed = store(in_cells.join(sensors, list(SERIES)).select("cell", "sensor", "value"))
+
+    unexplained = observed
+    for name, groups in [("cell", cells), ("sensor", sensors)] * sweeps:
+        crowded = groups.where(F.col("size") > max_group_rows)
+        effects = store(narrowed_medians(unexplained, [name], crowded))
+        unexplained = observed.join(effects, name).withColumn("value", F.expr("value - median"))
+    return sensors.join(effects, "sensor").select(
+        *SERIES, F.col("members").alias("observations"), F.col("median").alias("bias")
     )
 
 

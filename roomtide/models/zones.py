@@ -1,14 +1,18 @@
 """Thermal zones: groups of devices in a building whose temperatures move together."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.analytics.reports import hourly_medians
 from roomtide.functions.clock import HOUR, period_no
 from roomtide.operators.graphs import connected_components
-from roomtide.operators.groups import ship_with_tasks
+from roomtide.operators.groups import fold_groups, ship_with_tasks
 from roomtide.sources.scratch import store
 
 ship_with_tasks(__name__)
@@ -18,6 +22,13 @@ _CONSTANT_BELOW = 1e-12
 
 _DEVICE = ("building", "device_id")
 
+# A task sees this many hours at a time, after a first block that only names its devices.
+_BLOCK_HOURS = 256
+_ROSTER = -(2**62)
+
+# The powers of two devices' values whose products a correlation needs summed.
+_MOMENTS = ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1))
+
 
 def thermal_zones(
     readings: DataFrame, min_correlation: float = 0.8, min_hours: int = 48, tile_size: int = 1024
@@ -27,19 +38,25 @@ def thermal_zones(
     Two devices are linked if their hourly median temperatures correlate over at least
     ``min_hours`` shared hours, and a zone is a chain of links. Pairs of devices never become rows.
     A building's devices are dealt into tiles of about ``tile_size``. A task compares two tiles by
-    matrix products and reports at most one link per device, enough to keep connected what it
-    found connected. Only zones of buildings with several tiles need joining up afterwards.
+    adding up matrix products over blocks of hours, so its memory does not grow with the history. It
+    reports at most one link per device, enough to keep connected what it found connected. Only
+    zones of buildings with several tiles need joining up afterwards.
     """
-    histories = store(_histories(readings, min_hours))
-    tile_pairs = _pair_tiles(histories.where("can_link"), tile_size)
+    medians = hourly_medians(readings.where(F.col("type") == "temperature"), *_DEVICE)
+    can_link = (F.count("*") >= min_hours) & (F.min("value") < F.max("value"))
+    facts = can_link.alias("can_link"), F.avg("value").alias("mean")
+    devices = store(medians.groupBy(*_DEVICE).agg(*facts))
     links = store(
-        tile_pairs.applyInArrow(
-            lambda pair: _link_tiles(pair, min_correlation, min_hours),
+        fold_groups(
+            _pair_tiles(devices.where("can_link"), medians, tile_size),
+            ["building", "a", "b"],
+            "block",
+            partial(_link_tiles, min_correlation=min_correlation, min_hours=min_hours),
             "building string, device_id string, tiles long, first string",
         )
     )
 
-    alone = histories.where(~F.col("can_link")).withColumn("group_id", F.col("device_id"))
+    alone = devices.where(~F.col("can_link")).withColumn("group_id", F.col("device_id"))
     settled = links.where(F.col("tiles") == 1).select(*_DEVICE, "first")
     members = alone.select(*_DEVICE, "group_id").union(settled)
     scattered = links.where(F.col("tiles") > 1)
@@ -51,67 +68,58 @@ def thermal_zones(
     return members.join(sizes, ["building", "group_id"]).select(*_DEVICE, "group_id", "group_size")
 
 
-def _histories(readings: DataFrame, min_hours: int) -> DataFrame:
-    """Per device, the arrays ``hour`` and ``value``, and if they are long and varied enough."""
-    median = F.struct(period_no("hour_start", HOUR).cast("int").alias("hour"), "value")
-    can_link = (F.count("*") >= min_hours) & (F.min("value") < F.max("value"))
-    return (
-        hourly_medians(readings.where(F.col("type") == "temperature"), *_DEVICE)
-        .groupBy(*_DEVICE)
-        .agg(F.collect_list(median).alias("history"), can_link.alias("can_link"))
-        .select(*_DEVICE, "history.hour", "history.value", "can_link")
-    )
-
-
-def _pair_tiles(histories: DataFrame, tile_size: int) -> GroupedData:
-    """One group for every tile of a building, and one for every two of its tiles."""
-    tiling = histories.groupBy("building").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+def _pair_tiles(devices: DataFrame, medians: DataFrame, tile_size: int) -> DataFrame:
+    """Each ``block`` of a device's centred medians, once per pair of tiles ``a``, ``b`` it is in."""
+    tiling = devices.groupBy("building").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tiled = devices.join(store(tiling), "building")
+    tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("device_id"), "tiles"))
+    keys, hour = [*_DEVICE, "tiles", "tile"], period_no("hour_start", HOUR)
+    centred = F.col("value") - F.col("mean")
+    point = F.struct(F.pmod(hour, F.lit(_BLOCK_HOURS)).alias("hour"), centred.alias("value"))
     return (
-        histories.join(store(tiling), "building")
-        .withColumn("tile", F.pmod(F.xxhash64("device_id"), "tiles"))
-        # After a shuffled join, Spark would otherwise leave all tiles of a building in one task.
-        .repartition("building", "tile")
+        medians.join(tiled, list(_DEVICE))
+        .groupBy(*keys, F.floor(hour / _BLOCK_HOURS).alias("block"))
+        .agg(F.collect_list(point).alias("points"))
+        .select(*keys, "block", "points.hour", "points.value")
+        .unionByName(tiled.select(*keys, F.lit(_ROSTER).alias("block")), allowMissingColumns=True)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"a": F.least("tile", "other"), "b": F.greatest("tile", "other")})
-        .groupBy("building", "a", "b")
     )
 
 
-def _link_tiles(pair: pa.Table, min_correlation: float, min_hours: int) -> pa.Table:
+def _link_tiles(
+    blocks: Iterator[pa.RecordBatch], min_correlation: float, min_hours: int
+) -> pa.RecordBatch:
     """Each device of one or two tiles, with the ``first`` device there that it is connected to."""
-    pair = pair.sort_by("device_id")
-    tile = pair["tile"].to_numpy()
+    roster = next(blocks).sort_by("device_id")
+    tile = roster["tile"].to_numpy()
     ours, theirs = tile == tile.min(), tile == tile.max()
-    powers = _powers_by_hour(pair["hour"].combine_chunks(), pair["value"].combine_chunks())
-    linked = np.zeros((len(pair), len(pair)), dtype=bool)
-    linked[np.ix_(ours, theirs)] = _correlated(
-        powers[:, ours], powers[:, theirs], min_correlation, min_hours
-    )
-    first = pair["device_id"].take(_first_connected(linked | linked.T))
-    return pair.select([*_DEVICE, "tiles"]).append_column("first", first)
-
-
-def _powers_by_hour(hours: pa.ListArray, values: pa.ListArray) -> np.ndarray:
-    """The powers 0, 1 and 2 of the centred values, by device and hour; all 0 in a missing hour."""
-    value, sizes = values.flatten().to_numpy(), values.value_lengths().to_numpy()
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    all_hours, column = np.unique(hours.flatten().to_numpy(), return_inverse=True)
-    centred = value - (np.bincount(row, value) / sizes)[row]
-    powers = np.zeros((3, len(sizes), len(all_hours)))
-    powers[:, row, column] = [centred**power for power in range(3)]
+    moments = np.zeros((len(_MOMENTS), ours.sum(), theirs.sum()))
+    for block in blocks:
+        powers = _powers_by_hour(block, roster["device_id"])
+        for total, (x_power, y_power) in zip(moments, _MOMENTS, strict=True):
+            total += powers[x_power, ours] @ powers[y_power, theirs].T
+    linked = np.zeros((len(roster), len(roster)), dtype=bool)
+    linked[np.ix_(ours, theirs)] = _correlated(moments, min_correlation, min_hours)
+    first = roster["device_id"].take(_first_connected(linked | linked.T))
+    return roster.select([*_DEVICE, "tiles"]).append_column("first", first)
+
+
+def _powers_by_hour(block: pa.RecordBatch, devices: pa.Array) -> np.ndarray:
+    """The powers 0, 1 and 2 of the values, by device and hour; all 0 in a missing hour."""
+    value, hour = (block[name].flatten().to_numpy() for name in ("value", "hour"))
+    rows = np.repeat(pc.index_in(block["device_id"], devices), block["hour"].value_lengths())
+    powers = np.zeros((3, len(devices), _BLOCK_HOURS))
+    powers[:, rows, hour] = [value**power for power in range(3)]
     return powers
 
 
-def _correlated(x: np.ndarray, y: np.ndarray, min_correlation: float, min_hours: int) -> np.ndarray:
-    """Which devices of ``x`` correlate with which of ``y``, over the hours that both have."""
-
-    def total(x_power: int, y_power: int) -> np.ndarray:
-        return x[x_power] @ y[y_power].T
-
-    shared, sum_x, sum_y = total(0, 0), total(1, 0), total(0, 1)
-    squares_x, squares_y = total(2, 0) * shared, total(0, 2) * shared
+def _correlated(moments: np.ndarray, min_correlation: float, min_hours: int) -> np.ndarray:
+    """Which pairs of devices correlate, given their `_MOMENTS` over the hours that both have."""
+    shared, sum_x, sum_y = moments[:3]
+    squares_x, squares_y, products = moments[3:] * shared
     variance_x, variance_y = squares_x - sum_x**2, squares_y - sum_y**2
-    covariance = total(1, 1) * shared - sum_x * sum_y
+    covariance = products - sum_x * sum_y
     vary = (variance_x > _CONSTANT_BELOW * squares_x) & (variance_y > _CONSTANT_BELOW * squares_y)
     needed = min_correlation * np.sqrt(np.abs(variance_x * variance_y))
     return (shared >= min_hours) & vary & (covariance >= needed)

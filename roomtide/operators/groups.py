@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -47,22 +48,56 @@ def map_groups(
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            pending.append(batch)
-            if any(pending[0][key][0] != batch[key][-1] for key in keys):
-                joined = pa.concat_batches(pending)
-                ends = _group_changes(joined, keys)
-                yield function(joined[: ends[-1]], np.diff(ends, prepend=0))
-                pending = [joined[ends[-1] :]]
-        if pending:
-            last_group = pa.concat_batches(pending)
-            yield function(last_group, np.array([len(last_group)]))
+        return (function(batch, sizes) for batch, sizes in _whole_groups(batches, keys))
 
+    return _sorted_groups(rows, keys, order).mapInArrow(apply, schema)
+
+
+def fold_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: str,
+    function: Callable[[Iterator[pa.RecordBatch]], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """Feed every group to a routine in steps: its rows with each value of ``step``, rising.
+
+    A task holds one step at a time, so only the steps need a bound on their size.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = (
+            batch[end - size : end]
+            for batch, sizes in _whole_groups(batches, [*keys, step])
+            for size, end in zip(sizes, np.cumsum(sizes), strict=True)
+        )
+        groups = groupby(steps, lambda rows: [rows[key][0] for key in keys])
+        return (function(group) for _, group in groups)
+
+    return _sorted_groups(rows, keys, step).mapInArrow(apply, schema)
+
+
+def _sorted_groups(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     # The routines are heavy for the size of their input, so tasks must not be coalesced by size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = rows.repartition(tasks, *keys).sortWithinPartitions(*keys, order)
-    return in_order.mapInArrow(apply, schema)
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, order)
+
+
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted ``batches`` cut anew between groups, each with the sizes of its groups."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if any(pending[0][key][0] != batch[key][-1] for key in keys):
+            joined = pa.concat_batches(pending)
+            ends = _group_changes(joined, keys)
+            yield joined[: ends[-1]], np.diff(ends, prepend=0)
+            pending = [joined[ends[-1] :]]
+    if pending:
+        last_group = pa.concat_batches(pending)
+        yield last_group, np.array([len(last_group)])
 
 
 def _group_changes(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

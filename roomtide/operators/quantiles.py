@@ -23,6 +23,9 @@ FINE_BANDS = 2**18
 
 _SLICES_PER_BAND = 2**14
 
+# A sketch's quantile is off by at most one part in this many of the ranks.
+_SKETCH_ACCURACY = 20_000
+
 
 def value_band(value: Column | str, fineness: Column | int) -> Column:
     """A number that never falls as the value rises. Bands are ``(1 + |value|) / fineness`` wide."""
@@ -137,18 +140,21 @@ def exact_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return exact_percentiles(rows, keys, {"median": 50}).withColumnRenamed("median", "value")
 
 
-def with_median(
-    rows: DataFrame, keys: Sequence[str], name: str, value: Column, *, small_groups: bool
-) -> DataFrame:
-    """Add each group's exact median of ``value`` as ``name``, and its number of ``members``.
+def narrowed_medians(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """Per group, its number of ``members`` and their exact ``median`` of ``value``, as one query.
 
-    Groups that are known to be small take one window. Otherwise the medians are found without
-    gathering any group, and joined back. ``keys`` must not be null.
+    For the groups whose keys are in ``crowded``, a sketch first finds a narrow interval that is
+    sure to hold the middle values. Moving all other values to its ends leaves the median as it is,
+    and lets each task count them instead of passing them on. ``keys`` must not be null.
     """
-    if small_groups:
-        group = Window.partitionBy(*keys)
-        figures = {name: F.median(value).over(group), "members": F.count("*").over(group)}
-        return rows.withColumns(figures)
-    stored = store(rows)
-    medians = exact_medians(stored.select(*keys, value.alias("value")), keys)
-    return stored.drop(name, "members").join(medians.toDF(*keys, "members", name), list(keys))
+    keys, margin = list(keys), 2 / _SKETCH_ACCURACY
+    middle = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
+    intervals = rows.join(crowded, keys, "left_semi").groupBy(*keys).agg(middle.alias("middle"))
+    narrowed = F.least(F.greatest("value", F.col("middle")[0]), F.col("middle")[1])
+    return (
+        # Dealt anew, because Spark cannot split the hot keys of a join that reads an aggregate.
+        rows.join(intervals.repartition("middle"), keys, "left")
+        .groupBy(F.struct(*keys).alias("group"))
+        .agg(F.count("*").alias("members"), F.median(narrowed).alias("median"))
+        .select("group.*", "members", "median")
+    )

@@ -103,17 +103,22 @@ def test_the_sample_has_the_right_sizes_and_no_bias(spark, folder):
     assert (abs(means - 0.5) < 1.2 / math.sqrt(len(ranks) / 2)).all()
 
 
+def with_row_ids(rows):
+    return rows.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark, awkward_dir):
-    readings = archived_readings(spark, awkward_dir)
-    sample = rows_of(estimates.stratified_sample(readings))
-    assert rows_of(estimates.stratified_sample(readings.repartition(5, "value"))) == sample
-    assert rows_of(estimates.stratified_sample(readings, seed=1)) != sample
+    readings = with_row_ids(archived_readings(spark, awkward_dir))
+    sample = rows_of(estimates.stratified_sample(readings, "row_id"))
+    assert rows_of(estimates.stratified_sample(readings.repartition(5, "value"), "row_id")) == sample
+    assert rows_of(estimates.stratified_sample(readings, "row_id", seed=1)) != sample
 
 
 def test_copies_are_drawn_as_often_as_distinct_readings(spark):
     stratum = [0] * 300 + [1, 1, 1] * 20 + list(range(2, 542))
     rows = (reading(at(), value, building=str(n)) for n in range(60) for value in stratum)
-    drawn = Counter(rows_of(estimates.stratified_sample(frame(spark, rows), size=90), "value"))
+    sample = estimates.stratified_sample(with_row_ids(frame(spark, rows)), "row_id", size=90)
+    drawn = Counter(rows_of(sample, "value"))
     assert drawn[(0.0,)] == pytest.approx(60 * 30, rel=0.08)
     assert drawn[(1.0,)] == pytest.approx(60 * 6, rel=0.2)
 
@@ -157,6 +162,14 @@ def test_thinning_a_line_a_corner_and_a_lone_point(spark):
     ]
 
 
+@pytest.mark.parametrize("period_s", [300, 450])
+def test_a_dense_wave_keeps_no_more_than_its_worst_points(spark, period_s):
+    time = np.arange(86_400)
+    value = (20 + 1.9 * np.sin(math.tau * time / period_s)).round(2)
+    day = frame(spark, (reading(at(seconds=s), v) for s, v in zip(time.tolist(), value)))
+    assert thin_series(day).count() <= 1.05 * points_needed(time, value, 0.5)
+
+
 def test_a_day_long_zigzag_keeps_every_point(spark):
     zigzag = spark.range(86_400).select(
         F.lit("sensor-001").alias("device_id"),

@@ -9,6 +9,7 @@ from roomtide.analytics.quality import find_repeated_uploads
 from roomtide.analytics.series import trailing_stats
 from roomtide.maintenance.backfill import merge_readings, one_per_measurement
 from roomtide.models.peers import fit_stand_ins
+from roomtide.operators.quantiles import narrowed_medians
 from roomtide.plans.inputs import archived_readings
 from roomtide.plans.series import PEER_DEVIATION_SQL
 from roomtide.sources.scratch import store
@@ -90,3 +91,12 @@ def test_the_stand_ins_of_a_crowded_floor_are_fitted_by_many_tasks(spark, splits
     }
     readings = copies(spark, reading(at(), 0), **crowd)
     assert splits_hot_key(fit_stand_ins(readings, cutoff=at(), min_hours=2))
+
+
+def test_the_median_of_a_crowded_group_is_exact_and_narrowed_by_many_tasks(spark, splits_hot_key):
+    key, value = F.when(F.col("id") % 3 == 0, F.col("id") % 100).otherwise(0), F.sin("id") ** 3
+    rows = spark.range(600_000, numPartitions=8).select(key.alias("key"), value.alias("value"))
+    medians = narrowed_medians(rows, ["key"], spark.range(1).toDF("key"))
+    assert splits_hot_key(medians)
+    expected = rows.toArrow().to_pandas().groupby("key").value.agg(["size", "median"])
+    assert rows_of(medians) == list(expected.itertuples(name=None))

@@ -65,6 +65,16 @@ def test_zones_follow_chains_across_tiles(spark, tile_size):
     assert_same_rows(rows_of(result), [*expected, ("B", "e", "e", 1)])
 
 
+def test_zones_are_judged_over_all_blocks_of_hours(spark):
+    wave = np.sin(np.arange(900) / 4)
+    # The third device agrees with the others during the first and the last blocks only.
+    series = {"a": wave, "b": wave + 1, "c": np.where(np.arange(900) // 300 == 1, -wave, wave)}
+    rows = [row for name, values in series.items() for row in hourly(values, device_id=name)]
+    rows += hourly(wave[400:], first_hour=400, device_id="late")
+    zones = rows_of(thermal_zones(frame(spark, rows)), "device_id", "group_id")
+    assert zones == [("a", "a"), ("b", "a"), ("c", "c"), ("late", "a")]
+
+
 @pytest.mark.parametrize("max_group_rows", [100_000, 2])
 def test_planted_biases_are_recovered(spark, max_group_rows):
     biases = {"a": -0.5, "b": 0.0, "c": 2.0}

@@ -15,9 +15,9 @@ from roomtide.operators.graphs import connected_components, find_roots
 from roomtide.operators.groups import map_groups
 from roomtide.operators.quantiles import (
     exact_percentiles,
+    narrowed_medians,
     nearest_rank,
     values_at_ranks,
-    with_median,
 )
 from roomtide.operators.reads import number_in_order
 from roomtide.operators.runs import find_runs
@@ -167,17 +167,16 @@ def test_percentiles_interpolate(sampled, samples):
     assert_same_rows(rows_of(result), expected)
 
 
-@pytest.mark.parametrize("small_groups", [True, False])
-def test_every_row_gets_the_median_of_its_group(grouped, groups, small_groups):
-    value = F.col("value") / 2
-    result = with_median(grouped.dropna(), ["key"], "middle", value, small_groups=small_groups)
+@pytest.mark.parametrize("all_crowded", [True, False])
+def test_narrowing_leaves_every_median_as_it_is(grouped, groups, all_crowded):
+    rows = grouped.dropna().withColumn("value", F.col("value") / 2)
+    result = narrowed_medians(rows, ["key"], rows.where(F.lit(all_crowded)))
     expected = [
-        (key, place, np.median([value / 2 for _, value in group]), len(group))
+        (key, np.median([value / 2 for _, value in group]), len(group))
         for key, group in groups.items()
-        for place, _ in group
         if key
     ]
-    assert_same_rows(rows_of(result, "key", "place", "middle", "members"), expected)
+    assert_same_rows(rows_of(result, "key", "median", "members"), expected)
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "13", "10000"])

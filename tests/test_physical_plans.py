@@ -20,7 +20,8 @@ def plan_of(spark, data_root):
 def test_ingestion_parses_once_and_neither_shuffles_nor_leaves_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert plan.count("from_json(") == 1
-    assert plan.count("RLIKE(") == 1
+    assert len(re.findall(r"RLIKE\(\S*timestamp", plan)) == 1
+    assert plan.count("RLIKE(") == 2
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -41,6 +42,11 @@ def test_top_rows_per_group_are_picked_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
+def test_the_sample_shuffles_by_stratum_only(plan_of):
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of("sample_per_building_type"))
+    assert {re.sub(r"#\d+", "", keys) for keys in shuffles} == {"building, type"}
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -57,8 +63,10 @@ def test_top_rows_per_group_are_picked_before_the_shuffle(plan_of, name):
 )
 def test_readings_are_aggregated_before_their_first_shuffle(plan_of, name, monkeypatch):
     # An intermediate table would hide the stages before it from the plan.
-    monkeypatch.setattr(incidents, "store", lambda rows: rows)
-    below_first_shuffle = plan_of(name).rpartition("Exchange")[2]
+    stored = []
+    monkeypatch.setattr(incidents, "store", lambda rows: stored.append(physical_plan(rows)) or rows)
+    stored.append(plan_of(name))
+    below_first_shuffle = stored[0].rpartition("Exchange")[2]
     assert "partial_" in below_first_shuffle
 
 
