@@ -58,23 +58,34 @@ def offset_gaps(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(envelopes: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per partition that holds messages, how far Silver is behind it.
+def consumer_lag(envelopes: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each consumer group is behind, in every partition of the topics that it reads.
 
-    ``waiting`` counts the messages beyond Silver's last offset. ``skipped`` counts the offsets
-    between that and the partition's oldest message, which were rejected or have expired unread.
+    A group stands at the ``next_offset`` of its latest commit, the greatest of several at one
+    instant; without a commit, everything waits. ``waiting`` counts the messages from there on, so
+    those that it has rejected are no lag. ``skipped`` counts the offsets between there and the
+    partition's oldest message, which have expired unread.
     """
-    partition, offset = list(TOPIC_PARTITION), F.col("offset")
-    reached = store(silver.groupBy(*partition).agg(F.max(offset).alias("stored_offset")))
-    unread = F.coalesce(offset > F.col("stored_offset"), F.lit(True))
+    partition, offset, position = list(TOPIC_PARTITION), F.col("offset"), F.col("next_offset")
+    latest = F.max(F.when(position.isNotNull(), F.struct("committed_at", position))).alias("latest")
+    committed = commits.groupBy("group_id", *partition).agg(latest)
+    held = envelopes.groupBy(*partition).agg(
+        F.min(offset).alias("first_offset"), F.max(offset).alias("last_offset")
+    )
+    subscribed = commits.select("group_id", "topic").distinct().join(held, "topic")
+    places = subscribed.join(committed, ["group_id", *partition], "full")
+    skipped = F.greatest(F.col("first_offset") - F.col("latest.next_offset"), F.lit(0))
+    places = store(
+        places.select("group_id", *partition, "latest.*", "last_offset", skipped.alias("skipped"))
+    )
+    unread = offset >= F.coalesce(position, offset)
     return (
-        envelopes.join(reached, partition, "left")
-        .groupBy(*reached.columns)
+        places.join(envelopes, partition)
+        .unionByName(places, allowMissingColumns=True)
+        .groupBy(*places.columns)
         .agg(
-            F.max(offset).alias("last_offset"),
             F.count_if(unread).alias("waiting"),
             F.min(F.when(unread, F.col("timestamp"))).alias("waiting_since"),
-            F.greatest(F.min(offset) - F.col("stored_offset") - 1, F.lit(0)).alias("skipped"),
         )
     )
 

@@ -1,9 +1,11 @@
 """The devices themselves: who reports, from where, in whose place, and with what correction."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import DAY, HOUR, event_date, seconds_between
+from roomtide.functions.clock import DAY, HOUR, period_no, seconds_between
 from roomtide.functions.summaries import count_readings
 from roomtide.operators.asof import attach_latest_fact
 from roomtide.operators.graphs import find_roots
@@ -41,19 +43,37 @@ def compare_with_registry(readings: DataFrame, registry: DataFrame) -> DataFrame
     )
 
 
-def daily_completeness(readings: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per device and day on which it sent anything, the share of its planned reports that came.
+def daily_completeness(
+    readings: DataFrame, registry: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
+    """For every day of a device's service from ``start`` to ``end``, the share of reports that came.
 
-    The day is cut into slots of the device's registered interval, and a slot counts as received
-    if it holds any reading, so a burst cannot make up for a silence.
+    The day's time in service is cut into slots of the device's registered interval, and a slot
+    counts as received if it holds any reading, so a burst cannot make up for a silence. A day
+    without any report has a row too. Devices without an interval have nothing due.
     """
-    interval = F.col("interval_s")
-    slot = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(DAY)) / interval)
+    interval, day, since, until = map(F.col, ("interval_s", "day", "since", "until"))
+    service = registry.where(interval > 0).select(
+        "device_id",
+        interval,
+        F.unix_seconds(F.greatest("installed_at", F.lit(start))).alias("since"),
+        F.unix_seconds(F.least("retired_at", F.lit(end))).alias("until"),
+    )
+    due = (
+        service.where(since < until)
+        .withColumn("day", F.explode(F.sequence(F.floor(since / DAY), F.floor((until - 1) / DAY))))
+        .withColumns({"since": F.greatest(since, day * DAY), "until": F.least(until, (day + 1) * DAY)})
+    )
+    times = period_no("event_time", DAY).alias("day"), F.unix_seconds("event_time").alias("second")
+    second = F.col("second")
+    slot = F.when((second >= since) & (second < until), F.floor((second - since) / interval))
     return (
-        readings.select("device_id", "event_time")
-        .distinct()
-        .join(registry.where(interval > 0), "device_id")
-        .groupBy("device_id", event_date(), F.ceil(DAY / interval).alias("due"))
+        due.join(readings.select("device_id", *times).distinct(), ["device_id", "day"], "left")
+        .groupBy(
+            "device_id",
+            F.date_from_unix_date(day.cast("int")).alias("event_date"),
+            F.ceil((until - since) / interval).alias("due"),
+        )
         .agg(F.count_distinct(slot).alias("received"))
         .withColumn("completeness", F.col("received") / F.col("due"))
     )

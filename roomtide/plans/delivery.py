@@ -27,23 +27,28 @@ QUALIFY missing > 0"""
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages wait for Silver in each partition now, and whether any were skipped."""
-    envelopes, silver = (load(spark, data_dir, n) for n in ("sensor_messages", "silver_stored"))
-    return delivery.consumer_lag(envelopes, silver)
+    """How many messages wait for each consumer group per partition, and whether any expired."""
+    envelopes, commits = (load(spark, data_dir, n) for n in ("sensor_messages", "consumer_commits"))
+    return delivery.consumer_lag(envelopes, commits)
 
 
 CONSUMER_LAG_SQL = """
-WITH reached AS (
-    SELECT topic, "partition", max("offset") AS stored_offset FROM silver_stored GROUP BY ALL),
-marked AS (
-    SELECT *, stored_offset IS NULL OR "offset" > stored_offset AS unread
-    FROM sensor_messages LEFT JOIN reached USING (topic, "partition"))
-SELECT topic, "partition", stored_offset, max("offset") AS last_offset,
-       count(*) FILTER (unread) AS waiting,
-       min("timestamp" AT TIME ZONE 'UTC') FILTER (unread) AS waiting_since,
-       CASE WHEN min("offset") > stored_offset THEN min("offset") - stored_offset - 1 ELSE 0 END
-           AS skipped
-FROM marked GROUP BY topic, "partition", stored_offset"""
+WITH latest AS (
+    SELECT DISTINCT ON (group_id, topic, "partition") * FROM consumer_commits
+    WHERE next_offset IS NOT NULL ORDER BY committed_at DESC, next_offset DESC),
+places AS (
+    SELECT group_id, topic, "partition" FROM consumer_commits
+    UNION
+    SELECT group_id, topic, "partition"
+    FROM (SELECT DISTINCT group_id, topic FROM consumer_commits) JOIN sensor_messages USING (topic))
+SELECT group_id, topic, "partition", committed_at AT TIME ZONE 'UTC' AS committed_at, next_offset,
+       max("offset") AS last_offset, greatest(min("offset") - next_offset, 0) AS skipped,
+       count("offset") FILTER (next_offset IS NULL OR "offset" >= next_offset) AS waiting,
+       min("timestamp" AT TIME ZONE 'UTC') FILTER (next_offset IS NULL OR "offset" >= next_offset)
+           AS waiting_since
+FROM places LEFT JOIN latest USING (group_id, topic, "partition")
+            LEFT JOIN sensor_messages USING (topic, "partition")
+GROUP BY group_id, topic, "partition", committed_at, next_offset"""
 
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

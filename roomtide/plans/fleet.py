@@ -1,5 +1,7 @@
 """The state and history of the devices."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.analytics import fleet
@@ -7,6 +9,8 @@ from roomtide.plans.inputs import ARCHIVE_SQL, LAYERS_SQL, archived_readings, st
 from roomtide.sources.catalog import load
 from roomtide.sources.scratch import store
 
+REPORTED_WEEK = tuple(datetime(2025, 3, day, tzinfo=timezone.utc) for day in (4, 11))
+
 
 def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted, silent, misplaced and supposedly retired devices."""
@@ -29,19 +33,31 @@ SELECT device_id,
 FROM readings r FULL JOIN device_registry d USING (device_id) GROUP BY device_id"""
 
 
-def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device and day, how many of the reports that the registry plans for it really came."""
+def reporting_completeness(
+    spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = REPORTED_WEEK
+) -> DataFrame:
+    """Per device and day in service, how many of the reports that the registry plans really came."""
     registry = load(spark, data_dir, "device_registry")
-    return fleet.daily_completeness(archived_readings(spark, data_dir), registry)
+    return fleet.daily_completeness(archived_readings(spark, data_dir), registry, *period)
 
 
 REPORTING_COMPLETENESS_SQL = f"""
-WITH {ARCHIVE_SQL}
-SELECT device_id, event_date, ceil(86400 / interval_s)::BIGINT AS due,
-       count(DISTINCT date_diff('second', event_date, event_time) // interval_s) AS received,
+WITH {ARCHIVE_SQL},
+days AS (
+    SELECT *, unnest(range(TIMESTAMP '2025-03-04', TIMESTAMP '2025-03-11', INTERVAL 1 DAY)) AS day
+    FROM device_registry WHERE interval_s > 0),
+served AS (
+    SELECT *, greatest(day, installed_at AT TIME ZONE 'UTC') AS since,
+           least(day + INTERVAL 1 DAY, retired_at AT TIME ZONE 'UTC') AS until
+    FROM days WHERE since < until)
+SELECT s.device_id, day::DATE AS event_date,
+       ceil(date_diff('second', since, until) / interval_s)::BIGINT AS due,
+       count(DISTINCT date_diff('second', since, event_time) // interval_s) AS received,
        received / due AS completeness
-FROM readings JOIN device_registry USING (device_id)
-WHERE interval_s > 0 GROUP BY device_id, event_date, interval_s"""
+FROM served s LEFT JOIN readings r
+    ON r.device_id = s.device_id AND event_time >= date_trunc('second', since)
+   AND event_time < date_trunc('second', until)
+GROUP BY s.device_id, day, since, until, interval_s"""
 
 
 def latest_reading_per_device(spark: SparkSession, data_dir: str) -> DataFrame:

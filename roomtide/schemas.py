@@ -1,6 +1,7 @@
 """The shapes of records in transit and of the tables at rest."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -45,6 +46,10 @@ ENVELOPE = schema_of(
     schema_of(key=BinaryType(), value=BinaryType()), POSITION, timestamp=TimestampType()
 )
 
+ENVELOPE_WITH_HEADERS = schema_of(
+    ENVELOPE, headers=ArrayType(schema_of(key=StringType(), value=BinaryType()))
+)
+
 # Leads from a Silver row back to the message that it came from.
 LINEAGE = schema_of(
     POSITION, kafka_timestamp=TimestampType(), kafka_key=StringType(), raw_json=StringType()
@@ -100,6 +105,16 @@ FAULT_LABEL = schema_of(
 
 RANGE_RULE = schema_of(type=StringType(), min_value=DoubleType(), max_value=DoubleType())
 
+# A position that a consumer group has committed: the first offset that it has yet to read.
+COMMIT = schema_of(
+    commit_id=LongType(),
+    group_id=StringType(),
+    topic=StringType(),
+    partition=IntegerType(),
+    committed_at=TimestampType(),
+    next_offset=LongType(),
+)
+
 # Groupings that recur throughout the library.
 SERIES = ("device_id", "type")
 FLOOR = ("building", "floor")

@@ -15,6 +15,7 @@ TABLES = {
     "calibrations": schemas.CALIBRATION,
     "fault_labels": schemas.FAULT_LABEL,
     "range_rules": schemas.RANGE_RULE,
+    "consumer_commits": schemas.COMMIT,
 }
 
 

@@ -170,9 +170,22 @@ def build(folder: Path, seed: int = 0) -> str:
         ("humidity", None, 40.0),
         ("radon", 0, 1),
     ]
+    readings = with_repeats([record(moment(4, 4)) for _ in range(6000)])
+    commits = [
+        {
+            "commit_id": number,
+            "group_id": draw.choice(["silver", "Silver", "alarms"]),
+            "topic": draw.choice(["sensor_data"] * 8 + ["sensor_staging", "gone"]),
+            "partition": draw.choice([0, 0, 0, 1, 5]),
+            "committed_at": at(days=11, hours=draw.randrange(3)),
+            "next_offset": sometimes(draw.randrange(260_000, 265_000), 0.7),
+        }
+        for number in range(40)
+    ]
     return make_data_dir(
         folder,
-        sensor_readings=with_repeats([record(moment(4, 4)) for _ in range(6000)]),
+        sensor_readings=readings,
+        consumer_commits=commits,
         sensor_messages=messages,
         sensor_lines=lines,
         bronze_stored=bronze,
