@@ -3,6 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In SQL, the figures of many readings from those of their parts.
+COMBINED_FIGURES = {
+    "readings": "sum(readings)",
+    "min_value": "min(min_value)",
+    "mean_value": "try_divide(sum(mean_value * readings), sum(readings))",
+    "max_value": "max(max_value)",
+}
+
+
+def figures_of_one() -> dict[str, Column]:
+    """The columns that `COMBINED_FIGURES` starts from, for a single reading."""
+    return dict.fromkeys(COMBINED_FIGURES, F.col("value")) | {"readings": F.lit(1).cast("long")}
+
 
 def describe_values(value: Column | str = "value") -> list[Column]:
     """The aggregates ``min_value``, ``mean_value`` and ``max_value``."""

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.plans.inputs import (
+    ARCHIVE_SQL,
     LINES_SQL,
     MESSAGES_SQL,
     READING_SQL,
+    archived_readings,
     job_paths,
     logged_topic,
 )
-from roomtide.schemas import LINE, READING
+from roomtide.schemas import LINE
 from roomtide.sources.catalog import load, table_path
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP
-from roomtide.sources.tables import AppendTable
-from roomtide.sources.versioned import VersionedTable
-from roomtide.streaming import alarms, dedupe, enrich, merges, sessions, windows
+from roomtide.sources.scratch import scratch_folder
+from roomtide.sources.storage import Location
+from roomtide.sources.tables import AppendTable, read_table
+from roomtide.sources.topics import FolderTopic
+from roomtide.streaming import alarms, anomalies, dedupe, enrich, merges, publish, sessions, windows
 
 # Defines `live` (valid and finite) and `on_time`.
 _LIVE_SQL = f"""{MESSAGES_SQL},
@@ -39,7 +43,7 @@ def _catch_up(
 def stream_dedupe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each on-time reading of the topic once, however often it was sent."""
     path = _catch_up(dedupe.start_dedupe, spark, output, logged_topic(data_dir))
-    return dedupe.DedupedTables.at(path).unique.read(spark)
+    return read_table(spark, path)
 
 
 STREAM_DEDUPE_SQL = f"WITH {_LIVE_SQL} SELECT DISTINCT {READING_SQL} FROM on_time"
@@ -50,7 +54,7 @@ def stream_window_rollup(
 ) -> DataFrame:
     """Quarter-hour figures per floor and type, by event time."""
     path = _catch_up(windows.start_window_rollup, spark, output, logged_topic(data_dir))
-    return VersionedTable.open(spark, path).read().drop(windows.PARTITION)
+    return read_table(spark, path)
 
 
 STREAM_WINDOW_ROLLUP_SQL = f"""
@@ -64,7 +68,7 @@ FROM on_time GROUP BY ALL"""
 def stream_sliding_co2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each building's CO2 over the last hour, every ten minutes."""
     path = _catch_up(windows.start_sliding_co2, spark, output, logged_topic(data_dir))
-    return VersionedTable.open(spark, path).read().drop(windows.PARTITION)
+    return read_table(spark, path)
 
 
 STREAM_SLIDING_CO2_SQL = f"""
@@ -81,7 +85,7 @@ def stream_device_sessions(
 ) -> DataFrame:
     """The stretches in which each device was online, the present one included."""
     path = _catch_up(sessions.start_device_sessions, spark, output, logged_topic(data_dir))
-    return VersionedTable.open(spark, path).read().drop(sessions.PARTITION)
+    return read_table(spark, path)
 
 
 STREAM_DEVICE_SESSIONS_SQL = f"""
@@ -103,8 +107,7 @@ def stream_current_state_upsert(
 ) -> DataFrame:
     """The current value of every device and type."""
     path = _catch_up(merges.start_current_state, spark, output, logged_topic(data_dir))
-    state = VersionedTable.open(spark, path).read()
-    return state.select(*READING.names, "partition", "offset", "readings")
+    return read_table(spark, path)
 
 
 STREAM_CURRENT_STATE_UPSERT_SQL = f"""
@@ -118,7 +121,7 @@ QUALIFY row_number() OVER (series ORDER BY event_time DESC, "partition" DESC, "o
 def stream_co2_alarms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raising and clearing of a device's CO2 alarm."""
     path = _catch_up(alarms.start_co2_alarms, spark, output, logged_topic(data_dir))
-    return VersionedTable.open(spark, path).read().drop(alarms.PARTITION)
+    return read_table(spark, path)
 
 
 STREAM_CO2_ALARMS_SQL = f"""
@@ -139,7 +142,7 @@ def stream_match_channels(
     """For every measurement, whether it came in time by file, by topic or by both."""
     lines = AppendTable(table_path(data_dir, "sensor_lines"), LINE)
     path = _catch_up(merges.start_channel_matching, spark, output, lines, logged_topic(data_dir))
-    return VersionedTable.open(spark, path).read().drop("block")
+    return read_table(spark, path)
 
 
 STREAM_MATCH_CHANNELS_SQL = f"""
@@ -172,3 +175,43 @@ SELECT topic, "partition", "offset", live.device_id, type, value, event_time,
        listed AND coalesce(event_time >= installed_at AT TIME ZONE 'UTC', TRUE)
               AND coalesce(event_time < retired_at AT TIME ZONE 'UTC', TRUE) AS in_service
 FROM live LEFT JOIN device_registry d ON live.device_id = d.device_id"""
+
+
+def stream_anomaly_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every reading of the topic, scored against its sensor's usual day in the archive."""
+    root = output or scratch_folder(spark)
+    profiles = f"{root}/profiles"
+    if not Location(spark, profiles).exists():
+        anomalies.learn_profiles(archived_readings(spark, data_dir), profiles)
+    path = _catch_up(anomalies.start_anomaly_scores, spark, root, logged_topic(data_dir), profiles)
+    return AppendTable(path, anomalies.SCORED).read(spark)
+
+
+STREAM_ANOMALY_SCORES_SQL = f"""
+WITH {ARCHIVE_SQL}, {_LIVE_SQL},
+centred AS (
+    SELECT device_id, type, hour(event_time) AS hour, value,
+           median(value) OVER (PARTITION BY device_id, type, hour(event_time)) AS expected
+    FROM readings),
+profiles AS (
+    SELECT device_id, type, hour, expected, median(abs(value - expected)) AS mad
+    FROM centred GROUP BY ALL HAVING count(*) >= 10)
+SELECT "partition", "offset", device_id, type, value, event_time, expected,
+       abs(value - expected) / (1.4826 * mad + 0.01) AS score, score > 5 AS unusual
+FROM (SELECT *, hour(event_time) AS hour FROM live)
+LEFT JOIN profiles USING (device_id, type, hour)"""
+
+
+def migrate_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = 12
+) -> DataFrame:
+    """Move the sensor topic to one with more partitions and mended keys, and return that one."""
+    log, checkpoint = job_paths(spark, output)
+    wider = FolderTopic(log, partitions=partitions)
+    topics = logged_topic(data_dir), wider
+    publish.start_migration(spark, *topics, checkpoint, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    messages = wider.read(spark, headers=True)
+    columns = "key", "value", "timestamp", "partition", "offset", "headers"
+    return publish.with_source_position(messages.select(*columns))

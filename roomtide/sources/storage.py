@@ -29,6 +29,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The files below this folder, without fetching their names."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def names(self) -> list[str]:
         """The names of this folder's entries; none if it does not exist."""
         if not self.exists():
@@ -50,6 +54,10 @@ class Location:
         self._fs.deleteOnExit(made._path)
         return made.path
 
+    def remove(self) -> None:
+        """Delete this folder. It is only for folders that the caller has just made itself."""
+        self._fs.delete(self._path, True)
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file in this folder."""
         stream = self._fs.open((self / name)._path)

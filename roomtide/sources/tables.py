@@ -11,6 +11,7 @@ from roomtide.schemas import BRONZE, SILVER, schema_of
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger, require_in_step
 from roomtide.sources.connectors import require_connector
 from roomtide.sources.landing import ANY_FILE_AGE
+from roomtide.sources.live_tables import LIVE_TABLES, LiveTable
 from roomtide.sources.storage import Location
 from roomtide.sources.versioned import VersionedTable
 
@@ -54,7 +55,7 @@ class AppendTable:
         return self._own_rows(reader.load(path))
 
     def append(self, rows: DataFrame) -> None:
-        """Add bounded ``rows`` in one batch."""
+        """Add bounded ``rows`` in one batch. In Parquet, its files appear one by one at the end."""
         spark = rows.sparkSession
         require_connector(spark, self.format)
         if (Location(spark, self.path) / _SINK_LOG).exists():
@@ -113,7 +114,10 @@ def read_table(
 ) -> DataFrame:
     """The committed rows of any table that this library writes, with the columns it stores."""
     if VersionedTable.exists(spark, path):
-        return VersionedTable.open(spark, path).read()
+        version = VersionedTable.open(spark, path)
+        if LIVE_TABLES in version.notes:
+            return LiveTable.named(version, route).read(version)
+        return version.read()
     require_connector(spark, table_format)
     rows = spark.read.format(table_format).load(path)
     return rows.where(F.col(ROUTE) == route).drop(ROUTE) if route else rows

@@ -2,14 +2,15 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.operators.sliced import rows_before
-from roomtide.schemas import ENVELOPE
+from roomtide.schemas import ENVELOPE, ENVELOPE_WITH_HEADERS
 from roomtide.sources.connectors import require_connector
 from roomtide.sources.scratch import store
 from roomtide.sources.storage import Location
@@ -20,6 +21,9 @@ SENSOR_TOPIC = "sensor_data"
 # Wait for all replicas, retry five times, and gather messages for 20 ms before sending.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "20"}
 
+# The observed metric in which a folder's consumer reports the messages that it has missed.
+EXPIRED_UNREAD = "expired_unread"
+
 _START_FILE = "start_offsets.json"
 
 
@@ -53,8 +57,15 @@ class Topic(ABC):
         """The stream of envelopes for the consumer that owns ``checkpoint``."""
 
     @abstractmethod
+    def producer(self, order: Sequence[str] = ()) -> Callable[[DataFrame], None]:
+        """A function that sends one batch after another of ``key``, ``value`` and any ``headers``.
+
+        Equal keys go to the same partition, where they follow the batch's ``order`` columns.
+        """
+
     def publish(self, messages: DataFrame) -> None:
-        """Send bounded ``(key, value)`` rows. Equal keys go to the same partition."""
+        """Send a single batch."""
+        self.producer()(messages)
 
 
 @dataclass(frozen=True)
@@ -81,71 +92,105 @@ class KafkaTopic(Topic):
         source = spark.readStream.format("kafka").options(**self.consumer_options())
         return source.load().select(*ENVELOPE.names)
 
-    def publish(self, messages: DataFrame) -> None:
-        require_connector(messages.sparkSession, "kafka")
-        sink = messages.select("key", "value").write.format("kafka")
-        sink.options(**self.producer_options()).save()
+    def producer(self, order: Sequence[str] = ()) -> Callable[[DataFrame], None]:
+        def send(messages: DataFrame) -> None:
+            require_connector(messages.sparkSession, "kafka")
+            if order:
+                # A broker keeps the order only of what one sender sends.
+                messages = messages.repartition("key").sortWithinPartitions(*order)
+            columns = [name for name in ("key", "value", "headers") if name in messages.columns]
+            messages.select(*columns).write.format("kafka").options(**self.producer_options()).save()
+
+        return send
 
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
     """A topic in a Parquet log of envelopes, such as a broker's archive.
 
-    One log may hold several topics, and takes one publisher at a time. A consumer always carries
-    on past expired files; `roomtide.analytics.delivery.offset_gaps` shows the holes they leave.
+    One log may hold several topics, and takes one publisher at a time. A message that is sent with
+    a ``timestamp`` keeps it.
     """
 
     _: KW_ONLY
     partitions: int = 3
 
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        if self.fail_on_data_loss:
-            raise ValueError("fail_on_data_loss needs a broker: a folder cannot tell what it lost")
-
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, headers: bool = False) -> DataFrame:
         """The messages that the topic holds now."""
-        return self._log(spark).read(spark).where(F.col("topic") == self.name)
+        messages = self._log(spark, headers).read(spark).where(F.col("topic") == self.name)
+        return messages.where(~_below(self.first_offsets(spark)))
 
-    def end_offsets(self, spark: SparkSession) -> dict[int, int]:
-        """The next offset of each partition that holds messages."""
-        return dict(self.read(spark).groupBy("partition").agg(F.max("offset") + 1).collect())
+    def first_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """The first offset that has not expired, for each partition in which any has."""
+        notes = self._expiry_notes(spark)
+        last = notes.last_number()
+        return _as_offsets(notes.read_json(f"{last}.json")) if last >= 0 else {}
 
-    def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        log = self._log(spark).read_stream(spark, **{"ignoreMissingFiles": "true", **self.options})
-        messages = log.where(F.col("topic") == self.name)
-        first_offsets = self._recorded_start(spark, checkpoint)
-        if not first_offsets:
-            return messages
-        first = _for_partition(first_offsets)
-        return messages.where(first.isNull() | (F.col("offset") >= first))
+    def expire(self, spark: SparkSession, before: Mapping[int, int]) -> None:
+        """Stop serving each partition's messages below an offset, as a broker's retention does.
 
-    def publish(self, messages: DataFrame) -> None:
-        spark = messages.sparkSession
-        # Stored first, so that a retried task numbers the same messages in the same order.
-        queued = store(
-            messages.select(
-                "key",
-                "value",
-                F.pmod(F.hash("key"), F.lit(self.partitions)).alias("partition"),
-                F.spark_partition_id().alias("sender"),
-                F.monotonically_increasing_id().alias("sent_no"),
-            )
-        )
-        numbered = rows_before(queued, ["partition"], ["sent_no"], F.col("sender"), name="ahead")
-        first_free = F.coalesce(_for_partition(self.end_offsets(spark)), F.lit(0))
-        envelope = {
-            "topic": F.lit(self.name),
-            "offset": first_free + F.col("ahead"),
-            "timestamp": F.current_timestamp(),
-        }
-        self._log(spark).append(numbered.withColumns(envelope))
+        A consumer that starts afterwards reports those that it has not read as `EXPIRED_UNREAD`,
+        or fails on them. It can tell only while their files exist, so remove these later.
+        """
+        notes, reached = self._expiry_notes(spark), Counter(self.first_offsets(spark))
+        notes.create_json(f"{notes.last_number() + 1}.json", reached | Counter(before))
+
+    def end_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """The next offset of each partition that has ever held messages."""
+        ends = self.read(spark).groupBy("partition").agg(F.max("offset") + 1).collect()
+        return self.first_offsets(spark) | dict(ends)
 
-    def _log(self, spark: SparkSession) -> AppendTable:
+    def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        options = {"ignoreMissingFiles": str(not self.fail_on_data_loss), **self.options}
+        log = self._log(spark).read_stream(spark, **options).where(F.col("topic") == self.name)
+        unread = log.where(~_below(self._recorded_start(spark, checkpoint)))
+        if not (first_offsets := self.first_offsets(spark)):
+            return unread
+        expired = _below(first_offsets)
+        if self.fail_on_data_loss:
+            error = F.format_string("offset %d of partition %d has expired", "offset", "partition")
+            return unread.where(F.assert_true(~expired, error).isNull())
+        partitions = F.sort_array(F.collect_set(F.when(expired, F.col("partition"))))
+        report = F.count_if(expired).alias("messages"), partitions.cast("string").alias("partitions")
+        return unread.observe(EXPIRED_UNREAD, *report).where(~expired)
+
+    def producer(self, order: Sequence[str] = ()) -> Callable[[DataFrame], None]:
+        ends, queued = Counter(), None
+
+        def send(messages: DataFrame) -> None:
+            nonlocal queued
+            spark, headers = messages.sparkSession, "headers" in messages.columns
+            # The log is searched for its ends only once; from then on they follow from each batch.
+            if queued is None:
+                ends.update(self.end_offsets(spark))
+            else:
+                ends.update(dict(queued.groupBy("partition").count().collect()))
+            # Stored first, so that a retried task numbers the same messages in the same order.
+            place = {
+                "partition": F.pmod(F.hash("key"), F.lit(self.partitions)),
+                "sender": F.spark_partition_id(),
+                "sent_no": F.monotonically_increasing_id(),
+            }
+            queued = store((messages.orderBy(*order) if order else messages).withColumns(place))
+            numbered = rows_before(queued, ["partition"], ["sent_no"], F.col("sender"), name="ahead")
+            envelope = {
+                "topic": F.lit(self.name),
+                "offset": F.coalesce(_for_partition(ends), F.lit(0)) + F.col("ahead"),
+            }
+            if "timestamp" not in messages.columns:
+                envelope["timestamp"] = F.current_timestamp()
+            self._log(spark, headers).append(numbered.withColumns(envelope))
+
+        return send
+
+    def _log(self, spark: SparkSession, headers: bool = False) -> AppendTable:
         folder = Location(spark, self.address)
         if not folder.exists():
             folder.make_folder()
-        return AppendTable(self.address, ENVELOPE)
+        return AppendTable(self.address, ENVELOPE_WITH_HEADERS if headers else ENVELOPE)
+
+    def _expiry_notes(self, spark: SparkSession) -> Location:
+        return Location(spark, self.address) / "_expired" / self.name
 
     def _recorded_start(self, spark: SparkSession, checkpoint: str) -> dict[int, int]:
         """Settle ``start`` once per checkpoint, so that a restart does not skip ahead again."""
@@ -154,9 +199,18 @@ class FolderTopic(Topic):
             if self.start == "latest":
                 offsets = self.end_offsets(spark)
             else:
-                offsets = {} if self.start == "earliest" else dict(self.start)
-            folder.create_json(_START_FILE, offsets)
-        return {int(part): offset for part, offset in folder.read_json(_START_FILE).items()}
+                offsets = self.first_offsets(spark) if self.start == "earliest" else self.start
+            folder.create_json(_START_FILE, dict(offsets))
+        return _as_offsets(folder.read_json(_START_FILE))
+
+
+def _as_offsets(stored: Mapping[str, int]) -> dict[int, int]:
+    return {int(partition): offset for partition, offset in stored.items()}
+
+
+def _below(offsets: Mapping[int, int]) -> Column:
+    """Whether the row's partition has an entry in ``offsets`` that lies beyond the row."""
+    return (F.col("offset") < _for_partition(offsets)).eqNullSafe(True) if offsets else F.lit(False)
 
 
 def _for_partition(offsets: Mapping[int, int]) -> Column:

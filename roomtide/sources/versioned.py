@@ -18,6 +18,7 @@ from roomtide.sources.scratch import cached
 from roomtide.sources.storage import Location
 
 _VERSIONS = "_versions"
+_WRITE = "write="
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,6 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder_of, sorted(wanted))).select(*self.schema.names)
 
-    def partitions_from(self, first: int) -> list[str]:
-        """The partitions, of a table partitioned by an integer, from ``first`` upwards."""
-        return [name for name in self.folders if int(name) >= first]
-
     def folder_of(self, partition: str) -> str:
         return f"{self.path}/{self.folders[partition]}"
 
@@ -76,16 +73,19 @@ class VersionedTable:
         They take the place of every partition that they fall in or that ``replacing`` names.
         ``partition_by`` is a date or integer column without nulls.
         """
-        write = f"write=w{uuid.uuid4().hex}"
+        kept = {name: self.folders[name] for name in self.folders.keys() - replacing}
+        return replace(self, folders=kept | self.write(rows, partition_by))
+
+    def write(self, rows: DataFrame, partition_by: str) -> dict[str, str]:
+        """Write ``rows`` to new sub-folders, and return the one of each partition."""
+        write = f"{_WRITE}w{uuid.uuid4().hex}"
         rows.write.partitionBy(partition_by).parquet(f"{self.path}/{write}")
         prefix = f"{partition_by}="
-        written = {
+        return {
             name.removeprefix(prefix): f"{write}/{name}"
             for name in (Location(self.spark, self.path) / write).names()
             if name.startswith(prefix)
         }
-        kept = {name: self.folders[name] for name in self.folders.keys() - replacing}
-        return replace(self, folders=kept | written)
 
     def publish(self, **notes: Any) -> "VersionedTable":
         """Switch readers over to this version, adding ``notes`` to the earlier ones."""
@@ -110,6 +110,17 @@ class VersionedTable:
         paths = (f"{self.path}/{folder}" for folder in sorted(replaced - in_use))
         return [path for path in paths if Location(self.spark, path).exists()]
 
+    def unused_folders(self) -> list[str]:
+        """Every folder of rows that this version does not point to, abandoned drafts included.
+
+        They can be removed only while no job is writing to the table.
+        """
+        root, in_use = Location(self.spark, self.path), set(self.folders.values())
+        writes = (name for name in root.names() if name.startswith(_WRITE))
+        entries = (f"{write}/{name}" for write in writes for name in (root / write).names())
+        unused = (root / entry for entry in entries if entry not in in_use)
+        return sorted(entry.path for entry in unused if not entry.is_file())
+
     def describe(self) -> dict[str, Any]:
         """This version as plain data, from which `restore` rebuilds it."""
         return {

@@ -5,32 +5,40 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from roomtide.functions.clock import DAY, HOUR, period_no
+from roomtide.functions.rules import DEFAULT_RULES, Rules
 from roomtide.operators.sliced import filter_by_neighbours
-from roomtide.schemas import schema_of
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
+from roomtide.sources.live_tables import LiveTable, by_keys, by_period
 from roomtide.sources.scratch import cached
 from roomtide.sources.topics import Topic
-from roomtide.sources.versioned import VersionedTable, packed, upsert
+from roomtide.sources.versioned import VersionedTable
 from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness, live_readings
-from roomtide.streaming.updates import start_updates
+from roomtide.streaming.updates import start_live_tables
 
 # Both changes of an alarm are filed under the day on which it was cleared, and standing alarms
 # under a day that never comes. All that a new reading can affect is thus in the last partitions.
-PARTITION = "cleared_day"
 _STANDING = 99_999_999
+_CHANGE = ("device_id", "event_time", "change", "value", "cleared_day")
+_POINT_BLOCK_S = 4 * HOUR
 
-CHANGES = schema_of(
-    device_id=StringType(),
-    event_time=TimestampType(),
-    change=StringType(),
-    value=DoubleType(),
-    cleared_day=LongType(),
+# A change that a delayed reading has undone is taken back by a row with the sign -1.
+CHANGES = LiveTable(
+    "changes",
+    "device_id string, event_time timestamp, change string, value double, cleared_day long,"
+    " sign long",
+    "cleared_day",
+    f"SELECT * FROM ({by_keys(_CHANGE, sign='sum(sign)')}) WHERE sign <> 0",
+    "SELECT device_id, event_time, change, value FROM {rows}",
 )
 
-_POINT_BLOCK_S = 4 * HOUR
+POINTS = LiveTable(
+    "points",
+    "device_id string, event_time timestamp, value double",
+    by_period("event_time", _POINT_BLOCK_S),
+    by_keys(["device_id", "event_time"], value="max(value)"),
+)
 
 
 def start_co2_alarms(
@@ -43,22 +51,23 @@ def start_co2_alarms(
     raise_above: float = 1200.0,
     clear_below: float = 900.0,
     lateness: Lateness = DEFAULT_LATENESS,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep a table with one row for each time a device's alarm was raised or cleared.
 
     An alarm shows in the batch that brings its reading, instead of hours later when nothing more
-    can come. In return a delayed reading may move a recent change: the CO2 points are kept in
-    ``<path>/points``, and each batch replays them from its own earliest time on.
+    can come. In return a delayed reading may move a recent change: the CO2 points are kept too,
+    and a batch replays each of its own devices from that device's earliest time in the batch.
     """
     if clear_below > raise_above:
         raise ValueError("clear_below must not exceed raise_above")
     co2 = (
-        live_readings(spark, topic, checkpoint)
+        live_readings(spark, topic, checkpoint, rules)
         .where(lateness.on_time() & (F.col("type") == "co2"))
         .select("device_id", "event_time", "value")
     )
     update = partial(_replay, raise_above=raise_above, clear_below=clear_below)
-    return start_updates(co2, update, CHANGES, path, checkpoint, trigger)
+    return start_live_tables(co2, update, [CHANGES, POINTS], path, checkpoint, trigger)
 
 
 def alarm_changes(points: DataFrame, raise_above: float, clear_below: float) -> DataFrame:
@@ -84,28 +93,29 @@ def alarm_changes(points: DataFrame, raise_above: float, clear_below: float) ->
     )
     cleared_at = F.when(change == "cleared", F.col("event_time")).otherwise(around)
     cleared_day = F.coalesce(period_no(cleared_at, DAY), F.lit(_STANDING))
-    return with_next.withColumn(PARTITION, cleared_day).select(*CHANGES.names)
+    return with_next.withColumn("cleared_day", cleared_day).select(*_CHANGE)
 
 
 def _replay(
-    alarms: VersionedTable, co2: DataFrame, raise_above: float, clear_below: float
+    version: VersionedTable, co2: DataFrame, raise_above: float, clear_below: float
 ) -> VersionedTable:
-    keys, greatest = ["device_id", "event_time"], F.max("value").alias("value")
-    fresh = co2.groupBy(*keys).agg(greatest)
-    fresh = fresh.withColumn("block", period_no("event_time", _POINT_BLOCK_S))
-    with cached(fresh):
+    with cached(POINTS.combined(co2)) as fresh:
         (earliest_s,) = fresh.select(F.unix_seconds(F.min("event_time"))).first()
         if earliest_s is None:
-            return alarms
-        # Taking a maximum twice does no harm, so this step may be repeated after a stop.
-        points = VersionedTable.open(alarms.spark, f"{alarms.path}/points", fresh.schema)
-        points = upsert(points, fresh, keys, [greatest], "block").publish()
-
-    affected = F.col("event_time") >= F.timestamp_seconds(F.lit(earliest_s))
-    recent = alarms.partitions_from(earliest_s // DAY)
-    # The readings behind the unaffected changes bring each device into its state at that time.
-    lead_in = alarms.read(recent).where(~affected).select(*keys, "value")
-    replayed = points.read(points.partitions_from(earliest_s // _POINT_BLOCK_S)).where(affected)
-    history = lead_in.union(replayed.select(*keys, "value"))
-    changes = alarm_changes(history, raise_above, clear_below)
-    return alarms.draft(packed(changes, PARTITION), PARTITION, replacing=recent)
+            return version
+        starts = fresh.groupBy("device_id").agg(F.min("event_time").alias("since"))
+        affected = F.col("event_time") >= F.col("since")
+        later_points = (
+            POINTS.pieces(version, lambda block: block >= earliest_s // _POINT_BLOCK_S)
+            .where(F.col("event_time") >= F.timestamp_seconds(F.lit(earliest_s)))
+            .join(starts, "device_id")
+            .where(affected)
+        )
+        recent = CHANGES.pieces(version, lambda day: day >= earliest_s // DAY)
+        before = CHANGES.combined(recent.join(starts, "device_id", "left_semi"))
+        # The readings behind the unaffected changes bring each device into its state at that time.
+        lead_in = before.join(starts, "device_id").where(~affected)
+        known = lead_in.select(*fresh.columns).union(later_points.select(*fresh.columns))
+        after = alarm_changes(POINTS.combined(fresh.union(known)), raise_above, clear_below)
+        both = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+        return POINTS.add(CHANGES.add(version, CHANGES.combined(both)), fresh)

@@ -1,33 +1,29 @@
 """Dropping resent readings while they stream in."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
+from roomtide.functions.clock import DAY, HOUR, period_no
+from roomtide.functions.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import POSITION, READING, schema_of
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
-from roomtide.sources.tables import ROUTE, AppendTable
+from roomtide.sources.live_tables import LiveTable, by_period
+from roomtide.sources.scratch import cached
 from roomtide.sources.topics import Topic
-from roomtide.streaming.feeds import DEFAULT_LATENESS, STATE_TIME, Lateness, live_readings
+from roomtide.sources.versioned import VersionedTable
+from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness, live_readings
+from roomtide.streaming.updates import start_live_tables
 
-SET_ASIDE = schema_of(READING, POSITION, kafka_timestamp=TimestampType())
+_BLOCK_S = 4 * HOUR
+_WITH_ORIGIN = schema_of(READING, POSITION, kafka_timestamp=TimestampType())
 
-
-class DedupedTables(NamedTuple):
-    """The two tables that `start_dedupe` fills."""
-
-    unique: AppendTable
-    set_aside: AppendTable
-
-    @classmethod
-    def at(cls, path: str, table_format: str = "parquet") -> "DedupedTables":
-        return cls(
-            AppendTable(path, READING, table_format, route="unique"),
-            AppendTable(path, SET_ASIDE, table_format, route="set_aside"),
-        )
+UNIQUE = LiveTable("unique", READING.simpleString(), by_period("event_time", _BLOCK_S))
+SET_ASIDE = LiveTable("set_aside", _WITH_ORIGIN.simpleString(), by_period("kafka_timestamp", DAY))
 
 
 def start_dedupe(
@@ -37,30 +33,37 @@ def start_dedupe(
     checkpoint: str,
     *,
     trigger: Trigger = UNTIL_STOPPED,
-    table_format: str = "parquet",
     lateness: Lateness = DEFAULT_LATENESS,
-    lanes: int = 256,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Append each on-time reading once, and set aside every reading that is too late or early.
+    """Append each on-time reading once, and all others to the table's route ``set_aside``.
 
-    A reading is remembered only for as long as an on-time copy of it can still come. Streaming
-    deduplication has no map-side step, so copies are first thinned within ``lanes`` separate
-    lanes; however often a sender repeats itself, at most that many copies meet in one task.
+    The stored readings are the only state, so a copy is known however long after the first it is
+    consumed. A batch is compared only with the few hours of the table that its own times fall in.
     """
-    tables = DedupedTables.at(path, table_format)
-    on_time = lateness.on_time()
-    origin = [*POSITION.names, "kafka_timestamp"]
-    # Rows that are set aside keep their origin, which makes each of them distinct.
-    columns = {name: F.when(~on_time, F.col(name)) for name in origin} | {
-        ROUTE: F.when(on_time, tables.unique.route).otherwise(tables.set_aside.route),
-        "lane": F.pmod(F.xxhash64("partition", "offset"), F.lit(lanes)),
-        # State keys compare as bytes; adding zero turns -0.0 into 0.0.
-        "value": F.col("value") + 0.0,
-    }
-    readings = live_readings(spark, topic, checkpoint).withColumns(columns)
-    # The clock of a reading that is set aside must not move the watermark.
-    credible_time = F.coalesce("kafka_timestamp", "event_time")
-    compared = readings.select(*SET_ASIDE.names, ROUTE, "lane")
-    watched = lateness.with_watermark(compared, credible_time)
-    unique = watched.dropDuplicates().drop("lane").dropDuplicates().drop(STATE_TIME)
-    return tables.unique.append_stream(unique, checkpoint, trigger)
+    readings = live_readings(spark, topic, checkpoint, rules).select(*_WITH_ORIGIN.names)
+    update = partial(_append_new, lateness=lateness)
+    return start_live_tables(readings, update, [UNIQUE, SET_ASIDE], path, checkpoint, trigger)
+
+
+def stored_near(version: VersionedTable, readings: DataFrame) -> DataFrame:
+    """The rows of `UNIQUE` in the blocks of whole hours that ``readings`` fall in."""
+    blocks = readings.select(period_no("event_time", _BLOCK_S)).distinct().collect()
+    return UNIQUE.pieces(version, {block for (block,) in blocks}.__contains__)
+
+
+def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` no ``stored`` row has. Null equals null.
+
+    The stored rows are first narrowed to those that match, so a small batch never shuffles them.
+    """
+    same = [F.col(f"batch.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
+    known = stored.alias("stored").join(rows.alias("batch"), same, "left_semi")
+    return rows.alias("batch").join(known, same, "left_anti")
+
+
+def _append_new(version: VersionedTable, batch: DataFrame, lateness: Lateness) -> VersionedTable:
+    with cached(batch):
+        on_time = batch.where(lateness.on_time()).select(*READING.names)
+        new = not_among(on_time.distinct(), stored_near(version, on_time), READING.names)
+        return SET_ASIDE.add(UNIQUE.add(version, new), batch.where(~lateness.on_time()))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, TimestampType
 
+from roomtide.functions.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import POSITION, schema_of
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
 from roomtide.sources.tables import AppendTable
@@ -55,7 +56,8 @@ def start_enrichment(
     *,
     trigger: Trigger = UNTIL_STOPPED,
     table_format: str = "parquet",
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Append each reading of ``topic``, enriched. Restart to see a new Parquet registry."""
-    enriched = enrich(live_readings(spark, topic, checkpoint), registry)
+    enriched = enrich(live_readings(spark, topic, checkpoint, rules), registry)
     return AppendTable(path, ENRICHED, table_format).append_stream(enriched, checkpoint, trigger)

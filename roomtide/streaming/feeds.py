@@ -1,4 +1,4 @@
-"""The live readings that the stateful jobs start from."""
+"""The readings that the live jobs start from."""
 
 from dataclasses import dataclass
 
@@ -6,28 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOUR, micros_between
+from roomtide.functions.rules import Rules
 from roomtide.operators.messages import decode_messages
 from roomtide.operators.validation import finite_readings
 from roomtide.sources.topics import Topic
 
-STATE_TIME = "state_time"
-
 
 @dataclass(frozen=True)
 class Lateness:
-    """How far the clocks in a feed may disagree.
-
-    Attributes:
-        tolerance_s: A reading is on time if its own time is at most this far, either way, from
-            the time at which it arrived. That depends on the reading alone, never on batching,
-            and it keeps a clock set to 2099 from dragging the watermark into the future.
-        disorder_s: How far a message may lag behind newer ones that were consumed before it, as
-            when one partition falls behind the others. Jobs with a watermark keep state for this
-            much longer; beyond it rows are lost, and `roomtide.streaming.monitor` warns of them.
+    """How far a reading's own time may lie, either way, from the time at which it arrived.
+
+    That depends on the reading alone. No job has a watermark, so neither the order of messages nor
+    a wrong clock on one of them can make another one late.
     """
 
     tolerance_s: int = 2 * HOUR
-    disorder_s: int = 2 * HOUR
 
     def on_time(self, arrival: str = "kafka_timestamp") -> Column:
         return F.abs(micros_between(arrival, "event_time")) <= self.tolerance_s * 1_000_000
@@ -35,22 +28,10 @@ class Lateness:
     def not_early(self, arrival: str = "kafka_timestamp") -> Column:
         return micros_between(arrival, "event_time") <= self.tolerance_s * 1_000_000
 
-    def with_watermark(self, rows: DataFrame, time: Column, lead_s: int = 0) -> DataFrame:
-        """Add `STATE_TIME`. State that has it among its keys is kept while it can still change.
-
-        ``time`` lies at most ``lead_s`` after the event time, as the end of a window does. The
-        delay covers the latest on-time reading coming right after the earliest one.
-        """
-        # Spark's watermark starts at 1970, so anything up to then would be late from the outset.
-        state_time = F.greatest(time, F.timestamp_seconds(F.lit(1)))
-        delay_s = 2 * self.tolerance_s + self.disorder_s + lead_s + 1
-        timed = rows.withColumn(STATE_TIME, state_time)
-        return timed.withWatermark(STATE_TIME, f"{delay_s} seconds")
-
 
 DEFAULT_LATENESS = Lateness()
 
 
-def live_readings(spark: SparkSession, topic: Topic, checkpoint: str) -> DataFrame:
+def live_readings(spark: SparkSession, topic: Topic, checkpoint: str, rules: Rules) -> DataFrame:
     """The stream of valid, finite readings on ``topic``, with their lineage."""
-    return finite_readings(decode_messages(topic.subscribe(spark, checkpoint)))
+    return finite_readings(decode_messages(topic.subscribe(spark, checkpoint)), rules)

@@ -1,31 +1,44 @@
-"""Live tables whose rows combine in any order.
+"""Live tables whose rows combine in any order, so that no row is ever too late."""
 
-Each batch is reduced on its own and merged into the partitions that it touches. There is no
-watermark and no state besides the table, so no row is ever too late.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.clock import HOUR, event_date, period_no
-from roomtide.functions.summaries import combine_descriptions
+from roomtide.functions.clock import DAY, HOUR, event_date
+from roomtide.functions.rules import DEFAULT_RULES, Rules
+from roomtide.functions.summaries import combine_descriptions, count_readings, describe_values
 from roomtide.operators.lines import records_of_lines
 from roomtide.operators.messages import decode_messages
 from roomtide.operators.validation import is_finite, valid_readings
 from roomtide.schemas import READING, SERIES
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
+from roomtide.sources.live_tables import LiveTable, by_keys, by_period
 from roomtide.sources.tables import AppendTable
 from roomtide.sources.topics import Topic
 from roomtide.sources.versioned import VersionedTable, upsert
 from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness, live_readings
-from roomtide.streaming.updates import start_updates
-
-# Changing either would move keys between the partitions of existing tables.
-_DEVICE_BUCKETS = 8
-_MATCH_BLOCK_S = 4 * HOUR
+from roomtide.streaming.updates import start_combining, start_updates
+
+# The first three decide which reading is the newest.
+_NEWEST = ("event_time", "partition", "offset", "building", "floor", "value", "unit")
+
+CURRENT_STATE = LiveTable(
+    "state",
+    "device_id string, type string, readings long, newest struct<event_time: timestamp,"
+    " partition: int, offset: long, building: string, floor: int, value: double, unit: string>",
+    combine=by_keys(SERIES, readings="sum(readings)", newest="max(newest)"),
+    view=f"SELECT {', '.join(READING.names)}, `partition`, `offset`, readings"
+    " FROM (SELECT *, newest.* FROM {rows})",
+)
+
+MATCHES = LiveTable(
+    "matches",
+    "device_id string, type string, event_time timestamp, file_time timestamp, topic_time timestamp",
+    by_period("event_time", DAY),
+    by_keys([*SERIES, "event_time"], file_time="min(file_time)", topic_time="min(topic_time)"),
+    "SELECT *, CASE WHEN topic_time IS NULL THEN 'file' WHEN file_time IS NULL THEN 'topic'"
+    " ELSE 'both' END AS seen_in FROM {rows}",
+)
 
 
 def start_current_state(
@@ -36,27 +49,15 @@ def start_current_state(
     *,
     trigger: Trigger = UNTIL_STOPPED,
     lateness: Lateness = DEFAULT_LATENESS,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep the newest reading of every device and type, and how many readings each has sent.
 
     Readings dated well after their message are ignored, since nothing could ever replace them.
     """
-    rows = (
-        live_readings(spark, topic, checkpoint)
-        .where(lateness.not_early())
-        .select(
-            *READING.names,
-            "partition",
-            "offset",
-            F.lit(1).cast("long").alias("readings"),
-            F.pmod(F.xxhash64("device_id"), F.lit(_DEVICE_BUCKETS)).alias("bucket"),
-        )
-    )
-    recency = F.struct("event_time", "partition", "offset")
-    carried = ("building", "floor", "value", "unit", "event_time", "partition", "offset")
-    combine = [F.max_by(name, recency).alias(name) for name in carried]
-    combine.append(F.sum("readings").alias("readings"))
-    return _start_merging(rows, SERIES, combine, "bucket", path, checkpoint, trigger)
+    readings = live_readings(spark, topic, checkpoint, rules).where(lateness.not_early())
+    rows = readings.withColumns({"readings": F.lit(1), "newest": F.struct(*_NEWEST)})
+    return start_combining(rows, CURRENT_STATE, path, checkpoint, trigger)
 
 
 def start_daily_summary(
@@ -69,25 +70,19 @@ def start_daily_summary(
     **source_options: str,
 ) -> StreamingQuery:
     """Keep figures per building, type and day, reading only what was appended to Bronze since."""
-    rows = (
-        bronze.read_stream(spark, **source_options)
-        .where(is_finite())
-        .select(
-            "building",
-            "type",
-            event_date(),
-            F.lit(1).cast("long").alias("readings"),
-            *(F.col("value").alias(name) for name in ("min_value", "mean_value", "max_value")),
-            F.col("ingest_time").alias("last_ingest_time"),
-        )
-    )
-    combine = [
-        F.sum("readings").alias("readings"),
-        *combine_descriptions(),
-        F.max("last_ingest_time").alias("last_ingest_time"),
-    ]
-    keys = ["building", "type", "event_date"]
-    return _start_merging(rows, keys, combine, "event_date", path, checkpoint, trigger)
+    keys, last_ingest = ["building", "type", "event_date"], "last_ingest_time"
+    combine = [F.sum("readings").alias("readings"), *combine_descriptions()]
+    combine.append(F.max(last_ingest).alias(last_ingest))
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        figures = count_readings(), *describe_values(), F.max("ingest_time").alias(last_ingest)
+        return rows.groupBy("building", "type", event_date()).agg(*figures)
+
+    def update(table: VersionedTable, batch: DataFrame) -> VersionedTable:
+        return upsert(table, summarise(batch), keys, combine, "event_date")
+
+    finite = bronze.read_stream(spark, **source_options).where(is_finite())
+    return start_updates(finite, update, summarise(finite).schema, path, checkpoint, trigger)
 
 
 def start_channel_matching(
@@ -99,6 +94,7 @@ def start_channel_matching(
     *,
     trigger: Trigger = UNTIL_STOPPED,
     tolerance_s: int = 6 * HOUR,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep, for every measurement, when it first came in time by file and by topic.
 
@@ -110,38 +106,11 @@ def start_channel_matching(
     lateness = Lateness(tolerance_s)
 
     def arrivals(records: DataFrame, arrival: str, name: str) -> DataFrame:
-        in_time = valid_readings(records).where(lateness.on_time(arrival))
+        in_time = valid_readings(records, rules).where(lateness.on_time(arrival))
         return in_time.select(*keys, F.col(arrival).alias(name))
 
     by_file = arrivals(records_of_lines(lines.read_stream(spark)), "landed_at", "file_time")
     messages = decode_messages(topic.subscribe(spark, checkpoint))
     by_topic = arrivals(messages, "kafka_timestamp", "topic_time")
     rows = by_file.unionByName(by_topic, allowMissingColumns=True)
-    rows = rows.withColumn("block", period_no("event_time", _MATCH_BLOCK_S))
-
-    file_time, topic_time = F.min("file_time"), F.min("topic_time")
-    only_route = F.when(topic_time.isNull(), "file").when(file_time.isNull(), "topic")
-    combine = [
-        file_time.alias("file_time"),
-        topic_time.alias("topic_time"),
-        only_route.otherwise("both").alias("seen_in"),
-    ]
-    return _start_merging(rows, keys, combine, "block", path, checkpoint, trigger)
-
-
-def _start_merging(
-    rows: DataFrame,
-    keys: Sequence[str],
-    combine: Sequence[Column],
-    partition_by: str,
-    path: str,
-    checkpoint: str,
-    trigger: Trigger,
-) -> StreamingQuery:
-    def reduce(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*dict.fromkeys([*keys, partition_by])).agg(*combine)
-
-    def update(table: VersionedTable, batch: DataFrame) -> VersionedTable:
-        return upsert(table, reduce(batch), keys, combine, partition_by)
-
-    return start_updates(rows, update, reduce(rows).schema, path, checkpoint, trigger)
+    return start_combining(rows, MATCHES, path, checkpoint, trigger)

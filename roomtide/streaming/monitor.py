@@ -1,31 +1,60 @@
-"""Watching a running job."""
+"""Watching running jobs."""
 
 import logging
-import time
+import signal
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from roomtide.sources.topics import EXPIRED_UNREAD
+
 log = logging.getLogger(__name__)
 
 
-def watch(query: StreamingQuery, poll_s: float = 0.5) -> None:
-    """Log every batch until the job ends or Ctrl+C stops it, and raise its error if it failed."""
-    logged, running = -1, True
-    try:
+def watch(*queries: StreamingQuery, poll_s: float = 0.2) -> None:
+    """Log every batch until all jobs have ended, and raise the error of one that failed.
+
+    A failure, Ctrl+C or a termination signal stops them all.
+    """
+    logged = [-1] * len(queries)
+    with _interrupts() as interrupted:
+        running = True
         while running:
-            time.sleep(poll_s)
-            running = query.isActive
-            latest = query.lastProgress
-            if latest is not None and _last_finished(latest) > logged:
-                for progress in query.recentProgress:
-                    if _last_finished(progress) == progress.batchId > logged:
-                        _log_batch(progress)
-                        logged = progress.batchId
-    except KeyboardInterrupt:
-        query.stop()
-    else:
-        query.awaitTermination()
+            if interrupted.wait(poll_s) or any(query.exception() for query in queries):
+                for query in queries:
+                    query.stop()
+            running = any(query.isActive for query in queries)
+            logged = list(map(_log_batches_after, queries, logged))
+        if not interrupted.is_set():
+            for query in queries:
+                query.awaitTermination()
+
+
+@contextmanager
+def _interrupts() -> Iterator[threading.Event]:
+    """An event that signals set. PySpark's own handler would cancel the batch in hand."""
+    event = threading.Event()
+    in_charge = threading.current_thread() is threading.main_thread()
+    signals = (signal.SIGINT, signal.SIGTERM) if in_charge else ()
+    before = {number: signal.signal(number, lambda *_: event.set()) for number in signals}
+    try:
+        yield event
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
+def _log_batches_after(query: StreamingQuery, logged: int) -> int:
+    latest = query.lastProgress
+    if latest is not None and _last_finished(latest) > logged:
+        for progress in query.recentProgress:
+            if _last_finished(progress) == progress.batchId > logged:
+                _log_batch(progress)
+                logged = progress.batchId
+    return logged
 
 
 def _last_finished(progress: StreamingQueryProgress) -> int:
@@ -34,16 +63,13 @@ def _last_finished(progress: StreamingQueryProgress) -> int:
 
 
 def _log_batch(progress: StreamingQueryProgress) -> None:
-    log.info(
-        "batch %d read %d rows in %.1f s; %d rows are held as state",
-        progress.batchId,
-        progress.numInputRows,
-        progress.batchDuration / 1000,
-        sum(state.numRowsTotal for state in progress.stateOperators),
-    )
-    if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+    number, seconds = progress.batchId, progress.batchDuration / 1000
+    log.info("batch %d read %d rows in %.1f s", number, progress.numInputRows, seconds)
+    expired = progress.observedMetrics.get(EXPIRED_UNREAD)
+    if expired and expired["messages"]:
         log.warning(
-            "batch %d lost %d rows that came after their state was gone; allow more disorder",
-            progress.batchId,
-            dropped,
+            "batch %d passed over %d messages that had expired unread, in partitions %s",
+            number,
+            expired["messages"],
+            expired["partitions"],
         )

@@ -1,10 +1,16 @@
-"""Publishing measurements to a topic as JSON messages keyed by device."""
+"""Jobs that write to a topic: publishing measurements, and moving another topic's messages."""
 
-from pyspark.sql import DataFrame
+import threading
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomtide.functions.payload import parse_record
 from roomtide.operators.messages import encode_messages, shape_records
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
+from roomtide.sources.storage import Location
 from roomtide.sources.topics import Topic
 
 
@@ -18,7 +24,76 @@ def start_publishing(
 ) -> StreamingQuery:
     """Send a stream of samples as they come.
 
-    As with any producer, delivery is at least once: a batch that was cut short is sent again.
+    Stopping the job lets the batch in hand finish, so a restart sends nothing twice. As with any
+    producer, a batch that a crash has cut short is sent again.
     """
-    writer = samples.writeStream.foreachBatch(lambda batch, _: publish_samples(batch, topic))
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return _start_sending(encode_messages(shape_records(samples)), topic, checkpoint, trigger)
+
+
+def start_migration(
+    spark: SparkSession,
+    source: Topic,
+    destination: Topic,
+    checkpoint: str,
+    *,
+    trigger: Trigger = UNTIL_STOPPED,
+) -> StreamingQuery:
+    """Copy every message of ``source``, keyed by the device in its payload if there is one.
+
+    Messages with one key from one partition keep their order. Each carries its old position and
+    time as headers, which `with_source_position` reads. It stops like `start_publishing`.
+    """
+    device = parse_record(F.col("value").cast("string"))["device_id"].cast("binary")
+    origin = {
+        "source_partition": F.col("partition"),
+        "source_offset": F.col("offset"),
+        "source_timestamp_us": F.unix_micros("timestamp"),
+    }
+    headers = (
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in origin.items()
+    )
+    changes = {"key": F.coalesce(device, "key"), "headers": F.array(*headers)}
+    messages = source.subscribe(spark, checkpoint).withColumns(changes)
+    return _start_sending(messages, destination, checkpoint, trigger, ["partition", "offset"])
+
+
+def with_source_position(migrated: DataFrame) -> DataFrame:
+    """Migrated messages, read with headers, with ``source_partition`` and ``source_offset``."""
+    headers = F.map_from_entries("headers")
+    kinds = {"source_partition": "int", "source_offset": "long"}
+    position = (headers[name].cast("string").cast(kind).alias(name) for name, kind in kinds.items())
+    return migrated.select(*position, "*").drop("headers")
+
+
+class _Sending(StreamingQuery):
+    """A query that stops only between batches: whoever holds ``turn`` may send, or stop."""
+
+    def __init__(self, query: StreamingQuery, turn: threading.RLock):
+        vars(self).update(vars(query))
+        self._turn = turn
+
+    def stop(self) -> None:
+        with self._turn:
+            super().stop()
+
+
+def _start_sending(
+    messages: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger, order: Sequence[str] = ()
+) -> StreamingQuery:
+    send, turn = topic.producer(order), threading.RLock()
+    sent = Location(messages.sparkSession, checkpoint) / "sent"
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        if not turn.acquire(blocking=False):
+            raise InterruptedError("the job is stopping; its next run will send this batch")
+        try:
+            # A stop may come after a batch is out, but before Spark has noted that.
+            if not (sent / f"{batch_no}.json").exists():
+                send(batch)
+                sent.create_json(f"{batch_no}.json", {})
+        finally:
+            turn.release()
+
+    writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _Sending(writer.trigger(**trigger).start(), turn)

@@ -1,31 +1,35 @@
 """When each device was online."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, TimestampType
 
-from roomtide.functions.clock import DAY, MINUTE, period_no, seconds_between
+from roomtide.functions.clock import DAY, MINUTE, period_no
+from roomtide.functions.rules import DEFAULT_RULES, Rules
 from roomtide.functions.summaries import count_readings
-from roomtide.schemas import schema_of
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
-from roomtide.sources.scratch import cached
+from roomtide.sources.live_tables import LiveTable, by_period
 from roomtide.sources.topics import Topic
-from roomtide.sources.versioned import VersionedTable, packed
+from roomtide.sources.versioned import VersionedTable
 from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness, live_readings
-from roomtide.streaming.updates import start_updates
+from roomtide.streaming.updates import start_live_tables
 
-PARTITION = "end_day"
+_STRETCH = "device_id string, started_at timestamp, ended_at timestamp, readings long"
 
-SESSIONS = schema_of(
-    device_id=StringType(),
-    started_at=TimestampType(),
-    ended_at=TimestampType(),
-    readings=LongType(),
-    end_day=LongType(),
-)
+# Merges the stretches of a device that overlap or lie within the pause of each other.
+_JOIN_STRETCHES = """
+WITH reached AS (
+    SELECT *, max(ended_at) OVER (
+        PARTITION BY device_id ORDER BY started_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS online_until
+    FROM {{rows}}),
+numbered AS (
+    SELECT *, count_if(unix_seconds(started_at) - unix_seconds(online_until) > {max_pause_s})
+        OVER (PARTITION BY device_id ORDER BY started_at) AS session_no
+    FROM reached)
+SELECT device_id, min(started_at) AS started_at, max(ended_at) AS ended_at,
+       sum(readings) AS readings
+FROM numbered GROUP BY device_id, session_no"""
 
 
 def start_device_sessions(
@@ -37,51 +41,27 @@ def start_device_sessions(
     trigger: Trigger = UNTIL_STOPPED,
     max_pause_s: int = 90 * MINUTE,
     lateness: Lateness = DEFAULT_LATENESS,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep one row per stretch in which a device paused for at most ``max_pause_s`` at a time.
 
     Spark's session windows show a session only once it has closed, which says nothing about who
-    is online now. Here the table itself is the state: each batch extends, or joins up, the stored
-    sessions that ended recently enough to be affected. Order of arrival makes no difference.
+    is online now. Here each batch adds its own stretches to the table, where they join up with the
+    stored ones. Order of arrival makes no difference.
     """
-    readings = live_readings(spark, topic, checkpoint).where(lateness.on_time())
-    update = partial(_extend_sessions, max_pause_s=max_pause_s)
-    times = readings.select("device_id", "event_time")
-    return start_updates(times, update, SESSIONS, path, checkpoint, trigger)
-
-
-def _extend_sessions(table: VersionedTable, times: DataFrame, max_pause_s: int) -> VersionedTable:
-    # Readings within one pause-long clock period always share a session, so even the busiest
-    # device shrinks to a few rows before the shuffle.
-    bursts = times.groupBy("device_id", period_no("event_time", max_pause_s).alias("period")).agg(
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        count_readings(),
-    )
-    with cached(bursts):
-        (earliest_s,) = bursts.select(F.unix_seconds(F.min("started_at"))).first()
-        if earliest_s is None:
-            return table
-        recent = table.partitions_from((earliest_s - max_pause_s) // DAY)
-        stretches = bursts.drop("period").unionByName(table.read(recent).drop(PARTITION))
-        sessions = _join_stretches(stretches, max_pause_s)
-        dated = sessions.withColumn(PARTITION, period_no("ended_at", DAY))
-        return table.draft(packed(dated, PARTITION), PARTITION, replacing=recent)
+    join_up = _JOIN_STRETCHES.format(max_pause_s=max_pause_s)
+    sessions = LiveTable("sessions", _STRETCH, by_period("started_at", DAY), join_up)
 
-
-def _join_stretches(stretches: DataFrame, max_pause_s: int) -> DataFrame:
-    """Merge the stretches of a device that overlap or lie within the pause of each other."""
-    in_order = Window.partitionBy("device_id").orderBy("started_at")
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(seconds_between(reached, "started_at") <= max_pause_s, 0).otherwise(1)
-    return (
-        stretches.withColumn("opens", opens)
-        .withColumn("session", F.sum("opens").over(in_order))
-        .groupBy("device_id", "session")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("readings").alias("readings"),
+    def update(version: VersionedTable, times: DataFrame) -> VersionedTable:
+        # Readings within one pause-long clock period always share a session, so even the busiest
+        # device shrinks to a few rows before the shuffle.
+        bursts = times.groupBy("device_id", period_no("event_time", max_pause_s).alias("no")).agg(
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            count_readings(),
         )
-        .drop("session")
-    )
+        return sessions.add(version, sessions.combined(bursts))
+
+    readings = live_readings(spark, topic, checkpoint, rules).where(lateness.on_time())
+    times = readings.select("device_id", "event_time")
+    return start_live_tables(times, update, [sessions], path, checkpoint, trigger)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +12,14 @@ from roomtide.functions.summaries import count_readings
 def rows_by_run(snapshots: Sequence[DataFrame]) -> DataFrame:
     """Every row with the ``run_no`` that appended it, given a snapshot from after each run.
 
-    Appends never touch a committed file, so a run's rows are those in the files that are new.
+    A run's rows are those that were ingested after all rows of the earlier snapshots.
     """
-    runs, seen = [], set()
+    runs, is_new = [], F.lit(True)
     for run_no, snapshot in enumerate(snapshots, start=1):
-        added = set(snapshot.inputFiles()) - seen
-        seen |= added
-        reader = snapshot.sparkSession.read.schema(snapshot.schema)
-        rows = reader.parquet(*map(unquote, sorted(added))) if added else snapshot.limit(0)
-        runs.append(rows.select(F.lit(run_no).alias("run_no"), "*"))
+        runs.append(snapshot.where(is_new).select(F.lit(run_no).alias("run_no"), "*"))
+        (latest_us,) = snapshot.select(F.unix_micros(F.max("ingest_time"))).first()
+        if latest_us is not None:
+            is_new = F.col("ingest_time") > F.timestamp_micros(F.lit(latest_us))
     return reduce(DataFrame.union, runs)
 
 

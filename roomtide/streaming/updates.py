@@ -1,13 +1,15 @@
 """A streaming sink for tables whose rows change: one new table version per micro-batch."""
 
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from roomtide.sources.checkpoints import Trigger, require_in_step
+from roomtide.sources.live_tables import LIVE_TABLES, LiveTable
 from roomtide.sources.versioned import VersionedTable
 
 # Takes the current version of the table and a micro-batch, and returns the draft of the next.
@@ -21,25 +23,50 @@ def start_updates(
     path: str,
     checkpoint: str,
     trigger: Trigger,
+    **notes: Any,
 ) -> StreamingQuery:
     """Apply every micro-batch of ``stream`` to the table at ``path`` exactly once.
 
     The batch's number is published together with its effect, so a batch that Spark replays after
-    a stop is recognised and changes nothing.
+    a stop is recognised and changes nothing. A new table gets ``notes``; an old one must have them.
     """
     spark = stream.sparkSession
     table = VersionedTable.open(spark, path, schema)
     require_in_step(spark, checkpoint, path, table.notes.get("batch", -1))
     if "batch" not in table.notes:
-        table = table.publish(batch=-1)
+        table = table.publish(batch=-1, **notes)
+    if any(table.notes.get(name) != note for name, note in notes.items()):
+        raise ValueError(f"{path} was written by another kind of job")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         nonlocal table
         if batch_no > table.notes["batch"]:
             table = update(replace(table, spark=batch.sparkSession), batch).publish(batch=batch_no)
-        else:
-            # Stateful operators commit their state only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
+
+
+def start_live_tables(
+    stream: DataFrame,
+    update: Update,
+    tables: Sequence[LiveTable],
+    path: str,
+    checkpoint: str,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Like `start_updates`, for an ``update`` that adds to ``tables``. The first is the main one."""
+    notes = {LIVE_TABLES: [asdict(table) for table in tables]}
+    return start_updates(stream, update, StructType(), path, checkpoint, trigger, **notes)
+
+
+def start_combining(
+    rows: DataFrame, table: LiveTable, path: str, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Keep ``table`` equal to all ``rows`` so far, combined. Their order makes no difference."""
+
+    def update(version: VersionedTable, batch: DataFrame) -> VersionedTable:
+        return table.add(version, table.combined(batch))
+
+    needed = rows.select(*table.schema.names)
+    return start_live_tables(needed, update, [table], path, checkpoint, trigger)

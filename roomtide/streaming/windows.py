@@ -1,24 +1,42 @@
 """Live figures per event-time window.
 
-Spark's state store holds the open windows and forgets them as the watermark passes. Each batch's
-changed windows are upserted, so the stored table includes the newest, still open ones.
+Each batch adds its partial figures to the table. No window ever closes, so the newest ones show at
+once, and a partition that is days behind still counts in full.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.clock import HOUR, MINUTE, QUARTER_HOUR, utc_date
-from roomtide.functions.rules import HIGH_CO2_PPM
-from roomtide.functions.summaries import count_readings, describe_values
+from roomtide.functions.clock import DAY, HOUR, MINUTE, QUARTER_HOUR
+from roomtide.functions.rules import DEFAULT_RULES, HIGH_CO2_PPM, Rules
+from roomtide.functions.summaries import COMBINED_FIGURES, figures_of_one
 from roomtide.schemas import FLOOR
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
+from roomtide.sources.live_tables import LiveTable, by_keys, by_period
 from roomtide.sources.topics import Topic
-from roomtide.sources.versioned import VersionedTable, upsert
-from roomtide.streaming.feeds import DEFAULT_LATENESS, STATE_TIME, Lateness, live_readings
-from roomtide.streaming.updates import start_updates
-
-PARTITION = "window_date"
+from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness, live_readings
+from roomtide.streaming.updates import start_combining
+
+ROLLUP = LiveTable(
+    "windows",
+    "building string, floor int, type string, window_start timestamp,"
+    " readings long, min_value double, mean_value double, max_value double",
+    by_period("window_start", DAY),
+    by_keys([*FLOOR, "type", "window_start"], **COMBINED_FIGURES),
+)
+
+_TOTALS = {name: COMBINED_FIGURES[name] for name in ("readings", "mean_value")}
+
+# A window has a row for the high readings of each device, and one for all other readings. So no
+# set of devices is ever gathered.
+SLIDING_CO2 = LiveTable(
+    "windows",
+    "building string, window_start timestamp, high_device string, readings long, mean_value double",
+    by_period("window_start", DAY),
+    by_keys(["building", "window_start", "high_device"], **_TOTALS),
+    by_keys(["building", "window_start"], **_TOTALS, high_devices="count(high_device)"),
+)
 
 
 def start_window_rollup(
@@ -30,21 +48,12 @@ def start_window_rollup(
     trigger: Trigger = UNTIL_STOPPED,
     length_s: int = QUARTER_HOUR,
     lateness: Lateness = DEFAULT_LATENESS,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep the count, minimum, mean and maximum of on-time readings per floor, type and window."""
-    keys = [*FLOOR, "type", "window_start"]
-    figures = ["readings", "min_value", "mean_value", "max_value"]
-    windows = (
-        _into_windows(live_readings(spark, topic, checkpoint), length_s, length_s, lateness)
-        .groupBy(*keys, STATE_TIME)
-        .agg(count_readings(), *describe_values())
-        .select(*keys, *figures, _window_date())
-    )
-
-    def update(table: VersionedTable, changed: DataFrame) -> VersionedTable:
-        return upsert(table, changed, keys, _newest(figures), PARTITION)
-
-    return start_updates(windows, update, windows.schema, path, checkpoint, trigger)
+    readings = live_readings(spark, topic, checkpoint, rules).where(lateness.on_time())
+    rows = _into_windows(readings, length_s, length_s)
+    return start_combining(rows, ROLLUP, path, checkpoint, trigger)
 
 
 def start_sliding_co2(
@@ -58,57 +67,16 @@ def start_sliding_co2(
     slide_s: int = 10 * MINUTE,
     high_ppm: float = HIGH_CO2_PPM,
     lateness: Lateness = DEFAULT_LATENESS,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Keep each building's mean CO2, and its exact number of high devices, per sliding window.
-
-    No set of devices is ever gathered. Besides one state row per window for its totals, each high
-    device has a state row of its own, and adds one to the stored count when that row is created.
-    """
-    whole_building = F.lit(None).cast("string")
-    counted_under = F.when(
-        F.col("value") > high_ppm, F.array(whole_building, "device_id")
-    ).otherwise(F.array(whole_building))
-    keys, totals = ["building", "window_start"], ["readings", "mean_value"]
-    co2 = live_readings(spark, topic, checkpoint).where(F.col("type") == "co2")
-    tallies = (
-        _into_windows(co2, length_s, slide_s, lateness)
-        .withColumns({"high_device": F.explode(counted_under), "batch": F.current_timestamp()})
-        .groupBy(*keys, STATE_TIME, "high_device")
-        .agg(
-            count_readings(),
-            F.avg("value").alias("mean_value"),
-            (F.min("batch") == F.max("batch")).alias("is_new"),
-        )
-    )
-    is_total = F.col("high_device").isNull()
-
-    def per_window(changed: DataFrame) -> DataFrame:
-        return changed.groupBy(*keys, _window_date()).agg(
-            *(F.max(F.when(is_total, F.col(name))).alias(name) for name in totals),
-            F.count_if(~is_total & F.col("is_new")).alias("high_devices"),
-        )
-
-    def update(table: VersionedTable, changed: DataFrame) -> VersionedTable:
-        combine = [*_newest(totals), F.sum("high_devices").alias("high_devices")]
-        return upsert(table, per_window(changed), keys, combine, PARTITION)
+    """Keep each building's mean CO2, and its exact number of high devices, per sliding window."""
+    readings = live_readings(spark, topic, checkpoint, rules).where(lateness.on_time())
+    rows = _into_windows(readings.where(F.col("type") == "co2"), length_s, slide_s)
+    rows = rows.withColumn("high_device", F.when(F.col("value") > high_ppm, F.col("device_id")))
+    return start_combining(rows, SLIDING_CO2, path, checkpoint, trigger)
 
-    return start_updates(tallies, update, per_window(tallies).schema, path, checkpoint, trigger)
 
-
-def _into_windows(
-    readings: DataFrame, length_s: int, slide_s: int, lateness: Lateness
-) -> DataFrame:
-    """Each on-time reading once for every window that it falls into, with that ``window_start``."""
+def _into_windows(readings: DataFrame, length_s: int, slide_s: int) -> DataFrame:
+    """Each reading's figures once for every window that it falls into, with its ``window_start``."""
     window = F.window("event_time", f"{length_s} seconds", f"{slide_s} seconds")
-    placed = readings.where(lateness.on_time()).withColumn("window", window)
-    watched = lateness.with_watermark(placed, F.col("window.end"), lead_s=length_s)
-    return watched.withColumn("window_start", F.col("window.start"))
-
-
-def _window_date() -> Column:
-    return utc_date("window_start").alias(PARTITION)
-
-
-def _newest(figures: list[str]) -> list[Column]:
-    """The state store gives running totals, so the row with more readings is the newer one."""
-    return [F.max_by(name, "readings").alias(name) for name in figures]
+    return readings.withColumns({"window_start": window.start, **figures_of_one()})

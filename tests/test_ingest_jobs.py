@@ -12,8 +12,9 @@ from roomtide.maintenance.backfill import backfill_bronze
 from roomtide.operators.reads import latest_ingested, preview, sort_by_device_and_type
 from roomtide.schemas import BRONZE, ENVELOPE, WIRE
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP, CheckpointMismatchError
-from roomtide.sources.tables import MixedWritersError, bronze_table, silver_table
+from roomtide.sources.tables import MixedWritersError, bronze_table, read_table, silver_table
 from roomtide.sources.topics import FolderTopic
+from roomtide.streaming.gold import start_all_layers
 from roomtide.streaming.ingest import (
     ScreenedTables,
     start_files_to_bronze,
@@ -21,8 +22,9 @@ from roomtide.streaming.ingest import (
     start_reprocessing,
     start_silver_with_quarantine,
 )
+from roomtide.streaming.monitor import watch
 from roomtide.streaming.snapshots import audit_snapshots, rows_by_run
-from tests.support import add_file, forget_last_commit, frame, message, rows_of, wire
+from tests.support import add_file, forget_last_commit, frame, message, rows_of, setting, wire
 
 
 class FileRoute:
@@ -63,7 +65,7 @@ class MessageRoute:
     def run(self, job=start_messages_to_silver, **settings):
         topic = FolderTopic(str(self.log), **settings)
         paths = self.table.path, str(self.checkpoint)
-        job(self.spark, topic, *paths, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+        watch(job(self.spark, topic, *paths, trigger=UNTIL_CAUGHT_UP))
 
     def positions(self):
         return rows_of(self.table.read(self.spark), "partition", "offset")
@@ -228,6 +230,55 @@ def test_expired_messages_do_not_stop_the_consumer(messages):
     assert messages.positions() == [(0, 1), (0, 4)]
 
 
+def test_messages_that_expired_unread_are_reported_or_stop_the_consumer(spark, messages, caplog):
+    topic = FolderTopic(str(messages.log))
+    messages.send(0, 1)
+    topic.expire(spark, {0: 1})
+    messages.run(start="earliest", fail_on_data_loss=True)
+    topic.expire(spark, {0: 2})
+    messages.send(2)
+    messages.run(fail_on_data_loss=True)
+
+    messages.send(3, 4, 5)
+    topic.expire(spark, {0: 5})
+    with pytest.raises(StreamingQueryException, match="offset 3 of partition 0 has expired"):
+        messages.run(fail_on_data_loss=True)
+    messages.run()
+    assert messages.positions() == [(0, 1), (0, 2), (0, 5)]
+    assert "passed over 2 messages that had expired unread, in partitions [0]" in caplog.text
+
+
+def test_ingested_files_can_be_moved_out_of_the_landing_folder(spark, files, tmp_path):
+    options = {"cleanSource": "archive", "sourceArchiveDir": str(tmp_path / "done")}
+    os.utime(first := files.land("a.json", 1), (1e9, 1e9))
+    files.land("b.json", 2)
+    with setting(spark, "spark.sql.streaming.fileSource.cleaner.numThreads", "0"):
+        assert floors(files.run(maxFilesPerTrigger="1", **options)) == [1, 2]
+    assert not first.exists() and list((tmp_path / "done").rglob("a.json"))
+
+
+def test_gold_counts_a_reading_once_across_routes_batches_and_a_crash(spark, files, messages):
+    root, topic = files.folder.parent, FolderTopic(str(messages.log), start="earliest")
+    settings = str(files.folder), topic, str(root / "lake"), str(root / "checkpoints")
+    messages.send(1, 2)
+    watch(*start_all_layers(spark, *settings, trigger=UNTIL_CAUGHT_UP))
+    forget_last_commit(root / "checkpoints" / "gold")
+
+    layers = start_all_layers(spark, *settings)
+    try:
+        files.land("a.json", 1, None, None)
+        others = [wire(value=23.5), wire(value=30.0, device_id="b"), wire(type="voc", value="NaN")]
+        add_file(messages.log, map(message, (3, 4, 5), others), ENVELOPE)
+        # A first wait may be ended by a listing that began before the last file was there.
+        for job in (job for job in layers for _ in range(2)):
+            job.processAllAvailable()
+    finally:
+        for job in layers:
+            job.stop()
+    gold = read_table(spark, str(root / "lake" / "gold")).drop("building", "type", "unit", "hour_start")
+    assert rows_of(gold) == [(None, 2, 0, 1, 1, 21.5, 21.5, 21.5), (1, 1, 4, 3, 2, 21.5, 25.0, 30.0)]
+
+
 def test_every_message_ends_in_one_table_even_when_a_batch_is_replayed(spark, messages):
     # Bytes that are not UTF-8, made up for the test.
     garbled = b"\xc3(\x00\xff"

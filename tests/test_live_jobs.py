@@ -6,22 +6,24 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from roomtide.functions.rules import Rules
 from roomtide.plans import live
-from roomtide.schemas import BRONZE, ENVELOPE, LINE, READING
+from roomtide.schemas import BRONZE, ENVELOPE, LINE
 from roomtide.sources.catalog import table_path
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP, CheckpointMismatchError
-from roomtide.sources.tables import bronze_table
+from roomtide.sources.live_tables import FAN_IN
+from roomtide.sources.storage import Location
+from roomtide.sources.tables import AppendTable, bronze_table, read_table
 from roomtide.sources.topics import FolderTopic
 from roomtide.sources.versioned import VersionedTable
-from roomtide.streaming.dedupe import DedupedTables, start_dedupe
+from roomtide.streaming import alarms, dedupe, merges, sessions, windows
 from roomtide.streaming.merges import start_current_state, start_daily_summary
-from roomtide.streaming.monitor import watch
-from roomtide.streaming.windows import start_sliding_co2, start_window_rollup
 from tests.support import (
     add_file,
     assert_matches_sql,
     at,
     forget_last_commit,
+    make_data_dir,
     message,
     reading,
     rows_of,
@@ -67,20 +69,21 @@ def feed(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "needs_order"),
     [
-        ("stream_dedupe", True),
-        ("stream_window_rollup", True),
-        ("stream_sliding_co2", True),
+        ("stream_dedupe", False),
+        ("stream_window_rollup", False),
+        ("stream_sliding_co2", False),
         ("stream_device_sessions", True),
         ("stream_device_sessions", False),
         ("stream_co2_alarms", True),
         ("stream_co2_alarms", False),
         ("stream_current_state_upsert", False),
         ("stream_enrich_with_registry", False),
+        ("stream_anomaly_scores", False),
     ],
 )
 def test_result_survives_batching_restarts_and_a_crash(feed, awkward_dir, name, needs_order):
-    registry = Path(table_path(str(feed.root), "device_registry"))
-    registry.symlink_to(table_path(awkward_dir, "device_registry"))
+    for side_table in ("device_registry", "sensor_readings"):
+        Path(table_path(str(feed.root), side_table)).symlink_to(table_path(awkward_dir, side_table))
     envelopes = stored_rows(awkward_dir, "sensor_messages", "timestamp")
     if not needs_order:
         random.Random(0).shuffle(envelopes)
@@ -100,7 +103,7 @@ def test_one_run_may_take_many_batches(spark, awkward_dir, tmp_path):
     start_current_state(spark, topic, *paths, trigger=UNTIL_CAUGHT_UP).awaitTermination()
     table = VersionedTable.open(spark, paths[0])
     assert table.notes["batch"] == 2
-    state = table.read().select(*READING.names, "partition", "offset", "readings")
+    state = read_table(spark, paths[0])
     assert_matches_sql(state, live.STREAM_CURRENT_STATE_UPSERT_SQL, awkward_dir)
 
 
@@ -160,30 +163,71 @@ def test_readings_that_are_not_on_time_are_all_set_aside(feed):
     feed.run(live.stream_dedupe, [message(1, late), message(2, late), message(3, future)])
     zeros = [message(4, wire(value=0.0)), message(5, wire(value=-0.0))]
     assert rows_of(feed.run(live.stream_dedupe, zeros), "value") == [(0.0,)]
-    aside = DedupedTables.at(str(feed.output / "table")).set_aside.read(feed.spark)
+    aside = read_table(feed.spark, str(feed.output / "table"), route="set_aside")
     assert rows_of(aside, "offset") == [(1,), (2,), (3,)]
 
 
-@pytest.mark.parametrize("start", [start_dedupe, start_window_rollup, start_sliding_co2])
-def test_state_is_forgotten_as_time_moves_on(spark, tmp_path, start):
-    times = [at(hours=hour) for hour in range(200)]
-    envelopes = (message(n, wire(time, type="co2"), time) for n, time in enumerate(times))
-    topic = FolderTopic(str(add_file(tmp_path / "log", envelopes, ENVELOPE)), start="earliest")
-    paths = str(tmp_path / "table"), str(tmp_path / "checkpoint")
-    job = start(spark, topic, *paths, trigger=UNTIL_CAUGHT_UP)
-    job.awaitTermination()
-    assert all(0 < state.numRowsTotal < 50 for state in job.lastProgress.stateOperators)
+@pytest.mark.parametrize("name", ["stream_dedupe", "stream_window_rollup", "stream_sliding_co2"])
+def test_neither_a_wrong_clock_nor_a_lagging_partition_loses_rows(feed, tmp_path, name):
+    def sent_at(time, partition, offset):
+        payload = wire(time, type="co2", value=900.0 + 50 * offset, device_id=f"sensor-{partition}")
+        return message(offset, payload, time, partition=partition)
 
+    partitions = [[sent_at(at(hours=7 * n), part, n) for n in range(9)] for part in (0, 1)]
+    batches = [[sent_at(at(days=27_000), 2, 0)], *partitions]
+    for batch in batches:
+        table = feed.run(getattr(live, name), batch)
+    whole = make_data_dir(tmp_path / "whole", sensor_messages=sum(batches, []))
+    assert_matches_sql(table, getattr(live, f"{name.upper()}_SQL"), whole)
 
-def test_rows_that_come_after_their_state_is_gone_raise_a_warning(spark, tmp_path, caplog):
-    topic = FolderTopic(str(tmp_path / "log"), start="earliest")
-    paths = str(tmp_path / "table"), str(tmp_path / "checkpoint")
-    caplog.set_level("INFO", logger="roomtide")
-    for offset, time in enumerate([at(days=2), at()]):
-        assert "lost" not in caplog.text
-        add_file(tmp_path / "log", [message(offset, wire(time), time)], ENVELOPE)
-        watch(start_window_rollup(spark, topic, *paths, trigger=UNTIL_CAUGHT_UP))
-    assert caplog.text.count("read 1 rows") == 2 and "lost 1 rows" in caplog.text
+
+def start_matching(spark, topic, *paths, **settings):
+    lines = add_file(Path(topic.address).with_name("lines"), [], LINE).parent
+    return merges.start_channel_matching(spark, AppendTable(str(lines), LINE), topic, *paths, **settings)
+
+
+@pytest.mark.parametrize(
+    ("start", "sql", "batches"),
+    [
+        (start_matching, live.STREAM_MATCH_CHANNELS_SQL, 50),
+        (start_current_state, live.STREAM_CURRENT_STATE_UPSERT_SQL, 12),
+        (sessions.start_device_sessions, live.STREAM_DEVICE_SESSIONS_SQL, 12),
+        (alarms.start_co2_alarms, live.STREAM_CO2_ALARMS_SQL, 10),
+        (dedupe.start_dedupe, live.STREAM_DEDUPE_SQL, 10),
+        (windows.start_window_rollup, live.STREAM_WINDOW_ROLLUP_SQL, 10),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_batch_costs_what_it_brings(spark, tmp_path, monkeypatch, start, sql, batches):
+    def sent(number):
+        time, value = at(seconds=number), 1500.0 if number % 7 == 0 else 500.0
+        return message(number, wire(time, type="co2", value=value, device_id=str(number % 90)), time)
+
+    envelopes = [sent(number) for number in range(20 * batches)]
+    for batch in split(envelopes, batches):
+        add_file(tmp_path / "log", batch, ENVELOPE)
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.path) or names(folder))
+    topic = FolderTopic(str(tmp_path / "log"), start="earliest", options={"maxFilesPerTrigger": "1"})
+    table = tmp_path / "table"
+    start(spark, topic, str(table), f"{table}-progress", trigger=UNTIL_CAUGHT_UP).awaitTermination()
+
+    assert listed.count(f"{table}/_versions") == 1
+    written = sum(pq.read_metadata(file).num_rows for file in table.rglob("*.parquet"))
+    assert written <= 3 * len(envelopes)
+    assert len(VersionedTable.open(spark, str(table)).folders) <= 2 * FAN_IN
+    whole = make_data_dir(tmp_path / "whole", sensor_messages=envelopes)
+    assert_matches_sql(read_table(spark, str(table)), sql, whole)
+
+
+def test_live_jobs_follow_the_rules_that_they_are_given(spark, tmp_path):
+    log = add_file(tmp_path / "log", [message(1, wire(value=150.0)), message(2, wire())], ENVELOPE)
+    topic, paths = FolderTopic(str(log), start="earliest"), (f"{tmp_path}/t", f"{tmp_path}/c")
+    ovens = Rules({"temperature": (100, 300)})
+    dedupe.start_dedupe(spark, topic, *paths, trigger=UNTIL_CAUGHT_UP, rules=ovens).awaitTermination()
+    assert rows_of(read_table(spark, paths[0]), "value") == [(150.0,)]
+    with pytest.raises(ValueError, match="another kind of job"):
+        windows.start_window_rollup(spark, topic, *paths)
 
 
 def test_a_new_checkpoint_cannot_count_into_an_old_table(feed):

@@ -2,17 +2,25 @@
 
 import json
 import math
+import os
+import threading
+import time
 
 import pytest
 
 from roomtide.operators.messages import decode_messages, encode_messages, shape_records
-from roomtide.schemas import SAMPLE, WIRE
+from roomtide.schemas import ENVELOPE, SAMPLE, WIRE
 from roomtide.sources import connectors
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP
 from roomtide.sources.tables import AppendTable, bronze_table
 from roomtide.sources.topics import FolderTopic, KafkaTopic
-from roomtide.streaming.publish import publish_samples, start_publishing
-from tests.support import add_file, assert_same_rows, at, frame, rows_of
+from roomtide.streaming.publish import (
+    publish_samples,
+    start_migration,
+    start_publishing,
+    with_source_position,
+)
+from tests.support import add_file, assert_same_rows, at, frame, message, rows_of, wire
 
 
 def sample(sample_id, **fields):
@@ -76,6 +84,56 @@ def test_a_stream_of_samples_is_published_once_across_restarts(spark, tmp_path):
     assert rows_of(decode_messages(topic.read(spark)), "offset", "value") == [(0, 0.0), (1, 1.0)]
 
 
+def test_a_stop_lets_the_batch_in_hand_finish_and_nothing_is_sent_twice(spark, tmp_path):
+    sending, sent = threading.Event(), []
+
+    class SlowTopic(FolderTopic):
+        def producer(self, order=()):
+            def send(messages):
+                sending.set()
+                time.sleep(1)
+                sent.extend(rows_of(messages, "key"))
+
+            return send
+
+    for number in range(3):
+        add_file(tmp_path / "samples", [sample(number, device_no=number)], SAMPLE)
+    samples = AppendTable(str(tmp_path / "samples"), SAMPLE).read_stream(spark, maxFilesPerTrigger="1")
+    job = start_publishing(samples, SlowTopic("log"), str(tmp_path / "progress"))
+    assert sending.wait(60)
+    job.stop()
+    assert sent
+    settings = SlowTopic("log"), str(tmp_path / "progress")
+    start_publishing(samples, *settings, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    assert sorted(sent) == [(b"sensor-000",), (b"sensor-001",), (b"sensor-002",)]
+
+
+def test_migration_mends_keys_and_keeps_their_order_across_batches(spark, tmp_path):
+    # Payloads that name no device, made up for the test, and one with an empty name.
+    odd = [None, b"\xff(", b"[{}]", wire(device_id=None), wire(device_id="")]
+    payloads = [wire(device_id=f"sensor-{n % 300}") for n in range(900)] + odd
+    sent = [message(n, p, at(seconds=n), key=b"old", partition=n % 2) for n, p in enumerate(payloads)]
+    one_by_one = {"maxFilesPerTrigger": "1"}
+    source = FolderTopic(str(tmp_path / "log"), start="earliest", options=one_by_one)
+    topics = source, FolderTopic(str(tmp_path / "new"), partitions=12)
+    for run in ([sent[:300], sent[300:600]], [sent[600:]]):
+        for number, batch in enumerate(run):
+            os.utime(add_file(tmp_path / "log", batch[::-1], ENVELOPE), (1e9, 1e9 + number))
+        job = start_migration(spark, *topics, str(tmp_path / "progress"), trigger=UNTIL_CAUGHT_UP)
+        job.awaitTermination()
+
+    moved = with_source_position(topics[1].read(spark, headers=True))
+    keys = [payload["device_id"].encode() for payload in payloads[:900]] + [b"old"] * 4 + [b""]
+    assert rows_of(moved, "source_offset", "source_partition", "key", "value", "timestamp") == [
+        (m["offset"], m["partition"], key, m["value"], m["timestamp"]) for m, key in zip(sent, keys)
+    ]
+    log = rows_of(moved, "partition", "offset", "key", "source_partition", "source_offset")
+    ends = topics[1].end_offsets(spark)
+    assert [row[:2] for row in log] == [(p, offset) for p in range(12) for offset in range(ends[p])]
+    assert len({(row[0], row[2]) for row in log}) == len(set(keys))
+    assert sorted(log, key=lambda row: row[2:4]) == sorted(log, key=lambda row: row[2:])
+
+
 def test_kafka_defaults():
     topic = KafkaTopic("broker:9092")
     assert topic.consumer_options() == {
@@ -107,8 +165,6 @@ def test_kafka_settings_reach_the_side_that_understands_them():
 def test_settings_that_cannot_be_honoured_are_refused():
     with pytest.raises(ValueError, match="newest"):
         FolderTopic("log", start="newest")
-    with pytest.raises(ValueError, match="needs a broker"):
-        FolderTopic("log", fail_on_data_loss=True)
 
 
 def test_a_missing_connector_is_named(spark, tmp_path, monkeypatch):
