@@ -4,13 +4,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType
 
 from roomtide.functions.clock import event_date, utc_date
 from roomtide.functions.rules import DEFAULT_RULES, Rules
+from roomtide.maintenance.retention import HORIZON
 from roomtide.operators.layers import to_bronze
 from roomtide.operators.validation import valid_readings, with_ingest_time
-from roomtide.schemas import BRONZE, SERIES, schema_of
+from roomtide.schemas import BRONZE, READING, SERIES, schema_of
 from roomtide.sources.scratch import store
 from roomtide.sources.tables import AppendTable
 from roomtide.sources.versioned import VersionedTable, packed, partitions_of
@@ -31,14 +32,22 @@ def merge_archive(records: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -
     the table lacks are added. The returned ``action`` is ``kept``, ``updated`` or ``inserted``.
     Only the archive's dates are rewritten, readers switch over in one step, and an archive that
     changes nothing publishes nothing.
+
+    Whether a measurement from before the table's retention horizon is already in its summary cannot
+    be told. It is stored in `set_aside_table` instead, and returned with the action ``set_aside``.
     """
     table = VersionedTable.open(records.sparkSession, path)
     readings = valid_readings(records, rules)
+    horizon = F.timestamp_seconds(F.lit(table.notes.get(HORIZON)).cast("double"))
+    expired = (F.col("event_time") < horizon).eqNullSafe(True)
     # Only the part of the archive that falls on stored dates has to meet the table.
     overlaps = utc_date("event_time").isin([F.lit(day).cast("date") for day in table.folders])
-    overlap = store(one_per_measurement(readings.where(overlaps)).select("*", event_date()))
+    known = store(one_per_measurement(readings.where(overlaps | expired)).select("*", event_date()))
+    overlap, too_old = known.where(~expired), known.where(expired)
+    if HORIZON in table.notes and not too_old.isEmpty():
+        _set_aside(table, too_old)
     merged = merge_readings(table.read(partitions_of(overlap, "event_date")), overlap)
-    added = _as_inserted(one_per_measurement(readings.where(~overlaps)))
+    added = _as_new(one_per_measurement(readings.where(~overlaps & ~expired)), "inserted")
     dated = merged.union(added).select("*", event_date())
     draft = table.draft(packed(dated, "event_date"), "event_date")
     dates = {day for day, _ in draft.folders.items() - table.folders.items()}
@@ -48,7 +57,14 @@ def merge_archive(records: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -
     if not rewritten.where(F.col("action") != "kept").isEmpty():
         draft.publish()
     untouched = table.read(table.folders.keys() - dates).withColumn("action", F.lit("kept"))
-    return rewritten.unionByName(untouched).select(*BRONZE.names, "action")
+    stored = rewritten.unionByName(untouched).select(*BRONZE.names, "action")
+    return stored.union(_as_new(too_old, "set_aside"))
+
+
+def set_aside_table(table: VersionedTable) -> VersionedTable:
+    """Each measurement that an archive has brought after its time had expired from ``table``."""
+    schema = schema_of(READING, event_date=DateType())
+    return VersionedTable.open(table.spark, f"{table.path}/set_aside", schema)
 
 
 def one_per_measurement(readings: DataFrame) -> DataFrame:
@@ -72,8 +88,15 @@ def merge_readings(stored: DataFrame, source: DataFrame) -> DataFrame:
         }
     )
     missing = source.join(stored.select(*_MEASUREMENT).distinct(), _MEASUREMENT, "left_anti")
-    return existing.select(*BRONZE.names, "action").union(_as_inserted(missing))
+    return existing.select(*BRONZE.names, "action").union(_as_new(missing, "inserted"))
+
+
+def _as_new(readings: DataFrame, action: str) -> DataFrame:
+    return with_ingest_time(readings).select(*BRONZE.names, F.lit(action).alias("action"))
 
 
-def _as_inserted(readings: DataFrame) -> DataFrame:
-    return with_ingest_time(readings).select(*BRONZE.names, F.lit("inserted").alias("action"))
+def _set_aside(table: VersionedTable, readings: DataFrame) -> None:
+    aside = set_aside_table(table)
+    earlier = aside.read(partitions_of(readings, "event_date"))
+    rows = one_per_measurement(readings.unionByName(earlier)).select("*", event_date())
+    aside.draft(packed(rows, "event_date"), "event_date").publish()

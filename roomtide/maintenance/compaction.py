@@ -5,11 +5,11 @@ table is the one that archives are merged into and that retention trims.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import event_date
@@ -61,8 +61,38 @@ def compact(
     pending = rows.where(is_fresh)
     if table.folders:
         pending = pending.unionByName(table.read(partitions_of(pending, "event_date")))
-    expected = _census(pending)
-    rows_per_file = target_file_bytes * total / Location(spark, source.path).size()
+    row_bytes = Location(spark, source.path).size() / total
+    draft = _draft_compacted(table, pending, row_bytes, target_file_bytes)
+    return draft.publish(source_rows=total, source_until_us=newest_us)
+
+
+def compact_in_place(
+    spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES
+) -> VersionedTable:
+    """Rewrite those dates of a dated table that lie in more files than their size calls for."""
+    table, sizes = VersionedTable.open(spark, path), {}
+    for date in table.folders:
+        folder = Location(spark, table.folder_of(date))
+        if folder.file_count() > math.ceil((size := folder.size()) / target_file_bytes):
+            sizes[date] = size
+    if not sizes:
+        return table
+    scattered = table.read(sizes)
+    row_bytes = sum(sizes.values()) / scattered.count()
+    return _draft_compacted(table, scattered, row_bytes, target_file_bytes).publish()
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate of the rows' content that does not depend on their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+
+def _draft_compacted(
+    table: VersionedTable, pending: DataFrame, row_bytes: float, target_file_bytes: int
+) -> VersionedTable:
+    """A checked draft of ``table`` in which ``pending`` takes the place of its dates."""
+    spark, expected = table.spark, _census(pending)
+    rows_per_file = target_file_bytes / row_bytes
     files = {date: math.ceil(size / rows_per_file) for date, (size, _) in expected.items()}
     draft = table.draft(_deal_into_files(pending, files), "event_date")
 
@@ -76,14 +106,13 @@ def compact(
         draft = draft.draft(_deal_into_files(draft.read(overcut), overcut), "event_date")
 
     if _census(draft.read(expected)) != expected:
-        raise CompactionError(f"the files written below {path} do not match their source")
-    return draft.publish(source_rows=total, source_until_us=newest_us)
+        raise CompactionError(f"the files written below {table.path} do not match their source")
+    return draft
 
 
 def _census(rows: DataFrame) -> dict[str, tuple]:
-    """Per date, the number of rows and a checksum that does not depend on their order."""
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
-    per_date = rows.groupBy("event_date").agg(F.count("*"), checksum)
+    """Per date, the number of rows and their checksum."""
+    per_date = rows.groupBy("event_date").agg(F.count("*"), checksum(rows.columns))
     named = per_date.withColumn("event_date", F.col("event_date").cast("string"))
     return {date: (size, digest) for date, size, digest in named.collect()}
 

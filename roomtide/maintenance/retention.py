@@ -11,6 +11,9 @@ from roomtide.operators.validation import is_finite
 from roomtide.schemas import SERIES
 from roomtide.sources.versioned import VersionedTable, packed, partitions_of, upsert
 
+# The note that says, in seconds since 1970, up to when a table's readings have been summarised.
+HORIZON = "expired_before_s"
+
 
 def summarise_hours(dated: DataFrame) -> DataFrame:
     """Per series, unit and hour: how many readings there were, and figures on the finite ones."""
@@ -22,6 +25,11 @@ def summarise_hours(dated: DataFrame) -> DataFrame:
     )
 
 
+def open_summary(table: VersionedTable, path: str) -> VersionedTable:
+    """The hourly summary of a dated table, which is empty until something has expired."""
+    return VersionedTable.open(table.spark, path, summarise_hours(table.read([])).schema)
+
+
 def expire_readings(
     spark: SparkSession, table_path: str, summary_path: str, before: datetime
 ) -> VersionedTable:
@@ -30,9 +38,11 @@ def expire_readings(
     Both tables are written before either is published, and the trimmed table's new version
     records the summary that goes with it. If the job stops between the two steps, the next run
     publishes that summary first, so each reading is counted exactly once. Returns the summary.
+
+    The table also notes its `HORIZON`, so that no later merge brings expired readings back.
     """
     table = VersionedTable.open(spark, table_path)
-    summary = VersionedTable.open(spark, summary_path, summarise_hours(table.read([])).schema)
+    summary = open_summary(table, summary_path)
     promised = table.notes.get("summary")
     if promised and table.notes["summary_path"] != summary_path:
         raise ValueError(f"{table_path} is summarised in {table.notes['summary_path']}")
@@ -42,7 +52,10 @@ def expire_readings(
     expired = F.col("event_time") < F.lit(before)
     candidates = table.read().where(F.col("event_date") <= utc_date(F.lit(before)))
     dates = partitions_of(candidates.where(expired), "event_date")
+    horizon = {HORIZON: max(before.timestamp(), table.notes.get(HORIZON, float("-inf")))}
     if not dates:
+        if horizon[HORIZON] != table.notes.get(HORIZON):
+            table.publish(**horizon)
         return summary
 
     rows = table.read(dates)
@@ -51,5 +64,5 @@ def expire_readings(
     combine += combine_descriptions("finite_readings")
     grown = upsert(summary, summarise_hours(rows.where(expired)), keys, combine, "event_date")
     trimmed = table.draft(packed(rows.where(~expired), "event_date"), "event_date", replacing=dates)
-    trimmed.publish(summary=grown.describe(), summary_path=summary_path)
+    trimmed.publish(summary=grown.describe(), summary_path=summary_path, **horizon)
     return grown.publish()

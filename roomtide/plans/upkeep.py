@@ -1,12 +1,16 @@
 """Upkeep of Bronze and Silver. The plans work on copies; the data folder is only read."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtide.maintenance.backfill import merge_archive
 from roomtide.maintenance.compaction import copy_by_date
 from roomtide.maintenance.consolidation import add_payload_fields, drop_resent, unify_layers
+from roomtide.maintenance.erasure import erase
+from roomtide.maintenance.nightly import account_for_readings, run_night
 from roomtide.maintenance.retention import expire_readings
 from roomtide.plans.inputs import (
     ARCHIVE_SQL,
@@ -18,11 +22,13 @@ from roomtide.plans.inputs import (
     json_object_sql,
     stored_layers,
 )
-from roomtide.schemas import POSITION
+from roomtide.schemas import POSITION, SILVER
 from roomtide.sources.catalog import load
 from roomtide.sources.scratch import scratch_folder, store
+from roomtide.sources.storage import Location
 
 RETAIN_FROM = datetime(2025, 3, 12, tzinfo=timezone.utc)
+NIGHTLY_CUT_OFFS = tuple(datetime(2025, 3, day, tzinfo=timezone.utc) for day in (8, 9))
 
 
 def dedupe_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,3 +116,61 @@ SELECT device_id, type, unit, date_trunc('hour', event_time) AS hour_start, coun
        max(finite) AS max_value
 FROM (SELECT *, CASE WHEN isfinite(value) THEN value END AS finite FROM bronze)
 WHERE event_time < TIMESTAMP '2025-03-12' GROUP BY ALL"""
+
+
+def bronze_nightly_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut_offs: Sequence[datetime] = NIGHTLY_CUT_OFFS,
+) -> DataFrame:
+    """Merge, expire and compact a copy of Bronze once per cut-off, and account for every reading."""
+    root = output or scratch_folder(spark)
+    bronze = copy_by_date(load(spark, data_dir, "bronze_stored"), f"{root}/bronze")
+    for before in cut_offs:
+        run_night(load(spark, data_dir, "sensor_readings"), bronze.path, f"{root}/hourly", before)
+    return account_for_readings(spark, bronze.path, f"{root}/hourly")
+
+
+BRONZE_NIGHTLY_UPKEEP_SQL = f"""
+WITH {ARCHIVE_SQL}, {LAYERS_SQL},
+source AS (
+    SELECT device_id, type, event_time, max(value) AS value FROM records WHERE {VALID_SQL}
+    GROUP BY ALL),
+placed AS (
+    SELECT device_id, type, event_time, coalesce(s.value, b.value) AS value,
+           if(event_time < TIMESTAMP '2025-03-09', 'summary', 'table') AS place
+    FROM bronze b FULL JOIN source s USING (device_id, type, event_time)
+    UNION ALL
+    SELECT device_id, type, event_time, NULL, 'aside' FROM source
+    WHERE event_time < TIMESTAMP '2025-03-08')
+SELECT device_id, type, event_time::DATE AS event_date, count(*) FILTER (place = 'table') AS retained,
+       count(*) FILTER (place = 'summary') AS summarised,
+       count(*) FILTER (place = 'aside') AS set_aside,
+       avg(value) FILTER (isfinite(value)) AS mean_value
+FROM placed GROUP BY ALL"""
+
+
+def erase_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the retired devices from scratch copies of Bronze and Silver, old files included."""
+    own_folder = scratch_folder(spark)
+    layers = zip(("bronze", "silver"), stored_layers(spark, data_dir), strict=True)
+    paths = {name: copy_by_date(rows, f"{own_folder}/{name}").path for name, rows in layers}
+    retired = load(spark, data_dir, "device_registry").where(F.col("retired_at").isNotNull())
+    remaining = []
+    for name, erasure in zip(paths, erase(retired, list(paths.values())), strict=True):
+        # These folders were written by this very call, in a scratch folder that it made.
+        for folder in erasure.stale_folders:
+            Location(spark, folder).remove()
+        remaining.append(erasure.table.read().withColumn("source", F.lit(name)))
+    bronze, silver = remaining
+    return bronze.unionByName(silver, allowMissingColumns=True).select("source", *SILVER.names)
+
+
+ERASE_DEVICES_SQL = f"""
+WITH {LAYERS_SQL},
+retired AS (SELECT device_id FROM device_registry WHERE retired_at IS NOT NULL)
+SELECT 'bronze' AS source, * FROM bronze ANTI JOIN retired USING (device_id)
+UNION ALL BY NAME
+SELECT 'silver' AS source, * FROM silver ANTI JOIN retired USING (device_id)
+WHERE NOT EXISTS (FROM retired WHERE retired.device_id = kafka_key)"""

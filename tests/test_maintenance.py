@@ -1,22 +1,26 @@
 """Versioned tables, and the jobs that rewrite them, including stops at the worst moment."""
 
+import itertools
 import math
 import random
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roomtide.maintenance import compaction
-from roomtide.maintenance.backfill import merge_archive
-from roomtide.maintenance.compaction import CompactionError, compact, copy_by_date
+from roomtide.maintenance.backfill import merge_archive, set_aside_table
+from roomtide.maintenance.compaction import CompactionError, compact, compact_in_place, copy_by_date
+from roomtide.maintenance.erasure import erase
+from roomtide.maintenance.nightly import account_for_readings, run_night
 from roomtide.maintenance.retention import expire_readings
-from roomtide.schemas import BRONZE, WIRE
+from roomtide.schemas import BRONZE, SILVER, WIRE
 from roomtide.sources.scratch import scratch_folder, store
 from roomtide.sources.tables import bronze_table, read_table
 from roomtide.sources.versioned import VersionedTable
-from tests.support import add_file, assert_same_rows, at, frame, reading, rows_of, wire
+from tests.support import add_file, assert_same_rows, at, frame, reading, rows_of, setting, wire
 
 
 def stored(time, value, ingested=at(days=20), **fields):
@@ -29,12 +33,12 @@ def files_per_date(table):
 
 
 @contextmanager
-def stopping_before_publishing(path):
+def stopping_before_publishing(path, spared=0):
     """Expect the block to die at the moment it tries to publish the table at ``path``."""
-    publish = VersionedTable.publish
+    publish, attempts = VersionedTable.publish, itertools.count()
 
     def dying(table, **notes):
-        if table.path == path:
+        if table.path == path and next(attempts) >= spared:
             raise InterruptedError
         return publish(table, **notes)
 
@@ -180,3 +184,60 @@ def test_retention_counts_each_reading_once_wherever_it_is_stopped(spark, tmp_pa
         figures = "readings", "finite_readings", "min_value", "mean_value", "max_value"
         assert rows_of(summary, *figures) == [(4, 3, 1.0, 4.0, 8.0)]
         assert rows_of(read_table(spark, dated), "value") == [(5.0,)]
+
+
+def test_an_archive_that_comes_again_after_expiry_is_set_aside(spark, tmp_path, dated):
+    archive = frame(spark, (wire(at(hours=3 * n)) for n in range(10)), WIRE)
+    table = copy_by_date(frame(spark, [], BRONZE), dated)
+    for actions in ({"inserted": 10}, {"kept": 2, "set_aside": 8}, {"kept": 2, "set_aside": 8}):
+        assert dict(rows_of(merge_archive(archive, dated).groupBy("action").count())) == actions
+        summary = expire_readings(spark, dated, str(tmp_path / "hourly"), at(days=1))
+        assert rows_of(summary.read(), "readings") == [(1,)] * 8
+    assert rows_of(set_aside_table(table).read(), "event_time") == [
+        (at(hours=3 * n),) for n in range(8)
+    ]
+
+
+@pytest.mark.parametrize(("stop_at", "spared"), [("dated", 1), ("dated", 2), ("hourly", 0)])
+def test_a_night_that_is_run_again_ends_as_if_it_had_not_stopped(spark, tmp_path, stop_at, spared):
+    paths = str(tmp_path / "dated"), str(tmp_path / "hourly")
+    copy_by_date(frame(spark, [stored(at(), 1), stored(at(), 1)], BRONZE), paths[0])
+    archive = frame(spark, (wire(at(hours=h), value=4.0 + h) for h in (0, 6, 30)), WIRE)
+    with stopping_before_publishing(str(tmp_path / stop_at), spared):
+        run_night(archive, *paths, at(days=1))
+    run_night(archive, *paths, at(days=1))
+    account = account_for_readings(spark, *paths).drop("device_id", "type", "event_date")
+    assert rows_of(account) == [(0, 3, 0, 6.0), (1, 0, 0, 34.0)]
+
+
+def test_compacting_in_place_rewrites_only_scattered_dates(spark, dated):
+    rows = [stored(at(), n) for n in range(20)] + [stored(at(days=1), 1)]
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        scattered = copy_by_date(frame(spark, rows, BRONZE).repartition(4, "value"), dated)
+    compacted = compact_in_place(spark, dated)
+    assert files_per_date(scattered)["2025-03-03"] > 1 == files_per_date(compacted)["2025-03-03"]
+    assert compacted.folders["2025-03-04"] == scattered.folders["2025-03-04"]
+    assert rows_of(compacted.read()) == rows_of(scattered.read())
+    assert compact_in_place(spark, dated).number == compacted.number
+
+
+def test_erasure_survives_a_stop_and_names_every_folder_with_an_erased_row(spark, tmp_path):
+    names = ["gone", "Gone", "gone ", "other"]
+    rows = [stored(at(days=n), n, device_id=name) for n, name in enumerate(names)] * 2
+    keyed = [row | {"kafka_key": key} for row, key in zip(rows, ["x", None, "", "gone"] * 2)]
+    paths = [str(tmp_path / "bronze"), str(tmp_path / "silver")]
+    copy_by_date(frame(spark, rows, BRONZE), paths[0])
+    copy_by_date(frame(spark, [*keyed, stored(at(), 9)], SILVER), paths[1])
+    devices = frame(spark, [{"device_id": name} for name in ("gone", "gone", None)])
+    assert [erasure[1:] for erasure in erase(devices.limit(0), paths)] == [(0, [])] * 2
+
+    with stopping_before_publishing(paths[1]):
+        erase(devices, paths)
+    assert [read_table(spark, path).count() for path in paths] == [6, 9]
+    for _ in range(2):
+        erasures = erase(devices, paths)
+        assert [read_table(spark, path).count() for path in paths] == [6, 5]
+        assert [VersionedTable.open(spark, path).notes["erased_rows"] for path in paths] == [2, 4]
+    stale = {Path(folder) for erasure in erasures for folder in erasure.stale_folders}
+    others = (file for file in tmp_path.rglob("*.parquet") if file.parent not in stale)
+    assert not any("gone" in row.values() for file in others for row in pq.read_table(file).to_pylist())
