@@ -11,20 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.functions.rules import DEFAULT_RANGES, Rules
 from roomtide.maintenance.backfill import backfill_bronze, merge_archive
 from roomtide.maintenance.compaction import TARGET_FILE_BYTES, compact
+from roomtide.maintenance.erasure import erase
+from roomtide.maintenance.nightly import run_night
 from roomtide.maintenance.retention import expire_readings
 from roomtide.operators.reads import latest_stored, preview
+from roomtide.operators.validation import finite_readings
 from roomtide.plans.index import all_plans
+from roomtide.schemas import SAMPLE
 from roomtide.session import build_session
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP, UNTIL_STOPPED, every
 from roomtide.sources.connectors import DELTA_SETTINGS
 from roomtide.sources.landing import read_landed
-from roomtide.sources.tables import bronze_table, read_table
+from roomtide.sources.tables import AppendTable, bronze_table, read_table
 from roomtide.sources.topics import SENSOR_TOPIC, FolderTopic, KafkaTopic, Topic
 from roomtide.sources.versioned import VersionedTable
 from roomtide.streaming import alarms, dedupe, enrich, ingest, merges, sessions, windows
+from roomtide.streaming.anomalies import learn_profiles, start_anomaly_scores
 from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness
+from roomtide.streaming.gold import start_all_layers
 from roomtide.streaming.monitor import watch
-from roomtide.streaming.publish import publish_samples
+from roomtide.streaming.publish import publish_samples, start_migration, start_publishing
+
+log = logging.getLogger(__name__)
 
 LIVE_JOBS = {
     "dedupe": dedupe.start_dedupe,
@@ -56,6 +64,12 @@ def messages_to_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     watch(start(spark, _subscription(args), args.table, args.checkpoint, **_ingest_settings(args)))
 
 
+def all_layers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream files into Bronze, a topic into Silver, and both into an hourly Gold table."""
+    inputs, outputs = (args.folder, _subscription(args)), (args.table, args.checkpoint)
+    watch(*start_all_layers(spark, *inputs, *outputs, trigger=args.trigger, rules=_rules(args)))
+
+
 def readmit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check quarantined messages again under wider rules, and store those that pass."""
     quarantine = ingest.ScreenedTables.at(args.screened, args.format).quarantine
@@ -65,17 +79,29 @@ def readmit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table up to date from a topic."""
-    settings = {"trigger": args.trigger, "lateness": Lateness(args.tolerance, args.disorder)}
+    lateness = Lateness(args.tolerance)
+    settings = {"trigger": args.trigger, "lateness": lateness, "rules": _rules(args)}
     watch(LIVE_JOBS[args.job](spark, _subscription(args), args.table, args.checkpoint, **settings))
 
 
 def enrich_readings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic into a table, adding what a Parquet registry says about each device."""
     sources = _subscription(args), spark.read.parquet(args.registry)
-    settings = {"trigger": args.trigger, "table_format": args.format}
+    settings = _ingest_settings(args)
     watch(enrich.start_enrichment(spark, *sources, args.table, args.checkpoint, **settings))
 
 
+def learn(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn every sensor's usual day from an archive of wire records, and store it."""
+    learn_profiles(finite_readings(_archive(spark, args), _rules(args)), args.table)
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream a topic into a table, scoring each reading against stored profiles."""
+    paths = args.profiles, args.table, args.checkpoint
+    watch(start_anomaly_scores(spark, _subscription(args), *paths, **_ingest_settings(args)))
+
+
 def summarise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a daily summary up to date as Bronze grows."""
     bronze, paths = bronze_table(args.bronze, args.format), (args.table, args.checkpoint)
@@ -83,8 +109,22 @@ def summarise(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish a Parquet table of samples to a topic."""
-    publish_samples(spark.read.parquet(args.samples), _topic(args))
+    """Publish a Parquet table of samples to a topic, once or as it grows."""
+    if args.follow:
+        samples = AppendTable(args.samples, SAMPLE).read_stream(spark)
+        watch(start_publishing(samples, _topic(args), args.follow, trigger=args.trigger))
+    else:
+        publish_samples(spark.read.parquet(args.samples), _topic(args))
+
+
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a topic from its beginning to another, keyed by the device in each payload."""
+    source = _topic(args, start="earliest")
+    if args.to_kafka:
+        destination = KafkaTopic(args.to_kafka, args.new_topic, options=dict(args.option))
+    else:
+        destination = FolderTopic(args.to_log, args.new_topic, partitions=args.partitions)
+    watch(start_migration(spark, source, destination, args.checkpoint, trigger=args.trigger))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,6 +147,20 @@ def expire(spark: SparkSession, args: argparse.Namespace) -> None:
     expire_readings(spark, args.table, args.summary, args.before)
 
 
+def nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge an archive into a dated table, expire its old readings, and compact the rest."""
+    archive, rules = _archive(spark, args), _rules(args)
+    run_night(archive, args.table, args.summary, args.before, rules, args.file_bytes)
+
+
+def erase_devices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a Parquet list of devices out of dated tables, and print the folders left to remove."""
+    for erasure in erase(spark.read.parquet(args.devices), args.tables):
+        log.info("%d rows have been erased from %s", erasure.erased_rows, erasure.table.path)
+        for folder in erasure.stale_folders:
+            print(folder)
+
+
 def list_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders of a dated or live table that are safe to remove. Nothing is deleted."""
     for folder in VersionedTable.open(spark, args.table).obsolete_folders(args.keep):
@@ -210,13 +264,15 @@ def _add_consumer(parser: argparse.ArgumentParser) -> None:
 def _add_lateness(parser: argparse.ArgumentParser) -> None:
     about = "seconds that a reading's time may differ from its message's"
     parser.add_argument("--tolerance", type=int, default=DEFAULT_LATENESS.tolerance_s, help=about)
-    about = "seconds that one partition may fall behind the others"
-    parser.add_argument("--disorder", type=int, default=DEFAULT_LATENESS.disorder_s, help=about)
 
 
 def _add_stream(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table")
     parser.add_argument("checkpoint")
+    _add_pace(parser)
+
+
+def _add_pace(parser: argparse.ArgumentParser) -> None:
     pace = parser.add_mutually_exclusive_group()
     once = {"action": "store_const", "const": UNTIL_CAUGHT_UP}
     pace.add_argument("--once", dest="trigger", help="stop when caught up", **once)
@@ -224,6 +280,15 @@ def _add_stream(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(trigger=UNTIL_STOPPED)
 
 
+def _add_expiry(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("summary")
+    parser.add_argument("before", type=_utc_time, help="an ISO date or time, UTC unless it says")
+
+
+def _add_file_size(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size")
+
+
 def _add_rows(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
@@ -252,24 +317,35 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("messages-to-silver", messages_to_silver, _add_consumer, *ingestion)
     sub.add_argument("--quarantine", action="store_true", help="also keep rejected messages")
 
+    command("all-layers", all_layers, "folder", _add_consumer, _add_stream, _add_rules)
     command("readmit", readmit, "screened", *ingestion)
 
-    sub = command("follow", follow, _add_consumer, _add_lateness)
+    sub = command("follow", follow, _add_consumer, _add_lateness, _add_rules)
     sub.add_argument("job", choices=LIVE_JOBS)
     _add_stream(sub)
 
-    command("enrich", enrich_readings, "registry", _add_consumer, _add_stream, _add_format)
+    command("enrich", enrich_readings, "registry", _add_consumer, *ingestion)
+    command("learn-profiles", learn, _add_archive, _add_rules)
+    command("score", score, "profiles", _add_consumer, *ingestion)
     command("summarise", summarise, "bronze", _add_stream, _add_format)
-    command("publish", publish, "samples", _add_topic)
-    command("backfill", backfill, _add_archive, _add_format, _add_rules)
 
-    sub = command("compact", compact_table, "bronze", "table", _add_format)
-    sub.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target file size")
+    sub = command("publish", publish, "samples", _add_topic, _add_pace)
+    sub.add_argument("--follow", metavar="CHECKPOINT", help="keep publishing new files until stopped")
+
+    sub = command("migrate", migrate, "new_topic", "checkpoint", _add_topic, _add_pace)
+    where = sub.add_mutually_exclusive_group(required=True)
+    where.add_argument("--to-kafka", metavar="SERVERS", help="the broker that has the new topic")
+    where.add_argument("--to-log", metavar="PATH", help="a Parquet log for the new topic")
+    sub.add_argument("--partitions", type=int, default=12, help="of a new topic in a log")
 
+    command("backfill", backfill, _add_archive, _add_format, _add_rules)
+    command("compact", compact_table, "bronze", "table", _add_format, _add_file_size)
     command("merge", merge, _add_archive, _add_rules)
+    command("expire", expire, "table", _add_expiry)
+    command("nightly", nightly, _add_archive, _add_expiry, _add_rules, _add_file_size)
 
-    sub = command("expire", expire, "table", "summary")
-    sub.add_argument("before", type=_utc_time, help="an ISO date or time, UTC unless it says")
+    sub = command("erase", erase_devices, "devices")
+    sub.add_argument("tables", nargs="+")
 
     sub = command("list-obsolete", list_obsolete, "table")
     sub.add_argument("--keep", type=int, default=100, help="how many versions stay readable")

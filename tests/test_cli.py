@@ -1,15 +1,18 @@
 """The command line, from publishing to retention."""
 
 import json
+import signal
+import threading
+import time
 
 import pytest
 
 from roomtide.cli import build_parser, main
 from roomtide.plans.index import all_plans
-from roomtide.schemas import REGISTRY, SAMPLE
+from roomtide.schemas import ENVELOPE, REGISTRY, SAMPLE
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP, UNTIL_STOPPED, every
 from roomtide.sources.tables import read_table
-from tests.support import add_file, at, rows_of, wire
+from tests.support import add_file, at, message, rows_of, wire
 
 
 @pytest.fixture
@@ -72,6 +75,50 @@ def test_the_file_route(spark, run, tmp_path):
     assert "event_date=2025-03-03" in run("list-obsolete @dated --keep 1")
 
 
+def test_publishing_follows_its_source_until_it_is_interrupted(spark, run, tmp_path):
+    def deliver_and_interrupt():
+        try:
+            for number in range(2):
+                add_file(tmp_path / "samples", [{"device_no": 7, "value": number}], SAMPLE)
+                deadline = time.monotonic() + 60
+                while not (tmp_path / "progress" / "commits" / str(number)).exists():
+                    assert time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            signal.raise_signal(signal.SIGINT)
+
+    (tmp_path / "samples").mkdir()
+    threading.Thread(target=deliver_and_interrupt).start()
+    run("publish @samples --log @log --follow @progress")
+    assert not spark.streams.active
+    add_file(tmp_path / "samples", [{"device_no": 7, "value": 2}], SAMPLE)
+    run("publish @samples --log @log --follow @progress --once")
+    run("migrate wider @moved --log @log --to-log @new --once")
+    for log in ("log", "new"):
+        assert rows_of(read_table(spark, str(tmp_path / log)), "offset") == [(0,), (1,), (2,)]
+
+
+def test_all_layers_and_their_upkeep(spark, run, tmp_path):
+    records = [wire(at(minutes=minute)) for minute in range(10)] + [wire(at(days=1))]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.json").write_text("\n".join(map(json.dumps, records)))
+    add_file(tmp_path / "log", [message(0, records[0]), message(1, wire(value=30.0))], ENVELOPE)
+    topic = "--log @log --start earliest --once"
+
+    run(f"all-layers @landing @lake @progress {topic}")
+    assert rows_of(read_table(spark, str(tmp_path / "lake" / "gold")), "readings") == [(1,), (11,)]
+    run("learn-profiles @landing @profiles --json")
+    run(f"score @profiles @scored @scored-progress {topic}")
+    assert rows_of(read_table(spark, str(tmp_path / "scored")), "unusual") == [(False,), (True,)]
+
+    run("compact @lake/bronze @dated")
+    run("nightly @landing @dated @hourly 2025-03-04 --json")
+    assert rows_of(read_table(spark, str(tmp_path / "hourly")), "readings") == [(10,)]
+    add_file(tmp_path / "devices", [{"device_id": "sensor-001"}], REGISTRY)
+    assert "event_date=2025-03-04" in run("erase @devices @dated")
+    assert read_table(spark, str(tmp_path / "dated")).isEmpty()
+
+
 def test_a_plan_can_be_printed_or_saved(spark, run, data_dir, tmp_path):
     assert "raw_json" in run(f"run silver_latest_ingested {data_dir}")
     run(f"run bronze_latest_ingested {data_dir} --save @latest")
