@@ -46,7 +46,7 @@ def compare_with_registry(readings: DataFrame, registry: DataFrame) -> DataFrame
 def daily_completeness(
     readings: DataFrame, registry: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
-    """For every day of a device's service from ``start`` to ``end``, the share of reports that came.
+    """Per day of a device's service from ``start`` to ``end``, the share of reports that came.
 
     The day's time in service is cut into slots of the device's registered interval, and a slot
     counts as received if it holds any reading, so a burst cannot make up for a silence. A day
@@ -62,7 +62,8 @@ def daily_completeness(
     due = (
         service.where(since < until)
         .withColumn("day", F.explode(F.sequence(F.floor(since / DAY), F.floor((until - 1) / DAY))))
-        .withColumns({"since": F.greatest(since, day * DAY), "until": F.least(until, (day + 1) * DAY)})
+        .withColumn("since", F.greatest(since, day * DAY))
+        .withColumn("until", F.least(until, (day + 1) * DAY))
     )
     times = period_no("event_time", DAY).alias("day"), F.unix_seconds("event_time").alias("second")
     second = F.col("second")

@@ -330,7 +330,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("summarise", summarise, "bronze", _add_stream, _add_format)
 
     sub = command("publish", publish, "samples", _add_topic, _add_pace)
-    sub.add_argument("--follow", metavar="CHECKPOINT", help="keep publishing new files until stopped")
+    sub.add_argument("--follow", metavar="CHECKPOINT", help="publish new files until stopped")
 
     sub = command("migrate", migrate, "new_topic", "checkpoint", _add_topic, _add_pace)
     where = sub.add_mutually_exclusive_group(required=True)

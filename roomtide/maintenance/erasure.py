@@ -34,13 +34,14 @@ def erase(devices: DataFrame, table_paths: Sequence[str]) -> list[Erasure]:
     after, and another run finishes the work. No other job may write to the tables meanwhile.
     """
     listed = store(devices.select("device_id").distinct())
-    return [_erase_from(VersionedTable.open(devices.sparkSession, at), listed) for at in table_paths]
+    tables = (VersionedTable.open(devices.sparkSession, path) for path in table_paths)
+    return [_erase_from(table, listed) for table in tables]
 
 
 def _erase_from(table: VersionedTable, listed: DataFrame) -> Erasure:
     def marked(rows: DataFrame) -> DataFrame:
         erased = F.lit(False)
-        for name in filter(table.schema.names.__contains__, _NAMING):
+        for name in (name for name in _NAMING if name in table.schema.names):
             rows = rows.join(listed.toDF(f"_{name}"), F.col(name) == F.col(f"_{name}"), "left")
             erased |= F.col(f"_{name}").isNotNull()
         return rows.select(*table.schema.names, erased.alias("erased"))

@@ -50,7 +50,8 @@ def account_for_readings(spark: SparkSession, table_path: str, summary_path: str
         is_finite().cast("long").alias("finite_readings"),
         F.when(is_finite(), F.col("value")).alias("mean_value"),
     )
-    summarised = open_summary(table, summary_path).read().withColumnRenamed("readings", "summarised")
+    summary = open_summary(table, summary_path)
+    summarised = summary.read().withColumnRenamed("readings", "summarised")
     aside = set_aside_table(table).read().withColumn("set_aside", F.lit(1))
     counts = ("retained", "summarised", "set_aside")
     return (

@@ -69,7 +69,7 @@ def thermal_zones(
 
 
 def _pair_tiles(devices: DataFrame, medians: DataFrame, tile_size: int) -> DataFrame:
-    """Each ``block`` of a device's centred medians, once per pair of tiles ``a``, ``b`` it is in."""
+    """Each ``block`` of a device's centred medians, once for each of its pairs of tiles."""
     tiling = devices.groupBy("building").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiled = devices.join(store(tiling), "building")
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("device_id"), "tiles"))

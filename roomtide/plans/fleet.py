@@ -36,7 +36,7 @@ FROM readings r FULL JOIN device_registry d USING (device_id) GROUP BY device_id
 def reporting_completeness(
     spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = REPORTED_WEEK
 ) -> DataFrame:
-    """Per device and day in service, how many of the reports that the registry plans really came."""
+    """Per device and day in service, how many of its planned reports really came."""
     registry = load(spark, data_dir, "device_registry")
     return fleet.daily_completeness(archived_readings(spark, data_dir), registry, *period)
 

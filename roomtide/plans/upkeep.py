@@ -124,7 +124,7 @@ def bronze_nightly_upkeep(
     output: str | None = None,
     cut_offs: Sequence[datetime] = NIGHTLY_CUT_OFFS,
 ) -> DataFrame:
-    """Merge, expire and compact a copy of Bronze once per cut-off, and account for every reading."""
+    """Merge, expire and compact a copy of Bronze per cut-off, and account for every reading."""
     root = output or scratch_folder(spark)
     bronze = copy_by_date(load(spark, data_dir, "bronze_stored"), f"{root}/bronze")
     for before in cut_offs:
@@ -144,7 +144,8 @@ placed AS (
     UNION ALL
     SELECT device_id, type, event_time, NULL, 'aside' FROM source
     WHERE event_time < TIMESTAMP '2025-03-08')
-SELECT device_id, type, event_time::DATE AS event_date, count(*) FILTER (place = 'table') AS retained,
+SELECT device_id, type, event_time::DATE AS event_date,
+       count(*) FILTER (place = 'table') AS retained,
        count(*) FILTER (place = 'summary') AS summarised,
        count(*) FILTER (place = 'aside') AS set_aside,
        avg(value) FILTER (isfinite(value)) AS mean_value

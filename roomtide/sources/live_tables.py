@@ -1,9 +1,9 @@
 """Tables that a job keeps up to date at a cost that follows each batch, not the table.
 
-A batch appends its own reduced rows as a new piece, and readers combine the pieces. When a partition
-has `FAN_IN` pieces of one tier, they are combined into one piece of the next. So a row is written
-once more for every eightfold growth of its partition, and readers meet few pieces. The pieces are
-the folders of a `VersionedTable`, whose versions can thus change several live tables at once.
+A batch appends its own reduced rows as a new piece, and readers combine the pieces. When a
+partition has `FAN_IN` pieces of one tier, they are combined into one piece of the next. So a row is
+written once more for every eightfold growth of its partition, and readers meet few pieces. These
+are the folders of a `VersionedTable`, whose versions can thus change several live tables at once.
 """
 
 from collections import defaultdict

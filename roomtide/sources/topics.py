@@ -99,7 +99,8 @@ class KafkaTopic(Topic):
                 # A broker keeps the order only of what one sender sends.
                 messages = messages.repartition("key").sortWithinPartitions(*order)
             columns = [name for name in ("key", "value", "headers") if name in messages.columns]
-            messages.select(*columns).write.format("kafka").options(**self.producer_options()).save()
+            sink = messages.select(*columns).write.format("kafka")
+            sink.options(**self.producer_options()).save()
 
         return send
 
@@ -150,8 +151,8 @@ class FolderTopic(Topic):
         if self.fail_on_data_loss:
             error = F.format_string("offset %d of partition %d has expired", "offset", "partition")
             return unread.where(F.assert_true(~expired, error).isNull())
-        partitions = F.sort_array(F.collect_set(F.when(expired, F.col("partition"))))
-        report = F.count_if(expired).alias("messages"), partitions.cast("string").alias("partitions")
+        affected = F.sort_array(F.collect_set(F.when(expired, F.col("partition"))))
+        report = F.count_if(expired).alias("messages"), affected.cast("string").alias("partitions")
         return unread.observe(EXPIRED_UNREAD, *report).where(~expired)
 
     def producer(self, order: Sequence[str] = ()) -> Callable[[DataFrame], None]:
@@ -172,7 +173,7 @@ class FolderTopic(Topic):
                 "sent_no": F.monotonically_increasing_id(),
             }
             queued = store((messages.orderBy(*order) if order else messages).withColumns(place))
-            numbered = rows_before(queued, ["partition"], ["sent_no"], F.col("sender"), name="ahead")
+            numbered = rows_before(queued, ["partition"], ["sent_no"], F.col("sender"), "ahead")
             envelope = {
                 "topic": F.lit(self.name),
                 "offset": F.coalesce(_for_partition(ends), F.lit(0)) + F.col("ahead"),

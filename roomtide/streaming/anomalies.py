@@ -30,9 +30,9 @@ _LEAST_SPREAD = 0.01
 
 
 def learn_profiles(readings: DataFrame, path: str, min_values: int = 10) -> DataFrame:
-    """Store at ``path``, per series and ``hour`` of the day, the median as ``expected`` and ``mad``.
+    """Store at ``path`` a profile per series and ``hour`` of the day with ``min_values`` or more.
 
-    That is the median distance from it. Hours with fewer than ``min_values`` get no profile.
+    It has their median as ``expected``, and their median distance from that as ``mad``.
     """
     values = readings.select(*SERIES, hour_of_day("event_time").alias("hour"), "value")
     medians = exact_medians(values, _PROFILE).where(F.col("readings") >= min_values)
@@ -69,7 +69,7 @@ def start_anomaly_scores(
     table_format: str = "parquet",
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Append every reading of ``topic`` once, scored by the profiles that `learn_profiles` stored."""
+    """Append every reading of ``topic`` once, scored by the profiles of `learn_profiles`."""
     readings = live_readings(spark, topic, checkpoint, rules)
     scored = score_readings(readings, spark.read.parquet(profiles_path))
     return AppendTable(path, SCORED, table_format).append_stream(scored, checkpoint, trigger)

@@ -15,7 +15,7 @@ from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
 from roomtide.sources.live_tables import LiveTable, by_period
 from roomtide.sources.scratch import cached
 from roomtide.sources.topics import Topic
-from roomtide.sources.versioned import VersionedTable
+from roomtide.sources.versioned import VersionedTable, partitions_of
 from roomtide.streaming.feeds import DEFAULT_LATENESS, Lateness, live_readings
 from roomtide.streaming.updates import start_live_tables
 
@@ -48,8 +48,8 @@ def start_dedupe(
 
 def stored_near(version: VersionedTable, readings: DataFrame) -> DataFrame:
     """The rows of `UNIQUE` in the blocks of whole hours that ``readings`` fall in."""
-    blocks = readings.select(period_no("event_time", _BLOCK_S)).distinct().collect()
-    return UNIQUE.pieces(version, {block for (block,) in blocks}.__contains__)
+    blocks = partitions_of(readings.withColumn("block", period_no("event_time", _BLOCK_S)), "block")
+    return UNIQUE.pieces(version, lambda block: str(block) in blocks)
 
 
 def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

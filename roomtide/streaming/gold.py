@@ -1,5 +1,6 @@
-"""The Gold layer: hourly figures that count a reading once, however often and whichever way it came."""
+"""The Gold layer: hourly figures that count a reading once, however often it came."""
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,18 +91,20 @@ def start_all_layers(
 
 
 def _count_in(version: VersionedTable, batch: DataFrame) -> VersionedTable:
-    copies = (F.count_if(F.col("source") == name).alias(f"{name}_rows") for name in ("bronze", "silver"))
+    by_file = F.col("source") == "bronze"
+    copies = F.count_if(by_file).alias("bronze_rows"), F.count_if(~by_file).alias("silver_rows")
     distinct = batch.groupBy(*READING.names).agg(*copies).select("*", event_hour())
     with cached(distinct):
         stored = stored_near(version, distinct).select("*", event_hour())
         with cached(not_among(distinct, stored, READING.names)) as new:
             present = [*_HOUR_KEYS, "device_id"]
             newcomers = not_among(new.select(*present).distinct(), stored, present)
-            additions = (
-                distinct.select(*_HOUR_KEYS, "bronze_rows", "silver_rows")
-                .unionByName(new.select(*_HOUR_KEYS, "value").withColumns(figures_of_one()), True)
-                .unionByName(newcomers.withColumn("devices", F.lit(1)), True)
-                .fillna(0, _COUNTS)
+            parts = (
+                distinct.select(*_HOUR_KEYS, "bronze_rows", "silver_rows"),
+                new.select(*_HOUR_KEYS, "value").withColumns(figures_of_one()),
+                newcomers.withColumn("devices", F.lit(1)),
             )
+            stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+            additions = reduce(stack, parts).fillna(0, _COUNTS)
             version = GOLD.add(version, GOLD.combined(additions))
             return UNIQUE.add(version, new.select(*READING.names))

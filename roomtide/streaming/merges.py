@@ -33,7 +33,8 @@ CURRENT_STATE = LiveTable(
 
 MATCHES = LiveTable(
     "matches",
-    "device_id string, type string, event_time timestamp, file_time timestamp, topic_time timestamp",
+    "device_id string, type string, event_time timestamp,"
+    " file_time timestamp, topic_time timestamp",
     by_period("event_time", DAY),
     by_keys([*SERIES, "event_time"], file_time="min(file_time)", topic_time="min(topic_time)"),
     "SELECT *, CASE WHEN topic_time IS NULL THEN 'file' WHEN file_time IS NULL THEN 'topic'"

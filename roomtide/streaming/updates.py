@@ -55,7 +55,7 @@ def start_live_tables(
     checkpoint: str,
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Like `start_updates`, for an ``update`` that adds to ``tables``. The first is the main one."""
+    """Like `start_updates`, for an ``update`` that adds to ``tables``, the main one first."""
     notes = {LIVE_TABLES: [asdict(table) for table in tables]}
     return start_updates(stream, update, StructType(), path, checkpoint, trigger, **notes)
 

@@ -77,6 +77,6 @@ def start_sliding_co2(
 
 
 def _into_windows(readings: DataFrame, length_s: int, slide_s: int) -> DataFrame:
-    """Each reading's figures once for every window that it falls into, with its ``window_start``."""
+    """Each reading's figures once for every window that it falls into, by ``window_start``."""
     window = F.window("event_time", f"{length_s} seconds", f"{slide_s} seconds")
     return readings.withColumns({"window_start": window.start, **figures_of_one()})

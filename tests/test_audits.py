@@ -22,8 +22,8 @@ def test_completeness_covers_silent_days_and_only_the_time_in_service(spark):
     hours = {"falls silent": [0, 1, 2, 18], "installed": [30, 35, 41, 47], "retired": [3, 13]}
     hours |= {"unlisted": [1], "no interval": [1]}
     rows = (reading(at(hours=hour), 1, device_id=name) for name in hours for hour in hours[name])
-    result = daily_completeness(frame(spark, rows), frame(spark, registry, REGISTRY), at(), at(days=2))
-    assert rows_of(result) == [
+    tables = frame(spark, rows), frame(spark, registry, REGISTRY)
+    assert rows_of(daily_completeness(*tables, at(), at(days=2))) == [
         ("falls silent", date(2025, 3, 3), 4, 2, 0.5),
         ("falls silent", date(2025, 3, 4), 4, 0, 0.0),
         ("installed", date(2025, 3, 4), 3, 3, 1.0),
@@ -48,7 +48,8 @@ def test_lag_counts_from_a_groups_own_position_in_its_own_topics(spark):
     ]
     commits = frame(spark, (dict(zip(COMMIT.names, row)) for row in commits), COMMIT)
     lag = consumer_lag(frame(spark, envelopes, ENVELOPE), commits)
-    assert rows_of(lag, "group_id", "topic", "partition", "waiting", "waiting_since", "skipped") == [
+    columns = "group_id", "topic", "partition", "waiting", "waiting_since", "skipped"
+    assert rows_of(lag, *columns) == [
         ("caught up", "sensor_data", 0, 0, None, 0),
         ("caught up", "sensor_data", 1, 0, None, 0),
         ("set back", "sensor_data", 0, 3, at(minutes=3), 0),

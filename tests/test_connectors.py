@@ -23,8 +23,9 @@ TOPIC = KafkaTopic("broker:9092")
 def calls(spark, monkeypatch):
     """Per reader or writer that gets used, all that it was told. A source gives one made-up row."""
     told = defaultdict(dict)
+    from_broker = schema_of(ENVELOPE, timestampType=IntegerType())
     rows = {
-        "kafka": frame(spark, [message(7, wire())], schema_of(ENVELOPE, timestampType=IntegerType())),
+        "kafka": frame(spark, [message(7, wire())], from_broker),
         "delta": frame(spark, [wire()], BRONZE),
     }
 

@@ -110,7 +110,8 @@ def with_row_ids(rows):
 def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark, awkward_dir):
     readings = with_row_ids(archived_readings(spark, awkward_dir))
     sample = rows_of(estimates.stratified_sample(readings, "row_id"))
-    assert rows_of(estimates.stratified_sample(readings.repartition(5, "value"), "row_id")) == sample
+    dealt_anew = readings.repartition(5, "value")
+    assert rows_of(estimates.stratified_sample(dealt_anew, "row_id")) == sample
     assert rows_of(estimates.stratified_sample(readings, "row_id", seed=1)) != sample
 
 

@@ -275,8 +275,11 @@ def test_gold_counts_a_reading_once_across_routes_batches_and_a_crash(spark, fil
     finally:
         for job in layers:
             job.stop()
-    gold = read_table(spark, str(root / "lake" / "gold")).drop("building", "type", "unit", "hour_start")
-    assert rows_of(gold) == [(None, 2, 0, 1, 1, 21.5, 21.5, 21.5), (1, 1, 4, 3, 2, 21.5, 25.0, 30.0)]
+    gold = read_table(spark, str(root / "lake" / "gold"))
+    assert rows_of(gold.drop("building", "type", "unit", "hour_start")) == [
+        (None, 2, 0, 1, 1, 21.5, 21.5, 21.5),
+        (1, 1, 4, 3, 2, 21.5, 25.0, 30.0),
+    ]
 
 
 def test_every_message_ends_in_one_table_even_when_a_batch_is_replayed(spark, messages):

@@ -182,8 +182,8 @@ def test_neither_a_wrong_clock_nor_a_lagging_partition_loses_rows(feed, tmp_path
 
 
 def start_matching(spark, topic, *paths, **settings):
-    lines = add_file(Path(topic.address).with_name("lines"), [], LINE).parent
-    return merges.start_channel_matching(spark, AppendTable(str(lines), LINE), topic, *paths, **settings)
+    lines = AppendTable(str(add_file(Path(topic.address).with_name("lines"), [], LINE)), LINE)
+    return merges.start_channel_matching(spark, lines, topic, *paths, **settings)
 
 
 @pytest.mark.parametrize(
@@ -201,14 +201,16 @@ def start_matching(spark, topic, *paths, **settings):
 def test_a_batch_costs_what_it_brings(spark, tmp_path, monkeypatch, start, sql, batches):
     def sent(number):
         time, value = at(seconds=number), 1500.0 if number % 7 == 0 else 500.0
-        return message(number, wire(time, type="co2", value=value, device_id=str(number % 90)), time)
+        payload = wire(time, type="co2", value=value, device_id=str(number % 90))
+        return message(number, payload, time)
 
     envelopes = [sent(number) for number in range(20 * batches)]
     for batch in split(envelopes, batches):
         add_file(tmp_path / "log", batch, ENVELOPE)
     listed, names = [], Location.names
-    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.path) or names(folder))
-    topic = FolderTopic(str(tmp_path / "log"), start="earliest", options={"maxFilesPerTrigger": "1"})
+    monkeypatch.setattr(Location, "names", lambda self: listed.append(self.path) or names(self))
+    one_by_one = {"maxFilesPerTrigger": "1"}
+    topic = FolderTopic(str(tmp_path / "log"), start="earliest", options=one_by_one)
     table = tmp_path / "table"
     start(spark, topic, str(table), f"{table}-progress", trigger=UNTIL_CAUGHT_UP).awaitTermination()
 
@@ -224,7 +226,8 @@ def test_live_jobs_follow_the_rules_that_they_are_given(spark, tmp_path):
     log = add_file(tmp_path / "log", [message(1, wire(value=150.0)), message(2, wire())], ENVELOPE)
     topic, paths = FolderTopic(str(log), start="earliest"), (f"{tmp_path}/t", f"{tmp_path}/c")
     ovens = Rules({"temperature": (100, 300)})
-    dedupe.start_dedupe(spark, topic, *paths, trigger=UNTIL_CAUGHT_UP, rules=ovens).awaitTermination()
+    job = dedupe.start_dedupe(spark, topic, *paths, trigger=UNTIL_CAUGHT_UP, rules=ovens)
+    job.awaitTermination()
     assert rows_of(read_table(spark, paths[0]), "value") == [(150.0,)]
     with pytest.raises(ValueError, match="another kind of job"):
         windows.start_window_rollup(spark, topic, *paths)

@@ -240,4 +240,5 @@ def test_erasure_survives_a_stop_and_names_every_folder_with_an_erased_row(spark
         assert [VersionedTable.open(spark, path).notes["erased_rows"] for path in paths] == [2, 4]
     stale = {Path(folder) for erasure in erasures for folder in erasure.stale_folders}
     others = (file for file in tmp_path.rglob("*.parquet") if file.parent not in stale)
-    assert not any("gone" in row.values() for file in others for row in pq.read_table(file).to_pylist())
+    left = [row for file in others for row in pq.read_table(file).to_pylist()]
+    assert len(left) == 11 and not any("gone" in row.values() for row in left)

@@ -98,7 +98,8 @@ def test_a_stop_lets_the_batch_in_hand_finish_and_nothing_is_sent_twice(spark, t
 
     for number in range(3):
         add_file(tmp_path / "samples", [sample(number, device_no=number)], SAMPLE)
-    samples = AppendTable(str(tmp_path / "samples"), SAMPLE).read_stream(spark, maxFilesPerTrigger="1")
+    queue = AppendTable(str(tmp_path / "samples"), SAMPLE)
+    samples = queue.read_stream(spark, maxFilesPerTrigger="1")
     job = start_publishing(samples, SlowTopic("log"), str(tmp_path / "progress"))
     assert sending.wait(60)
     job.stop()
@@ -112,7 +113,10 @@ def test_migration_mends_keys_and_keeps_their_order_across_batches(spark, tmp_pa
     # Payloads that name no device, made up for the test, and one with an empty name.
     odd = [None, b"\xff(", b"[{}]", wire(device_id=None), wire(device_id="")]
     payloads = [wire(device_id=f"sensor-{n % 300}") for n in range(900)] + odd
-    sent = [message(n, p, at(seconds=n), key=b"old", partition=n % 2) for n, p in enumerate(payloads)]
+    sent = [
+        message(n, payload, at(seconds=n), key=b"old", partition=n % 2)
+        for n, payload in enumerate(payloads)
+    ]
     one_by_one = {"maxFilesPerTrigger": "1"}
     source = FolderTopic(str(tmp_path / "log"), start="earliest", options=one_by_one)
     topics = source, FolderTopic(str(tmp_path / "new"), partitions=12)
