@@ -41,12 +41,9 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
-def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    """For each distinct non-negative value, the positions that hold it, in rising order."""
-    values = values.astype(np.min_scalar_type(values.max(initial=0)))
-    order = np.argsort(values, kind="stable")
-    starts = run_offsets(values[order])[:-1]
-    return dict(zip(values[order[starts]].tolist(), np.split(order, starts[1:])))
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The order that sorts non-negative ``values`` stably. NumPy sorts narrow types by radix."""
+    return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
 
 
 def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -7,38 +7,59 @@ A text's tokens are its words, with A to Z lower-cased, and then one end. The mo
   by frequency. Tokens that share an id share that factor, so the model still sums to one, and no
   history has more successors than there are ids.
 
-No machine ever holds the model. A task builds one shard and writes it to shared storage; to score,
-tasks send their n-grams to tasks that map the right shard. Only the table of ids, whose size is
-fixed, is read everywhere. Frequent words are added up in each task before any shuffle, n-grams are
-totalled by their hash, and Spark splits the queries for a busy shard between tasks.
+No machine ever holds the model. A task builds one shard and writes it to shared storage. To score,
+each pack of texts sends its distinct n-grams to tasks that map the right shards, and gets a number
+back for each. Only the table of ids, whose size is fixed, is read everywhere. Frequent words are
+added up in each task before any shuffle, n-grams are totalled by their hash, and Spark splits the
+questions for a busy shard between tasks.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.llm.arrays import mix, offsets_of, owners_of, positions_by_value, run_offsets, spread
-from roomtide.llm.documents import row_key, text_bytes, total_bytes
+from roomtide.llm.arrays import (
+    mix,
+    offsets_of,
+    run_offsets,
+    slices_by_size,
+    spread,
+    stable_order,
+    sums_between,
+)
+from roomtide.llm.documents import text_bytes, total_bytes
 from roomtide.llm.elias_fano import EliasFano
 from roomtide.llm.files import map_arrays, write_arrays
 from roomtide.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie, quantise
-from roomtide.llm.tallies import Tally
+from roomtide.llm.packs import Packs
+from roomtide.llm.tallies import (
+    Tally,
+    deal_rows,
+    distinct_rows,
+    pack_numbers,
+    unpack_numbers,
+    unpack_rows,
+)
 from roomtide.llm.texts import Texts, text_chunks, text_slices
-from roomtide.sources.scratch import store
+from roomtide.sources.scratch import scratch_folder
 from roomtide.sources.storage import Location
 
 _HASH_BITS = 62
 _END = 0
 # A task adds up the n-grams of this much text before it sends them on.
 _BLOCK_BYTES = 12 << 20
-_MESSAGE = "shard int, length int, payload binary"
+_UNPACK_BYTES = 1 << 18
+
+# The n-grams of one `length` that are meant for one shard. Those of length 1 are token hashes.
+_MESSAGE = "shard int, payload array<binary>, length long"
 
 
 @dataclass(frozen=True)
@@ -122,48 +143,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Returns per row ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score``
     (by the vocabulary alone) and ``score`` (by the whole model).
     """
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _Ids.of(model)
-        for block in text_chunks(batches, _BLOCK_BYTES):
-            yield from _questions(block, model, ids)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _Ids.of(model)
-        questions = (row for batch in batches for row in batch.to_struct_array())
-        for shard, group in groupby(questions, lambda row: row["shard"].as_py()):
-            arrays = map_arrays(f"{model.folder}/vocabulary-{shard}")
-            vocabulary = EliasFano.from_arrays(arrays), EliasFano.from_arrays(arrays)
-            trie = NgramTrie.from_arrays(map_arrays(f"{model.folder}/trie-{shard}"), model.order)
-            for question in group:
-                yield _answer(question, *vocabulary, trie, ids)
-
-    row = "struct<doc_id: long, digest: long>"
-    sums = (
-        docs.select(row_key(), text_bytes())
-        .mapInArrow(ask, f"shard int, rows array<{row}>, words binary, uses binary, ngrams binary")
+    packs = Packs(scratch_folder(docs.sparkSession))
+    answers = (
+        packs.visit(packs.fill(docs), partial(_ask, model), f"{_MESSAGE}, pack long")
         .hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(answer, f"row {row}, ends int, tokens int, known int, logs double, gain long")
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(name) for name in ("ends", "tokens", "known", "logs", "gain")))
-    )
-    # Repeated rows have been added up, and each has brought one end.
-    tokens, known, logs, gain = (
-        F.col(name) / F.col("ends") for name in ("tokens", "known", "logs", "gain")
-    )
-    base_score = logs - tokens * math.log10(model.tokens + model.distinct + 1)
-    return (
-        docs.select(row_key())
-        .join(store(sums), "row")
-        .select(
-            "row.doc_id",
-            tokens.cast("long").alias("n_tokens"),
-            known.cast("long").alias("n_known"),
-            base_score.alias("base_score"),
-            F.least(base_score + gain / STEPS_PER_DECADE, F.lit(0.0)).alias("score"),
-        )
+        .sortWithinPartitions("shard", "length")
+        .mapInArrow(partial(_answer, model), "shard int, length long, pack long, answers binary")
     )
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return packs.visit(answers, partial(_add_up, model), schema)
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -186,11 +174,25 @@ def _ngrams(words: np.ndarray, offsets: np.ndarray, order: int) -> list[np.ndarr
     return [*columns[1:], words]
 
 
-def _messages(dealt: Iterable[tuple[int, bytes]], length: int) -> Iterator[pa.RecordBatch]:
-    if dealt := list(dealt):
-        shards, payloads = zip(*dealt)
-        lengths = np.full(len(shards), length, np.int32)
-        yield pa.record_batch({"shard": np.int32(shards), "length": lengths, "payload": payloads})
+def _labelled(messages: pa.RecordBatch, **labels: int) -> pa.RecordBatch:
+    for name, label in labels.items():
+        messages = messages.append_column(name, np.full(len(messages), label))
+    return messages
+
+
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted messages in slices that have one shard and length, and are small enough to unpack."""
+    for batch in batches:
+        parts = pc.binary_length(batch["payload"].values).to_numpy()
+        sizes = sums_between(parts, batch["payload"].offsets.to_numpy())
+        runs = run_offsets(batch["shard"].to_numpy(), batch["length"].to_numpy())
+        for start, end in pairwise(runs):
+            for rows in slices_by_size(sizes[start:end], _UNPACK_BYTES):
+                yield batch[start:end][rows]
+
+
+def _by(column: str, bundles: Iterator[pa.RecordBatch]) -> groupby:
+    return groupby(bundles, lambda bundle: bundle[column][0].as_py())
 
 
 def _per_shard(
@@ -203,16 +205,15 @@ def _per_shard(
     """Call ``function`` once for every shard, with its total tally of n-grams of each length."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for shard, own in groupby(rows, itemgetter("shard")):
+        for shard, own in _by("shard", _bundles(batches)):
             tallies = (
-                Tally.merge(filter(None, map(itemgetter("payload"), group)), length)
-                for length, group in groupby(own, itemgetter("length"))
+                Tally.merge((bundle["payload"] for bundle in bundles), length)
+                for length, bundles in _by("length", own)
             )
             yield from function(shard, tallies)
 
     roll_call = messages.sparkSession.range(shards, numPartitions=1).select(
-        F.col("id").cast("int"), F.explode(F.lit(list(lengths))), F.lit(None).cast("binary")
+        F.col("id").cast("int"), F.lit(None), F.explode(F.lit(list(lengths)))
     )
     dealt = messages.union(roll_call).repartitionById(shards, "shard")
     return dealt.sortWithinPartitions("shard", "length").mapInArrow(apply, schema)
@@ -222,23 +223,22 @@ def _write_vocabulary(texts: DataFrame, model: LanguageModel) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_chunks(batches, _BLOCK_BYTES):
             tally = Tally.of([_tokens(block["text"])[0]])
-            yield from _messages(tally.deal(model.vocabulary_shard(*tally.columns)), 1)
+            yield _labelled(tally.deal(model.vocabulary_shard(*tally.columns)), length=1)
 
     def write(shard: int, tallies: Iterator[Tally]) -> Iterator[pa.RecordBatch]:
         (tally,) = tallies
         hashes, totals = EliasFano.of(*tally.columns), EliasFano.of(offsets_of(tally.counts))
         write_arrays(f"{model.folder}/vocabulary-{shard}", hashes.arrays() + totals.arrays())
         slots = Tally.of([model.slot_of(*tally.columns)], tally.counts + 1)
-        yield pa.record_batch({"distinct": [len(tally)], "slots": [slots.pack()]})
+        yield _labelled(slots.deal(np.full(len(slots), shard)), distinct=len(tally))
 
     # A slot belongs to one shard, so at most 2 ** id_bits numbers come back.
     counted = texts.mapInArrow(count, _MESSAGE)
-    reports = _per_shard(counted, model.shards, range(1, 2), write, "distinct long, slots binary")
-    masses, distinct = np.zeros(1 << model.id_bits, np.int64), 0
-    for report in reports.collect():
-        slots = Tally.unpack(report.slots)
-        masses[slots.columns[0]] = slots.counts
-        distinct += report.distinct
+    schema = "shard int, payload array<binary>, distinct long"
+    reports = _per_shard(counted, model.shards, range(1, 2), write, schema).toArrow()
+    used = Tally.merge(reports["payload"].chunks, 1)
+    masses, distinct = np.zeros(1 << model.id_bits, np.int64), sum(reports["distinct"].to_pylist())
+    masses[used.columns[0]] = used.counts
 
     total = int(masses.sum())
     slots = np.argsort(-masses, kind="stable").astype(np.int32)
@@ -260,18 +260,18 @@ def _write_tries(texts: DataFrame, model: LanguageModel, discounts: tuple[float,
             hashes, offsets = _tokens(block["text"])
             tally = Tally.of(_ngrams(ids.by_slot[model.slot_of(hashes)], offsets, model.order))
             last_two = (tally.columns[0] << model.id_bits | tally.columns[-1]).view(np.uint64)
-            yield from _messages(tally.deal(mix(last_two) % shards), model.order)
+            yield _labelled(tally.deal(mix(last_two) % shards), length=model.order)
 
     def total(_: int, tallies: Iterator[Tally]) -> Iterator[pa.RecordBatch]:
         ids, (tally,) = _Ids.of(model), tallies
         for length in reversed(lengths[1:]):
             *history, words = tally.columns
-            yield from _messages(tally.deal(ids.trie_shard(history, shards)), length)
+            yield _labelled(tally.deal(ids.trie_shard(history, shards)), length=length)
             tally = Tally.of([*history[:-1], words], tally.counts)
         # Every shard that a word spans needs all of its bigrams to back off to.
         lanes = ids.lanes[tally.columns[0]]
-        tally = tally[owners_of(offsets_of(lanes))]
-        yield from _messages(tally.deal((ids.homes[tally.columns[0]] + spread(0, lanes)) % shards), 2)
+        rows = [np.repeat(column, lanes) for column in (*tally.columns, tally.counts)]
+        yield _labelled(deal_rows(rows, (ids.homes[rows[0]] + spread(0, lanes)) % shards), length=2)
 
     def write(shard: int, tallies: Iterator[Tally]) -> Iterator[pa.RecordBatch]:
         ids, trie = _Ids.of(model), NgramTrie()
@@ -285,67 +285,64 @@ def _write_tries(texts: DataFrame, model: LanguageModel, discounts: tuple[float,
     _per_shard(totals, shards, lengths, write, "shard long").count()
 
 
-def _questions(block: pa.RecordBatch, model: LanguageModel, ids: _Ids) -> Iterator[pa.RecordBatch]:
-    """Per shard: its distinct ``words``, the rows that use each, and its n-grams with their rows.
-
-    Which shard is asked about a token depends on its text alone, so the answers add up rightly
-    even if a task that is run again cuts its blocks elsewhere.
-    """
-    hashes, offsets = _tokens(block["text"])
-    rows = owners_of(offsets).astype(np.int32)
-    words = ids.by_slot[model.slot_of(hashes)]
-    coded = pa.array(hashes).dictionary_encode()
-    hashes, numbers = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    uses = Tally.of([numbers.astype(np.int32)[coded.indices.to_numpy()], rows])
-    use_parts = positions_by_value(model.vocabulary_shard(hashes)[uses.columns[0]])
-    ngrams = Tally.of([*_ngrams(words, offsets, model.order), rows])
-    ngram_parts = positions_by_value(ids.trie_shard(ngrams.columns[:-2], model.shards))
-    for shard in use_parts.keys() | ngram_parts.keys():
-        own_uses, own_ngrams = uses[use_parts.get(shard, [])], ngrams[ngram_parts.get(shard, [])]
-        asking = np.zeros(len(block), bool)
-        asking[own_uses.columns[-1]] = asking[own_ngrams.columns[-1]] = True
-        renumbered, runs = np.cumsum(asking) - 1, run_offsets(own_uses.columns[0])
-        tallies = {
-            "words": Tally.of([hashes[own_uses.columns[0][runs[:-1]]]]),
-            "uses": Tally([owners_of(runs), renumbered[own_uses.columns[-1]]], own_uses.counts),
-            "ngrams": Tally(
-                [*own_ngrams.columns[:-1], renumbered[own_ngrams.columns[-1]]], own_ngrams.counts
-            ),
-        }
-        keys = block["row"].filter(asking)
-        yield pa.record_batch(
-            {"shard": np.int32([shard]), "rows": pa.ListArray.from_arrays([0, len(keys)], keys)}
-            | {name: [tally.pack()] for name, tally in tallies.items()}
-        )
-
-
-def _answer(
-    question: pa.StructScalar, hashes: EliasFano, totals: EliasFano, trie: NgramTrie, ids: _Ids
-) -> pa.RecordBatch:
-    """What one shard adds to the sums of each row that asks it."""
-    keys = question["rows"].values
-    words, uses, ngrams = (
-        Tally.unpack(question[name].as_py()) for name in ("words", "uses", "ngrams")
+def _ask(model: LanguageModel, pack: pa.RecordBatch, rows: pa.Table) -> pa.Table:
+    """The pack's distinct tokens and n-grams, as messages to the shards that know them."""
+    ids, (hashes, offsets) = _Ids.of(model), _tokens(pack["text"])
+    tokens = Tally.of([hashes]).columns
+    ngrams = Tally.of(_ngrams(ids.by_slot[model.slot_of(hashes)], offsets, model.order)).columns
+    questions = {
+        1: deal_rows(tokens, model.vocabulary_shard(*tokens)),
+        model.order: deal_rows(ngrams, ids.trie_shard(ngrams[:-1], model.shards)),
+    }
+    sender = rows["pack"][0].as_py()
+    return pa.Table.from_batches(
+        _labelled(messages, length=length, pack=sender) for length, messages in questions.items()
     )
 
-    def per_row(tally: Tally, values: np.ndarray | int) -> np.ndarray:
-        return np.bincount(tally.columns[-1], tally.counts * values, len(keys)).astype(float)
-
-    place, known = hashes.successor(words.columns[0])
-    counts = np.zeros(len(words))
-    counts[known] = totals[place[known] + 1] - totals[place[known]]
-    word = uses.columns[0]
 
-    runs = run_offsets(*ngrams.columns[:-1])
-    *history, last = (column[runs[:-1]] for column in ngrams.columns[:-1])
-    gains = ids.costs[last] - trie.costs(history, last, ids.costs)
-    return pa.record_batch(
+def _answer(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each message, the count of every token or the cost of every n-gram in it."""
+    ids = _Ids.of(model)
+    for shard, bundles in _by("shard", _bundles(batches)):
+        vocabulary = map_arrays(f"{model.folder}/vocabulary-{shard}")
+        hashes, totals = EliasFano.from_arrays(vocabulary), EliasFano.from_arrays(vocabulary)
+        trie = NgramTrie.from_arrays(map_arrays(f"{model.folder}/trie-{shard}"), model.order)
+        for bundle in bundles:
+            (*history, last), offsets = unpack_rows(bundle["payload"], bundle["length"][0].as_py())
+            if history:
+                answers = trie.costs(history, last, ids.costs)
+            else:
+                place, known = hashes.successor(last)
+                answers = np.zeros(len(last), np.int64)
+                answers[known] = totals[place[known] + 1] - totals[place[known]]
+            addresses = bundle.drop_columns(["payload"])
+            yield addresses.append_column("answers", pack_numbers(answers, offsets))
+
+
+def _add_up(model: LanguageModel, pack: pa.RecordBatch, messages: pa.Table) -> pa.Table:
+    """The scores of a pack's texts. Its questions are worked out again to place their answers."""
+
+    def answers(length: int, shards: np.ndarray) -> np.ndarray:
+        own = messages.filter(pc.equal(messages["length"], length)).sort_by("shard")
+        placed = np.empty(len(shards), np.int64)
+        placed[stable_order(shards)] = unpack_numbers(own["answers"].combine_chunks())[0]
+        return placed
+
+    ids, (hashes, offsets) = _Ids.of(model), _tokens(pack["text"])
+    tokens, token = distinct_rows([hashes])
+    counts = answers(1, model.vocabulary_shard(*tokens))
+    logs = np.log10((counts + 1) / (model.tokens + model.distinct + 1))
+    words = ids.by_slot[model.slot_of(*tokens)][token]
+    (*history, last), ngram = distinct_rows(_ngrams(words, offsets, model.order))
+    gains = ids.costs[last] - answers(model.order, ids.trie_shard(history, model.shards))
+    base_scores = sums_between(logs[token], offsets)
+    scores = base_scores + sums_between(gains[ngram], offsets) / STEPS_PER_DECADE
+    return pa.table(
         {
-            "row": keys,
-            "ends": per_row(uses, (words.columns[0] == _END)[word]).astype(np.int32),
-            "tokens": per_row(uses, 1).astype(np.int32),
-            "known": per_row(uses, known[word]).astype(np.int32),
-            "logs": per_row(uses, np.log10(counts + 1)[word]),
-            "gain": per_row(ngrams, np.repeat(gains, np.diff(runs))).astype(np.int64),
+            "doc_id": pack["doc_id"],
+            "n_tokens": np.diff(offsets),
+            "n_known": sums_between((counts > 0)[token], offsets),
+            "base_score": base_scores,
+            "score": np.minimum(scores, 0),
         }
     )

@@ -4,13 +4,16 @@ Later steps shuffle only positions, and the task that gets all positions in a pa
 once, from start to end. The bulk itself is never joined.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roomtide.llm.files import read_batch, write_batch
+from roomtide.llm.documents import doc_id, text_bytes
+from roomtide.llm.files import attempt_numbers, read_batch, write_batch
+from roomtide.llm.texts import text_chunks
+from roomtide.sources.scratch import store
 
 # The text that goes into one pack, unless a single document is longer.
 PACK_BYTES = 8 << 20
@@ -25,6 +28,17 @@ class Packs:
     def write(self, pack: int, batch: pa.RecordBatch) -> None:
         write_batch(f"{self.folder}/{pack}.arrow", batch, pa.Codec("zstd", 3))
 
+    def fill(self, docs: DataFrame) -> DataFrame:
+        """Copy ``doc_id`` and ``text`` into packs. Returns each ``pack`` and its text's ``length``."""
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk, pack in zip(text_chunks(batches, PACK_BYTES), attempt_numbers()):
+                self.write(pack, chunk)
+                length = pa.array([chunk["text"].total_values_length], pa.int32())
+                yield pa.record_batch({"pack": [pack], "length": length})
+
+        return store(docs.select(doc_id(), text_bytes()).mapInArrow(copy, "pack long, length int"))
+
     def visit(
         self,
         rows: DataFrame,

@@ -29,11 +29,9 @@ from roomtide.llm.arrays import (
     spread,
     sums_between,
 )
-from roomtide.llm.documents import doc_id, text_bytes
-from roomtide.llm.files import attempt_numbers
-from roomtide.llm.packs import PACK_BYTES, Packs
+from roomtide.llm.packs import Packs
 from roomtide.llm.suffix_array import permuted_common_prefixes, suffix_array
-from roomtide.llm.texts import Texts, lists, text_chunks
+from roomtide.llm.texts import Texts, lists
 from roomtide.operators.groups import map_groups
 from roomtide.sources.scratch import scratch_folder, store
 
@@ -59,7 +57,7 @@ def remove_repeated_passages(
     if min_bytes < 8:
         raise ValueError("passages must be at least 8 bytes long")
     packs = Packs(scratch_folder(docs.sparkSession))
-    ranges = everything = store(_write_packs(docs, packs))
+    ranges = everything = packs.fill(docs).withColumn("start", F.lit(0)).select(*_PLACE)
     candidates, spans = [], [everything.withColumn("length", F.lit(0))]
     for anchor_bytes in sorted({max(8, min_bytes * share // 25) for share in (6, 16, 25)}):
         shared = _shared_segments(packs, ranges, min_bytes, anchor_bytes)
@@ -83,17 +81,6 @@ def remove_repeated_passages(
     return packs.visit(reduce(DataFrame.union, spans), _remove, schema)
 
 
-def _write_packs(docs: DataFrame, packs: Packs) -> DataFrame:
-    """Copy the texts into packs, where they lie end to end, and return the range of each pack."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, pack in zip(text_chunks(batches, PACK_BYTES), attempt_numbers()):
-            packs.write(pack, chunk)
-            yield _ranges([pack], [0], [chunk["text"].total_values_length])
-
-    return docs.select(doc_id(), text_bytes()).mapInArrow(write, _RANGE)
-
-
 def _ranges(packs, starts, lengths, **others) -> pa.RecordBatch:
     columns = np.asarray(packs, np.int64), np.asarray(starts, np.int32), np.asarray(lengths, np.int32)
     return pa.record_batch(dict(zip(_PLACE, columns)) | others)

@@ -1,17 +1,19 @@
 """Counted rows of integers, and a packed form in which they cross a shuffle.
 
-As a Spark row, an n-gram takes about twenty bytes of shuffle. Sorted, differenced and compressed
-with its neighbours it takes two or three.
+As a Spark row, an n-gram takes about twenty bytes of shuffle. Sorted and differenced with the others
+for its shard, it takes two or three. All messages of a batch are packed or unpacked at once, so many
+small messages cost no more than rows would.
 """
 
-import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import zstandard
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from roomtide.llm.arrays import positions_by_value, run_offsets, sums_between
+from roomtide.llm.arrays import offsets_of, owners_of, run_offsets, stable_order, sums_between
+from roomtide.llm.texts import Texts, lists
 
 # Packed rows are merged whenever this many more have been read than the last merge left.
 _MERGE_ROWS = 1 << 21
@@ -26,88 +28,127 @@ class Tally:
 
     @classmethod
     def of(cls, columns: Sequence[np.ndarray], weights: np.ndarray | None = None) -> "Tally":
-        widths = [int(column.max(initial=0)).bit_length() for column in columns]
-        if sum(widths) > 63:
-            order = np.lexsort(columns[::-1])
-            offsets = run_offsets(*(column[order] for column in columns))
-            distinct = [column[order[offsets[:-1]]].astype(np.int64) for column in columns]
-        else:
-            keys = np.zeros(len(columns[0]), np.int64)
-            for column, width in zip(columns, widths):
-                keys <<= width
-                keys |= column
-            order = None if weights is None else keys.argsort()
-            keys.sort()
-            offsets = run_offsets(keys)
-            keys, distinct = keys[offsets[:-1]], []
-            for width in reversed(widths):
-                distinct.insert(0, keys & ((1 << width) - 1))
-                keys >>= width
+        distinct, offsets, order = _sort_rows(columns, with_order=weights is not None)
         counts = np.diff(offsets) if weights is None else sums_between(weights[order], offsets)
         return cls(distinct, counts)
 
     @classmethod
-    def merge(cls, payloads: Iterable[bytes], width: int) -> "Tally":
-        """The sum of packed tallies with ``width`` columns, in memory that follows its own size."""
+    def merge(cls, messages: Iterable[pa.ListArray], width: int) -> "Tally":
+        """The sum of dealt tallies with ``width`` columns, in memory that follows its own size."""
 
-        def add_up(parts: list[Tally]) -> Tally:
-            columns = [np.concatenate(column) for column in zip(*(part.columns for part in parts))]
-            counts = np.concatenate([part.counts for part in parts])
+        def add_up(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+            *columns, counts = map(np.concatenate, zip(*parts))
             parts.clear()
-            return cls.of(columns, counts)
-
-        parts, added = [cls.of([np.zeros(0, np.int64)] * width)], 0
-        for payload in payloads:
-            parts.append(cls.unpack(payload))
-            added += len(parts[-1])
-            if added > len(parts[0]) + _MERGE_ROWS:
+            total = cls.of(columns, counts)
+            return [*total.columns, total.counts]
+
+        parts, added = [[np.zeros(0, np.int64)] * (width + 1)], 0
+        for payloads in messages:
+            parts.append(unpack_rows(payloads, width + 1)[0])
+            added += len(parts[-1][0])
+            if added > len(parts[0][0]) + _MERGE_ROWS:
                 parts, added = [add_up(parts)], 0
-        return add_up(parts)
+        *columns, counts = add_up(parts)
+        return cls(columns, counts)
 
     def __len__(self) -> int:
         return len(self.counts)
 
-    def __getitem__(self, rows: np.ndarray) -> "Tally":
-        return Tally([column[rows] for column in self.columns], self.counts[rows])
-
-    def deal(self, shards: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """Each shard that some row is meant for, with these rows packed."""
-        return ((shard, self[rows].pack()) for shard, rows in positions_by_value(shards).items())
-
-    def pack(self) -> bytes:
-        """Store a value as its rise over the row before wherever the columns left of it are level.
-
-        The bytes of equal significance in a column are then compressed together.
-        """
-        level, stored = np.ones(len(self), bool), [self.counts]
-        for column in self.columns:
-            rise = column.copy()
-            rise[1:] -= column[:-1]
-            stored.append(np.where(level, rise, column))
-            level &= rise == 0
-        sizes = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in stored)
-        stream = zstandard.ZstdCompressor(level=1).compressobj(len(self) * sum(sizes))
-        parts = [struct.pack("<IB", len(self), len(sizes)), sizes]
-        for column, size in zip(stored, sizes):
-            for plane in column.view(np.uint8).reshape(-1, 8).T[:size]:
-                parts.append(stream.compress(plane.tobytes()))
-                parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        return b"".join([*parts, stream.flush()])
-
-    @classmethod
-    def unpack(cls, payload: bytes) -> "Tally":
-        rows, width = struct.unpack_from("<IB", payload)
-        sizes = payload[5 : 5 + width]
-        planes = np.frombuffer(zstandard.decompress(payload[5 + width :]), np.uint8)
-        planes = iter(planes.reshape(sum(sizes), rows))
-        counts, *columns = stored = [np.zeros(rows, np.int64) for _ in sizes]
-        for column, size in zip(stored, sizes):
-            for plane in column.view(np.uint8).reshape(-1, 8).T[:size]:
-                plane[:] = next(planes)
-        fresh = np.zeros(rows, bool)
-        for column in columns:
-            running = np.cumsum(column)
-            base = (running - column).take(np.maximum.accumulate(np.arange(rows) * fresh))
-            fresh |= column != 0
-            np.subtract(running, base, out=column)
-        return cls(columns, counts)
+    def deal(self, shards: np.ndarray) -> pa.RecordBatch:
+        return deal_rows([*self.columns, self.counts], shards)
+
+
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows in sorted order, and which of them each given row is."""
+    distinct, offsets, order = _sort_rows(columns, with_order=True)
+    which = np.empty(len(order), np.int32)
+    which[order] = owners_of(offsets)
+    return distinct, which
+
+
+def deal_rows(columns: Sequence[np.ndarray], shards: np.ndarray) -> pa.RecordBatch:
+    """Each ``shard`` that some of the sorted rows are meant for, with these as its ``payload``.
+
+    A value is stored as its rise over the row before, wherever the columns left of it are level.
+    """
+    order = stable_order(shards)
+    offsets = run_offsets(shards[order])
+    level, packed = np.ones(len(order), bool), []
+    level[offsets[:-1]] = False
+    for column in columns:
+        values = column[order]
+        values[1:] -= values[:-1] * level[1:]
+        level &= values == 0
+        packed.append(pack_numbers(values, offsets))
+    places = np.arange(len(columns) * (len(offsets) - 1)).reshape(len(columns), -1)
+    by_message = pa.concat_arrays(packed).take(places.ravel("F"))
+    payloads = lists(np.arange(len(offsets)) * len(columns), by_message)
+    return pa.record_batch({"shard": np.int32(shards[order[offsets[:-1]]]), "payload": payloads})
+
+
+def unpack_rows(payloads: pa.ListArray, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows of all ``payloads`` by column, and where those of each start."""
+    columns = []
+    for place in range(width):
+        values, offsets = unpack_numbers(pc.list_element(payloads, place))
+        if not columns:
+            restarts = np.zeros(len(values), bool)
+            restarts[offsets[offsets < len(values)]] = True
+        running, starts = np.cumsum(values), np.flatnonzero(restarts)
+        bases = running[starts] - values[starts]
+        columns.append(running - np.repeat(bases, np.diff(starts, append=len(values))))
+        restarts |= values != 0
+    return columns, offsets
+
+
+def pack_numbers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each item's non-negative numbers at seven bits a byte. The top bit says that more follow."""
+    sizes = np.ones(len(values), np.int8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << bits
+    starts = offsets_of(sizes)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        more = values > 0x7F
+        data[places] = values.astype(np.uint8) | more.view(np.uint8) << 7
+        longer = np.flatnonzero(more)
+        values, places = values[longer] >> 7, places[longer] + 1
+    return Texts(data.tobytes(), starts[offsets]).to_arrow()
+
+
+def unpack_numbers(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ``items``, and where those of each start."""
+    packed = Texts.of(items)
+    data = np.frombuffer(b"\0" + packed.data, np.uint8)
+    lasts = np.flatnonzero(data[1:] <= 0x7F)
+    values = data[lasts + 1].astype(np.int64)
+    longer = np.flatnonzero(data[lasts] > 0x7F)
+    places = lasts[longer]
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[places] & 0x7F
+        more = np.flatnonzero(data[places - 1] > 0x7F)
+        longer, places = longer[more], places[more] - 1
+    return values, np.searchsorted(lasts, packed.offsets)
+
+
+def _sort_rows(
+    columns: Sequence[np.ndarray], with_order: bool
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray | None]:
+    """The distinct rows, where each starts among the sorted ones, and the order that sorts them."""
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    if sum(widths) > 63:
+        order = np.lexsort(columns[::-1])
+        offsets = run_offsets(*(column[order] for column in columns))
+        return [column[order[offsets[:-1]]].astype(np.int64) for column in columns], offsets, order
+    keys = np.zeros(len(columns[0]), np.int64)
+    for column, width in zip(columns, widths):
+        keys <<= width
+        keys |= column
+    order = keys.argsort() if with_order else None
+    keys = keys[order] if with_order else np.sort(keys)
+    offsets = run_offsets(keys)
+    keys, distinct = keys[offsets[:-1]], []
+    for width in reversed(widths):
+        distinct.insert(0, keys & ((1 << width) - 1))
+        keys >>= width
+    return distinct, offsets, order

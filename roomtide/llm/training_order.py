@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomtide.llm.arrays import mix, offsets_of, positions_by_value, spread
+from roomtide.llm.arrays import mix, offsets_of, run_offsets, spread, stable_order
 from roomtide.llm.bpe import Tokenizer
 from roomtide.llm.documents import Shared, row_key, text_bytes
 from roomtide.llm.files import attempt_numbers, creating, opened
@@ -235,15 +235,15 @@ def _parcels(pack: pa.RecordBatch, docs: pa.Table, layout: TrainingShards) -> pa
     sources = np.repeat(starts - positions, parts) + begins
     shards, rows = np.divmod(layout.order.forward(numbers), layout.shard_sequences)
 
-    bundles = positions_by_value(shards)
-    order = np.concatenate(list(bundles.values()))
-    offsets = offsets_of([len(bundle) for bundle in bundles.values()])
+    order = stable_order(shards)
+    offsets = run_offsets(shards[order])
+    bundles = np.split(order, offsets[1:-1])
     compress = zstandard.ZstdCompressor().compress
     return pa.table(
         {
-            "shard": np.int32(list(bundles)),
+            "shard": np.int32(shards[order[offsets[:-1]]]),
             "targets": lists(offsets, np.int32(rows * size + begins % size)[order]),
             "lengths": lists(offsets, np.int32(counts)[order]),
-            "ids": [compress(ids[spread(sources[own], counts[own])]) for own in bundles.values()],
+            "ids": [compress(ids[spread(sources[own], counts[own])]) for own in bundles],
         }
     )

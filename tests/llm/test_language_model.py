@@ -124,6 +124,7 @@ def test_a_level_is_compact_and_is_searched_in_its_mapped_file(tmp_path):
 def test_packed_tallies_add_up(monkeypatch, greatest):
     monkeypatch.setattr(tallies, "_MERGE_ROWS", 10)
     parts = [np.random.default_rng(size).integers(0, greatest, (3, size)) for size in (0, 1, 90, 200)]
-    total = Tally.merge((Tally.of(list(part)).pack() for part in parts + parts), 3)
+    counted = [Tally.of(list(part)) for part in parts + parts]
+    total = Tally.merge((tally.deal(tally.columns[2] % 3)["payload"] for tally in counted), 3)
     expected = Counter(zip(*np.hstack(parts + parts)))
     assert list(zip(zip(*total.columns), total.counts)) == sorted(expected.items())
