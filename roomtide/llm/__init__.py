@@ -1,6 +1,6 @@
 """Turn a text corpus into training data: filter, deduplicate, score, tokenise and shuffle it.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless it says otherwise:
+An operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless it says otherwise:
 
 * A null text counts as empty, and every text is read whole, however long.
 * A null ``doc_id`` is passed on as null, and a repeated row gets a result row each time.

@@ -55,7 +55,7 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a sequence into slices whose ``sizes`` add up to ``limit`` at most, or that hold one item."""
+    """Consecutive slices whose ``sizes`` add up to ``limit`` at most, or that hold one item."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)

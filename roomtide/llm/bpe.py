@@ -189,7 +189,10 @@ class Tokenizer:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``docs`` with the ``token_ids`` of each text. A null or empty text has none."""
+    """``docs`` with the ``token_ids`` of each whole text, in place of any such column.
+
+    A null or empty text has none. Each row is encoded on its own, whatever its other columns hold.
+    """
     shared = Shared(docs.sparkSession, tokenizer)
     ids = per_text(lambda texts: shared.value.encode(texts), "array<int>", _CHUNK_BYTES)
     return docs.withColumn("token_ids", ids)

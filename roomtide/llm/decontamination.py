@@ -26,9 +26,12 @@ from roomtide.llm.documents import Shared, row_key, text_bytes, unused_name
 from roomtide.llm.texts import WHITE_SPACE, Texts, lists, text_chunks
 from roomtide.sources.scratch import store
 
+# The most benchmark text in one broadcast. Its index is about fifteen times as large.
+BLOCK_BYTES = 8 << 20
+
 _SEPARATORS = WHITE_SPACE + string.punctuation
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 22
+_MOST_FILTER_BITS = 24
 _HITS_AT_ONCE = 1 << 15
 _OVERLAP = "struct<item_id: long, start: long, end: long, n_tokens: long>"
 
@@ -37,9 +40,9 @@ _OVERLAP = "struct<item_id: long, start: long, end: long, n_tokens: long>"
 class Matching:
     """What counts as an overlap.
 
-    Tokens are words without ASCII punctuation, with A to Z lower-cased. A document overlaps an item
-    where ``window`` tokens in a row match but for at most ``substitutions``. A shorter item must
-    match whole and exactly, and one shorter than the shortest mask without gaps never matches.
+    Tokens are words without ASCII punctuation or case. A document overlaps an item where ``window``
+    tokens in a row match but for at most ``substitutions``. A shorter item must match whole and
+    exactly, and one shorter than the shortest mask without gaps never matches.
     """
 
     window: int = 13
@@ -87,29 +90,31 @@ class _SeedIndex:
     matching: Matching
     item_ids: pa.Array
     tokens: _Tokens
+    filter_bits: int
     tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, items: pa.Table, matching: Matching) -> "_SeedIndex":
-        words = Texts.of(items["text"].combine_chunks()).lower().words(_SEPARATORS)
+        words = Texts.of(items["text"].combine_chunks()).casefold().words(_SEPARATORS)
         tokens = _Tokens(words.hashes(), words.offsets)
         # Of the positions in an item that have the same tokens all around them, one is enough.
         reach = matching.window - 1
         around = _Tokens(np.pad(tokens.hashes, reach), words.offsets).seeds("1" * (2 * reach + 1))
         around += mix(owners_of(words.offsets).astype(np.uint64))
         distinct, tables = np.unique(around, return_index=True)[1], []
+        bits = min(len(distinct).bit_length() + 6, _MOST_FILTER_BITS)
         for mask in matching.masks:
             seeds = tokens.seeds(mask)
             positions = distinct[distinct < len(seeds)]
             positions = positions[np.argsort(seeds[positions])].astype(np.int32)
-            present = np.zeros(1 << _FILTER_BITS, bool)
-            present[seeds >> (64 - _FILTER_BITS)] = True
+            present = np.zeros(1 << bits, bool)
+            present[seeds >> (64 - bits)] = True
             tables.append((seeds[positions], positions, present))
-        return cls(matching, items["item_id"].combine_chunks(), tokens, tables)
+        return cls(matching, items["item_id"].combine_chunks(), tokens, bits, tables)
 
     def overlaps(self, texts: Texts) -> pa.Array:
         """For each text, its maximal runs of tokens that match windows of one item."""
-        words = texts.lower().words(_SEPARATORS)
+        words = texts.casefold().words(_SEPARATORS)
         tokens = _Tokens(words.hashes(), words.offsets)
         found = [np.zeros(0, np.int64)]
         found += [np.unique(self._verify(tokens, *hits)) for hits in self._hits(tokens)]
@@ -119,10 +124,11 @@ class _SeedIndex:
         runs = run_offsets(items, owners, np.cumsum(firsts > np.roll(ends, 1)))
         order = np.argsort(firsts[runs[:-1]], kind="stable")
         heads, ends = runs[:-1][order], ends[runs[1:][order] - 1]
+        spelled = texts.words(_SEPARATORS)
         columns = {
             "item_id": self.item_ids.take(items[heads]),
-            "start": words.starts[firsts[heads]] - texts.offsets[owners[heads]],
-            "end": words.ends[ends - 1] - texts.offsets[owners[heads]],
+            "start": spelled.starts[firsts[heads]] - texts.offsets[owners[heads]],
+            "end": spelled.ends[ends - 1] - texts.offsets[owners[heads]],
             "n_tokens": ends - firsts[heads],
         }
         offsets = np.searchsorted(owners[heads], np.arange(len(texts) + 1))
@@ -132,7 +138,7 @@ class _SeedIndex:
         """Blocks of the positions in the documents and in the items that have equal seeds."""
         for mask, (known, positions, present) in zip(self.matching.masks, self.tables):
             seeds = tokens.seeds(mask)
-            likely = np.flatnonzero(present.take((seeds >> (64 - _FILTER_BITS)).view(np.int64)))
+            likely = np.flatnonzero(present.take((seeds >> (64 - self.filter_bits)).view(np.int64)))
             firsts = np.searchsorted(known, seeds[likely])
             counts = np.searchsorted(known, seeds[likely], "right") - firsts
             for part in slices_by_size(counts, _HITS_AT_ONCE):
@@ -145,16 +151,17 @@ class _SeedIndex:
         steps, inside, sides = np.arange(1 - window, window), True, []
         for side, hits in ((tokens, ours), (self.tokens, theirs)):
             texts, around = side.text_of(hits), hits[:, None] + steps
-            inside &= (around >= side.offsets[texts, None]) & (around < side.offsets[texts + 1, None])
+            inside &= around >= side.offsets[texts, None]
+            inside &= around < side.offsets[texts + 1, None]
             sides.append(side.hashes.take(around, mode="clip"))
         # A place beyond the end of either text counts as too many faults.
         faults = np.cumsum(np.where(inside, sides[0] != sides[1], window), axis=1)
         faults = np.pad(faults, [(0, 0), (1, 0)])
         items = self.tokens.text_of(theirs)
         widths = np.minimum(self.tokens.offsets[items + 1] - self.tokens.offsets[items], window)
-        ends = np.arange(window) + widths[:, None]
+        up_to_end = np.take_along_axis(faults, np.arange(window) + widths[:, None], axis=1)
         allowed = np.where(widths == window, self.matching.substitutions, 0)[:, None]
-        rows, shifts = np.nonzero(np.take_along_axis(faults, ends, 1) - faults[:, :window] <= allowed)
+        rows, shifts = np.nonzero(up_to_end - faults[:, :window] <= allowed)
         return items[rows] << 32 | ours[rows] + steps[shifts]
 
 
@@ -162,13 +169,16 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    block_bytes: int = 16 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and its sorted ``overlaps`` with ``benchmark``, if any.
 
     ``benchmark`` has ``item_id`` and ``text``; a null id is reported as null, and a repeated item
     once. An overlap has the ``item_id``, its ``start`` and ``end`` in the document's UTF-8 bytes,
     and ``n_tokens``. The documents are read once per ``block_bytes`` of benchmark text.
+
+    A null or empty text, or an empty benchmark, gives no overlaps. Rows with null or repeated ids
+    each get those of their own whole text, and other columns are ignored.
     """
     found = _contaminated(docs, benchmark, matching, block_bytes)
     overlaps = F.array_sort(F.array_distinct(F.flatten(F.collect_set("overlaps"))))
@@ -182,7 +192,7 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    block_bytes: int = 16 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` in which `find_contamination` finds no overlap, unchanged."""
     name = unused_name(docs, "contaminated")

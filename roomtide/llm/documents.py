@@ -56,7 +56,7 @@ def unused_name(docs: DataFrame, stem: str) -> str:
 
 
 def beside(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
-    """``docs`` with the row of ``results`` that has its `row_key`, or null, as the struct ``name``."""
+    """``docs`` with the row of ``results`` that has its `row_key`, or null, as ``name``."""
     packed = results.select(F.struct("*").alias(name))
     return docs.join(packed, row_key() == F.col(name)["row"], "left")
 

@@ -2,8 +2,8 @@
 
 After Fagin, Nievergelt, Pippenger and Strong, "Extendible Hashing". A directory has a slot for each
 value of the first ``depth`` bits of a text's hash, and each slot names a bucket file. One task owns
-a range of slots. It chains the texts of equal hash, compares their bytes, and splits a bucket by one
-more bit when it is overfull; the directory doubles whenever a bucket gets deeper than it.
+a range of slots. It chains the texts of equal hash, compares their bytes, and splits an overfull
+bucket by one more bit; the directory doubles whenever a bucket gets deeper than it.
 
 Files are never changed, and the directory is a table like any other, so a lost task or job leaves
 the index as it was. Copies are counted in each task before the shuffle, so an owner gets a common
@@ -164,19 +164,22 @@ class HashIndex:
             .mapInArrow(_count_copies, "text binary, keep_id long, group_size long")
             .withColumn("key", self._key())
         )
+        owner = F.shiftright("key", _KEY_BITS - owner_bits).cast("int")
         buckets = store(
             new.unionByName(old, allowMissingColumns=True)
-            .repartitionById(1 << owner_bits, F.shiftright("key", _KEY_BITS - owner_bits).cast("int"))
+            .repartitionById(1 << owner_bits, owner)
             .sortWithinPartitions("key", F.col("depth").asc_nulls_last())
             .mapInArrow(own, _BUCKET)
         )
         return self._publish(buckets)
 
     def groups_of(self, docs: DataFrame) -> DataFrame:
-        """Per row of ``docs``, which have been inserted: the group of identical texts that it is in.
+        """For each row of ``docs``, which have been inserted, its group of identical texts.
 
-        Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size`` (its rows), ``kept``
-        (whether the two ids are the same) and ``text_sha256``. A null id is smaller than any other.
+        Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size`` (its rows),
+        ``kept`` (whether the two ids are the same) and ``text_sha256``. Null and empty texts are
+        one group, and a null id is smaller than any other. A repeated row counts each time, and is
+        kept if its twin is. Other columns are ignored.
         """
         folder = self.folder
 
@@ -191,7 +194,8 @@ class HashIndex:
         entries = files.mapInArrow(read, "key long, keep_id long, group_size long, sha256 binary")
         # The digest picks a row's entry out of its chain without sending the text there again.
         digest = F.unhex(F.sha2("text", 256)).alias("sha256")
-        rows = docs.select(doc_id(), text_bytes()).select("doc_id", self._key().alias("key"), digest)
+        rows = docs.select(doc_id(), text_bytes())
+        rows = rows.select("doc_id", self._key().alias("key"), digest)
         return rows.join(entries, ["key", "sha256"]).select(
             "doc_id",
             "keep_id",
@@ -209,7 +213,7 @@ class HashIndex:
         return self.slots().where(F.col("slot") == F.shiftright("first", _KEY_BITS - self.depth))
 
     def _publish(self, buckets: DataFrame) -> "HashIndex":
-        """Double the directory until it is as deep as the deepest of ``buckets``, and switch to it."""
+        """Double the directory until it is as deep as all of ``buckets``, and switch to it."""
         depth, name = buckets.select(F.max("depth")).first()[0], f"directory-{uuid.uuid4().hex}"
         ends = F.col("first"), F.col("first") + _width(F.col("depth")) - 1
         slots = F.sequence(*(F.shiftright(key, _KEY_BITS - depth) for key in ends))
@@ -222,7 +226,7 @@ class HashIndex:
 
 
 def find_exact_copies(docs: DataFrame, folder: str, **settings: int) -> DataFrame:
-    """Add ``docs`` to the index in ``folder``, new or not, and return `HashIndex.groups_of` them."""
+    """Add ``docs`` to the index in ``folder``, and return `HashIndex.groups_of` them."""
     return HashIndex.open(docs.sparkSession, folder, **settings).insert(docs).groups_of(docs)
 
 
@@ -235,8 +239,8 @@ def _count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         coded = batch["text"].dictionary_encode()
         rows = pa.table({"kind": coded.indices, "id": batch["doc_id"]})
-        groups = rows.group_by("kind", use_threads=False).aggregate([("id", "max"), ([], "count_all")])
-        groups = groups.sort_by("kind")
+        by_kind = rows.group_by("kind", use_threads=False)
+        groups = by_kind.aggregate([("id", "max"), ([], "count_all")]).sort_by("kind")
         columns = {"keep_id": groups["id_max"], "group_size": groups["count_all"]}
         yield from text_chunks(pa.table({"text": coded.dictionary} | columns).to_batches())
 

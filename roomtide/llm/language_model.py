@@ -141,7 +141,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The log10 probability of every text. One without words has just its end as a token.
 
     Returns per row ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score``
-    (by the vocabulary alone) and ``score`` (by the whole model).
+    (by the vocabulary alone) and ``score`` (by the whole model). A null text is empty. Rows with
+    null or repeated ids are each scored on their own, and other columns are ignored.
     """
     packs = Packs(scratch_folder(docs.sparkSession))
     answers = (

@@ -1,8 +1,8 @@
 """Dropping lines that an earlier document holds, batch after batch, in DataFrame functions only.
 
 The index is a few runs of line hashes, each a table bucketed and sorted by hash. A batch's distinct
-hashes are merge-anti-joined with the runs, which are neither shuffled nor sorted for that, and what
-is left becomes a new run. Whenever a level has enough runs they are merged into one run of the next
+hashes are merge-anti-joined with the runs, bucket by bucket so that no run is shuffled, and what is
+left becomes a new run. Whenever a level has enough runs they are merged into one run of the next
 level, so the number of runs, and of rewrites per hash, is logarithmic in the number of batches.
 
 A line that most documents share is reduced to one row in each task before the shuffle by hash.
@@ -25,6 +25,7 @@ from roomtide.sources.storage import Location
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HASH_DIGITS = 32
+_PUBLISHED = ("buckets", "fan_in", "min_length", "levels")
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,10 @@ class LineIndex:
         crash, gives the same lines. Pass them to `drop_lines`.
         """
         lines = store(self._hashed_lines(batch))
-        claims = lines.groupBy("hash").agg(F.min("row.doc_id").alias("owner")).alias("claim")
+        claims = lines.groupBy("hash").agg(F.min("row.doc_id").alias("owner"))
+        # The second aggregate keeps Spark from moving the joins ahead of the dealing into buckets.
+        in_buckets = claims.repartition(self.buckets, "hash").groupBy("hash")
+        claims = in_buckets.agg(F.min("owner").alias("owner")).alias("claim")
         for name in (name for level in self.levels for name in level):
             same_key = F.col("claim.hash") == F.col("run.hash")
             same_owner = F.col("claim.owner").eqNullSafe(F.col("run.owner"))
@@ -100,14 +104,15 @@ class LineIndex:
         return replace(self, levels=tuple(levels if levels[-1] else levels[:-1]))
 
     def _published(self) -> "LineIndex":
-        facts = {name: getattr(self, name) for name in ("buckets", "fan_in", "min_length", "levels")}
+        facts = {name: getattr(self, name) for name in _PUBLISHED}
         versions = Location(self.spark, self.folder) / "versions"
         versions.create_json(f"{self.version + 1}.json", facts)
         return replace(self, version=self.version + 1)
 
     def _write(self, entries: DataFrame) -> str:
+        """Store ``entries``, which are already dealt into buckets, as a new run."""
         name = f"run-{uuid.uuid4().hex}"
-        writer = entries.repartition(self.buckets, "hash").write.bucketBy(self.buckets, "hash")
+        writer = entries.write.bucketBy(self.buckets, "hash")
         with self._catalog_entry() as table:
             writer.sortBy("hash").saveAsTable(table, "parquet", path=f"{self.folder}/{name}")
         return name
@@ -116,8 +121,9 @@ class LineIndex:
         location = f"{self.folder}/{name}".replace("\\", "\\\\").replace("'", "\\'")
         with self._catalog_entry() as table:
             self.spark.sql(
-                f"CREATE TABLE {table} (hash BINARY, owner BIGINT) USING parquet CLUSTERED BY (hash)"
-                f" SORTED BY (hash) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+                f"CREATE TABLE {table} (hash BINARY, owner BIGINT) USING parquet"
+                f" CLUSTERED BY (hash) SORTED BY (hash) INTO {self.buckets} BUCKETS"
+                f" LOCATION '{location}'"
             )
             return self.spark.table(table)
 
@@ -137,7 +143,10 @@ def lines_of_text() -> Column:
 
 
 def drop_lines(docs: DataFrame, repeats: DataFrame, count_as: str | None = None) -> DataFrame:
-    """``docs`` with the ``repeats`` taken out of ``text``, and their number as ``count_as``."""
+    """``docs`` with the ``repeats`` taken out of ``text``, and their number as ``count_as``.
+
+    Every row stays, with its other columns. A text that was null or loses all lines is empty.
+    """
     name, lines = unused_name(docs, "repeats"), unused_name(docs, "lines")
     gathered = repeats.groupBy("row").agg(F.collect_set("line_no").alias("line_nos"))
     dropped = F.coalesce(F.col(name)["line_nos"], F.array().cast("array<int>"))

@@ -29,7 +29,7 @@ class Packs:
         write_batch(f"{self.folder}/{pack}.arrow", batch, pa.Codec("zstd", 3))
 
     def fill(self, docs: DataFrame) -> DataFrame:
-        """Copy ``doc_id`` and ``text`` into packs. Returns each ``pack`` and its text's ``length``."""
+        """Copy ``doc_id`` and ``text`` into packs. Returns each ``pack`` and its ``length``."""
 
         def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk, pack in zip(text_chunks(batches, PACK_BYTES), attempt_numbers()):
@@ -45,7 +45,7 @@ class Packs:
         function: Callable[[pa.RecordBatch, pa.Table], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Call ``function`` with each pack named in the column ``pack``, and the rows that name it."""
+        """Call ``function`` with each pack in the column ``pack``, and the rows that name it."""
 
         def apply(group: pa.Table) -> pa.Table:
             return function(read_batch(f"{self.folder}/{group['pack'][0]}.arrow"), group)

@@ -3,7 +3,8 @@
 import sys
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from roomtide.llm.texts import Texts
 
@@ -12,16 +13,23 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_PLANE = 1 << 16
+# Control characters that are white space to Arrow, but not to the pattern.
+_SEPARATORS = slice(0x1C, 0x20)
 
 
 def character_classes() -> np.ndarray:
     """The class that the pattern sees in every code point."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = points.tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(points), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for match in regex.finditer(pattern, everything):
-            classes[match.start() : match.end()] = kind
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    tests = {_LETTER: pc.utf8_is_alpha, _NUMBER: pc.utf8_is_numeric, _SPACE: pc.utf8_is_space}
+    for first in range(0, len(classes), _PLANE):
+        points = np.arange(first, first + _PLANE, dtype="<u4")
+        data = points.tobytes().decode("utf-32-le", "replace").encode()
+        starts = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) >> 6 != 0b10)
+        characters = Texts(data, starts).to_arrow().view(pa.string())
+        for kind, test in tests.items():
+            classes[points[np.asarray(test(characters))]] = kind
+    classes[_SEPARATORS] = _OTHER
     return classes
 
 

@@ -1,7 +1,7 @@
 """The operators, ready to run on a data folder, with equivalent SQL where there is any.
 
 The folder holds the Parquet tables ``documents`` (doc_id, text), ``labels`` (doc_id, quality) and
-``benchmark`` (item_id, text). Bulky results are returned as digests, to compare one run with another.
+``benchmark`` (item_id, text). Bulky results are returned as digests, for comparing runs.
 """
 
 import os
@@ -68,6 +68,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Leaves out `score`, which is the model's.
+LANGUAGE_MODEL_SCORES_SQL = r"""
+WITH lowered AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS text
+    FROM documents),
+tokens AS (
+    SELECT doc_id, held_out,
+           unnest(list_append(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM lowered),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+       (SELECT sum(c) FROM counts) AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (SELECT sum(c + 1) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     return remove_repeated_passages(load(spark, data_dir), min_bytes=200).select(
@@ -111,7 +130,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_LINES_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
-lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
+lines AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
 keyed AS (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key

@@ -138,7 +138,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``score``: the probability of label 1, from the text alone.
 
-    A text without words is scored by the one feature that every text has, its end.
+    A null or empty text is scored by the one feature that every text has, its end. Ids play no
+    part, so null and repeated ones pass through. An earlier column ``score`` is replaced.
     """
     return docs.withColumn("score", _score(docs, model))
 

@@ -45,7 +45,9 @@ def find_near_copies(
     """Group the documents that chains of fingerprints within ``max_distance`` bits connect.
 
     Returns per row ``doc_id``, ``fingerprint`` and ``component_id``, the group's smallest id, which
-    is null only if all its ids are. ``tile_size`` bounds a task's tries, and changes no result.
+    is null only if all its ids are. Null and empty texts link like any other fingerprint, repeated
+    rows are returned each time, and other columns are ignored. ``tile_size`` bounds a task's tries,
+    and changes no result.
     """
     rows = store(docs.select(doc_id(), fingerprint(shingle_words)))
     leaders = _leaders(rows, F.col("doc_id"), max_distance, tile_size)
@@ -116,9 +118,8 @@ def _block_masks(count: int, max_distance: int) -> list[int]:
 def _links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the distinct ``fingerprints`` just as all close pairs would."""
     masks = F.lit(_block_masks(fingerprints.count(), max_distance)).cast("array<long>")
-    members = fingerprints.withColumn("mask", F.explode(masks)).select(
-        "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("trie")
-    )
+    trie = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("trie")
+    members = fingerprints.withColumn("mask", F.explode(masks)).select("fingerprint", trie)
     sizes = members.groupBy("trie").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     crowded = store(sizes.where(F.col("tiles") > 2))
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")), F.col("other")

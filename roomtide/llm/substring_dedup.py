@@ -11,7 +11,6 @@ Boilerplate can give an anchor more segments than a task should hold. Identical
 counted, and one of each is cut again around longer anchors, lastly around whole windows.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -48,7 +47,8 @@ def remove_repeated_passages(
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts elsewhere.
 
     That may be in the same text and may overlap it, but no match runs from one text into another.
-    All occurrences go, so a repeated row loses its text like any other copy.
+    All occurrences go, so a repeated row loses its text like any other copy. A null text is empty,
+    a null id is passed on, and other columns are ignored.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start``, ``end``) and
     the bytes ``kept``, which may end or begin within a character. ``shard_bytes`` is the most text
@@ -81,9 +81,8 @@ def remove_repeated_passages(
     return packs.visit(reduce(DataFrame.union, spans), _remove, schema)
 
 
-def _ranges(packs, starts, lengths, **others) -> pa.RecordBatch:
-    columns = np.asarray(packs, np.int64), np.asarray(starts, np.int32), np.asarray(lengths, np.int32)
-    return pa.record_batch(dict(zip(_PLACE, columns)) | others)
+def _ranges(packs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
+    return {"pack": packs, "start": starts.astype(np.int32), "length": lengths.astype(np.int32)}
 
 
 def _bounds(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +119,7 @@ def _shared_segments(packs: Packs, ranges: DataFrame, window: int, anchor_bytes:
         owners = np.searchsorted(excerpts.offsets, firsts, "right") - 1
         firsts += (starts - excerpts.offsets[:-1])[owners]
         own = np.full(len(firsts), rows["pack"][0].as_py())
-        return pa.table(_ranges(own, firsts, lengths, anchor=anchors, recurs=recurs))
+        return pa.table(_ranges(own, firsts, lengths) | {"anchor": anchors, "recurs": recurs})
 
     segments = store(packs.visit(ranges, cut, f"{_RANGE}, anchor long, recurs boolean"))
     anchors = (
@@ -135,7 +134,8 @@ def _segments(texts: Texts, window: int, anchor_bytes: int) -> list[np.ndarray]:
     """Each segment's start, length and anchor, and whether that anchor recurs within it."""
     lengths = np.diff(texts.offsets)
     windows = np.maximum(lengths - window + 1, 0)
-    whole = np.repeat(np.tile([True, False], len(texts)), np.ravel([windows, lengths - windows], "F"))
+    stretches = np.ravel([windows, lengths - windows], "F")
+    whole = np.repeat(np.tile([True, False], len(texts)), stretches)
     blocks = eight_bytes_at(texts.data + bytes(window))
     found = []
     for first in range(0, len(whole) + 1, _STRETCH):
@@ -178,7 +178,7 @@ def _with_text(packs: Packs, segments: DataFrame) -> DataFrame:
 
 
 def _count_copies(packs: Packs, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ranges of the segments that have an identical twin, and one range per distinct segment."""
+    """The ranges of the segments that have an identical twin, and one of each distinct segment."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     places = store(_with_text(packs, segments).select(*_PLACE, digest))
     kinds = places.groupBy("digest").agg(
@@ -211,7 +211,8 @@ def _repeats(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     shifts = segments["start"].to_numpy() - distinct.offsets[kinds]
     found = spread(own[kinds], counts)
     in_packs = np.repeat(segments["pack"].to_numpy(), counts)
-    return _ranges(in_packs, starts[found] + np.repeat(shifts, counts), covered[found])
+    places = starts[found] + np.repeat(shifts, counts)
+    return pa.record_batch(_ranges(in_packs, places, covered[found]))
 
 
 def _remove(pack: pa.RecordBatch, spans: pa.Table) -> pa.Table:

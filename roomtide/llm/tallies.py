@@ -1,8 +1,8 @@
 """Counted rows of integers, and a packed form in which they cross a shuffle.
 
-As a Spark row, an n-gram takes about twenty bytes of shuffle. Sorted and differenced with the others
-for its shard, it takes two or three. All messages of a batch are packed or unpacked at once, so many
-small messages cost no more than rows would.
+As a Spark row, an n-gram takes about twenty bytes of shuffle. Sorted and differenced with the
+others for its shard, it takes two or three. All messages of a batch are packed or unpacked at once,
+so many small messages cost little more than rows would.
 """
 
 from collections.abc import Iterable, Sequence
@@ -21,7 +21,7 @@ _MERGE_ROWS = 1 << 21
 
 @dataclass(frozen=True)
 class Tally:
-    """Distinct rows of non-negative integers in sorted order, by column, and how often each came."""
+    """Distinct rows of non-negative integers in sorted order, by column, and their counts."""
 
     columns: Sequence[np.ndarray]
     counts: np.ndarray

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,14 @@ class Texts:
         """With A to Z in lower case, and nothing else changed."""
         return Texts(self.data.lower(), self.offsets)
 
+    def casefold(self) -> "Texts":
+        """Without any difference of case, in any script. Lengths may change."""
+        folded = [
+            self.data[start:end].decode(errors="replace").casefold().encode()
+            for start, end in pairwise(self.offsets.tolist())
+        ]
+        return Texts(b"".join(folded), offsets_of([len(text) for text in folded]))
+
     def words(self, separators: str = WHITE_SPACE) -> "Words":
         """The longest runs of bytes that hold none of the ASCII ``separators``."""
         table = bytes(chr(byte) not in separators for byte in range(256))
@@ -58,7 +67,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``w`` is ``data[starts[w]:ends[w]]``, and text ``i`` has those from ``offsets[i]`` on."""
+    """Word ``w`` is ``data[starts[w]:ends[w]]``. Those of text ``i`` begin at ``offsets[i]``."""
 
     data: bytes
     starts: np.ndarray

@@ -17,6 +17,7 @@ from roomtide.llm.texts import lists
 from roomtide.sources.scratch import store
 
 _BLOCKS_PER_TASK = 32
+_BLOCK = "path string, size long, first long, found long, last long, ends array<long>"
 
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
@@ -34,6 +35,7 @@ def count_tokens(
     ``n_tokens`` without the separator, and whether it is ``terminated`` by one. Two separators in
     a row make an empty document, and tokens after the last an unterminated one. Bytes after the
     last whole id are no token. A file listed twice is read once; rows with a null name no file.
+    Empty files have no documents, and other columns of ``files`` are ignored.
     """
     width = np.dtype(dtype).itemsize
 
@@ -60,7 +62,7 @@ def count_tokens(
     blocks = store(
         sizes.withColumn("first", F.explode(firsts))
         .repartition(tasks, "path", "first")
-        .mapInArrow(search, "path string, size long, first long, found long, last long, ends array<long>")
+        .mapInArrow(search, _BLOCK)
     )
 
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

@@ -30,6 +30,7 @@ _ROUNDS = 6
 # Documents are ranked within 2 ** _RANGE_BITS ranges of their keyed hash.
 _RANGE_BITS = 14
 _READ_BYTES = 8 << 20
+_SLOT = "slot long, shard long, byte_offset long, sequence_no long, n_tokens long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -125,7 +126,7 @@ class TrainingShards:
             start += count
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        """The files' content: per ``slot`` its place, its number in the stream and its ids' bytes."""
+        """The files' content: per ``slot`` its place, its number in the stream and its ``ids``."""
 
         def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
@@ -146,8 +147,7 @@ class TrainingShards:
                         }
                     )
 
-        schema = "slot long, shard long, byte_offset long, sequence_no long, n_tokens long, ids binary"
-        return spark.range(self.shards, numPartitions=max(self.shards, 1)).mapInArrow(load, schema)
+        return spark.range(self.shards, numPartitions=max(self.shards, 1)).mapInArrow(load, _SLOT)
 
 
 def write_training_shards(
@@ -162,6 +162,7 @@ def write_training_shards(
 
     The stream has the documents in the order of a keyed hash of id and text. A null or empty text
     adds just the end id, a repeated row is written each time, and no rows give no shard files.
+    A null id is hashed like any other, and other columns are ignored.
     """
     spark = docs.sparkSession
     if Location(spark, folder).names():
@@ -174,7 +175,7 @@ def write_training_shards(
         ids = np.full(shard_sequences * sequence_length, layout.end_id, layout.dtype)
         for parcel in (row for batch in batches for row in batch.to_struct_array()):
             shard = parcel["shard"].as_py()
-            targets = spread(parcel["targets"].values.to_numpy(), parcel["lengths"].values.to_numpy())
+            targets = spread(*(parcel[name].values.to_numpy() for name in ("targets", "lengths")))
             ids[targets] = np.frombuffer(zstandard.decompress(parcel["ids"].as_py()), layout.dtype)
         with creating(layout.path(shard)) as stream:
             stream.write(ids[: (layout.sequences - shard * shard_sequences) * sequence_length])

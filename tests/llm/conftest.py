@@ -15,5 +15,5 @@ def tokenizer():
 def expected_ids(tokenizer):
     """The ids of a text according to an independent implementation."""
     ranks = {token: rank for rank, token in enumerate(tokenizer.tokens.to_pylist())}
-    encoding = tiktoken.Encoding("", pat_str=pieces.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    other = tiktoken.Encoding("", pat_str=pieces.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: other.encode_ordinary(text or "")

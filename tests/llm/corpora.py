@@ -3,13 +3,14 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Names that the operators use for their working and result columns.
-CLASHING = (
-    "row", "score", "label", "shard", "fingerprint", "leader", "hash", "key", "lines", "repeats",
-    "col", "pos", "pack", "start", "length", "contaminated", "token_ids", "n_tokens", "n_dropped",
+CLASHING = tuple(
+    "row score label shard fingerprint leader hash key lines repeats col pos pack start length"
+    " contaminated token_ids n_tokens n_dropped".split()
 )
 
 
@@ -20,6 +21,11 @@ def prose(seed: int, words: int, syllables: str = "ka mo ri tu se la né po di v
     return " ".join("".join(pick.choices(parts, k=pick.randint(1, 4))) for _ in range(words))
 
 
+def junk(seed: int, words: int) -> str:
+    """Prose that is spoilt on purpose."""
+    return prose(seed, words).upper().replace(" ", "?! ")
+
+
 ODD_ROWS = [
     (900, None),
     (901, ""),
@@ -44,6 +50,11 @@ def documents(spark, rows, partitions: int = 3) -> DataFrame:
     return docs.withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def sample_rows(data_dir: str) -> list[tuple[int, str]]:
+    table = pq.read_table(f"{data_dir}/documents.parquet")
+    return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 

@@ -1,13 +1,16 @@
 """Comparing a plan with its SQL."""
 
+import zlib
+
 import duckdb
 
-from tests.llm.corpora import bag
+from tests.support import assert_same_rows
 
 
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     with duckdb.connect() as database:
         database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        database.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
         expected = database.sql(sql)
         assert result.columns == expected.columns
-        assert bag(result) == bag(expected.fetchall())
+        assert_same_rows(result.collect(), expected.fetchall())

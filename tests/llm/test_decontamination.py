@@ -9,8 +9,8 @@ from roomtide.llm.decontamination import Matching, drop_contaminated, find_conta
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 LONG, EXACT, SHORT, TINY = (prose(seed, words) for seed, words in enumerate((40, 13, 9, 5), 1))
-ITEMS = [(1, LONG), (1, LONG), (2, EXACT), (3, SHORT), (4, TINY), (5, None), (6, ""), (7, "la " * 30)]
-ITEMS += [(None, prose(8, 20)), (9, f"{prose(9, 6)} {LONG}")]
+ITEMS = [(1, LONG), (1, LONG), (2, EXACT), (3, SHORT), (4, TINY), (5, None), (6, "")]
+ITEMS += [(7, "la " * 30), (None, prose(8, 20)), (9, f"{prose(9, 6)} {LONG}")]
 
 
 def replaced(text, places):
@@ -18,7 +18,7 @@ def replaced(text, places):
 
 
 ROWS = [
-    (1, f"{prose(11, 20)}\n{LONG.replace(' ', ',  ').replace('ka', 'KA')}! {prose(12, 20)}"),
+    (1, f"{prose(11, 20)}\n{LONG.replace(' ', ',  ').upper()}! {prose(12, 20)}"),
     (2, replaced(LONG, range(0, 40, 6))),
     (3, replaced(LONG, range(0, 40, 3))),
     (4, replaced(EXACT, (2, 6, 10))),
@@ -41,7 +41,7 @@ def benchmark(spark):
 
 def brute_force(text):
     def tokens(text):
-        return list(re.finditer(rb"[^\s!-/:-@\[-`{-~]+", (text or "").encode().lower()))
+        return list(re.finditer(rb"[^\s!-/:-@\[-`{-~]+", (text or "").lower().encode()))
 
     ours = tokens(text)
     words = [token[0] for token in ours]
@@ -80,6 +80,12 @@ def test_clean_rows_stay_unchanged(spark, benchmark):
     assert bag(kept) == bag(documents(spark, clean))
 
 
+def test_spans_are_in_the_documents_own_bytes_where_folding_changes_lengths(spark, benchmark):
+    docs = documents(spark, [(1, f"İİİ ẞ {EXACT} end")])
+    ((overlap,),) = (row.overlaps for row in find_contamination(docs, benchmark).collect())
+    assert docs.first().text.encode()[overlap.start : overlap.end].decode() == EXACT
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         Matching(substitutions=3)

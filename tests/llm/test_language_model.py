@@ -15,7 +15,9 @@ from roomtide.llm.files import map_arrays, write_arrays
 from roomtide.llm.language_model import LanguageModel, score_texts, train_language_model
 from roomtide.llm.tallies import Tally
 from roomtide.llm.texts import Texts
+from roomtide.sources.scratch import store
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tests.llm.sql import assert_matches_sql
 
 DISCOUNTS = (0.7, 1.2)
 TRAINING = [(n, prose(n, 80, "ka mo ri").replace(" mo", " the mo")) for n in range(60)] + ODD_ROWS
@@ -90,9 +92,11 @@ def test_empty_tables(spark, tmp_path):
     assert score_texts(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0.0, 0.0)]
 
 
-def test_histories_help_on_held_out_sample_data(spark, data_root):
-    scores = plans.language_model_scores(spark, str(data_root / "sf0.1")).where("held_out")
-    score, base = scores.selectExpr("sum(score)", "sum(base_score)").first()
+def test_the_plan_matches_its_sql_and_histories_help_on_held_out_texts(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    scores = store(plans.language_model_scores(spark, folder))
+    assert_matches_sql(scores.drop("score"), plans.LANGUAGE_MODEL_SCORES_SQL, folder)
+    score, base = scores.where("held_out").selectExpr("sum(score)", "sum(base_score)").first()
     assert base < score < 0
 
 
@@ -123,7 +127,7 @@ def test_a_level_is_compact_and_is_searched_in_its_mapped_file(tmp_path):
 @pytest.mark.parametrize("greatest", [1, 5, 2**62])
 def test_packed_tallies_add_up(monkeypatch, greatest):
     monkeypatch.setattr(tallies, "_MERGE_ROWS", 10)
-    parts = [np.random.default_rng(size).integers(0, greatest, (3, size)) for size in (0, 1, 90, 200)]
+    parts = [np.random.default_rng(n).integers(0, greatest, (3, n)) for n in (0, 1, 90, 200)]
     counted = [Tally.of(list(part)) for part in parts + parts]
     total = Tally.merge((tally.deal(tally.columns[2] % 3)["payload"] for tally in counted), 3)
     expected = Counter(zip(*np.hstack(parts + parts)))

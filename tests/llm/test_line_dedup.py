@@ -3,12 +3,14 @@
 import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from roomtide.llm import plans
 from roomtide.llm.line_dedup import LineIndex, drop_lines, find_repeated_lines
 from tests.llm.corpora import CLASHING, ODD_ROWS, bag, documents, prose
 from tests.llm.sql import assert_matches_sql
+from tests.support import physical_plan
 
 FOOTER = "All rights reserved"
 ROWS = [
@@ -63,8 +65,25 @@ def test_a_reopened_index_compacts_and_takes_a_batch_twice(spark, tmp_path):
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 
 
-def test_the_plan_matches_its_sql_and_runs_no_python(spark, data_dir, capsys):
+def test_runs_are_sorted_and_are_merged_without_a_shuffle(spark, tmp_path, monkeypatch):
+    written, write = [], LineIndex._write
+
+    def recording(index, entries):
+        written.append(physical_plan(entries))
+        return write(index, entries)
+
+    monkeypatch.setattr(LineIndex, "_write", recording)
+    index = LineIndex.open(spark, str(tmp_path), buckets=3, fan_in=2)
+    for batch in (ROWS[:30], ROWS[30:]):
+        index, _ = index.add(documents(spark, batch))
+    shapes = [(plan.count("SortMergeJoin"), plan.count("Exchange")) for plan in written]
+    assert shapes == [(0, 1), (1, 1), (1, 0)]
+    for file in tmp_path.rglob("*.parquet"):
+        hashes = pq.read_table(file)["hash"].to_pylist()
+        assert hashes == sorted(set(hashes))
+
+
+def test_the_plan_matches_its_sql_and_runs_no_python(spark, data_dir):
     result = plans.repeated_lines(spark, data_dir)
-    result.explain()
-    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    assert not re.search("Python|Arrow|Pandas", physical_plan(result))
     assert_matches_sql(result, plans.REPEATED_LINES_SQL, data_dir)

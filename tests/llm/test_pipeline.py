@@ -3,12 +3,12 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, junk, prose
 
 ITEM, FOOTER = prose(700, 30), prose(701, 8)
 GOOD = [(n, prose(n, 60)) for n in range(100)]
-# Made-up junk, and made-up cases for each later stage.
-JUNK = [(n, prose(n, 60).upper().replace(" ", "?! ")) for n in range(100, 160)]
+JUNK = [(n, junk(n, 60)) for n in range(100, 160)]
+# Made-up cases for the later stages.
 PLANTED = [
     (200, f"{prose(200, 60)}\n{FOOTER}"),
     (201, f"{prose(201, 60)}\n{FOOTER}"),

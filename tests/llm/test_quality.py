@@ -7,11 +7,10 @@ import pytest
 from roomtide.llm import plans, quality
 from roomtide.llm.quality import Training, keep_good, score_quality, train_quality_model
 from roomtide.llm.texts import Texts
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose
+from tests.llm.corpora import ODD_ROWS, bag, documents, junk, prose
 
 LABELS = "doc_id long, label int"
-# Every third text is made-up junk.
-ROWS = [(n, prose(n, 40) if n % 3 else prose(n, 40).upper().replace(" ", "?! ")) for n in range(300)]
+ROWS = [(n, prose(n, 40) if n % 3 else junk(n, 40)) for n in range(300)]
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +18,8 @@ def model(spark):
     marked = [(n, int(n % 3 > 0)) for n in range(200)]
     odd = [(None, 0), (1, None), (2, 7), (4, 1), (903, 1), (900, 1), (5000, 0)]
     labels = spark.createDataFrame(marked + odd, LABELS)
-    return train_quality_model(documents(spark, ROWS + ODD_ROWS), labels, Training(shard_examples=100))
+    docs = documents(spark, ROWS + ODD_ROWS)
+    return train_quality_model(docs, labels, Training(shard_examples=100))
 
 
 def test_averaged_shards_classify_unseen_texts(spark, model):
@@ -52,7 +52,8 @@ def test_no_more_than_the_bound_is_learned_from(spark):
 
 def test_without_examples_all_texts_score_a_half(spark):
     model = train_quality_model(documents(spark, []), spark.createDataFrame([(1, 1)], LABELS))
-    assert {row.score for row in score_quality(documents(spark, ROWS[:3]), model).collect()} == {0.5}
+    scored = score_quality(documents(spark, ROWS[:3]), model)
+    assert {row.score for row in scored.collect()} == {0.5}
     assert score_quality(documents(spark, []), model).collect() == []
 
 

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from roomtide.llm import simhash
+from roomtide.llm import plans, simhash
 from roomtide.llm.hamming_trie import Tries, smallest_linked
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, words_of
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample_rows, words_of
 
 ROWS = [(n, f"{prose(n % 6, 200)} {prose(n, n % 9)}") for n in range(80)] + ODD_ROWS
 ROWS += [(100, "Three\tshort  words"), (101, "three short words"), (102, "a b c d e")]
@@ -91,3 +91,10 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     leaders = {label: leader for _, _, leader, label in brute_force(ROWS)}
     assert bag(row[:1] for row in kept) == bag([leader] for leader in leaders.values())
     assert bag(kept) <= bag(docs)
+
+
+def test_the_plan_equals_brute_force_on_the_sample_data(spark, data_dir):
+    expected = brute_force(sample_rows(data_dir))
+    assert bag(plans.near_copies(spark, data_dir)) == bag(
+        (doc_id, f"{own:016x}", leader) for doc_id, own, leader, _ in expected
+    )

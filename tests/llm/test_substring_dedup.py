@@ -1,5 +1,6 @@
 """Suffix arrays against sorting, and passage removal against counting every window."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -7,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from roomtide.llm import plans
 from roomtide.llm.substring_dedup import remove_repeated_passages
 from roomtide.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample_rows
 
 
 def brute_force(rows, size):
@@ -27,7 +29,7 @@ def brute_force(rows, size):
 
 def assert_equals_brute_force(spark, rows, size, **settings):
     found = remove_repeated_passages(documents(spark, rows), size, **settings).collect()
-    plain = ((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
+    plain = ((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
     assert bag(plain) == bag(brute_force(rows, size))
 
 
@@ -65,8 +67,8 @@ def test_passages_at_the_limits(spark):
 
 
 def test_crowded_anchors_lose_nothing(spark):
-    line, passage = prose(1, 4), prose(2, 30)
-    rows = [(n, f"{prose(n, 8)} {line if n % 2 else passage} {prose(-n, 8)}") for n in range(3, 400)]
+    shared = prose(1, 4), prose(2, 30)
+    rows = [(n, f"{prose(n, 8)} {shared[n % 2]} {prose(1000 + n, 8)}") for n in range(3, 400)]
     rows += [(400 + n, prose(0, 40)) for n in range(200)]
     rows += [(600 + n, "".join(random.Random(n).choices("ab", [9, 1], k=150))) for n in range(40)]
     assert_equals_brute_force(spark, rows, 50, shard_bytes=8_000)
@@ -75,3 +77,10 @@ def test_crowded_anchors_lose_nothing(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "too short"), (2, "too short")]])
 def test_nothing_to_search(spark, rows):
     assert_equals_brute_force(spark, rows, 200)
+
+
+def test_the_plan_equals_brute_force_on_the_sample_data(spark, data_dir):
+    assert bag(plans.repeated_passages(spark, data_dir)) == bag(
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(sample_rows(data_dir), 200)
+    )
