@@ -2,9 +2,12 @@
 
 Each stage takes the documents that the one before it kept, and the data folder for its side tables.
 All but the last return the columns that they were given. A null text counts as empty, a null id is
-passed on, and no documents give no rows.
+passed on, a repeated row is judged like its twin until SimHash leaves one of them, and no documents
+give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from roomtide.llm.decontamination import drop_contaminated
 from roomtide.llm.line_dedup import drop_lines, find_repeated_lines
 from roomtide.llm.quality import keep_good
 from roomtide.llm.simhash import drop_near_copies
+from roomtide.session import build_session
 from roomtide.sources.scratch import store
 
 
@@ -22,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, without the lines that one with a smaller id holds, and recount its length."""
+    """Keep every row, without the lines that a smaller id holds, and recount its length."""
     kept = drop_lines(docs, find_repeated_lines(docs, min_length=10))
     if "n_chars" not in kept.columns:
         return kept
@@ -53,9 +57,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads its predecessor's rows from Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet: under the stage's name in ``output``, or to scratch space.
+    """
     docs = plans.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = store(stage(spark, docs, sf_dir), output and f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="gets one Parquet table per stage")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir, args.output)
