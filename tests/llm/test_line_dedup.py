@@ -77,7 +77,8 @@ def test_runs_are_sorted_and_are_merged_without_a_shuffle(spark, tmp_path, monke
     for batch in (ROWS[:30], ROWS[30:]):
         index, _ = index.add(documents(spark, batch))
     shapes = [(plan.count("SortMergeJoin"), plan.count("Exchange")) for plan in written]
-    assert shapes == [(0, 1), (1, 1), (1, 0)]
+    # A batch is shuffled alike with and without a run to meet, and a merge is not shuffled at all.
+    assert shapes == [(0, 2), (1, 2), (1, 0)]
     for file in tmp_path.rglob("*.parquet"):
         hashes = pq.read_table(file)["hash"].to_pylist()
         assert hashes == sorted(set(hashes))
