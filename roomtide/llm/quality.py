@@ -24,6 +24,10 @@ from roomtide.sources.scratch import store
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _END_OF_TEXT = 1
 
+# The tasks' models are averaged in parts, so that only one model ever leaves the executors.
+_MODEL_PARTS = 32
+_MODEL_PART = "part long, weights array<float>"
+
 # The distinct buckets of a text's features, and the share of all features that each has.
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -113,9 +117,13 @@ def train_quality_model(
         if bags:
             model = QualityModel.untrained(training)
             model.descend(bags, classes)
-            yield pa.record_batch(
-                {"vectors": [model.vectors.tobytes()], "output": [model.output.tobytes()]}
-            )
+            parts = np.array_split(np.append(model.vectors, model.output), _MODEL_PARTS)
+            yield pa.record_batch({"part": range(len(parts)), "weights": parts})
+
+    def average(versions: pa.Table) -> pa.Table:
+        weights = versions["weights"].combine_chunks().flatten().to_numpy()
+        mean = weights.reshape(len(versions), -1).mean(axis=0, dtype=float).astype(np.float32)
+        return pa.table({"part": versions["part"][:1], "weights": [mean]})
 
     fitted = (
         docs.select(doc_id(), text_bytes())
@@ -125,14 +133,14 @@ def train_quality_model(
         .groupBy("shard", "doc_id", "label")
         .agg(F.min("text").alias("text"))
         .sortWithinPartitions("shard", "doc_id")
-        .mapInArrow(fit, "vectors binary, output binary")
-        .collect()
-    )
-    vectors, output = (
-        sum(np.frombuffer(part, np.float32) for part in parts).reshape(like.shape) / len(parts)
-        for parts, like in zip(zip(*fitted), (start.vectors, start.output))
+        .mapInArrow(fit, _MODEL_PART)
+        .groupBy("part")
+        .applyInArrow(average, _MODEL_PART)
+        .toArrow()
     )
-    return QualityModel(training, vectors, output)
+    weights = fitted.sort_by("part")["weights"].combine_chunks().flatten().to_numpy()
+    vectors, output = np.split(weights, [start.vectors.size])
+    return QualityModel(training, vectors.reshape(start.vectors.shape), output.reshape(2, -1))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
