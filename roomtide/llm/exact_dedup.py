@@ -196,7 +196,8 @@ class HashIndex:
         digest = F.unhex(F.sha2("text", 256)).alias("sha256")
         rows = docs.select(doc_id(), text_bytes())
         rows = rows.select("doc_id", self._key().alias("key"), digest)
-        return rows.join(entries, ["key", "sha256"]).select(
+        # Spark would take the entries to be as small as their list of files, and broadcast them.
+        return rows.join(entries.hint("merge"), ["key", "sha256"]).select(
             "doc_id",
             "keep_id",
             "group_size",

@@ -9,6 +9,7 @@ from roomtide.llm import plans
 from roomtide.llm.exact_dedup import HashIndex, find_exact_copies
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tests.llm.sql import assert_matches_sql
+from tests.support import physical_plan
 
 ROWS = [(n, prose(n % 150 if n % 3 else 0, 20)) for n in range(400)]
 LOOKALIKES = list(enumerate(["café", "café", "Café", "café ", "café"], 500))
@@ -38,7 +39,8 @@ def test_the_directory_doubles_as_batches_come(spark, tmp_path):
         index = HashIndex.open(spark, folder, bucket_bytes=4_000).insert(documents(spark, batch))
         depths.append(index.depth)
     assert 0 == depths[0] < depths[1] < depths[2]
-    assert bag(index.groups_of(documents(spark, ROWS)).drop("text_sha256")) == bag(brute_force(ROWS))
+    groups = index.groups_of(documents(spark, ROWS))
+    assert bag(groups.drop("text_sha256")) == bag(brute_force(ROWS))
 
     slots = index.slots().collect()
     assert sorted(row.slot for row in slots) == list(range(2**index.depth))
@@ -57,5 +59,7 @@ def test_no_documents(spark, tmp_path):
     assert find_exact_copies(documents(spark, []), str(tmp_path)).collect() == []
 
 
-def test_the_plan_matches_its_sql(spark, data_dir):
-    assert_matches_sql(plans.exact_copies(spark, data_dir), plans.EXACT_COPIES_SQL, data_dir)
+def test_the_plan_matches_its_sql_and_does_not_broadcast_the_index(spark, data_dir):
+    result = plans.exact_copies(spark, data_dir)
+    assert "Broadcast" not in physical_plan(result)
+    assert_matches_sql(result, plans.EXACT_COPIES_SQL, data_dir)
