@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roomtide.llm import pieces
 from roomtide.llm.arrays import offsets_of, slices_by_size, spread
-from roomtide.llm.documents import Shared, per_text
+from roomtide.llm.documents import Shared, per_text, unused_name
 from roomtide.llm.texts import Texts, lists
 
 # Each distinct piece of this much text is encoded once.
@@ -208,3 +208,16 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 yield shared.value.decode(ids[part])
 
     return rows.withColumn("decoded", F.arrow_udf(apply, "binary")("token_ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The same as `decode` after `encode`, but with one Python process per task instead of two."""
+    shared, both = Shared(docs.sparkSession, tokenizer), unused_name(docs, "both")
+
+    def there_and_back(texts: Texts) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+
+    results = per_text(there_and_back, "token_ids array<int>, decoded binary", _CHUNK_BYTES)
+    columns = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn(both, results).withColumns(columns).drop(both)

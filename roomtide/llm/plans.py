@@ -106,8 +106,7 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, with digests of these and of the bytes they decode to."""
-    tokenizer = load_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, load_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

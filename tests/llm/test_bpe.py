@@ -26,6 +26,12 @@ def test_pieces_and_ids(tokenizer, expected_ids, texts):
     assert tokenizer.encode(flat).to_pylist() == [expected_ids(text) for text in texts]
 
 
+def test_every_character_has_the_right_class(tokenizer, expected_ids):
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(point)}'s {chr(point)}1" for point in points[n::50]) for n in range(50)]
+    assert tokenizer.encode(Texts.of(pa.array(texts))).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_pieces_of_every_width(tokenizer, expected_ids):
     sizes = [*range(1, 20), 127, 128, 129, 257, 20_000]
     texts = ["".join(random.Random(size).choices("thean", k=size)) for size in sizes]
@@ -61,6 +67,12 @@ def test_round_trip_of_a_table(spark, expected_ids, rows):
     )
 
 
+def test_encoding_and_decoding_apart_equal_the_round_trip(spark, tokenizer):
+    docs = documents(spark, ODD_ROWS, partitions=1)
+    apart = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    assert apart.collect() == bpe.round_trip(docs, tokenizer).collect()
+
+
 def test_unknown_ids_decode_to_null(spark, tokenizer):
     lists = [None, [], [0, 1], [0, None], [-1], [tokenizer.size]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>").coalesce(1)
