@@ -21,12 +21,13 @@ PACK_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Packs:
-    """Numbered, compressed Arrow batches in a shared folder."""
+    """Numbered Arrow batches in a shared folder, compressed at this Zstandard ``level``."""
 
     folder: str
+    level: int = 3
 
     def write(self, pack: int, batch: pa.RecordBatch) -> None:
-        write_batch(f"{self.folder}/{pack}.arrow", batch, pa.Codec("zstd", 3))
+        write_batch(f"{self.folder}/{pack}.arrow", batch, pa.Codec("zstd", self.level))
 
     def fill(self, docs: DataFrame) -> DataFrame:
         """Copy ``doc_id`` and ``text`` into packs. Returns each ``pack`` and its ``length``."""

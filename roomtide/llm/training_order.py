@@ -167,7 +167,8 @@ def write_training_shards(
     spark = docs.sparkSession
     if Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    packs = Packs(scratch_folder(spark))
+    # The ids are on disk three times at once: in packs, in the shuffle and in the shards.
+    packs = Packs(scratch_folder(spark), level=7)
     placed, tokens = _place_in_stream(store(_encode_into_packs(docs, tokenizer, packs)), key)
     layout = TrainingShards(folder, tokens, sequence_length, shard_sequences, tokenizer.size, key)
 
