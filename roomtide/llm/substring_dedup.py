@@ -8,7 +8,8 @@ the common prefixes of neighbouring suffixes show which windows repeat, and an a
 only once needs no array at all.
 
 Boilerplate can give an anchor more segments than a task should hold. Identical ones are then
-counted, and one of each is cut again around longer anchors, lastly around whole windows.
+counted, and one of each is cut again around longer anchors, lastly around whole windows. By then an
+anchor has few distinct segments, and one of each goes into the suffix array.
 """
 
 from functools import reduce
@@ -67,6 +68,8 @@ def remove_repeated_passages(
             break
         copies, ranges = _count_copies(packs, crowded)
         spans.append(copies)
+    else:
+        candidates.append(_shared_segments(packs, ranges, min_bytes, min_bytes))
 
     def search(batch: pa.RecordBatch, group_sizes: np.ndarray) -> pa.RecordBatch:
         groups = offsets_of(group_sizes)
@@ -143,6 +146,9 @@ def _segments(texts: Texts, window: int, anchor_bytes: int) -> list[np.ndarray]:
         hashes = _string_hashes(blocks[first : first + len(valid) + window - 8], anchor_bytes)
         least = _sliding_minimum(hashes, window - anchor_bytes + 1)
         runs = run_offsets(least, valid)
+        if anchor_bytes == window:
+            # Runs of one byte come in any length. Cut short, they make few distinct segments.
+            runs = run_offsets(least, valid, np.arange(len(least)) // window)
         # The anchor drops out of a window, and yet the next window has it.
         again = np.flatnonzero((hashes[: len(least)] == least)[:-1] & (least[:-1] == least[1:]))
         recurs = np.diff(np.searchsorted(again, runs)) > 0

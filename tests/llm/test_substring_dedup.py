@@ -74,6 +74,12 @@ def test_crowded_anchors_lose_nothing(spark):
     assert_equals_brute_force(spark, rows, 50, shard_bytes=8_000)
 
 
+def test_runs_in_very_many_lengths_lose_nothing(spark):
+    rows = [(length, f"{length} {'=' * length} {length}") for length in range(190, 1400)]
+    rows += [(-length, f"<{('-+' * length)[:length]}>") for length in range(190, 1400)]
+    assert_equals_brute_force(spark, rows, 200)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "too short"), (2, "too short")]])
 def test_nothing_to_search(spark, rows):
     assert_equals_brute_force(spark, rows, 200)
