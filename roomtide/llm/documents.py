@@ -61,6 +61,11 @@ def beside(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
     return docs.join(packed, row_key() == F.col(name)["row"], "left")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows that tasks read from files, which Spark takes to be as small as the file list."""
+    return rows.hint("merge")
+
+
 def per_text(
     function: Callable[[Texts], pa.Array], return_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

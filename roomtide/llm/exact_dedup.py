@@ -22,7 +22,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.llm.documents import doc_id, text_bytes, total_bytes
+from roomtide.llm.documents import doc_id, never_broadcast, text_bytes, total_bytes
 from roomtide.llm.files import creating, opened
 from roomtide.llm.texts import text_chunks
 from roomtide.sources.scratch import store
@@ -196,8 +196,7 @@ class HashIndex:
         digest = F.unhex(F.sha2("text", 256)).alias("sha256")
         rows = docs.select(doc_id(), text_bytes())
         rows = rows.select("doc_id", self._key().alias("key"), digest)
-        # Spark would take the entries to be as small as their list of files, and broadcast them.
-        return rows.join(entries.hint("merge"), ["key", "sha256"]).select(
+        return rows.join(never_broadcast(entries), ["key", "sha256"]).select(
             "doc_id",
             "keep_id",
             "group_size",

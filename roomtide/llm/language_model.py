@@ -35,7 +35,7 @@ from roomtide.llm.arrays import (
     stable_order,
     sums_between,
 )
-from roomtide.llm.documents import text_bytes, total_bytes
+from roomtide.llm.documents import never_broadcast, text_bytes, total_bytes
 from roomtide.llm.elias_fano import EliasFano
 from roomtide.llm.files import map_arrays, write_arrays
 from roomtide.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie, quantise
@@ -152,7 +152,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .mapInArrow(partial(_answer, model), "shard int, length long, pack long, answers binary")
     )
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return packs.visit(answers, partial(_add_up, model), schema)
+    return never_broadcast(packs.visit(answers, partial(_add_up, model), schema))
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

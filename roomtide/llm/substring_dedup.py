@@ -29,6 +29,7 @@ from roomtide.llm.arrays import (
     spread,
     sums_between,
 )
+from roomtide.llm.documents import never_broadcast
 from roomtide.llm.packs import Packs
 from roomtide.llm.suffix_array import permuted_common_prefixes, suffix_array
 from roomtide.llm.texts import Texts, lists
@@ -81,7 +82,7 @@ def remove_repeated_passages(
     segments = _with_text(packs, reduce(DataFrame.union, candidates))
     spans.append(map_groups(segments, ["anchor"], "length", search, _RANGE))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return packs.visit(reduce(DataFrame.union, spans), _remove, schema)
+    return never_broadcast(packs.visit(reduce(DataFrame.union, spans), _remove, schema))
 
 
 def _ranges(packs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:

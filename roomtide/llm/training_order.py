@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roomtide.llm.arrays import mix, offsets_of, run_offsets, spread, stable_order
 from roomtide.llm.bpe import Tokenizer
-from roomtide.llm.documents import Shared, row_key, text_bytes
+from roomtide.llm.documents import Shared, never_broadcast, row_key, text_bytes
 from roomtide.llm.files import attempt_numbers, creating, opened
 from roomtide.llm.packs import PACK_BYTES, Packs
 from roomtide.llm.texts import Texts, lists, text_chunks
@@ -147,7 +147,8 @@ class TrainingShards:
                         }
                     )
 
-        return spark.range(self.shards, numPartitions=max(self.shards, 1)).mapInArrow(load, _SLOT)
+        shards = spark.range(self.shards, numPartitions=max(self.shards, 1))
+        return never_broadcast(shards.mapInArrow(load, _SLOT))
 
 
 def write_training_shards(
