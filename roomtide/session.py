@@ -35,6 +35,8 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Looking up a local file is quicker than starting the task that Spark would give it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         # On a local disk, the default manager starts several processes for every file it renames.
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing"
