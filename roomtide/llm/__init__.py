@@ -10,6 +10,9 @@ An operator takes a DataFrame with an integer ``doc_id`` and a ``text``. Unless
 Intermediate results go to ``spark.checkpoint.dir``, so they outlive any executor.
 """
 
+from roomtide import sources
 from roomtide.operators.groups import ship_with_tasks
 
 ship_with_tasks(__name__)
+# A class travels with all its methods, and so with the storage helpers that any of them calls.
+ship_with_tasks(sources.__name__)
