@@ -2,21 +2,24 @@
 
 Such a file holds nothing but fixed-width ids, with a separator after each document. Tasks search
 blocks of the files for separators, all at once. Only the first document that ends in a block may
-have begun in another, and a prefix scan over one summary row per block says where.
+have begun in another, and a prefix scan over one summary row per block says where. That scan has two
+levels, within stretches of blocks and across them, so that even a single file is spread out.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.llm.files import opened
 from roomtide.llm.texts import lists
+from roomtide.operators.sliced import fold_before, sums_before
 from roomtide.sources.scratch import store
 
 _BLOCKS_PER_TASK = 32
+_BLOCKS_PER_STRETCH = 4096
 _BLOCK = "path string, size long, first long, found long, last long, ends array<long>"
 
 
@@ -65,17 +68,10 @@ def count_tokens(
         .mapInArrow(search, _BLOCK)
     )
 
-    earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select(
-        "path",
-        "first",
-        F.coalesce(F.sum("found").over(earlier), F.lit(0)).alias("found_before"),
-        F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("last_before"),
-    )
     ends_before = F.slice(F.array_prepend("ends", F.col("last_before")), 1, F.size("ends"))
     bounds = F.arrays_zip(ends_before.alias("before"), F.col("ends").alias("end"))
     return (
-        blocks.join(carried, ["path", "first"])
+        blocks.join(_carried_in(blocks, block_tokens), ["path", "first"])
         .select("path", "size", "found_before", F.posexplode(bounds).alias("number", "bounds"))
         .select(
             "path",
@@ -85,3 +81,12 @@ def count_tokens(
             (F.col("bounds.end") < F.col("size")).alias("terminated"),
         )
     )
+
+
+def _carried_in(blocks: DataFrame, block_tokens: int) -> DataFrame:
+    """Per block, how many documents of its file end before it, and where the last of them does."""
+    in_file = ["path"], ["first"], F.floor(F.col("first") / (block_tokens * _BLOCKS_PER_STRETCH))
+    summaries = blocks.select("path", "first", "found", "last")
+    counted = sums_before(summaries, *in_file, {"found_before": F.col("found")})
+    carried = fold_before(counted, *in_file, F.max, {"last_before": F.col("last")})
+    return carried.fillna({"last_before": -1}).drop("found", "last")

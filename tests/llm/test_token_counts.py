@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from roomtide.llm import token_counts
 from roomtide.llm.token_counts import count_tokens, list_token_files
 from tests.llm.corpora import bag
 
@@ -28,7 +29,11 @@ def brute_force():
 
 
 @pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 1), ("<u4", 7), ("<u2", 1 << 21)])
-def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_tokens):
+@pytest.mark.parametrize("stretch", [3, 4096])
+def test_documents_are_stitched_across_blocks(
+    spark, tmp_path, monkeypatch, dtype, block_tokens, stretch
+):
+    monkeypatch.setattr(token_counts, "_BLOCKS_PER_STRETCH", stretch)
     for name, tokens in FILES.items():
         (tmp_path / f"{name}.bin").write_bytes(np.array(tokens, dtype).tobytes())
     found = count_tokens(list_token_files(spark, str(tmp_path)), END, dtype, block_tokens).collect()
