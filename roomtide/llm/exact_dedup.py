@@ -115,6 +115,7 @@ class HashIndex:
         hash_bits: The bits of the hash that are used. Fewer make longer chains, not other results.
         depth: The directory has ``2 ** depth`` slots.
         directory: The name of its table; none while the index is empty.
+        last_batch: The greatest batch number that it holds; -1 if none.
     """
 
     spark: SparkSession
@@ -123,6 +124,7 @@ class HashIndex:
     hash_bits: int = _KEY_BITS
     depth: int = 0
     directory: str | None = None
+    last_batch: int = -1
     version: int = -1
 
     @classmethod
@@ -141,8 +143,16 @@ class HashIndex:
             "id AS slot", "id AS first", "0 AS depth", "CAST(NULL AS string) AS file"
         )
 
-    def insert(self, docs: DataFrame) -> "HashIndex":
-        """Publish a version that also counts every row of ``docs``. Untouched buckets stay."""
+    def insert(self, docs: DataFrame, batch_no: int | None = None) -> "HashIndex":
+        """Publish a version that also counts every row of ``docs``. Untouched buckets stay.
+
+        Give batches rising numbers from 0, as ``foreachBatch`` does, to make a restart safe: the
+        last batch is not counted again, and an earlier number is an error.
+        """
+        if batch_no is not None and batch_no < max(self.last_batch, 0):
+            raise ValueError(f"batch {batch_no} cannot follow batch {self.last_batch}")
+        if batch_no == self.last_batch:
+            return self
         size = total_bytes(docs) + _ENTRY_BYTES * docs.count()
         # An owner gets about two buckets' worth of new text, and at most four old slots.
         owner_bits = max(math.ceil(math.log2(size / self.bucket_bytes + 1)) - 1, self.depth - 2, 0)
@@ -171,7 +181,7 @@ class HashIndex:
             .sortWithinPartitions("key", F.col("depth").asc_nulls_last())
             .mapInArrow(own, _BUCKET)
         )
-        return self._publish(buckets)
+        return self._publish(buckets, self.last_batch if batch_no is None else batch_no)
 
     def groups_of(self, docs: DataFrame) -> DataFrame:
         """For each row of ``docs``, which have been inserted, its group of identical texts.
@@ -212,22 +222,25 @@ class HashIndex:
         """One slot of each bucket."""
         return self.slots().where(F.col("slot") == F.shiftright("first", _KEY_BITS - self.depth))
 
-    def _publish(self, buckets: DataFrame) -> "HashIndex":
+    def _publish(self, buckets: DataFrame, last_batch: int) -> "HashIndex":
         """Double the directory until it is as deep as all of ``buckets``, and switch to it."""
         depth, name = buckets.select(F.max("depth")).first()[0], f"directory-{uuid.uuid4().hex}"
         ends = F.col("first"), F.col("first") + _width(F.col("depth")) - 1
         slots = F.sequence(*(F.shiftright(key, _KEY_BITS - depth) for key in ends))
         buckets.select(F.explode(slots).alias("slot"), "*").write.parquet(f"{self.folder}/{name}")
-        facts = {"depth": depth, "directory": name}
+        facts = {"depth": depth, "directory": name, "last_batch": last_batch}
         settings = {"bucket_bytes": self.bucket_bytes, "hash_bits": self.hash_bits}
         versions = Location(self.spark, self.folder) / "versions"
         versions.create_json(f"{self.version + 1}.json", facts | settings)
         return replace(self, version=self.version + 1, **facts)
 
 
-def find_exact_copies(docs: DataFrame, folder: str, **settings: int) -> DataFrame:
-    """Add ``docs`` to the index in ``folder``, and return `HashIndex.groups_of` them."""
-    return HashIndex.open(docs.sparkSession, folder, **settings).insert(docs).groups_of(docs)
+def find_exact_copies(
+    docs: DataFrame, folder: str, batch_no: int | None = None, **settings: int
+) -> DataFrame:
+    """`HashIndex.insert` ``docs`` in the index in ``folder``; return `HashIndex.groups_of` them."""
+    index = HashIndex.open(docs.sparkSession, folder, **settings)
+    return index.insert(docs, batch_no).groups_of(docs)
 
 
 def _width(depth: Column) -> Column:

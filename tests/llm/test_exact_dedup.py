@@ -55,6 +55,17 @@ def test_the_directory_doubles_as_batches_come(spark, tmp_path):
     assert later.groups_of(documents(spark, ROWS[1:2])).first().keep_id == 1000
 
 
+def test_a_batch_that_comes_again_after_a_restart_counts_once(spark, tmp_path):
+    folder, first, second = str(tmp_path), documents(spark, ROWS[:40]), documents(spark, ROWS[40:])
+    for batch_no, batch in [(0, first), (0, first), (1, second), (1, second)]:
+        find_exact_copies(batch, folder, batch_no)
+    index = HashIndex.open(spark, folder)
+    groups = index.groups_of(documents(spark, ROWS))
+    assert bag(groups.drop("text_sha256")) == bag(brute_force(ROWS))
+    with pytest.raises(ValueError, match="cannot follow"):
+        index.insert(first, batch_no=0)
+
+
 def test_no_documents(spark, tmp_path):
     assert find_exact_copies(documents(spark, []), str(tmp_path)).collect() == []
 
