@@ -58,14 +58,28 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 1 << 14
 ) -> DataFrame:
-    """One unchanged row of each group that `find_near_copies` finds: one with its smallest id."""
+    """One unchanged row of each group that `find_near_copies` finds: one with its smallest id.
+
+    Texts meet only a stored list of the rows that go, so they cross no shuffle while Spark finds
+    that list small enough to broadcast, and one beyond that. Of a repeated row, one twin stays.
+    """
     rows = store(docs.select(row_key(), fingerprint(shingle_words)))
-    rank = F.struct(F.col("row.doc_id").isNull(), "row")
-    name = unused_name(docs, "leader")
-    leaders = _leaders(rows, rank, max_distance, tile_size).select(F.col("leader.row").alias(name))
-    staying = docs.withColumn(name, row_key()).join(leaders.distinct(), name, "left_semi")
-    repeat_no = F.row_number().over(Window.partitionBy(name).orderBy(name))
-    return staying.withColumn(name, repeat_no).where(F.col(name) == 1).drop(name)
+    leaders = _leaders(rows, F.struct(F.col("row.doc_id").isNull(), "row"), max_distance, tile_size)
+    name, leads = unused_name(docs, "row"), F.col("row") == F.col("leader.row")
+    surplus = store(
+        rows.groupBy("row", "fingerprint")
+        .agg(F.count("*").alias("twins"))
+        .join(leaders, "fingerprint")
+        .where(~leads | (F.col("twins") > 1))
+        .select(F.col("row").alias(name), leads.alias("leads"))
+    )
+    keyed, repeated_leaders = docs.withColumn(name, row_key()), surplus.where("leads")
+    single = keyed.join(surplus, name, "left_anti").drop(name)
+    if repeated_leaders.isEmpty():
+        return single
+    twin_no = F.row_number().over(Window.partitionBy(name).orderBy(name))
+    twins = keyed.join(store(repeated_leaders), name, "left_semi").withColumn(name, twin_no)
+    return single.union(twins.where(F.col(name) == 1).drop(name))
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> pa.Array:

@@ -7,6 +7,7 @@ import xxhash
 from roomtide.llm import plans, simhash
 from roomtide.llm.hamming_trie import Tries, smallest_linked
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample_rows, words_of
+from tests.support import physical_plan, setting
 
 ROWS = [(n, f"{prose(n % 6, 200)} {prose(n, n % 9)}") for n in range(80)] + ODD_ROWS
 ROWS += [(100, "Three\tshort  words"), (101, "three short words"), (102, "a b c d e")]
@@ -98,3 +99,19 @@ def test_the_plan_equals_brute_force_on_the_sample_data(spark, data_dir):
     assert bag(plans.near_copies(spark, data_dir)) == bag(
         (doc_id, f"{own:016x}", leader) for doc_id, own, leader, _ in expected
     )
+
+
+def test_texts_cross_no_shuffle_when_few_rows_go(spark):
+    rows = [(n, prose(n % 45, 30)) for n in range(50)]
+    kept = simhash.drop_near_copies(documents(spark, rows))
+    assert sorted(row[:2] for row in kept.collect()) == rows[:45]
+    executed, _, initial = physical_plan(kept).partition("== Initial Plan ==")
+    assert initial and "Exchange hashpartitioning" not in executed
+
+
+def test_copies_and_twins_go_without_any_broadcast(spark):
+    staying = [(n, prose(n, 30)) for n in range(20)] + [(None, prose(20, 30))]
+    copies = [(n, prose(0, 30)) for n in [*range(20, 40), None, None]]
+    docs = documents(spark, staying + copies + staying[::5])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert bag(simhash.drop_near_copies(docs).select("doc_id", "text")) == bag(staying)
