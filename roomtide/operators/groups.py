@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 # The most rows of one group that a single task is trusted with.
 MAX_GROUP_ROWS = 1_000_000
 
+_BUCKETS = 2**15
+
 # Takes a batch of whole groups, one after the other, and the number of rows in each.
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
@@ -33,6 +36,30 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Dat
     return sizes.where(F.col("_size") > max_rows).select(*keys)
 
 
+class Split(NamedTuple):
+    """The rows of the small groups, those of the others if there are any, and how many in all."""
+
+    small: DataFrame
+    crowded: DataFrame | None
+    total: int
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Split:
+    """Part the groups that are sure to have at most ``max_rows`` rows from the others.
+
+    The rows are counted at once, in a fixed number of hash buckets, so the count stays small
+    however many groups there are. A small group that shares a crowded bucket goes with the others.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    too_full = F.when(F.col("count") > max_rows, F.col("bucket"))
+    full, total = sizes.select(F.collect_list(too_full), F.zeroifnull(F.sum("count"))).first()
+    if not full:
+        return Split(rows, None, total)
+    crowded = bucket.isin(full)
+    return Split(rows.where(~crowded), rows.where(crowded), total)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,6 +4,8 @@ Spark's ``percentile`` and ``median`` hold all distinct values of a group in one
 Here the values are first counted in narrow bands, of which there are only so many whatever the
 data. A wanted rank is settled at once if its band holds a single value or if it is the band's
 first or last. That is nearly always so for sensor values; the remaining bands are read again.
+
+Bands save nothing in a small group, so its percentiles are read from a sorted list of its values.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.operators.groups import split_crowded
 from roomtide.operators.sliced import sums_before
 from roomtide.sources.scratch import store
 
@@ -23,6 +26,9 @@ FINE_BANDS = 2**18
 
 _SLICES_PER_BAND = 2**14
 
+# The most values of one group that are gathered in a list.
+MAX_LISTED = 100_000
+
 # A sketch's quantile is off by at most one part in this many of the ranks.
 _SKETCH_ACCURACY = 20_000
 
@@ -117,27 +123,58 @@ def nearest_rank(percent: int) -> Rank:
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], percents: Mapping[str, int]
+    rows: DataFrame, keys: Sequence[str], percents: Mapping[str, int], max_listed: int = MAX_LISTED
 ) -> DataFrame:
-    """Per group, ``readings`` and the named percentiles of ``value``, linearly interpolated."""
+    """Per group, ``readings`` and the named percentiles of ``value``, linearly interpolated.
+
+    Groups of more than ``max_listed`` values stay spread out. The result is stored.
+    """
+    small, crowded, _ = split_crowded(rows.select(*keys, "value"), keys, max_listed)
+    listed = (percentile_of(F.col("values"), share).alias(name) for name, share in percents.items())
+    found = sorted_values(small, keys).select(*keys, "readings", *listed)
+    if crowded is not None:
+        found = found.union(_banded_percentiles(crowded, keys, percents))
+    return store(found)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], max_listed: int = MAX_LISTED) -> DataFrame:
+    """Per group, ``readings`` and the median as ``value``."""
+    medians = exact_percentiles(rows, keys, {"median": 50}, max_listed)
+    return medians.withColumnRenamed("median", "value")
+
 
-    def neighbour(percent: int, round_up: int, size: Column) -> Column:
-        return _hundredths((size - 1) * percent + round_up) + 1
+def sorted_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, ``readings`` and its ascending ``values``. The groups must be small."""
+    lists = rows.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("values"))
+    return lists.withColumn("readings", F.size("values").cast("long"))
 
+
+def percentile_of(ascending: Column, percent: int) -> Column:
+    """The linearly interpolated percentile of a sorted array."""
+    size = F.size(ascending).cast("long")
+    below, above = (ascending[_neighbour(percent, round_up, size) - 1] for round_up in (0, 99))
+    return _interpolated(below, above, percent, size)
+
+
+def _banded_percentiles(
+    rows: DataFrame, keys: Sequence[str], percents: Mapping[str, int]
+) -> DataFrame:
     ranks, percentiles = {}, []
     for name, percent in percents.items():
-        ranks[f"{name}_below"] = partial(neighbour, percent, 0)
-        ranks[f"{name}_above"] = partial(neighbour, percent, 99)
+        ranks[f"{name}_below"] = partial(_neighbour, percent, 0)
+        ranks[f"{name}_above"] = partial(_neighbour, percent, 99)
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        share = (F.col("readings") - 1) * percent % 100 / 100
-        between = below * (1 - share) + above * share
-        percentiles.append(F.when(below == above, below).otherwise(between).alias(name))
+        percentiles.append(_interpolated(below, above, percent, F.col("readings")).alias(name))
     return values_at_ranks(rows, keys, ranks).select(*keys, "readings", *percentiles)
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, ``readings`` and the median as ``value``."""
-    return exact_percentiles(rows, keys, {"median": 50}).withColumnRenamed("median", "value")
+def _neighbour(percent: int, round_up: int, size: Column) -> Column:
+    return _hundredths((size - 1) * percent + round_up) + 1
+
+
+def _interpolated(below: Column, above: Column, percent: int, size: Column) -> Column:
+    share = (size - 1) * percent % 100 / 100
+    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
 
 
 def narrowed_medians(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:

@@ -1,16 +1,24 @@
 """Inputs that many plans share, and the SQL fragments that define the same inputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from roomtide.operators.validation import finite_readings
 from roomtide.sources.catalog import load, table_path
 from roomtide.sources.scratch import scratch_folder
+from roomtide.sources.splits import in_small_splits
 from roomtide.sources.topics import FolderTopic
 
 
+def archived_records(spark: SparkSession, data_dir: str, *extras: Column) -> DataFrame:
+    """The archive's wire records and any ``extras``, in tasks small enough to sort or group."""
+    return in_small_splits(
+        spark, lambda reader: load(reader, data_dir, "sensor_readings").select("*", *extras)
+    )
+
+
 def archived_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid, finite readings in the archive."""
-    return finite_readings(load(spark, data_dir, "sensor_readings"))
+    return finite_readings(archived_records(spark, data_dir))
 
 
 def stored_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

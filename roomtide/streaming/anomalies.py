@@ -8,7 +8,8 @@ from pyspark.sql.types import BooleanType, DoubleType, StructType
 from roomtide.analytics.incidents import MAD_TO_SIGMA
 from roomtide.functions.clock import hour_of_day
 from roomtide.functions.rules import DEFAULT_RULES, Rules
-from roomtide.operators.quantiles import exact_medians
+from roomtide.operators.groups import split_crowded
+from roomtide.operators.quantiles import MAX_LISTED, exact_medians, percentile_of, sorted_values
 from roomtide.schemas import SERIES, SILVER, schema_of
 from roomtide.sources.checkpoints import UNTIL_STOPPED, Trigger
 from roomtide.sources.scratch import store
@@ -29,18 +30,40 @@ _PROFILE = [*SERIES, "hour"]
 _LEAST_SPREAD = 0.01
 
 
-def learn_profiles(readings: DataFrame, path: str, min_values: int = 10) -> DataFrame:
+def learn_profiles(
+    readings: DataFrame, path: str, min_values: int = 10, max_listed: int = MAX_LISTED
+) -> DataFrame:
     """Store at ``path`` a profile per series and ``hour`` of the day with ``min_values`` or more.
 
-    It has their median as ``expected``, and their median distance from that as ``mad``.
+    It has their median as ``expected``, and their median distance from that as ``mad``. Both come
+    from one list of the values. A profile of more than ``max_listed`` values stays spread out.
     """
     values = readings.select(*SERIES, hour_of_day("event_time").alias("hour"), "value")
-    medians = exact_medians(values, _PROFILE).where(F.col("readings") >= min_values)
-    levels = store(medians.select(*_PROFILE, F.col("value").alias("expected")))
+    small, crowded, _ = split_crowded(values, _PROFILE, max_listed)
+    profiles = _listed_profiles(small)
+    if crowded is not None:
+        profiles = profiles.unionByName(_spread_out_profiles(store(crowded), max_listed))
+    return store(profiles.where(F.col("readings") >= min_values), path)
+
+
+def _listed_profiles(values: DataFrame) -> DataFrame:
+    distances = F.transform("values", lambda value: F.abs(value - F.col("expected")))
+    return (
+        sorted_values(values, _PROFILE)
+        .withColumn("expected", percentile_of(F.col("values"), 50))
+        .withColumn("distances", F.sort_array(distances))
+        .withColumn("mad", percentile_of(F.col("distances"), 50))
+        .select(*_PROFILE, "expected", "readings", "mad")
+    )
+
+
+def _spread_out_profiles(values: DataFrame, max_listed: int) -> DataFrame:
+    medians = exact_medians(values, _PROFILE, max_listed)
+    levels = medians.select(*_PROFILE, F.col("value").alias("expected"))
     distance = F.abs(F.col("value") - F.col("expected"))
     distances = values.join(levels, _PROFILE).withColumn("value", distance)
-    spreads = exact_medians(distances, [*_PROFILE, "expected"])
-    return store(spreads.withColumnRenamed("value", "mad"), path)
+    spreads = exact_medians(distances, [*_PROFILE, "expected"], max_listed)
+    return spreads.withColumnRenamed("value", "mad")
 
 
 def score_readings(readings: DataFrame, profiles: DataFrame, threshold: float = 5.0) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -127,6 +129,25 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession):
+    """Yield a counter that, after the block, holds the ``rows`` and ``bytes`` that it shuffled."""
+    context, group, shuffled = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield shuffled
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            shuffled.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    assert shuffled["rows"]
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str):
     """Change a session setting for the length of the block."""

@@ -167,6 +167,13 @@ def test_percentiles_interpolate(sampled, samples):
     assert_same_rows(rows_of(result), expected)
 
 
+@pytest.mark.parametrize("max_listed", [0, 20])
+def test_listed_and_banded_percentiles_are_the_same(sampled, max_listed):
+    percents = {"least": 0, "low": 5, "middle": 50, "high": 99, "greatest": 100}
+    banded = exact_percentiles(sampled, ["key"], percents, max_listed)
+    assert rows_of(banded) == rows_of(exact_percentiles(sampled, ["key"], percents))
+
+
 @pytest.mark.parametrize("all_crowded", [True, False])
 def test_narrowing_leaves_every_median_as_it_is(grouped, groups, all_crowded):
     rows = grouped.dropna().withColumn("value", F.col("value") / 2)
