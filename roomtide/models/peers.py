@@ -9,13 +9,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.analytics.incidents import CELL
 from roomtide.analytics.reports import hourly_medians, on_known_floors
-from roomtide.operators.groups import MAX_GROUP_ROWS
+from roomtide.functions.clock import HOUR, period_no
+from roomtide.operators.groups import MAX_GROUP_ROWS, oversized_groups
 from roomtide.operators.quantiles import narrowed_medians
 from roomtide.schemas import FLOOR, SERIES
 from roomtide.sources.scratch import store
 
+# A stretch is the cells of one floor and type in so many hours.
+_STRETCH_HOURS = 256
+_STRETCH = [*FLOOR, "type", "period"]
+
 
 def fit_biases(
     readings: DataFrame,
@@ -25,31 +29,76 @@ def fit_biases(
 ) -> DataFrame:
     """Each sensor's constant error, by median polish against the level that its floor shares.
 
-    A sweep sets the level of every `CELL` from the present biases, and then every bias from those
-    levels. The sweeps see only numbers for cells and sensors, and one of these with more than
+    A sweep sets the level of every cell, which is a floor, type and hour, from the present biases,
+    and then every bias from those levels. A sensor's observations travel as one row per stretch,
+    and a level is used in the task that finds it. A stretch or sensor with more than
     ``max_group_rows`` observations stays spread out.
     """
 
     def numbered(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+        sizes = rows.groupBy(*keys).agg((F.sum(F.size("hour")) > max_group_rows).alias("crowded"))
         return store(sizes.withColumn(name, F.monotonically_increasing_id()))
 
-    medians = hourly_medians(on_known_floors(readings), *FLOOR, *SERIES)
-    cells = numbered(medians, CELL, "cell").where(F.col("size") >= min_devices)
-    in_cells = medians.join(cells, list(CELL))
-    sensors = numbered(in_cells, SERIES, "sensor")
-    observed = store(in_cells.join(sensors, list(SERIES)).select("cell", "sensor", "value"))
-
-    unexplained = observed
-    for name, groups in [("cell", cells), ("sensor", sensors)] * sweeps:
-        crowded = groups.where(F.col("size") > max_group_rows)
-        effects = store(narrowed_medians(unexplained, [name], crowded))
-        unexplained = observed.join(effects, name).withColumn("value", F.expr("value - median"))
-    return sensors.join(effects, "sensor").select(
-        *SERIES, F.col("members").alias("observations"), F.col("median").alias("bias")
+    named = store(_by_stretch(hourly_medians(on_known_floors(readings), *FLOOR, *SERIES)))
+    stretches, sensors = numbered(named, _STRETCH, "stretch"), numbered(named, SERIES, "sensor")
+    joined = named.join(stretches, _STRETCH).join(sensors.drop("crowded"), list(SERIES))
+    observed = store(joined.select("stretch", "crowded", "sensor", "hour", "value"))
+    has_crowds, busy_sensors = not stretches.where("crowded").isEmpty(), sensors.where("crowded")
+    if busy_sensors.isEmpty():
+        # Lets Spark leave out the joins that only busy sensors need.
+        busy_sensors = busy_sensors.limit(0)
+
+    biased = observed.withColumn("bias", F.lit(0.0))
+    for _ in range(sweeps):
+        residuals = _residuals(biased.where("NOT crowded"), min_devices)
+        if has_crowds:
+            crowds = _spread_out_residuals(biased.where("crowded"), min_devices, max_group_rows)
+            residuals = residuals.union(crowds)
+        medians = narrowed_medians(residuals, ["sensor"], busy_sensors)
+        biases = store(medians.toDF("sensor", "observations", "bias"))
+        biased = observed.join(biases, "sensor")
+    return sensors.join(biases, "sensor").select(*SERIES, "observations", "bias")
+
+
+def _by_stretch(medians: DataFrame) -> DataFrame:
+    """Per stretch and device, the arrays ``hour`` and ``value``."""
+    period = period_no("hour_start", _STRETCH_HOURS * HOUR).alias("period")
+    hour = F.pmod(period_no("hour_start", HOUR), F.lit(_STRETCH_HOURS)).cast("short").alias("hour")
+    return (
+        medians.groupBy("device_id", *FLOOR, "type", period)
+        .agg(F.sort_array(F.collect_list(F.struct(hour, "value"))).alias("seen"))
+        .select(*_STRETCH, "device_id", "seen.hour", "seen.value")
     )
 
 
+def _by_cell(stretches: DataFrame) -> DataFrame:
+    """One row per observation, with the number of its ``cell``."""
+    rows = stretches.select("stretch", "sensor", "bias", F.inline(F.arrays_zip("hour", "value")))
+    return rows.withColumn("cell", F.col("stretch") * _STRETCH_HOURS + F.col("hour"))
+
+
+def _residuals(stretches: DataFrame, min_devices: int) -> DataFrame:
+    """Each observation in a cell of ``min_devices`` or more, minus the level of the cell."""
+    cell, value = Window.partitionBy("cell", "stretch"), F.col("value")
+    figures = {"members": F.count("*"), "median": F.median(value - F.col("bias"))}
+    rows = _by_cell(stretches.repartition("stretch"))
+    levelled = rows.withColumns({name: figure.over(cell) for name, figure in figures.items()})
+    return _less_levels(levelled, min_devices)
+
+
+def _spread_out_residuals(stretches: DataFrame, min_devices: int, max_rows: int) -> DataFrame:
+    """The same as `_residuals`, without bringing a stretch or even a cell into one task."""
+    rows = _by_cell(stretches)
+    unbiased = rows.withColumn("value", F.col("value") - F.col("bias"))
+    levels = store(narrowed_medians(unbiased, ["cell"], oversized_groups(rows, ["cell"], max_rows)))
+    return _less_levels(rows.join(levels, "cell"), min_devices)
+
+
+def _less_levels(levelled: DataFrame, min_devices: int) -> DataFrame:
+    kept = levelled.where(F.col("members") >= min_devices)
+    return kept.select("sensor", (F.col("value") - F.col("median")).alias("value"))
+
+
 def fit_stand_ins(
     readings: DataFrame, cutoff: datetime, min_hours: int = 24, min_span: float = 0.01
 ) -> DataFrame:

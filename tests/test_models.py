@@ -21,7 +21,17 @@ from roomtide.plans import models as plans
 from roomtide.plans.inputs import ARCHIVE_SQL, archived_readings
 from roomtide.schemas import FAULT_LABEL
 from roomtide.sources.catalog import load
-from tests.support import assert_same_rows, at, frame, reading, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    reading,
+    rows_of,
+    run_sql,
+    setting,
+    work_done,
+)
 
 
 def hourly(values, first_hour=0, **fields):
@@ -85,6 +95,18 @@ def test_planted_biases_are_recovered(spark, max_group_rows):
     assert_same_rows(rows_of(fitted, "device_id", "bias"), biases.items())
 
 
+def test_biases_are_the_same_when_only_some_floors_are_crowded(spark, data_dir):
+    fitted = fit_biases(archived_readings(spark, data_dir), max_group_rows=600)
+    assert_matches_sql(fitted, plans.SENSOR_BIAS_FIT_SQL, data_dir)
+
+
+def test_sweeps_do_not_shuffle_single_observations(spark):
+    rows = [row for n in range(9) for row in hourly(range(200), device_id=str(n), floor=n % 3)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), work_done(spark) as shuffled:
+        assert rows_of(fit_biases(frame(spark, rows)), "observations", "bias") == [(200, 0.0)] * 9
+    assert shuffled["rows"] < 4 * len(rows)
+
+
 def least_cost(values, penalty, min_length):
     @cache
     def up_to(end):
