@@ -1,6 +1,5 @@
 """The Gold layer: hourly figures that count a reading once, however often it came."""
 
-from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.functions.clock import DAY, event_hour
 from roomtide.functions.rules import DEFAULT_RULES, Rules
-from roomtide.functions.summaries import COMBINED_FIGURES, figures_of_one
+from roomtide.functions.summaries import COMBINED_FIGURES, describe_values
 from roomtide.operators.layers import both_layers
 from roomtide.operators.validation import is_finite
 from roomtide.schemas import FLOOR, READING
@@ -19,7 +18,7 @@ from roomtide.sources.scratch import cached
 from roomtide.sources.tables import AppendTable, bronze_table, silver_table
 from roomtide.sources.topics import Topic
 from roomtide.sources.versioned import VersionedTable
-from roomtide.streaming.dedupe import UNIQUE, not_among, stored_near
+from roomtide.streaming.dedupe import UNIQUE, stored_near
 from roomtide.streaming.ingest import start_files_to_bronze, start_messages_to_silver
 from roomtide.streaming.updates import start_live_tables
 
@@ -91,20 +90,41 @@ def start_all_layers(
 
 
 def _count_in(version: VersionedTable, batch: DataFrame) -> VersionedTable:
-    by_file = F.col("source") == "bronze"
-    copies = F.count_if(by_file).alias("bronze_rows"), F.count_if(~by_file).alias("silver_rows")
-    distinct = batch.groupBy(*READING.names).agg(*copies).select("*", event_hour())
-    with cached(distinct):
-        stored = stored_near(version, distinct).select("*", event_hour())
-        with cached(not_among(distinct, stored, READING.names)) as new:
-            present = [*_HOUR_KEYS, "device_id"]
-            newcomers = not_among(new.select(*present).distinct(), stored, present)
-            parts = (
-                distinct.select(*_HOUR_KEYS, "bronze_rows", "silver_rows"),
-                new.select(*_HOUR_KEYS, "value").withColumns(figures_of_one()),
-                newcomers.withColumn("devices", F.lit(1)),
-            )
-            stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-            additions = reduce(stack, parts).fillna(0, _COUNTS)
-            version = GOLD.add(version, GOLD.combined(additions))
-            return UNIQUE.add(version, new.select(*READING.names))
+    with cached(batch.select(*READING.names, "source")) as arrived:
+        with cached(_tally(arrived, stored_near(version, arrived))) as tally:
+            version = GOLD.add(version, GOLD.combined(_additions(tally)))
+            return UNIQUE.add(version, tally.where("is_new").select(*READING.names))
+
+
+def _tally(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per reading, the copies that have arrived by either route, and whether it ``is_new``.
+
+    The stored readings are first narrowed to the devices and hours that have arrived, so a small
+    batch never shuffles them. One that gets through by an equal hash adds nothing to any figure.
+    """
+    visit, source = F.xxhash64("device_id", event_hour()).alias("visit"), F.col("source")
+    near = stored.select("*", visit).join(arrived.select(visit).distinct(), "visit", "left_semi")
+    return (
+        arrived.union(near.select(*READING.names, F.lit("stored")))
+        .groupBy(*READING.names)
+        .agg(
+            F.count_if(source == "bronze").alias("bronze_rows"),
+            F.count_if(source == "silver").alias("silver_rows"),
+            F.every(source != "stored").alias("is_new"),
+        )
+    )
+
+
+def _additions(tally: DataFrame) -> DataFrame:
+    """What each device adds to the figures of an hour. It counts if all its readings are new."""
+    return (
+        tally.select("*", event_hour())
+        .groupBy(*_HOUR_KEYS, "device_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("bronze_rows", "silver_rows")),
+            F.count_if("is_new").alias("readings"),
+            F.every("is_new").cast("long").alias("devices"),
+            *describe_values(F.when(F.col("is_new"), F.col("value"))),
+        )
+        .where(F.col("bronze_rows") + F.col("silver_rows") > 0)
+    )

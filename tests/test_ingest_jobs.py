@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from roomtide.maintenance.backfill import backfill_bronze
 from roomtide.operators.reads import latest_ingested, preview, sort_by_device_and_type
-from roomtide.schemas import BRONZE, ENVELOPE, WIRE
+from roomtide.schemas import BRONZE, ENVELOPE, READING, WIRE
 from roomtide.sources.checkpoints import UNTIL_CAUGHT_UP, CheckpointMismatchError
 from roomtide.sources.tables import MixedWritersError, bronze_table, read_table, silver_table
 from roomtide.sources.topics import FolderTopic
-from roomtide.streaming.gold import start_all_layers
+from roomtide.sources.versioned import VersionedTable
+from roomtide.streaming.gold import GOLD, _count_in, start_all_layers
 from roomtide.streaming.ingest import (
     ScreenedTables,
     start_files_to_bronze,
@@ -24,7 +25,18 @@ from roomtide.streaming.ingest import (
 )
 from roomtide.streaming.monitor import watch
 from roomtide.streaming.snapshots import audit_snapshots, rows_by_run
-from tests.support import add_file, forget_last_commit, frame, message, rows_of, setting, wire
+from tests.support import (
+    add_file,
+    at,
+    forget_last_commit,
+    frame,
+    message,
+    reading,
+    rows_of,
+    setting,
+    wire,
+    work_done,
+)
 
 
 class FileRoute:
@@ -282,6 +294,20 @@ def test_gold_counts_a_reading_once_across_routes_batches_and_a_crash(spark, fil
     ]
 
 
+def test_gold_shuffles_a_batch_once_and_the_readings_beside_it_twice(spark, tmp_path):
+    def batch(source, seconds):
+        rows = frame(spark, (reading(at(seconds=second), second) for second in seconds))
+        return rows.selectExpr("*", f"'{source}' AS source")
+
+    version = VersionedTable.open(spark, str(tmp_path), READING)
+    version = _count_in(version, batch("bronze", range(2000)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), work_done(spark) as shuffled:
+        version = _count_in(version, batch("silver", range(100, 2100)))
+    gold = GOLD.read(version).drop("building", "floor", "type", "unit", "hour_start")
+    assert rows_of(gold) == [(2000, 2000, 2100, 1, 0.0, 1049.5, 2099.0)]
+    assert shuffled["rows"] < 6500
+
+
 def test_every_message_ends_in_one_table_even_when_a_batch_is_replayed(spark, messages):
     # Bytes that are not UTF-8, made up for the test.
     garbled = b"\xc3(\x00\xff"
