@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import event_date
 from roomtide.functions.summaries import count_readings
 from roomtide.schemas import READING
+from roomtide.sources.scratch import store
 
 # 16,384 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -94,13 +95,22 @@ def stratified_sample(
     """``size`` readings of each stratum, or all that it has, with the ``weight`` of each.
 
     The column ``row_id`` tells all rows apart, equal readings included. Those with the least hash
-    of it win, so the draw does not depend on partitioning or row order. Each task picks its own
-    winners first, and only these are shuffled.
+    of it win, so the draw does not depend on partitioning or row order. Only the rows whose hash is
+    low enough to stand a chance are ranked, about twice ``size`` per stratum. Should that leave any
+    stratum short, the bound is raised, so the winners are always those of a full ranking.
     """
-    lot = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), row_id))
-    drawn = readings.withColumn("place", F.row_number().over(lot)).where(F.col("place") <= size)
-    sizes = readings.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, list(strata)).select(
-        *READING.names, "stratum_size", weight.alias("weight")
-    )
+    strata, lot = list(strata), F.xxhash64(F.lit(seed), row_id)
+    sizes = store(readings.groupBy(*strata).agg(F.count("*").alias("stratum_size")).dropna())
+    quota = F.least("stratum_size", F.lit(size))
+    (wanted,) = sizes.select(F.zeroifnull(F.sum(quota))).first()
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy(lot))
+    expected_place, bound = (lot / 2.0**64 + 0.5) * F.col("stratum_size"), 2 * size + 30
+    while True:
+        candidates = store(readings.join(sizes, strata).where(expected_place <= bound))
+        filled = F.zeroifnull(F.sum(F.least("count", F.lit(size))))
+        if candidates.groupBy(*strata).count().select(filled).first()[0] >= wanted:
+            break
+        bound *= 4
+    drawn = candidates.withColumn("place", place).where(F.col("place") <= size)
+    weight = F.col("stratum_size") / quota
+    return drawn.select(*READING.names, "stratum_size", weight.alias("weight"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roomtide.analytics import estimates
 from roomtide.operators.validation import finite_readings
-from roomtide.plans.inputs import archived_readings
+from roomtide.plans.inputs import archived_readings, archived_records
 from roomtide.sources.catalog import load
 from roomtide.sources.scratch import store
 
@@ -37,5 +37,5 @@ GROUP BY device_id QUALIFY records * 500 >= total_records"""
 def sample_per_building_type(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A hundred random readings of every building and type, with weights to scale them back up."""
     origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    records = load(spark, data_dir, "sensor_readings").withColumn("origin", origin)
+    records = archived_records(spark, data_dir, origin.alias("origin"))
     return estimates.stratified_sample(finite_readings(records), "origin", seed=seed)

@@ -18,7 +18,7 @@ from roomtide.plans.estimates import (
 from roomtide.plans.inputs import ARCHIVE_SQL, archived_readings
 from roomtide.plans.series import compress_series
 from roomtide.schemas import READING
-from tests.support import at, frame, reading, rows_of, run_sql
+from tests.support import at, frame, reading, rows_of, run_sql, work_done
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -115,6 +115,24 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark, awkward_dir
     assert rows_of(estimates.stratified_sample(readings, "row_id", seed=1)) != sample
 
 
+def test_only_rows_that_stand_a_chance_are_ranked(spark):
+    columns = {name: F.lit(value) for name, value in reading(at(), 1).items()}
+    readings = spark.range(40_000, numPartitions=40).withColumns(columns)
+    readings = readings.withColumn("building", (F.col("id") % 10).cast("string"))
+    with work_done(spark) as shuffled:
+        assert len(rows_of(estimates.stratified_sample(readings, "id"))) == 1000
+    assert shuffled["rows"] < 5000
+
+
+def test_a_stratum_of_unlucky_rows_still_gives_its_true_winners(spark):
+    lots = spark.range(1000).select("id", F.xxhash64(F.lit(0), "id").alias("lot"))
+    unlucky = [row.id for row in lots.where("lot > 0").orderBy("lot").collect()]
+    readings = frame(spark, (reading(at(), number) for number in unlucky))
+    readings = readings.withColumn("id", F.col("value").cast("long"))
+    sample = estimates.stratified_sample(readings, "id", size=5)
+    assert rows_of(sample, "value") == sorted((float(number),) for number in unlucky[:5])
+
+
 def test_copies_are_drawn_as_often_as_distinct_readings(spark):
     stratum = [0] * 300 + [1, 1, 1] * 20 + list(range(2, 542))
     rows = (reading(at(), value, building=str(n)) for n in range(60) for value in stratum)
