@@ -49,3 +49,7 @@ def widest_stage(spark, plan, data_dir):
 
 def test_resampling_groups_small_splits(spark, large_archive):
     assert widest_stage(spark, series.resample_series, large_archive) == FILES
+
+
+def test_the_search_for_spikes_groups_small_splits(spark, large_archive):
+    assert widest_stage(spark, series.spike_readings, large_archive) == FILES
