@@ -53,3 +53,7 @@ def test_resampling_groups_small_splits(spark, large_archive):
 
 def test_the_search_for_spikes_groups_small_splits(spark, large_archive):
     assert widest_stage(spark, series.spike_readings, large_archive) == FILES
+
+
+def test_thinning_groups_small_splits(spark, large_archive):
+    assert widest_stage(spark, series.compress_series, large_archive) == FILES
