@@ -1,24 +1,31 @@
 """Loading archives of wire records, under the same rules as the streaming jobs."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from roomtide.functions.clock import event_date, utc_date
+from roomtide.functions.clock import event_date
 from roomtide.functions.rules import DEFAULT_RULES, Rules
+from roomtide.maintenance.compaction import checksum
 from roomtide.maintenance.retention import HORIZON
+from roomtide.operators.groups import MAX_GROUP_ROWS, split_crowded
 from roomtide.operators.layers import to_bronze
 from roomtide.operators.validation import valid_readings, with_ingest_time
 from roomtide.schemas import BRONZE, READING, SERIES, schema_of
-from roomtide.sources.scratch import store
+from roomtide.sources.scratch import scratch_folder, store
+from roomtide.sources.splits import in_small_splits
 from roomtide.sources.tables import AppendTable
 from roomtide.sources.versioned import VersionedTable, packed, partitions_of
 
 # Time leads because Spark sorts fastest by a first key that tells rows apart.
 _MEASUREMENT = ["event_time", *SERIES]
 
+# Fewer rows are not worth a task and a file of their own.
+_MIN_TASK_ROWS = 50_000
+
 
 def backfill_bronze(records: DataFrame, table: AppendTable, rules: Rules = DEFAULT_RULES) -> None:
     """Append the valid ones of bounded ``records`` to Bronze, all with the same ``ingest_time``."""
@@ -30,26 +37,26 @@ def merge_archive(records: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -
 
     A stored row takes over the archive's value for its device, type and time; measurements that
     the table lacks are added. The returned ``action`` is ``kept``, ``updated`` or ``inserted``.
-    Only the archive's dates are rewritten, readers switch over in one step, and an archive that
+    Only the dates that change are rewritten, readers switch over in one step, and an archive that
     changes nothing publishes nothing.
 
     Whether a measurement from before the table's retention horizon is already in its summary cannot
     be told. It is stored in `set_aside_table` instead, and returned with the action ``set_aside``.
     """
     table = VersionedTable.open(records.sparkSession, path)
-    readings = valid_readings(records, rules)
+    known = _kept_in_order(one_per_measurement(valid_readings(records, rules)))
     horizon = F.timestamp_seconds(F.lit(table.notes.get(HORIZON)).cast("double"))
     expired = (F.col("event_time") < horizon).eqNullSafe(True)
-    # Only the part of the archive that falls on stored dates has to meet the table.
-    overlaps = utc_date("event_time").isin([F.lit(day).cast("date") for day in table.folders])
-    known = store(one_per_measurement(readings.where(overlaps | expired)).select("*", event_date()))
-    overlap, too_old = known.where(~expired), known.where(expired)
+    current, too_old = known.where(~expired), known.where(expired)
     if HORIZON in table.notes and not too_old.isEmpty():
         _set_aside(table, too_old)
-    merged = merge_readings(table.read(partitions_of(overlap, "event_date")), overlap)
-    added = _as_new(one_per_measurement(readings.where(~overlaps & ~expired)), "inserted")
-    dated = merged.union(added).select("*", event_date())
-    draft = table.draft(packed(dated, "event_date"), "event_date")
+    # Only the part of the archive that falls on stored dates has to meet the table.
+    overlaps = _on_dates(table.folders)
+    changes = store(_changes(table, current.where(overlaps)))
+    merged = merge_readings(table.read(partitions_of(changes, "event_date")), changes)
+    added = _as_new(current.where(~overlaps), "inserted").select("*", event_date())
+    dated = packed(merged.select("*", event_date()), "event_date").union(added)
+    draft = table.draft(dated, "event_date")
     dates = {day for day, _ in draft.folders.items() - table.folders.items()}
 
     # The new files carry `action` as a column beyond the table's schema, for this report alone.
@@ -68,9 +75,14 @@ def set_aside_table(table: VersionedTable) -> VersionedTable:
 
 
 def one_per_measurement(readings: DataFrame) -> DataFrame:
-    """Of the readings with the same device, type and time, the one with the greatest value."""
-    greatest = F.max(F.struct("value", "building", "floor", "unit")).alias("greatest")
-    return readings.groupBy(*_MEASUREMENT).agg(greatest).select(*_MEASUREMENT, "greatest.*")
+    """Of the readings with the same device, type and time, the one with the greatest value.
+
+    The result is dealt out by ranges of its ``event_date``, so it can be written by date as it is.
+    """
+    # Unlike `max`, this does not make Spark drop the sort ahead of the shuffle.
+    greatest = F.max_by("details", "details").alias("details")
+    chosen = _per_measurement(_with_details(readings), greatest)
+    return chosen.select(*_MEASUREMENT, "details.*", "event_date")
 
 
 def merge_readings(stored: DataFrame, source: DataFrame) -> DataFrame:
@@ -95,8 +107,74 @@ def _as_new(readings: DataFrame, action: str) -> DataFrame:
     return with_ingest_time(readings).select(*BRONZE.names, F.lit(action).alias("action"))
 
 
+def _with_details(readings: DataFrame) -> DataFrame:
+    details = F.struct("value", "building", "floor", "unit").alias("details")
+    return readings.select(*_MEASUREMENT, details)
+
+
+def _per_measurement(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per measurement, by date and series. ``aggregates`` also combine their own results.
+
+    The rows of a device travel side by side, so that their names compress to next to nothing. Very
+    many copies of one measurement are combined beforehand, or they would all meet in one task.
+    """
+    rows, crowded, total = split_crowded(rows, _MEASUREMENT, MAX_GROUP_ROWS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(total // MAX_GROUP_ROWS, min(cores - 1, total // _MIN_TASK_ROWS))
+    if crowded is not None:
+        rows = rows.unionByName(crowded.groupBy(*_MEASUREMENT).agg(*aggregates))
+    # A single number sorts much faster than names that all begin alike.
+    series = F.shiftleft(F.xxhash64("device_id"), 8) + F.pmod(F.xxhash64("type"), F.lit(256))
+    order = ["event_date", *SERIES, "event_time"]
+    by_device = rows.sortWithinPartitions(series).select("*", event_date())
+    return by_device.repartitionByRange(tasks, *order).groupBy(series, *order).agg(*aggregates)
+
+
+def _kept_in_order(rows: DataFrame) -> DataFrame:
+    """``rows`` stored, and read back such that each task gets a few short runs of them."""
+    spark, path = rows.sparkSession, f"{scratch_folder(rows.sparkSession)}/table"
+    schema = store(rows, path).schema
+    return in_small_splits(spark, lambda reader: reader.read.schema(schema).parquet(path))
+
+
+def _on_dates(dates: Iterable[str]) -> Column:
+    return F.col("event_date").isin([F.lit(day).cast("date") for day in dates])
+
+
+def _stored_on(table: VersionedTable, dates: set[str]) -> DataFrame:
+    return in_small_splits(table.spark, lambda reader: replace(table, spark=reader).read(dates))
+
+
+def _differing_dates(table: VersionedTable, source: DataFrame) -> set[str]:
+    """The dates of ``source`` on which ``table`` has another count or checksum of values."""
+    figures = F.count("*"), checksum([*_MEASUREMENT, "value"]), checksum(["value", *_MEASUREMENT])
+    stored = table.read(partitions_of(source, "event_date"))
+    brought, held = (rows.groupBy("event_date").agg(*figures) for rows in (source, stored))
+    return partitions_of(brought.subtract(held), "event_date")
+
+
+def _changes(table: VersionedTable, source: DataFrame) -> DataFrame:
+    """The measurements of ``source`` that ``table`` lacks, or holds with another value."""
+    dates = _differing_dates(table, source)
+    bounds = (F.col("value").alias(name) for name in ("low", "high"))
+    stored = _stored_on(table, dates).select(*_MEASUREMENT, *bounds)
+    compared = _per_measurement(
+        _with_details(source.where(_on_dates(dates))).unionByName(stored, allowMissingColumns=True),
+        F.first("details", ignorenulls=True).alias("details"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    value = F.col("details.value")
+    agrees = value.eqNullSafe(F.col("low")) & value.eqNullSafe(F.col("high"))
+    changed = compared.where(value.isNotNull() & ~agrees)
+    return changed.select(*_MEASUREMENT, "details.*", "event_date")
+
+
 def _set_aside(table: VersionedTable, readings: DataFrame) -> None:
     aside = set_aside_table(table)
-    earlier = aside.read(partitions_of(readings, "event_date"))
-    rows = one_per_measurement(readings.unionByName(earlier)).select("*", event_date())
-    aside.draft(packed(rows, "event_date"), "event_date").publish()
+    dates = partitions_of(readings.where(_on_dates(aside.folders)), "event_date")
+    rows = readings.where(~_on_dates(dates))
+    if dates:
+        with_earlier = readings.where(_on_dates(dates)).unionByName(_stored_on(aside, dates))
+        rows = rows.union(one_per_measurement(with_earlier))
+    aside.draft(rows, "event_date").publish()

@@ -17,6 +17,7 @@ from roomtide.plans.inputs import (
     LAYERS_SQL,
     READING_SQL,
     VALID_SQL,
+    archived_records,
     json_field_sql,
     json_int_sql,
     json_object_sql,
@@ -84,7 +85,7 @@ def merge_backfill_into_bronze(
     """Upsert the archive into a copy of Bronze: add missing readings, take over revised values."""
     path = output or scratch_folder(spark)
     copy_by_date(load(spark, data_dir, "bronze_stored"), path)
-    return merge_archive(load(spark, data_dir, "sensor_readings"), path)
+    return merge_archive(archived_records(spark, data_dir), path)
 
 
 # Leaves out `ingest_time`, which for inserted rows is the processing time.
@@ -128,7 +129,7 @@ def bronze_nightly_upkeep(
     root = output or scratch_folder(spark)
     bronze = copy_by_date(load(spark, data_dir, "bronze_stored"), f"{root}/bronze")
     for before in cut_offs:
-        run_night(load(spark, data_dir, "sensor_readings"), bronze.path, f"{root}/hourly", before)
+        run_night(archived_records(spark, data_dir), bronze.path, f"{root}/hourly", before)
     return account_for_readings(spark, bronze.path, f"{root}/hourly")
 
 

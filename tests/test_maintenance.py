@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from roomtide.maintenance import compaction
+from roomtide.maintenance import backfill, compaction
 from roomtide.maintenance.backfill import merge_archive, set_aside_table
 from roomtide.maintenance.compaction import CompactionError, compact, compact_in_place, copy_by_date
 from roomtide.maintenance.erasure import erase
@@ -20,7 +20,17 @@ from roomtide.schemas import BRONZE, SILVER, WIRE
 from roomtide.sources.scratch import scratch_folder, store
 from roomtide.sources.tables import bronze_table, read_table
 from roomtide.sources.versioned import VersionedTable
-from tests.support import add_file, assert_same_rows, at, frame, reading, rows_of, setting, wire
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    frame,
+    reading,
+    rows_of,
+    setting,
+    wire,
+    work_done,
+)
 
 
 def stored(time, value, ingested=at(days=20), **fields):
@@ -162,6 +172,32 @@ def test_a_merge_shows_whole_or_not_at_all_and_can_be_repeated(spark, dated):
     assert VersionedTable.open(spark, dated).number == merged.number
 
 
+def test_a_merge_shuffles_the_archive_once_and_no_date_that_stays(spark, tmp_path, dated):
+    records = [wire(at(seconds=3 * n), value=n % 100.0) for n in range(100_000)]
+    archive = store(frame(spark, records, WIRE).coalesce(1))
+    copy_by_date(frame(spark, [], BRONZE), dated)
+    merge_archive(archive, dated)
+    expire_readings(spark, dated, str(tmp_path / "hourly"), at(days=2))
+    with work_done(spark) as shuffled:
+        merge_archive(archive, dated)
+    assert shuffled["rows"] < 1.5 * len(records)
+
+
+@pytest.mark.parametrize("max_group_rows", [2, 1000])
+def test_every_copy_is_revised_and_equal_dates_stay(spark, dated, monkeypatch, max_group_rows):
+    monkeypatch.setattr(backfill, "MAX_GROUP_ROWS", max_group_rows)
+    values = {0: [5, 5, 7], 1: [1, math.nan], 2: [math.nan] * 3}
+    rows = [stored(at(days=day), value, type="voc") for day in values for value in values[day]]
+    before = copy_by_date(frame(spark, rows, BRONZE), dated)
+    brought = [(0, 3.0), (0, 5.0), (0, 4.0), (1, math.nan), (1, 9.0), (2, math.nan)]
+    archive = frame(spark, (wire(at(days=d), value=v, type="voc") for d, v in brought), WIRE)
+    expected = [("kept", 5.0)] * 2 + [("kept", math.nan)] * 4
+    expected += [("updated", 5.0), ("updated", math.nan)]
+    assert_same_rows(rows_of(merge_archive(archive, dated), "action", "value"), expected)
+    after = VersionedTable.open(spark, dated)
+    assert dict(after.folders.items() & before.folders.items()).keys() == {"2025-03-05"}
+
+
 def test_dates_at_the_ends_of_the_calendar_can_be_merged_twice(spark, dated):
     times = ["0001-01-01T00:00:00+18", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-18"]
     archive = frame(spark, (wire(timestamp=time) for time in times), WIRE)
