@@ -1,11 +1,14 @@
 """Inputs that many plans share, and the SQL fragments that define the same inputs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from roomtide.operators.validation import finite_readings
 from roomtide.sources.catalog import load, table_path
-from roomtide.sources.scratch import scratch_folder
-from roomtide.sources.splits import in_small_splits
+from roomtide.sources.scratch import scratch_folder, store
+from roomtide.sources.splits import adopt, in_small_splits, sized_for
+from roomtide.sources.storage import Location
 from roomtide.sources.topics import FolderTopic
 
 
@@ -21,6 +24,25 @@ def archived_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return finite_readings(archived_records(spark, data_dir))
 
 
+def archive_session(spark: SparkSession, data_dir: str) -> SparkSession:
+    """``spark``, or a copy of it if the archive needs more shuffle partitions than it has."""
+    archive = Location(spark, table_path(data_dir, "sensor_readings"))
+    return sized_for(spark, archive.size()) if archive.exists() else spark
+
+
+def analyse_archive(
+    spark: SparkSession, data_dir: str, analysis: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """An ``analysis`` of the archived readings, in tasks that do not grow with the archive.
+
+    Shuffles follow the session that runs them. If the archive needs a session of its own, the
+    result is therefore computed at once, and comes back to ``spark`` as a scratch table.
+    """
+    session = archive_session(spark, data_dir)
+    result = analysis(archived_readings(session, data_dir))
+    return result if session is spark else adopt(spark, store(result))
+
+
 def stored_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored Bronze and Silver tables."""
     return load(spark, data_dir, "bronze_stored"), load(spark, data_dir, "silver_stored")

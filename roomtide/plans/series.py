@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.analytics import incidents, series
 from roomtide.analytics.compression import thin_series
-from roomtide.plans.inputs import ARCHIVE_SQL, archived_readings
+from roomtide.plans.inputs import ARCHIVE_SQL, analyse_archive, archived_readings
 from roomtide.sources.scratch import store
 
 
 def trailing_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series smoothed by statistics over the hour up to each reading."""
-    return series.trailing_stats(archived_readings(spark, data_dir))
+    return analyse_archive(spark, data_dir, series.trailing_stats)
 
 
 TRAILING_HOUR_STATS_SQL = f"""
@@ -25,7 +25,7 @@ WINDOW past AS (PARTITION BY device_id, type ORDER BY event_time
 
 def time_weighted_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily exposure and coverage per series, each value weighted by how long it held."""
-    return series.time_weighted_means(archived_readings(spark, data_dir))
+    return analyse_archive(spark, data_dir, series.time_weighted_means)
 
 
 TIME_WEIGHTED_DAILY_MEAN_SQL = f"""
@@ -46,7 +46,7 @@ FROM parts WHERE seconds > 0 GROUP BY ALL"""
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on a quarter-hour grid, with only short gaps bridged."""
-    return series.resample(archived_readings(spark, data_dir))
+    return analyse_archive(spark, data_dir, series.resample)
 
 
 RESAMPLE_SERIES_SQL = f"""
@@ -70,7 +70,7 @@ SELECT *, FALSE FROM points WHERE event_time = time_bucket(INTERVAL 15 MINUTE, e
 
 def dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dew point at every temperature reading, to warn of condensation."""
-    return series.dew_points(archived_readings(spark, data_dir))
+    return analyse_archive(spark, data_dir, series.dew_points)
 
 
 DEW_POINT_SQL = f"""
@@ -105,7 +105,7 @@ FROM readings QUALIFY gap_s > 7200"""
 
 def co2_excess_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sustained periods of high CO2 at each device."""
-    return incidents.find_co2_episodes(archived_readings(spark, data_dir))
+    return analyse_archive(spark, data_dir, incidents.find_co2_episodes)
 
 
 CO2_EXCESS_EPISODES_SQL = f"""
@@ -124,7 +124,7 @@ FROM numbered GROUP BY device_id, episode HAVING ended_at >= started_at + INTERV
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors that froze at one plausible value, and for how long."""
-    return incidents.find_stuck_runs(archived_readings(spark, data_dir))
+    return analyse_archive(spark, data_dir, incidents.find_stuck_runs)
 
 
 STUCK_SENSOR_RUNS_SQL = f"""

@@ -1,7 +1,8 @@
-"""Scans whose tasks stay small however large the table is."""
+"""Scans and shuffles whose tasks stay small however large the table is."""
 
+import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 # usual 128 MB of files would come to gigabytes.
 SPLIT_BYTES = 16 * 2**20
 
-_SETTING = "spark.sql.files.maxPartitionBytes"
+# How many times larger readings are in a shuffle than in Parquet, rounded up.
+_SHUFFLE_GROWTH = 4
+
+# With more partitions than this, a split would send only a few rows to each.
+_MAX_PARTITIONS = 2**15
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
@@ -18,16 +28,43 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
     Spark takes the size of a split from the session that opened the files. They are opened in a
     copy of ``spark``, which itself stays as it is, and whose own limit holds if it is lower.
     """
-    reader = spark.newSession()
-    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
-        reader.conf.set(name, value)
-    reader.conf.set(_SETTING, min(_as_bytes(spark.conf.get(_SETTING)), SPLIT_BYTES))
-    rows = read(reader)
-    # A union belongs to the session of its first part, so all later steps run in the caller's.
-    adopted = spark.createDataFrame([], rows.schema).limit(0).union(rows)
+    return adopt(spark, read(_copy(spark, {_SPLIT_SIZE: _task_bytes(spark, _SPLIT_SIZE)})))
+
+
+def sized_for(spark: SparkSession, table_bytes: int) -> SparkSession:
+    """A session that shuffles a table of this size in partitions of about `SPLIT_BYTES` at most.
+
+    Spark merges small partitions but never splits those of a grouping or a window, so with a fixed
+    number of them a task grows with the table. This is ``spark`` itself if it has enough, and
+    otherwise a copy with more. Unlike ``repartition``, that lets a grouping still combine its rows
+    before the shuffle. The session's own limit on a partition holds if it is lower.
+    """
+    size = _task_bytes(spark, _PARTITION_SIZE)
+    needed = min(math.ceil(table_bytes * _SHUFFLE_GROWTH / size), _MAX_PARTITIONS)
+    if needed <= int(spark.conf.get(_PARTITIONS)):
+        return spark
+    initial = max(needed, int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0))
+    return _copy(spark, {_PARTITIONS: needed, _INITIAL_PARTITIONS: initial, _PARTITION_SIZE: size})
+
+
+def adopt(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of a file scan in another session, with all later steps running in ``spark``."""
+    # A union belongs to the session of its first part.
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
+def _copy(spark: SparkSession, changes: Mapping[str, int]) -> SparkSession:
+    """A new session with the settings of ``spark``, apart from ``changes``."""
+    copy = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - copy.conf.getAll.items()), *changes.items()]:
+        copy.conf.set(name, value)
     # PySpark binds `RDD.toDF` to the session that was made or looked up last.
     SparkSession.getActiveSession()
-    return adopted
+    return copy
+
+
+def _task_bytes(spark: SparkSession, setting: str) -> int:
+    return min(_as_bytes(spark.conf.get(setting)), SPLIT_BYTES)
 
 
 def _as_bytes(size: str) -> int:

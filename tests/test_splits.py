@@ -1,5 +1,7 @@
 """A task's share of the archive does not grow with the archive."""
 
+import uuid
+
 import pytest
 
 from roomtide.plans import series
@@ -9,6 +11,8 @@ from tests.support import add_file, at, rows_of, setting, wire
 
 FILES = 24
 
+PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 @pytest.fixture
 def large_archive(spark, tmp_path):
@@ -57,3 +61,68 @@ def test_the_search_for_spikes_groups_small_splits(spark, large_archive):
 
 def test_thinning_groups_small_splits(spark, large_archive):
     assert widest_stage(spark, series.compress_series, large_archive) == FILES
+
+
+def fleet_archive(folder, devices):
+    """A file per device, whose series waver, jump once and then freeze."""
+    values = [step % 5 / 4 for step in range(20)] + [9.0, 0.5, 0.0, 0.75] + [1.0] * 12
+    for device in range(devices):
+        records = [
+            wire(at(hours=18, minutes=20 * step), device_id=f"d{device}", type=kind, value=base + v)
+            for kind, base in {"temperature": 20, "humidity": 40, "co2": 1100}.items()
+            for step, v in enumerate(values)
+        ]
+        add_file(folder / "sensor_readings.parquet", records, WIRE)
+    return str(folder)
+
+
+def run_with_task_size(spark, plan, data_dir):
+    """The plan's rows, and the most shuffled rows per task in any of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    settings = spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = plan(spark, data_dir)
+        rows = rows_of(result)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert result.sparkSession is spark and spark.conf.getAll == settings
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (status.lastStageAttempt(number) for job in jobs for number in job.stageIds)
+    return rows, max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+
+def assert_shuffles_follow_the_archive(spark, plan, folder):
+    small, large = fleet_archive(folder / "small", 2), fleet_archive(folder / "large", 12)
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        expected = rows_of(plan(spark, large))
+        with setting(spark, PARTITION_SIZE, "16k"):
+            with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+                _, small_task = run_with_task_size(spark, plan, small)
+                rows, large_task = run_with_task_size(spark, plan, large)
+    assert expected and rows == expected
+    assert 0 < large_task < 2 * small_task
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        series.resample_series,
+        series.trailing_hour_stats,
+        series.time_weighted_daily_mean,
+        series.dew_point,
+        series.co2_excess_episodes,
+        series.stuck_sensor_runs,
+    ],
+)
+def test_tasks_behind_a_shuffle_do_not_grow_with_the_archive(spark, plan, tmp_path):
+    assert_shuffles_follow_the_archive(spark, plan, tmp_path)
+
+
+def test_copies_are_combined_before_a_widened_shuffle(spark, tmp_path):
+    add_file(tmp_path / "sensor_readings.parquet", [wire(at(hours=12))] * 1000, WIRE)
+    with setting(spark, "spark.sql.shuffle.partitions", "1"), setting(spark, PARTITION_SIZE, "1k"):
+        rows, task = run_with_task_size(spark, series.resample_series, str(tmp_path))
+    assert len(rows) == 1 and task <= 1
