@@ -142,7 +142,7 @@ HAVING count(*) >= 6 AND ended_at >= started_at + INTERVAL 3 HOUR"""
 
 def spike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-range readings that jump far from their neighbours in time."""
-    return incidents.find_spikes(archived_readings(spark, data_dir))
+    return analyse_archive(spark, data_dir, incidents.find_spikes)
 
 
 SPIKE_READINGS_SQL = f"""

@@ -126,3 +126,7 @@ def test_copies_are_combined_before_a_widened_shuffle(spark, tmp_path):
     with setting(spark, "spark.sql.shuffle.partitions", "1"), setting(spark, PARTITION_SIZE, "1k"):
         rows, task = run_with_task_size(spark, series.resample_series, str(tmp_path))
     assert len(rows) == 1 and task <= 1
+
+
+def test_the_search_for_spikes_shuffles_in_small_partitions(spark, tmp_path):
+    assert_shuffles_follow_the_archive(spark, series.spike_readings, tmp_path)
