@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.analytics import incidents, series
 from roomtide.analytics.compression import thin_series
-from roomtide.plans.inputs import ARCHIVE_SQL, analyse_archive, archived_readings
+from roomtide.plans.inputs import ARCHIVE_SQL, analyse_archive, archive_session, archived_readings
 from roomtide.sources.scratch import store
+from roomtide.sources.splits import adopt
 
 
 def trailing_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ SELECT * EXCLUDE (g), 243.12 * g / (17.62 - g) AS dew_point FROM paired"""
 
 def compress_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the series thinned out, such that dropped points can be rebuilt within a set error."""
-    return store(thin_series(archived_readings(spark, data_dir)), output)
+    readings = archived_readings(archive_session(spark, data_dir), data_dir)
+    return adopt(spark, store(thin_series(readings), output))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,7 @@ def test_copies_are_combined_before_a_widened_shuffle(spark, tmp_path):
 
 def test_the_search_for_spikes_shuffles_in_small_partitions(spark, tmp_path):
     assert_shuffles_follow_the_archive(spark, series.spike_readings, tmp_path)
+
+
+def test_thinning_shuffles_in_small_partitions(spark, tmp_path):
+    assert_shuffles_follow_the_archive(spark, series.compress_series, tmp_path)
