@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.summaries import count_readings
@@ -28,17 +28,21 @@ def audit_snapshots(snapshots: Sequence[DataFrame], settled: DataFrame) -> DataF
 
     A batch is known by its ``ingest_time``, and its true size is taken from the later snapshot
     ``settled``. ``torn_batches`` is 0 unless a reader has bypassed the table's commit log.
+
+    The sizes meet in a window. For a join Spark would broadcast them, at a memory page per table.
     """
-    sizes = settled.groupBy("ingest_time").agg(F.count("*").alias("whole"))
     reads = (
-        snapshot.select(F.lit(read_no).alias("read_no"), "ingest_time")
-        for read_no, snapshot in enumerate(snapshots, start=1)
+        snapshot.select(F.lit(read_no).cast("long").alias("read_no"), "ingest_time")
+        for read_no, snapshot in enumerate([settled.dropna(subset="ingest_time"), *snapshots])
     )
     seen = reduce(DataFrame.union, reads).groupBy("read_no", "ingest_time").agg(count_readings())
+    is_settled = F.col("read_no") == 0
+    whole = F.max(F.when(is_settled, F.col("readings"))).over(Window.partitionBy("ingest_time"))
     every_read = settled.sparkSession.range(1, len(snapshots) + 1, numPartitions=1).toDF("read_no")
     return (
-        every_read.join(seen, "read_no", "left")
-        .join(sizes, "ingest_time", "left")
+        seen.withColumn("whole", whole)
+        .where(~is_settled)
+        .unionByName(every_read, allowMissingColumns=True)
         .groupBy("read_no")
         .agg(
             F.count("ingest_time").alias("batches"),
