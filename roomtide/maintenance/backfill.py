@@ -1,16 +1,19 @@
 """Loading archives of wire records, under the same rules as the streaming jobs."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
+from itertools import groupby
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from roomtide.functions.clock import event_date
+from roomtide.functions.clock import DAY, event_date, period_no
 from roomtide.functions.rules import DEFAULT_RULES, Rules
 from roomtide.maintenance.compaction import checksum
-from roomtide.maintenance.retention import HORIZON
+from roomtide.maintenance.retention import HORIZON, split_at
 from roomtide.operators.groups import MAX_GROUP_ROWS, split_crowded
 from roomtide.operators.layers import to_bronze
 from roomtide.operators.validation import valid_readings, with_ingest_time
@@ -26,6 +29,9 @@ _MEASUREMENT = ["event_time", *SERIES]
 # Fewer rows are not worth a task and a file of their own.
 _MIN_TASK_ROWS = 50_000
 
+# A date's devices are counted in so many parts, so that most stay whole when it is cut into tasks.
+_PARTS_PER_DATE = 64
+
 
 def backfill_bronze(records: DataFrame, table: AppendTable, rules: Rules = DEFAULT_RULES) -> None:
     """Append the valid ones of bounded ``records`` to Bronze, all with the same ``ingest_time``."""
@@ -45,11 +51,11 @@ def merge_archive(records: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -
     """
     table = VersionedTable.open(records.sparkSession, path)
     known = _kept_in_order(one_per_measurement(valid_readings(records, rules)))
-    horizon = F.timestamp_seconds(F.lit(table.notes.get(HORIZON)).cast("double"))
-    expired = (F.col("event_time") < horizon).eqNullSafe(True)
-    current, too_old = known.where(~expired), known.where(expired)
-    if HORIZON in table.notes and not too_old.isEmpty():
-        _set_aside(table, too_old)
+    too_old, current = known.limit(0), known
+    if HORIZON in table.notes:
+        too_old, current = split_at(known, F.timestamp_seconds(F.lit(table.notes[HORIZON])))
+        if not too_old.isEmpty():
+            _set_aside(table, too_old)
     # Only the part of the archive that falls on stored dates has to meet the table.
     overlaps = _on_dates(table.folders)
     changes = store(_changes(table, current.where(overlaps)))
@@ -118,16 +124,49 @@ def _per_measurement(rows: DataFrame, *aggregates: Column) -> DataFrame:
     The rows of a device travel side by side, so that their names compress to next to nothing. Very
     many copies of one measurement are combined beforehand, or they would all meet in one task.
     """
-    rows, crowded, total = split_crowded(rows, _MEASUREMENT, MAX_GROUP_ROWS)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = 1 + max(total // MAX_GROUP_ROWS, min(cores - 1, total // _MIN_TASK_ROWS))
+    rows, crowded, sizes = split_crowded(rows, _MEASUREMENT, MAX_GROUP_ROWS, _part_of_date())
     if crowded is not None:
         rows = rows.unionByName(crowded.groupBy(*_MEASUREMENT).agg(*aggregates))
     # A single number sorts much faster than names that all begin alike.
     series = F.shiftleft(F.xxhash64("device_id"), 8) + F.pmod(F.xxhash64("type"), F.lit(256))
-    order = ["event_date", *SERIES, "event_time"]
-    by_device = rows.sortWithinPartitions(series).select("*", event_date())
-    return by_device.repartitionByRange(tasks, *order).groupBy(series, *order).agg(*aggregates)
+    dealt = _deal_by_date(rows.sortWithinPartitions(series), sizes)
+    combined = dealt.groupBy(series, *_MEASUREMENT, "task").agg(*aggregates)
+    return combined.select("*", event_date())
+
+
+def _part_of_date() -> Column:
+    """A number that rises with the date, and that all rows of a device share on one date."""
+    within_date = F.pmod(F.xxhash64("device_id"), F.lit(_PARTS_PER_DATE))
+    return F.zeroifnull(period_no("event_time", DAY)) * _PARTS_PER_DATE + within_date
+
+
+def _deal_by_date(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Give each ``task`` a range of `_part_of_date`, going by the ``sizes`` of these parts.
+
+    ``repartitionByRange`` would compute all rows once more just to sample them. The measurements of
+    a part are spread evenly between its number and the next, so a range can end inside a busy one.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    task_rows = min(MAX_GROUP_ROWS, max(_MIN_TASK_ROWS, math.ceil(sum(sizes.values()) / cores)))
+    starts = _range_starts(sizes, task_rows) or [0.0]
+    place = _part_of_date() + F.pmod(F.hash(*_MEASUREMENT), F.lit(2**20)) / 2**20
+    ranges = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="place", outputCol="range")
+    placed = ranges.transform(rows.withColumn("place", place))
+    numbered = placed.select(*rows.columns, (F.col("range") - 1).cast("int").alias("task"))
+    return numbered.repartitionById(len(starts), "task")
+
+
+def _range_starts(sizes: Mapping[int, int], task_rows: int) -> list[float]:
+    """Where each range of at most ``task_rows`` begins. A date that fits in one is never cut."""
+    starts, room = [], 0
+    for _, of_date in groupby(sorted(sizes), lambda part: part // _PARTS_PER_DATE):
+        parts = {part: sizes[part] for part in of_date}
+        if sum(parts.values()) > room:
+            room = 0
+        for part, size in parts.items():
+            starts += (part + row / size for row in range(room, size, task_rows))
+            room = (room - size) % task_rows
+    return starts
 
 
 def _kept_in_order(rows: DataFrame) -> DataFrame:
@@ -147,10 +186,17 @@ def _stored_on(table: VersionedTable, dates: set[str]) -> DataFrame:
 
 def _differing_dates(table: VersionedTable, source: DataFrame) -> set[str]:
     """The dates of ``source`` on which ``table`` has another count or checksum of values."""
+    brought = _value_census(source)
+    held = _value_census(table.read(brought))
+    return {day for day, _ in brought.items() - held.items()}
+
+
+def _value_census(rows: DataFrame) -> dict[str, tuple]:
+    """Per date, the number of rows and two checksums of their measurements and values."""
     figures = F.count("*"), checksum([*_MEASUREMENT, "value"]), checksum(["value", *_MEASUREMENT])
-    stored = table.read(partitions_of(source, "event_date"))
-    brought, held = (rows.groupBy("event_date").agg(*figures) for rows in (source, stored))
-    return partitions_of(brought.subtract(held), "event_date")
+    per_date = rows.groupBy("event_date").agg(*figures)
+    named = per_date.withColumn("event_date", F.col("event_date").cast("string"))
+    return {row["event_date"]: row[1:] for row in named.collect()}
 
 
 def _changes(table: VersionedTable, source: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def compact(
     if table.folders:
         pending = pending.unionByName(table.read(partitions_of(pending, "event_date")))
     row_bytes = Location(spark, source.path).size() / total
-    draft = _draft_compacted(table, pending, row_bytes, target_file_bytes)
+    draft = _draft_compacted(table, pending, _census(pending), row_bytes, target_file_bytes)
     return draft.publish(source_rows=total, source_until_us=newest_us)
 
 
@@ -78,8 +78,9 @@ def compact_in_place(
     if not sizes:
         return table
     scattered = table.read(sizes)
-    row_bytes = sum(sizes.values()) / scattered.count()
-    return _draft_compacted(table, scattered, row_bytes, target_file_bytes).publish()
+    expected = _census(scattered)
+    row_bytes = sum(sizes.values()) / sum(rows for rows, _ in expected.values())
+    return _draft_compacted(table, scattered, expected, row_bytes, target_file_bytes).publish()
 
 
 def checksum(columns: Sequence[str]) -> Column:
@@ -88,10 +89,17 @@ def checksum(columns: Sequence[str]) -> Column:
 
 
 def _draft_compacted(
-    table: VersionedTable, pending: DataFrame, row_bytes: float, target_file_bytes: int
+    table: VersionedTable,
+    pending: DataFrame,
+    expected: Mapping[str, tuple],
+    row_bytes: float,
+    target_file_bytes: int,
 ) -> VersionedTable:
-    """A checked draft of ``table`` in which ``pending`` takes the place of its dates."""
-    spark, expected = table.spark, _census(pending)
+    """A draft of ``table`` in which ``pending`` takes the place of its dates.
+
+    It is checked against ``expected``, the `_census` of ``pending``.
+    """
+    spark = table.spark
     rows_per_file = target_file_bytes / row_bytes
     files = {date: math.ceil(size / rows_per_file) for date, (size, _) in expected.items()}
     draft = table.draft(_deal_into_files(pending, files), "event_date")

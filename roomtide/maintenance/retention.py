@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import event_hour, utc_date
@@ -30,6 +31,16 @@ def open_summary(table: VersionedTable, path: str) -> VersionedTable:
     return VersionedTable.open(table.spark, path, summarise_hours(table.read([])).schema)
 
 
+def split_at(dated: DataFrame, instant: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows before ``instant`` and those from it on. Neither reads the other's whole dates."""
+    time, date = F.col("event_time"), F.col("event_date")
+    just_before = F.timestamp_micros(F.unix_micros(instant) - 1)
+    return (
+        dated.where((date <= utc_date(just_before)) & (time < instant)),
+        dated.where((date >= utc_date(instant)) & (time >= instant)),
+    )
+
+
 def expire_readings(
     spark: SparkSession, table_path: str, summary_path: str, before: datetime
 ) -> VersionedTable:
@@ -49,20 +60,28 @@ def expire_readings(
     if promised and promised["number"] == summary.number:
         summary = summary.restore(promised).publish()
 
-    expired = F.col("event_time") < F.lit(before)
-    candidates = table.read().where(F.col("event_date") <= utc_date(F.lit(before)))
-    dates = partitions_of(candidates.where(expired), "event_date")
+    dates = _dates_before(table, F.lit(before))
     horizon = {HORIZON: max(before.timestamp(), table.notes.get(HORIZON, float("-inf")))}
     if not dates:
         if horizon[HORIZON] != table.notes.get(HORIZON):
             table.publish(**horizon)
         return summary
 
-    rows = table.read(dates)
+    expired, retained = split_at(table.read(dates), F.lit(before))
     keys = [*SERIES, "unit", "hour_start"]
     combine = [F.sum(name).alias(name) for name in ("readings", "finite_readings")]
     combine += combine_descriptions("finite_readings")
-    grown = upsert(summary, summarise_hours(rows.where(expired)), keys, combine, "event_date")
-    trimmed = table.draft(packed(rows.where(~expired), "event_date"), "event_date", replacing=dates)
+    grown = upsert(summary, summarise_hours(expired), keys, combine, "event_date")
+    trimmed = table.draft(packed(retained, "event_date"), "event_date", replacing=dates)
     trimmed.publish(summary=grown.describe(), summary_path=summary_path, **horizon)
     return grown.publish()
+
+
+def _dates_before(table: VersionedTable, instant: Column) -> set[str]:
+    """The dates that have rows before ``instant``. Only a date that it cuts through is read."""
+    names = table.spark.createDataFrame(pa.table({"name": pa.array(table.folders, pa.string())}))
+    listed = names.select(F.col("name").try_cast("date").alias("event_date"))
+    earlier, _ = split_at(table.read(), instant)
+    whole = F.col("event_date") < utc_date(instant)
+    cut = earlier.where(~whole).select("event_date")
+    return partitions_of(listed.where(whole).union(cut), "event_date")

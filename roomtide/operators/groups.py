@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,27 +37,32 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Dat
 
 
 class Split(NamedTuple):
-    """The rows of the small groups, those of the others if there are any, and how many in all."""
+    """The rows of the small groups, those of the others if there are any, and each part's size."""
 
     small: DataFrame
     crowded: DataFrame | None
-    total: int
+    sizes: dict[int, int]
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Split:
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, part: Column | int = 0
+) -> Split:
     """Part the groups that are sure to have at most ``max_rows`` rows from the others.
 
     The rows are counted at once, in a fixed number of hash buckets, so the count stays small
     however many groups there are. A small group that shares a crowded bucket goes with the others.
+    The same pass counts the rows per ``part``, an integer that must take only a few values.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    sizes = rows.groupBy(bucket.alias("bucket")).count()
-    too_full = F.when(F.col("count") > max_rows, F.col("bucket"))
-    full, total = sizes.select(F.collect_list(too_full), F.zeroifnull(F.sum("count"))).first()
+    labels = rows.select(bucket.alias("bucket"), F.lit(part).alias("part"))
+    counts = labels.groupingSets([["bucket"], ["part"]], "bucket", "part").count()
+    found = counts.where(F.col("bucket").isNull() | (F.col("count") > max_rows)).collect()
+    sizes = {row["part"]: row["count"] for row in found if row["bucket"] is None}
+    full = [row["bucket"] for row in found if row["bucket"] is not None]
     if not full:
-        return Split(rows, None, total)
+        return Split(rows, None, sizes)
     crowded = bucket.isin(full)
-    return Split(rows.where(~crowded), rows.where(crowded), total)
+    return Split(rows.where(~crowded), rows.where(crowded), sizes)
 
 
 def map_groups(

@@ -5,13 +5,14 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -131,7 +132,10 @@ def physical_plan(result: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession):
-    """Yield a counter that, after the block, holds the ``rows`` and ``bytes`` that it shuffled."""
+    """Yield a counter that, after the block, holds the ``rows`` and ``bytes`` that it shuffled.
+
+    ``scanned`` counts the rows that it read from files.
+    """
     context, group, shuffled = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -142,9 +146,11 @@ def work_done(spark: SparkSession):
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for number in {number for job in jobs for number in job.stageIds}:
-        if tracker.getStageInfo(number):
+        # Spark may forget a skipped stage at any moment.
+        with suppress(Py4JJavaError):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             shuffled.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+            shuffled.update(scanned=stage.inputRecords())
     assert shuffled["rows"]
 
 

@@ -9,9 +9,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roomtide.maintenance import backfill, compaction
-from roomtide.maintenance.backfill import merge_archive, set_aside_table
+from roomtide.maintenance.backfill import merge_archive, one_per_measurement, set_aside_table
 from roomtide.maintenance.compaction import CompactionError, compact, compact_in_place, copy_by_date
 from roomtide.maintenance.erasure import erase
 from roomtide.maintenance.nightly import account_for_readings, run_night
@@ -25,6 +26,7 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    physical_plan,
     reading,
     rows_of,
     setting,
@@ -257,6 +259,77 @@ def test_compacting_in_place_rewrites_only_scattered_dates(spark, dated):
     assert compact_in_place(spark, dated).number == compacted.number
 
 
+def test_measurements_are_read_once_to_be_counted_and_once_to_be_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(backfill, "MAX_GROUP_ROWS", 5000)
+    readings = store(frame(spark, (reading(at(minutes=n % 5000), n) for n in range(20_000))))
+    with work_done(spark) as work:
+        chosen = one_per_measurement(readings)
+        values = rows_of(chosen, "value")
+    assert values == [(n,) for n in range(15_000, 20_000)]
+    assert work["scanned"] <= 2 * 20_000
+    assert physical_plan(chosen).count("Exchange") == 1
+
+
+def test_a_null_key_makes_a_measurement_of_its_own(spark):
+    gaps = [{}, {"device_id": None}, {"type": None}, {"event_time": None}]
+    rows = [reading(at(), value) | gap for gap in gaps for value in (1, 2, 2)]
+    assert rows_of(one_per_measurement(frame(spark, rows)), "value") == [(2.0,)] * 4
+    assert one_per_measurement(frame(spark, [])).isEmpty()
+
+
+def test_a_busy_device_is_spread_over_tasks_and_small_dates_share_one(spark, monkeypatch):
+    monkeypatch.setattr(backfill, "MAX_GROUP_ROWS", 1000)
+    rows = [reading(at(seconds=n), 1, device_id="busy") for n in range(5000)]
+    rows += [reading(at(days=day), 1, device_id=str(n)) for day in (0, 1, 2) for n in range(700)]
+    rows += [reading(at(days=day), 1) for day in range(-30_000, 0, 1000)]
+    dealt = one_per_measurement(frame(spark, rows)).withColumn("task", F.spark_partition_id())
+    places = rows_of(dealt, "task", "event_date")
+    sizes = Counter(task for task, _ in places)
+    assert sizes.total() == len(rows) and len(sizes) <= 9 and max(sizes.values()) < 1100
+    tasks_per_date = Counter(date for _, date in set(places))
+    assert {date for date, tasks in tasks_per_date.items() if tasks > 1} == {at().date()}
+
+
+def test_whole_dates_are_read_once_as_they_expire(spark, tmp_path, dated):
+    copy_by_date(frame(spark, (stored(at(hours=n), n) for n in range(72)), BRONZE), dated)
+    with work_done(spark) as work:
+        expire_readings(spark, dated, str(tmp_path / "hourly"), at(days=2))
+    assert work["scanned"] <= 48
+    assert rows_of(read_table(spark, dated), "value") == [(n,) for n in range(48, 72)]
+
+
+def test_compacting_in_place_counts_the_scattered_rows_once(spark, dated):
+    rows = frame(spark, (stored(at(), n) for n in range(20)), BRONZE)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        copy_by_date(rows.repartition(4, "value"), dated)
+    with work_done(spark) as work:
+        compact_in_place(spark, dated)
+    # To count them, to rewrite them, and to read them back.
+    assert work["scanned"] <= 3 * 20
+
+
+@pytest.mark.parametrize("late_us", [-1, 0, 1])
+def test_a_cut_off_around_midnight_is_exact_and_spares_undated_rows(spark, tmp_path, late_us):
+    paths = str(tmp_path / "dated"), str(tmp_path / "hourly")
+    rows = [stored(at(microseconds=us), us) for us in (-1, 0, 1)] + [stored(at(days=-30_000), -5)]
+    copy_by_date(frame(spark, [*rows, stored(at(), 2) | {"event_time": None}], BRONZE), paths[0])
+    summary = expire_readings(spark, *paths, at(microseconds=late_us)).read()
+    assert rows_of(read_table(spark, paths[0]), "value") == [(n,) for n in range(late_us, 3)]
+    assert rows_of(summary.select(F.sum("readings"))) == [(2 + late_us,)]
+
+
+def test_nights_that_end_at_noon_take_repeats_nulls_and_an_empty_archive(spark, tmp_path):
+    paths = str(tmp_path / "dated"), str(tmp_path / "hourly")
+    rows = [stored(at(hours=12), 1, floor=None, unit=None)] * 2
+    copy_by_date(frame(spark, rows, BRONZE), paths[0])
+    records = [wire(at(hours=h), value=float(h), floor=None) for h in (11, 12, 13)] * 2
+    archive = frame(spark, [*records, wire(device_id=None), wire(timestamp=None), {}], WIRE)
+    for brought, hours in ((archive, 12), (archive, 13), (archive.limit(0), 13)):
+        run_night(brought, *paths, at(hours=hours))
+    account = account_for_readings(spark, *paths).drop("device_id", "type", "event_date")
+    assert rows_of(account) == [(1, 3, 1, 12.0)]
+
+
 def test_erasure_survives_a_stop_and_names_every_folder_with_an_erased_row(spark, tmp_path):
     names = ["gone", "Gone", "gone ", "other"]
     rows = [stored(at(days=n), n, device_id=name) for n, name in enumerate(names)] * 2
