peer_deviation: compare a floor's day after one shuffle

Symptom: Comparing devices with their floor shuffled more than six times the bytes of the archive.
Evidence: Of 338 MB, 80 made the hourly means; the rest moved those means again to find crowded cells, take medians, join them back and sum up by day.
Fix: Deal the means out once by floor, type and day, where both the medians and the daily sums are local; very large floor days keep the joins that Spark can split, and the fault model keeps its plan so that its scores stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1781 -> 475 s, shuffle 3.66 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.79 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 411 -> 302 MB; at 6 GB of input CPU 4748 -> 2109 s, shuffle 23.56 -> 9.73 GB, spill 0.83 -> 0.00 GB, read 7.55 -> 5.29 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 895 -> 671 s, shuffle 5.01 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.20 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 445 -> 336 MB.

@@ -16,7 +16,7 @@ from roomtide.functions.clock import (
 )
 from roomtide.functions.rules import HIGH_CO2_PPM
 from roomtide.operators.groups import MAX_GROUP_ROWS, oversized_groups
-from roomtide.operators.quantiles import narrowed_medians
+from roomtide.operators.quantiles import MAX_LISTED, narrowed_medians
 from roomtide.operators.runs import find_runs
 from roomtide.operators.sliced import filter_by_neighbours
 from roomtide.schemas import FLOOR, SERIES
@@ -28,6 +28,9 @@ MAD_TO_SIGMA = 1.4826
 # The devices that measure the same air at the same time.
 CELL = (*FLOOR, "type", "hour_start")
 
+# All the cells that a device on this floor is compared in during one day.
+_FLOOR_DAY = [*FLOOR, "type", "event_date"]
+
 
 def find_silences(readings: DataFrame, longer_than_s: int = 2 * HOUR) -> DataFrame:
     """Every pause between two readings of a device that is longer than the limit.
@@ -107,26 +110,63 @@ def find_spikes(readings: DataFrame, reach: int = 3, min_score: float = 5.0) ->
 
 
 def deviation_from_peers(
-    readings: DataFrame, min_devices: int = 3, max_group_rows: int = MAX_GROUP_ROWS
+    readings: DataFrame,
+    min_devices: int = 3,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    max_listed: int = MAX_LISTED,
 ) -> DataFrame:
     """Per series and day, how far it read from the other devices on its floor.
 
     In each `CELL` with at least ``min_devices``, a device deviates by its mean minus the median of
-    all the devices' means. A cell of more than ``max_group_rows`` devices stays spread out.
+    all the devices' means. A floor's day of at most ``max_listed`` means is compared in one task.
+    A cell of more than ``max_group_rows`` devices stays spread out.
     """
     means = store(
         on_known_floors(readings)
         .groupBy(*FLOOR, "type", event_hour(), "device_id")
         .agg(F.avg("value").alias("value"))
     )
-    levels = narrowed_medians(means, CELL, oversized_groups(means, CELL, max_group_rows))
+    if max_listed:
+        quiet, busy = _split_floor_days(means, min(max_listed, max_group_rows))
+        joined = _with_joined_medians(busy, min_devices, max_group_rows)
+        compared = joined.unionByName(_with_listed_medians(quiet, min_devices))
+    else:
+        compared = _with_joined_medians(means, min_devices, max_group_rows)
     deviation = F.col("value") - F.col("median")
+    return compared.groupBy(*SERIES, utc_date("hour_start").alias("event_date")).agg(
+        F.count("*").alias("cells"),
+        F.avg(deviation).alias("mean_deviation"),
+        F.max(F.abs(deviation)).alias("max_abs_deviation"),
+    )
+
+
+def _split_floor_days(means: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The floor days of at most ``max_rows`` means, each whole in a task, and the others, stored.
+
+    That one shuffle brings together both the devices of a cell and the hours of a device.
+    """
+    dated = means.withColumn("event_date", utc_date("hour_start"))
+    busy_days = store(oversized_groups(dated, _FLOOR_DAY, max_rows))
+    quiet = dated.dropna(subset=CELL).join(busy_days, _FLOOR_DAY, "left_anti")
+    busy = dated.join(busy_days, _FLOOR_DAY, "left_semi").drop("event_date")
+    partitions = int(means.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, 1 + means.count() // MAX_GROUP_ROWS)
+    # Not in the order of the join's keys, which would keep Spark from splitting a hot floor there.
+    return quiet.repartition(tasks, *reversed(_FLOOR_DAY)), store(busy)
+
+
+def _with_listed_medians(means: DataFrame, min_devices: int) -> DataFrame:
+    """Each mean with the ``members`` and ``median`` of its cell, without leaving its floor day."""
+    peers = F.collect_list(F.struct("device_id", "value")).alias("peers")
     return (
-        means.join(store(levels.where(F.col("members") >= min_devices)), list(CELL))
-        .groupBy(*SERIES, utc_date("hour_start").alias("event_date"))
-        .agg(
-            F.count("*").alias("cells"),
-            F.avg(deviation).alias("mean_deviation"),
-            F.max(F.abs(deviation)).alias("max_abs_deviation"),
-        )
+        means.groupBy("hour_start", *_FLOOR_DAY)
+        .agg(F.count("*").alias("members"), F.median("value").alias("median"), peers)
+        .where(F.col("members") >= min_devices)
+        .select(*CELL, "members", "median", F.inline("peers"))
     )
+
+
+def _with_joined_medians(means: DataFrame, min_devices: int, max_group_rows: int) -> DataFrame:
+    """The same for cells of any size, at the price of shuffling the means several times."""
+    levels = narrowed_medians(means, CELL, oversized_groups(means, CELL, max_group_rows))
+    return means.join(store(levels.where(F.col("members") >= min_devices)), list(CELL))

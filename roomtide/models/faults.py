@@ -98,8 +98,10 @@ def symptoms(readings: DataFrame, devices: DataFrame) -> DataFrame:
         "peer_offset": in_noise_units(F.col("mean_deviation") - usual("mean_deviation")),
         "peer_extreme": in_noise_units(F.col("max_abs_deviation") - usual("max_abs_deviation")),
     }
+    # Listing the peers would reorder the examples, and so change the forest's draws and scores.
+    deviations = deviation_from_peers(readings, min_devices=2, max_listed=0)
     return (
-        shapes.join(deviation_from_peers(readings, min_devices=2), series_day, "left")
+        shapes.join(deviations, series_day, "left")
         .withColumns(signs)
         .groupBy(*_DEVICE_DAY)
         .agg(*(F.max(name).alias(name) for name in signs))

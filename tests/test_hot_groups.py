@@ -22,6 +22,7 @@ from tests.support import (
     reading,
     rows_of,
     setting,
+    work_done,
 )
 
 
@@ -31,6 +32,39 @@ def test_a_crowded_floor_is_compared_without_a_window(spark, awkward_dir):
     assert_matches_sql(result, PEER_DEVIATION_SQL, awkward_dir)
 
 
+def test_hourly_means_are_shuffled_once_to_be_made_and_once_to_be_compared(spark):
+    places = [{"device_id": str(n), "floor": n % 10} for n in range(100)]
+    rows = [reading(at(hours=h), n, **place) for n, place in enumerate(places) for h in range(48)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2k"), work_done(spark) as shuffled:
+        found = rows_of(deviation_from_peers(frame(spark, rows)), "cells", "mean_deviation")
+    assert found == sorted([(24, deviation) for deviation in range(-45, 50, 10)] * 20)
+    assert shuffled["rows"] < 2.1 * len(rows)
+
+
+@pytest.mark.parametrize(
+    "limits", [{}, {"max_group_rows": 1}, {"max_group_rows": 4}, {"max_listed": 0}]
+)
+def test_peers_are_compared_alike_on_quiet_and_crowded_floors(spark, limits):
+    def cell(hour, values, **place):
+        return [reading(at(hours=hour), v, device_id=name, **place) for name, v in values.items()]
+
+    three = {"a": 1, "b": 2, "c": 6}
+    rows = cell(0, three) * 2 + cell(1, three | {None: 4}) + cell(2, {"a": 0, "b": 50})
+    rows += cell(3, {"a": 12, "d": 1, "e": 2}, floor=2)
+    for key in ("building", "floor", "type", "event_time"):
+        rows += [row | {key: None} for row in cell(0, three)]
+    result = deviation_from_peers(frame(spark, rows), **limits)
+    assert rows_of(result.drop("type", "event_date")) == [
+        (None, 1, 1.0, 1.0),
+        ("a", 3, 7 / 3, 10.0),
+        ("b", 2, -0.5, 1.0),
+        ("c", 2, 3.5, 4.0),
+        ("d", 1, -1.0, 1.0),
+        ("e", 1, 0.0, 0.0),
+    ]
+    assert deviation_from_peers(frame(spark, []), **limits).isEmpty()
+
+
 @pytest.mark.parametrize("span_s", [1, 3600])
 def test_trailing_spans_of_a_device_that_sends_every_second(spark, span_s):
     draw = np.random.default_rng(0)
@@ -93,6 +127,11 @@ def test_the_stand_ins_of_a_crowded_floor_are_fitted_by_many_tasks(spark, splits
     assert splits_hot_key(fit_stand_ins(readings, cutoff=at(), min_hours=2))
 
 
+def test_the_peers_on_a_crowded_floor_are_compared_by_many_tasks(spark, splits_hot_key):
+    readings = copies(spark, reading(at(), 0), device_id=F.col("id").cast("string"))
+    assert splits_hot_key(deviation_from_peers(readings, max_group_rows=1000))
+
+
 def test_the_median_of_a_crowded_group_is_exact_and_narrowed_by_many_tasks(spark, splits_hot_key):
     key, value = F.when(F.col("id") % 3 == 0, F.col("id") % 100).otherwise(0), F.sin("id") ** 3
     rows = spark.range(600_000, numPartitions=8).select(key.alias("key"), value.alias("value"))
